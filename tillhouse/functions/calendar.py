@@ -1,4 +1,7 @@
-"""Date keys, which are days written as the number YYYYMMDD, and the span of the reporting calendar."""
+"""Date keys, which are days written as the number YYYYMMDD, and the span of the reporting calendar.
+
+The functions take the name of a column, or any SQL expression.
+"""
 
 from __future__ import annotations
 
@@ -15,26 +18,26 @@ def key_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def date_key(day: Column | str) -> Column:
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def date_key(day: str) -> Column:
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def key_year(key: Column) -> Column:
-    return F.floor(key / 10000).cast("int")
+def key_year(key: str) -> Column:
+    return F.expr(f"int({key} div 10000)")
 
 
-def key_month(key: Column) -> Column:
-    return F.floor(key / 100).cast("int") % 100
+def key_month(key: str) -> Column:
+    return F.expr(f"int({key} div 100 % 100)")
 
 
-def key_date(key: Column) -> Column:
-    return F.make_date(key_year(key), key_month(key), key % 100)
+def key_date(key: str) -> Column:
+    return F.make_date(key_year(key), key_month(key), F.expr(f"{key} % 100"))
 
 
-def in_calendar(key: Column) -> Column:
+def in_calendar(key: str) -> Column:
     """Whether the key of a real day is in the date dimension; unlike a join, this reaches the scan."""
-    return key.between(key_of(FIRST_DAY), key_of(LAST_DAY))
+    return F.expr(f"{key} >= {key_of(FIRST_DAY)} AND {key} <= {key_of(LAST_DAY)}")
 
 
-def month_start(day_or_time: Column | str) -> Column:
-    return F.trunc(F.to_date(day_or_time), "month")
+def month_start(day_or_time: str) -> Column:
+    return F.expr(f"trunc(date({day_or_time}), 'month')")

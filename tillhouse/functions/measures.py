@@ -9,6 +9,9 @@ LINE_MONEY = "decimal(14,2)"
 MONEY = "decimal(20,2)"
 SHARE = "decimal(5,2)"
 
+# Distinct counts are estimated with 2 ** 14 registers, for a standard error below 1%.
+SKETCH_BITS = 14
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +24,14 @@ class ValueType:
     spark_type: str
     form: str | None = None
 
-    def read(self, text: Column) -> Column:
+    def read_sql(self, column: str) -> str:
+        """The SQL expression that reads a text column as this type."""
         if self.form is None:
-            return text
-        return F.when(matches_whole(text, self.form), text.try_cast(self.spark_type))
+            return column
+        return f"CASE WHEN {column} RLIKE r'{_whole(self.form)}' THEN try_cast({column} AS {self.spark_type}) END"
+
+    def read(self, column: str) -> Column:
+        return F.expr(self.read_sql(column))
 
 
 TEXT = ValueType("text", "string")
@@ -38,13 +42,13 @@ DATE = ValueType("date", "date", _DAY)
 TIME = ValueType("time", "timestamp_ntz", f"{_DAY}T{_CLOCK}")
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether the whole text has the pattern. Unlike ``$``, this allows no line break at the end."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"
 
 
-def empty_as_null(text: Column) -> Column:
-    return F.when(text != "", text)
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the whole text has the pattern. Unlike ``$``, this allows no line break at the end."""
+    return text.rlike(_whole(pattern))
 
 
 def whole_second(text: Column) -> Column:
@@ -55,3 +59,8 @@ def whole_second(text: Column) -> Column:
 def time_literal(time: datetime | None) -> Column:
     """A time without a zone. ``F.lit`` would shift it by the zones of the machine and the session."""
     return F.lit(time and time.isoformat()).cast(TIME.spark_type)
+
+
+def now() -> datetime:
+    """The present time in UTC, without a zone like every time in the warehouse."""
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,11 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def few_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A DataFrame of seed or audit rows, with fields in schema order. Sent as Arrow, it starts no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)), schema).coalesce(1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.values import AMOUNT, DATE, INTEGER, LARGE_AMOUNT, TEXT, TIME, ValueType, empty_as_null
+from tillhouse.functions.values import AMOUNT, DATE, INTEGER, LARGE_AMOUNT, TEXT, TIME, ValueType
 
 LINEAGE = {
     "source_file": "string",
@@ -50,21 +50,34 @@ class Feed:
         return "updated_at" in self.columns
 
     @property
-    def raw_schema(self) -> str:
+    def typed_columns(self) -> list[str]:
+        """The columns that hold numbers, dates or times."""
+        return [name for name, kind in self.columns.items() if kind is not TEXT]
+
+    @property
+    def raw_columns(self) -> dict[str, str]:
         """Every business column as text, then the lineage columns."""
-        types = {**dict.fromkeys(self.columns, "string"), **LINEAGE}
-        return ", ".join(f"{name} {spark_type}" for name, spark_type in types.items())
+        return {**dict.fromkeys(self.columns, "string"), **LINEAGE}
+
+    @property
+    def raw_schema(self) -> str:
+        return ", ".join(f"{name} {spark_type}" for name, spark_type in self.raw_columns.items())
 
     def text(self, raw: DataFrame) -> DataFrame:
         """The business and lineage columns of raw rows, with empty text as the null that it stands for."""
-        return raw.select(*(empty_as_null(F.col(name)).alias(name) for name in self.columns), *LINEAGE)
+        return raw.selectExpr(*(f"nullif({name}, '') AS {name}" for name in self.columns), *LINEAGE)
 
     def value(self, column: str) -> Column:
         """A business column of :meth:`text` read as its declared type; null if it is unreadable."""
-        return self.columns[column].read(F.col(column))
+        return self.columns[column].read(column)
 
-    def values(self) -> list[Column]:
-        return [self.value(name).alias(name) for name in self.columns]
+    def values_sql(self) -> list[str]:
+        """The select list that reads every business column of :meth:`text` as its declared type."""
+        return [f"{kind.read_sql(name)} AS {name}" for name, kind in self.columns.items()]
+
+    def typed(self, raw: DataFrame) -> DataFrame:
+        """Raw rows with their values typed, valid or not; empty and unreadable values are null."""
+        return self.text(raw).selectExpr(*self.values_sql(), *LINEAGE)
 
 
 CUSTOMERS = Feed(
@@ -169,6 +182,9 @@ SALES_TARGETS = Feed(
 
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, RETURNS, STORES, SALES_TARGETS)
 
+# Gives the raw table of a feed, wherever it is kept.
+RawLayer = Callable[[Feed], DataFrame]
+
 
 def raw_path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.raw_table}.parquet"

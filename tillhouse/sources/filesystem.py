@@ -11,16 +11,21 @@ class Folder:
     """A folder on HDFS, an object store or the local disk, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside; none if the folder doesn't exist."""
         if not self._fs.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        statuses = self._fs.listStatus(self._path)
+        return [statuses[index].getPath().getName() for index in range(len(statuses))]
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
