@@ -60,7 +60,10 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
 
 
 def _code_list(subject: str, descriptions: Mapping[str, str], spark: SparkSession) -> DataFrame:
-    rows = [{"key": key, "code": code, "text": text} for key, (code, text) in enumerate(descriptions.items(), 1)]
+    rows = [
+        {f"{subject}_key": key, f"{subject}_code": code, "description": description}
+        for key, (code, description) in enumerate(descriptions.items(), 1)
+    ]
     return few_rows(spark, f"{subject}_key bigint, {subject}_code string, description string", rows)
 
 
