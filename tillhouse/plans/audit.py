@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import now
-from tillhouse.session import few_rows
 from tillhouse.sources.warehouse import Change, Warehouse
 
 RUN_AUDIT = "etl_run"
@@ -24,13 +24,18 @@ STEP_AUDIT = "etl_step_run"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-_COMMON_SCHEMA = (
-    "run_id string, batch_id string, start_time timestamp_ntz, end_time timestamp_ntz, "
-    "status string, error_message string"
-)
-_OWN_SCHEMAS = {
-    RUN_AUDIT: "job_name string, rows_extracted bigint, rows_loaded bigint, rows_rejected bigint",
-    STEP_AUDIT: "step_name string, attempt int, rows_processed bigint, rows_rejected bigint",
+_COMMON_COLUMNS = {
+    "run_id": pa.string(),
+    "batch_id": pa.string(),
+    "start_time": pa.timestamp("us"),
+    "end_time": pa.timestamp("us"),
+    "status": pa.string(),
+    "error_message": pa.string(),
+    "rows_rejected": pa.int64(),
+}
+_OWN_COLUMNS = {
+    RUN_AUDIT: {"job_name": pa.string(), "rows_extracted": pa.int64(), "rows_loaded": pa.int64()},
+    STEP_AUDIT: {"step_name": pa.string(), "attempt": pa.int32(), "rows_processed": pa.int64()},
 }
 
 log = logging.getLogger(__name__)
@@ -48,6 +53,7 @@ class Load:
     rejects: Change | None = None
     others: tuple[Change, ...] = ()
     rows_extracted: int = 0
+    progress: Mapping[str, object] | None = None
 
     @property
     def changes(self) -> list[Change]:
@@ -86,10 +92,10 @@ class Run:
             written = work()
             load = written if isinstance(written, Load) else Load(written)
             counts = {"rows_processed": load.table.row_count, "rows_rejected": load.rows_rejected}
-            self.warehouse.commit(*load.changes, self._audit_row(STEP_AUDIT, started, None, about | counts))
+            audit = self._audit_row(STEP_AUDIT, started, None, about | counts)
+            self.warehouse.commit(*load.changes, audit, progress=load.progress)
         except Exception as error:
-            counts = {"rows_processed": None, "rows_rejected": None}
-            self.warehouse.commit(self._audit_row(STEP_AUDIT, started, error, about | counts))
+            self.warehouse.commit(self._audit_row(STEP_AUDIT, started, error, about))
             raise
         self.loads.append(load)
         log.info("%s: %d rows, %d rejected", name, load.table.row_count, load.rows_rejected)
@@ -113,8 +119,8 @@ class Run:
             "status": SUCCESS if error is None else FAILED,
             "error_message": None if error is None else f"{type(error).__name__}: {error}",
         }
-        schema = f"{_COMMON_SCHEMA}, {_OWN_SCHEMAS[table]}"
-        return self.warehouse.append(table, few_rows(self.warehouse.spark, schema, [common | own]))
+        schema = pa.schema(_COMMON_COLUMNS | _OWN_COLUMNS[table])
+        return self.warehouse.note(table, pa.Table.from_pylist([common | own], schema))
 
 
 @contextmanager

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tillhouse.plans.audit import Load, Run, audited_run
-from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_fixed_dimensions
-from tillhouse.plans.facts import load_returns, load_sales, load_targets
-from tillhouse.plans.staging import CheckedFeed, stage
+from tillhouse.plans.audit import Run, audited_run
+from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_calendar, provide_code_lists
+from tillhouse.plans.fact_loads import load_returns, load_sales, load_targets
+from tillhouse.plans.incremental import stage_new_rows
+from tillhouse.plans.staging import STAGED_FEEDS
 from tillhouse.plans.star import StoredStar, ingested_until
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, SALES_TARGETS, STORES, Feed
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, SALES_TARGETS, STORES
+from tillhouse.sources.warehouse import Warehouse
 
 # The sales fact with all that it needs, and then everything.
 SALES_TABLES = (
@@ -37,60 +36,45 @@ def build(
     batch_id: str | None = None,
     tables: Collection[str] = TABLES,
     cutoff: datetime | None = None,
+    rescan: bool = False,
 ) -> None:
     """Load the given tables from the raw rows ingested up to the cutoff, or from all of them.
 
-    Each table is one audited step. After a failure, building again under the same batch id resumes.
+    Raw rows that earlier builds have settled are read again only with ``rescan``, which is needed after a rule
+    was changed. Each table is one audited step. After a failure, building again under the same batch id resumes.
     """
     with audited_run(warehouse, "build", batch_id) as run:
-        build_steps(run, today, tables, cutoff)
+        build_steps(run, today, tables, cutoff, rescan)
 
 
-def build_steps(run: Run, today: date, tables: Collection[str] = TABLES, cutoff: datetime | None = None) -> None:
+def build_steps(
+    run: Run, today: date, tables: Collection[str] = TABLES, cutoff: datetime | None = None, rescan: bool = False
+) -> None:
     """Load every table after those that it reads, and tables that don't depend on each other side by side."""
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"the build has no step for {', '.join(sorted(unknown))}")
-    loads = _loads(run.warehouse, today, cutoff)
-    together = partial(run_together, run.warehouse.spark)
+    warehouse, star = run.warehouse, StoredStar(run.warehouse)
+    loads = {
+        **{f.clean_table: partial(stage_new_rows, warehouse, f, today, cutoff, rescan) for f in STAGED_FEEDS},
+        "dim_store": lambda: load_stores(warehouse, ingested_until(star.raw(STORES), cutoff)),
+        "dim_customer": lambda: DIM_CUSTOMER.load(warehouse, star.clean(CUSTOMERS), today),
+        "dim_product": lambda: DIM_PRODUCT.load(warehouse, star.clean(PRODUCTS), today),
+        "fact_sales": lambda: load_sales(warehouse, star),
+        "fact_returns": lambda: load_returns(warehouse, star),
+        "fact_sales_target": lambda: load_targets(warehouse, ingested_until(star.raw(SALES_TARGETS), cutoff)),
+    }
 
     def load(*chain: str) -> None:
         for table in chain:
             if table in tables:
                 run.step(table, loads[table])
 
+    together = partial(run_together, warehouse.spark)
     together(
         partial(load, "customers_clean", "orders_clean"),
         partial(load, "products_clean", "dim_product"),
         partial(load, "dim_store", "fact_sales_target"),
+        partial(provide_code_lists, warehouse),
     )
-    together(
-        partial(load, "order_items_clean"),
-        partial(load, "dim_customer"),
-        partial(provide_fixed_dimensions, run.warehouse),
-    )
+    together(partial(load, "order_items_clean"), partial(load, "dim_customer"), partial(provide_calendar, warehouse))
     together(partial(load, "fact_sales"), partial(load, "returns_clean", "fact_returns"))
-
-
-def _loads(warehouse: Warehouse, today: date, cutoff: datetime | None) -> dict[str, Callable[[], Change | Load]]:
-    stored = StoredStar(warehouse)
-    clean = stored.clean
-
-    def raw(feed: Feed) -> DataFrame:
-        return ingested_until(stored.raw(feed), cutoff)
-
-    def staged(feed: Feed) -> Load:
-        return stage(warehouse, CheckedFeed(feed, raw(feed), clean, today))
-
-    return {
-        "customers_clean": lambda: staged(CUSTOMERS),
-        "products_clean": lambda: staged(PRODUCTS),
-        "orders_clean": lambda: staged(ORDERS),
-        "order_items_clean": lambda: staged(ORDER_ITEMS),
-        "returns_clean": lambda: staged(RETURNS),
-        "dim_store": lambda: load_stores(warehouse, raw(STORES)),
-        "dim_customer": lambda: DIM_CUSTOMER.load(warehouse, clean(CUSTOMERS), today),
-        "dim_product": lambda: DIM_PRODUCT.load(warehouse, clean(PRODUCTS), today),
-        "fact_sales": lambda: load_sales(warehouse, clean(ORDER_ITEMS), clean(ORDERS)),
-        "fact_returns": lambda: load_returns(warehouse, clean(RETURNS), clean(ORDER_ITEMS), clean(ORDERS)),
-        "fact_sales_target": lambda: load_targets(warehouse, raw(SALES_TARGETS)),
-    }

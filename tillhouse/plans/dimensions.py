@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,6 @@ from tillhouse.operators.keys import fill_keys
 from tillhouse.operators.merge import merge
 from tillhouse.operators.rows import greatest_per_key
 from tillhouse.plans.staging import CheckedFeed, load_rank
-from tillhouse.session import few_rows, run_together
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, STORES, Feed
 from tillhouse.sources.warehouse import Change, Warehouse
 
@@ -59,29 +58,22 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     )
 
 
-def _code_list(subject: str, descriptions: Mapping[str, str], spark: SparkSession) -> DataFrame:
-    rows = [
-        {f"{subject}_key": key, f"{subject}_code": code, "description": description}
-        for key, (code, description) in enumerate(descriptions.items(), 1)
-    ]
-    return few_rows(spark, f"{subject}_key bigint, {subject}_code string, description string", rows)
+def _code_list(subject: str, descriptions: Mapping[str, str]) -> pa.Table:
+    keys, codes = range(1, len(descriptions) + 1), list(descriptions)
+    return pa.table({f"{subject}_key": keys, f"{subject}_code": codes, "description": list(descriptions.values())})
 
 
-_FIXED_DIMENSIONS = {
-    DIM_DATE: calendar,
-    DIM_CHANNEL: partial(_code_list, "channel", CHANNELS),
-    DIM_STATUS: partial(_code_list, "status", STATUSES),
-}
-
-
-def provide_fixed_dimensions(warehouse: Warehouse, tables: Iterable[str] = tuple(_FIXED_DIMENSIONS)) -> None:
-    """Store the date, channel and status dimensions where they are still missing."""
+def provide_calendar(warehouse: Warehouse) -> None:
+    """Store the date dimension if it is still missing."""
+    if not warehouse.has(DIM_DATE):
+        warehouse.commit(warehouse.overwrite(DIM_DATE, calendar(warehouse.spark)))
 
-    def write(table: str) -> Change:
-        return warehouse.overwrite(table, _FIXED_DIMENSIONS[table](warehouse.spark))
 
-    if missing := [table for table in tables if not warehouse.has(table)]:
-        warehouse.commit(*run_together(warehouse.spark, *(partial(write, table) for table in missing)))
+def provide_code_lists(warehouse: Warehouse) -> None:
+    """Store the channel and status dimensions where they are still missing."""
+    for table, codes in {DIM_CHANNEL: _code_list("channel", CHANNELS), DIM_STATUS: _code_list("status", STATUSES)}.items():
+        if not warehouse.has(table):
+            warehouse.commit(warehouse.note(table, codes, key="codes"))
 
 
 def current_stores(raw: DataFrame) -> DataFrame:
@@ -132,9 +124,13 @@ class VersionedDimension:
     def current(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.table).where("is_current = 1")
 
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        return self.tracked + self.untracked
+
     @property
     def _source_columns(self) -> list[str]:
-        return [self.feed.key, *self.tracked, *self.untracked, "record_hash"]
+        return [self.feed.key, *self.attributes, "record_hash"]
 
 
 DIM_CUSTOMER = VersionedDimension(

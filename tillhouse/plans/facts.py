@@ -1,32 +1,33 @@
-"""The three facts: sold lines, returns and monthly targets.
-
-Beside each surrogate key a fact keeps the business id behind it. Marts and reports group by those ids, so
-they never have to shuffle a fact just to join it to the customer dimension.
-"""
+"""What the three facts hold: sold lines with revenue, cost and profit; returns; and monthly targets."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_key, key_date
 from tillhouse.functions.measures import LINE_MONEY
-from tillhouse.functions.values import matches_whole, now, time_literal
+from tillhouse.functions.values import matches_whole
 from tillhouse.operators.joins import lookup, lookup_as_of
-from tillhouse.operators.merge import merge
 from tillhouse.operators.rows import greatest_per_key
-from tillhouse.plans.dimensions import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, DIM_STORE, STATUSES
-from tillhouse.plans.sales_layout import FACT_SALES, SALES_LAYOUT, with_date_range
+from tillhouse.plans.dimensions import STATUSES
 from tillhouse.sources.feeds import SALES_TARGETS
-from tillhouse.sources.warehouse import Change, Warehouse
 
+FACT_SALES = "fact_sales"
 FACT_RETURNS = "fact_returns"
 FACT_TARGETS = "fact_sales_target"
 
 # The order feed names no channel, so every sale counts for this one.
 DEFAULT_CHANNEL = "WEB"
 
+# What the facts take from the clean tables.
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_status")
+ITEM_COLUMNS = ("order_id", "product_id", "quantity", "unit_price", "discount_amount", "tax_amount")
+RETURN_COLUMNS = ("order_item_id", "return_date", "return_quantity", "refund_amount", "return_reason")
+
+
+def _amount(expression: str, name: str) -> str:
+    return f"try_cast({expression} AS {LINE_MONEY}) AS {name}"
 
 
 def sales_rows(lines: DataFrame, *extra: str) -> DataFrame:
@@ -34,15 +35,12 @@ def sales_rows(lines: DataFrame, *extra: str) -> DataFrame:
 
     Lines of an unknown status are left out. A missing operand or an overflow makes an amount null.
     """
-
-    def amount(expression: str, name: str) -> str:
-        return f"try_cast({expression} AS {LINE_MONEY}) AS {name}"
-
+    priced = (_amount("quantity * unit_price", "gross_amount"), _amount("quantity * unit_cost", "cost_amount"))
     return (
         lines.where(F.col("order_status").isin(*STATUSES))
         .withColumn("date_key", date_key("order_date"))
-        .selectExpr("*", amount("quantity * unit_price", "gross_amount"), amount("quantity * unit_cost", "cost_amount"))
-        .selectExpr("*", amount("gross_amount - discount_amount + tax_amount", "net_amount"))
+        .selectExpr("*", *priced)
+        .selectExpr("*", _amount("gross_amount - discount_amount + tax_amount", "net_amount"))
         .selectExpr(
             "order_item_id",
             "order_id",
@@ -55,30 +53,20 @@ def sales_rows(lines: DataFrame, *extra: str) -> DataFrame:
             "quantity",
             "unit_price",
             "gross_amount",
-            amount("discount_amount", "discount_amount"),
-            amount("tax_amount", "tax_amount"),
+            _amount("discount_amount", "discount_amount"),
+            _amount("tax_amount", "tax_amount"),
             "net_amount",
             "cost_amount",
-            amount("net_amount - cost_amount", "profit_amount"),
-            "batch_id",
+            _amount("net_amount - cost_amount", "profit_amount"),
             *extra,
         )
     )
 
 
 def return_rows(returns: DataFrame, lines: DataFrame) -> DataFrame:
-    """The returns fact's rows: clean returns with the customer, product and store of their line, of any status."""
-    sold_to = ["customer_id", "product_id", "store_id"]
-    return lookup(returns, lines.select("order_item_id", *sold_to), "order_item_id", "inner").select(
-        "return_id",
-        "order_item_id",
-        date_key("return_date").alias("return_date_key"),
-        *sold_to,
-        "return_quantity",
-        "refund_amount",
-        "return_reason",
-        "batch_id",
-    )
+    """The returns fact's rows: clean returns with the columns of their line, whatever the status of its order."""
+    dated = returns.withColumn("return_date", date_key("return_date")).withColumnRenamed("return_date", "return_date_key")
+    return lookup(dated, lines, "order_item_id", "inner")
 
 
 def target_rows(raw: DataFrame) -> DataFrame:
@@ -90,58 +78,6 @@ def target_rows(raw: DataFrame) -> DataFrame:
     return greatest_per_key(plans, ["store_id", "month_date_key"], rank).drop("ingestion_timestamp")
 
 
-def _store_keys(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DIM_STORE).select("store_id", "store_key")
-
-
-def _customer_keys(warehouse: Warehouse) -> DataFrame:
-    return DIM_CUSTOMER.current(warehouse).select("customer_id", "customer_key")
-
-
-def _merged(warehouse: Warehouse, table: str, rows: DataFrame, keys: list[str], surrogate: str) -> DataFrame:
-    return merge(warehouse.find(table), rows.withColumn("loaded_at", time_literal(now())), keys, surrogate)
-
-
-def merged_sales(warehouse: Warehouse, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stored sales fact after merging the clean items into it.
-
-    Every line is pointed at the current customer and product versions again and costed at today's cost.
-    Keys that belong to the order are looked up before the join multiplies orders into lines.
-    """
-    statuses = warehouse.read(DIM_STATUS).selectExpr("status_code AS order_status", "status_key")
-    channels = warehouse.read(DIM_CHANNEL).select("channel_code", "channel_key")
-    products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key", "unit_cost")
-
-    headers = lookup(orders.select("order_id", *ORDER_COLUMNS), statuses, "order_status", "inner")
-    headers = lookup(headers, _store_keys(warehouse), "store_id", "inner")
-    headers = lookup(headers, _customer_keys(warehouse), "customer_id", "inner")
-    lines = lookup(lookup(items, products, "product_id", "inner"), headers, "order_id", "inner")
-    sales = sales_rows(lines, "customer_key", "product_key", "store_key", "status_key")
-    sales = lookup(sales, channels, "channel_code").select(*sales.columns, "channel_key")
-    return _merged(warehouse, FACT_SALES, sales, ["order_item_id"], "sales_key")
-
-
-def load_sales(warehouse: Warehouse, items: DataFrame, orders: DataFrame) -> Change:
-    return warehouse.overwrite(FACT_SALES, with_date_range(merged_sales(warehouse, items, orders)), SALES_LAYOUT)
-
-
-def load_returns(warehouse: Warehouse, returns: DataFrame, items: DataFrame, orders: DataFrame) -> Change:
-    """Merge the clean returns into their fact. Only the few items that came back are joined to their orders."""
-    products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key")
-    returned = items.join(returns.select("order_item_id").distinct(), "order_item_id", "left_semi")
-    lines = lookup(returned, orders.select("order_id", "customer_id", "store_id"), "order_id", "inner")
-    rows = lookup(return_rows(returns, lines), _store_keys(warehouse), "store_id", "inner")
-    rows = lookup(lookup(rows, _customer_keys(warehouse), "customer_id", "inner"), products, "product_id", "inner")
-    return warehouse.overwrite(FACT_RETURNS, _merged(warehouse, FACT_RETURNS, rows, ["return_id"], "return_key"))
-
-
-def load_targets(warehouse: Warehouse, raw: DataFrame) -> Change:
-    """Merge the targets of known stores into their fact."""
-    rows = lookup(target_rows(raw), _store_keys(warehouse), "store_id", "inner")
-    merged = _merged(warehouse, FACT_TARGETS, rows, ["store_key", "month_date_key"], "target_key")
-    return warehouse.overwrite(FACT_TARGETS, merged)
-
-
 def sales_at_historical_cost(sales: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Each sale costed with the product version of its order date, and by how much today's cost restates that.
 
@@ -151,7 +87,7 @@ def sales_at_historical_cost(sales: DataFrame, product_versions: DataFrame) -> D
     dated = sales.withColumn("order_date", key_date("date_key"))
     return (
         lookup_as_of(dated, versions, "product_id", "order_date", "effective_from")
-        .selectExpr("*", f"try_cast(quantity * unit_cost AS {LINE_MONEY}) AS cost_then")
+        .selectExpr("*", _amount("quantity * unit_cost", "cost_then"))
         .selectExpr(
             "order_item_id",
             "product_id",
@@ -161,7 +97,7 @@ def sales_at_historical_cost(sales: DataFrame, product_versions: DataFrame) -> D
             "category",
             "unit_cost",
             "cost_then AS cost_amount",
-            f"try_cast(net_amount - cost_then AS {LINE_MONEY}) AS profit_amount",
-            f"try_cast(cost_amount - cost_then AS {LINE_MONEY}) AS cost_restatement",
+            _amount("net_amount - cost_then", "profit_amount"),
+            _amount("cost_amount - cost_then", "cost_restatement"),
         )
     )

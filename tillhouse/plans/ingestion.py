@@ -19,7 +19,7 @@ from tillhouse.functions.hashing import json_object, record_hash
 from tillhouse.functions.values import now, time_literal, whole_second
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.audit import Load, RowCountError, Run, audited_run
-from tillhouse.plans.watermarks import WATERMARKS, greatest_watermark, is_new, read_watermark, write_watermarks
+from tillhouse.plans.watermarks import WATERMARKS, greatest_watermark, is_new, read_watermark, write_watermark
 from tillhouse.session import cached, materialize, run_together
 from tillhouse.sources.feeds import FEEDS, Feed, raw_path
 from tillhouse.sources.landing import FILE_COLUMNS, of_feeds, parse
@@ -167,7 +167,7 @@ def _advance_watermark(warehouse: Warehouse, run_batch_id: str, feed: Feed) -> C
     marks = warehouse.read(EXTRACT_LOG).where(F.col("run_batch_id") == run_batch_id)
     if warehouse.has(WATERMARKS):
         marks = marks.unionByName(warehouse.read(WATERMARKS), allowMissingColumns=True)
-    return write_watermarks(warehouse, {feed: greatest_watermark(marks, feed)})
+    return write_watermark(warehouse, feed, greatest_watermark(marks, feed))
 
 
 def lost_records(files: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:

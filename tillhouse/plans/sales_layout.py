@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import key_of
 from tillhouse.functions.measures import total
 from tillhouse.plans.audit import RowCountError
-from tillhouse.session import few_rows
+from tillhouse.plans.facts import FACT_SALES
 from tillhouse.sources.warehouse import Layout, Warehouse
 
-FACT_SALES = "fact_sales"
 SALES_LAYOUT = Layout("date_range", sort_by=("store_id", "date_key"), bloom_filters=("customer_id", "product_id"))
 
 # Each range with its last day. It starts after the one before, so the first holds all earlier years too.
@@ -65,7 +64,7 @@ def migrate_to_date_ranges(warehouse: Warehouse) -> None:
 
 def date_range_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows, dates and net amount in each range of the stored fact, empty ranges included."""
-    ranges = few_rows(warehouse.spark, "date_range string", [{"date_range": name} for name in DATE_RANGES])
+    ranges = warehouse.spark.tvf.explode(F.lit(list(DATE_RANGES))).toDF("date_range")
     rows = warehouse.read(FACT_SALES).unionByName(ranges, allowMissingColumns=True)
     return rows.groupBy(F.col("date_range").alias("partition_name")).agg(
         F.count("sales_key").alias("row_count"),

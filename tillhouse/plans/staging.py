@@ -7,7 +7,7 @@ it has a key and keeps every rule. So an undecided row is neither clean nor reje
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -40,6 +40,7 @@ PARENTS = {
 STAGED_FEEDS = tuple(PARENTS)
 
 _BY_SOURCE = Layout(partition_by="source_table")
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -89,26 +90,18 @@ def rules_of(feed: Feed, today: date) -> list[Rule]:
 class CheckedFeed:
     """A feed's raw rows held against its rules and the clean rows of its parents.
 
-    ``clean_parent`` gives the clean table of a parent feed. Columns of the parents that are named in ``carry``
-    come along into the clean rows, which saves joining the parents a second time.
+    ``parents`` has one row per clean key of each parent feed. Any other columns there come along into the
+    clean rows, which saves joining the parents a second time.
     """
 
-    def __init__(
-        self,
-        feed: Feed,
-        raw: DataFrame,
-        clean_parent: Callable[[Feed], DataFrame],
-        today: date,
-        carry: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, feed: Feed, raw: DataFrame, parents: Mapping[Feed, DataFrame], today: date) -> None:
         self.feed = feed
         self.rules = rules_of(feed, today)
         self.rows = feed.text(raw)
-        self._carry = carry
+        self._carried = []
         for parent in PARENTS[feed]:
-            carried = [name for name in carry if name in parent.columns]
-            known = clean_parent(parent).selectExpr(parent.key, *carried, f"true AS in_{parent.name}")
-            self.rows = lookup(self.rows, known, parent.key)
+            self._carried += [name for name in parents[parent].columns if name != parent.key]
+            self.rows = lookup(self.rows, parents[parent].selectExpr("*", f"true AS in_{parent.name}"), parent.key)
 
     @property
     def is_valid(self) -> Column:
@@ -119,40 +112,57 @@ class CheckedFeed:
         return reduce(or_, (rule.broken for rule in self.rules))
 
     def rejects(self) -> DataFrame:
-        """One row per raw row and rule that it breaks, found in a single pass."""
+        """One row per raw row and rule that it breaks, found in a single pass.
+
+        The first reject of a row also has the whole row as ``raw_record``, so that it can be checked again.
+        """
         key = self.feed.key
         findings = (
-            F.when(
-                rule.broken,
-                F.struct(
-                    F.lit(rule.reason).alias("rejection_reason"),
-                    json_object([key, *rule.fields]).alias("record_payload"),
-                ),
+            F.when(rule.broken, F.struct(F.lit(rule.reason), json_object([key, *rule.fields]))) for rule in self.rules
+        )
+        found = F.posexplode(F.array_compact(F.array(*findings))).alias("place", "finding")
+        return (
+            self.rows.where(self.is_rejected)
+            .select("*", found)
+            .select(
+                "batch_id",
+                F.lit(self.feed.audit_name).alias("source_table"),
+                _record_key(self.feed).alias("record_key"),
+                F.col("finding.col1").alias("rejection_reason"),
+                F.col("finding.col2").alias("record_payload"),
+                F.when(F.col("place") == 0, F.to_json(F.struct(*self.feed.raw_columns), _EXACT_TIMES)).alias("raw_record"),
             )
-            for rule in self.rules
         )
-        source = ("batch_id", F.lit(self.feed.audit_name).alias("source_table"), _record_key(self.feed))
-        rejected = self.rows.where(self.is_rejected)
-        return rejected.select(*source, F.inline(F.array(*findings))).where("rejection_reason IS NOT NULL")
 
     def ranked(self) -> DataFrame:
         """The valid rows, still as text, each with the ``rank`` that it has among the rows of its key."""
-        edited = [f"{TIME.read_sql('updated_at')} AS edited"] if self.feed.versioned else []
-        rank = _rank_sql(self.feed, "edited", load_rank(self.feed))
-        return self.rows.where(self.is_valid).selectExpr("*", *edited).selectExpr("*", f"{rank} AS rank")
+        return self._valid().selectExpr("*", f"struct({', '.join(_rank(self.feed))}) AS rank")
 
-    def clean(self) -> DataFrame:
-        """The highest ranking valid row of each key, typed. ``as_written`` keeps the text of its typed values."""
+    def clean(self, *columns: str) -> DataFrame:
+        """The highest ranking valid row of each key, typed: the key and the given columns, or the whole row.
+
+        The whole row has its lineage, and keeps the text of its typed values in ``as_written`` for later ties.
+        """
         feed = self.feed
-        best = greatest_per_key(self.ranked().selectExpr(feed.key, "rank", *self._carry), [feed.key], ["rank"])
+        wanted = [name for name in columns if name != feed.key]
+        if columns and not wanted and not self._carried:
+            return self.rows.where(self.is_valid).select(feed.key).distinct()
+        rank = _rank(feed, [*wanted, *(parent.key for parent in PARENTS[feed])] if columns else ())
+        best = greatest_per_key(self._valid().selectExpr(feed.key, *rank, *self._carried), [feed.key], rank)
+        if columns:
+            return best.selectExpr(*feed.values_sql([feed.key, *wanted]), *self._carried)
         as_written = f"struct({', '.join(feed.typed_columns)}) AS as_written"
-        return best.selectExpr("*", "rank.*").selectExpr(*feed.values_sql(), *LINEAGE, as_written, *self._carry)
+        return best.selectExpr(*feed.values_sql(), *LINEAGE, as_written, *self._carried)
+
+    def _valid(self) -> DataFrame:
+        edited = [f"{_edit_order(TIME.read_sql('updated_at'))} AS edited"] if self.feed.versioned else []
+        return self.rows.where(self.is_valid).selectExpr("*", *edited)
 
 
 def _record_key(feed: Feed) -> Column:
     """What a reject is filed under. Customers are rejected for lacking an id, so their hash stands in for it."""
     stand_in = [F.concat(F.lit("NULL_ID_"), record_hash(feed.columns))] if feed is CUSTOMERS else []
-    return F.coalesce(feed.key, *stand_in).alias("record_key")
+    return F.coalesce(feed.key, *stand_in)
 
 
 def load_rank(feed: Feed) -> list[str]:
@@ -160,15 +170,21 @@ def load_rank(feed: Feed) -> list[str]:
     return ["ingestion_timestamp", *(name for name in list(feed.raw_columns)[1:] if name != "ingestion_timestamp")]
 
 
-def _rank_sql(feed: Feed, edited: str, text: Iterable[str]) -> str:
-    """The latest edit ranks highest, and an unknown edit time counts as the latest."""
-    by_edit = [f"{edited} IS NULL AS undated", f"{edited} AS edited"] if feed.versioned else []
-    return f"struct({', '.join([*by_edit, *text])})"
+def _rank(feed: Feed, wanted: Iterable[str] = ()) -> list[str]:
+    """The columns that rank the rows of a key. Those after the last wanted one can't change the wanted values."""
+    rank = ["edited", *load_rank(feed)] if feed.versioned else load_rank(feed)
+    return rank[: max(map(rank.index, wanted), default=len(rank)) + 1]
+
+
+def _edit_order(time: str) -> str:
+    """An unknown edit time counts as later than any that a feed can write."""
+    return f"ifnull({time}, TIMESTAMP_NTZ '+10000-01-01 00:00:00')"
 
 
 def _rank_of_clean_row(feed: Feed, row: str) -> Column:
-    text = (f"{row}.as_written.{name}" if name in feed.typed_columns else f"{row}.{name}" for name in load_rank(feed))
-    return F.expr(_rank_sql(feed, f"{row}.updated_at", text))
+    sources = {name: f"{row}.as_written.{name}" for name in feed.typed_columns}
+    sources["edited"] = _edit_order(f"{row}.updated_at")
+    return F.expr(f"struct({', '.join(sources.get(name, f'{row}.{name}') for name in _rank(feed))})")
 
 
 def merge_clean(stored: DataFrame | None, clean: DataFrame, feed: Feed) -> DataFrame:
@@ -177,22 +193,25 @@ def merge_clean(stored: DataFrame | None, clean: DataFrame, feed: Feed) -> DataF
     return merge(stored, stamped, [feed.key], rank=partial(_rank_of_clean_row, feed))
 
 
-def write_rejects(warehouse: Warehouse, checked: CheckedFeed, new_rows_only: bool = False) -> Change:
-    """Store the rejects. Those of a whole raw table replace the feed's earlier ones, so none is stored twice."""
+def write_rejects(warehouse: Warehouse, checked: CheckedFeed, keep_earlier: bool = False) -> Change:
+    """Store the rejects in place of the feed's earlier ones, or beside them if no row was checked before."""
     rejects = checked.rejects().withColumn("rejected_at", time_literal(now()))
-    if new_rows_only:
+    if keep_earlier:
         return warehouse.append(REJECTS, rejects, _BY_SOURCE)
     return warehouse.overwrite(REJECTS, rejects, _BY_SOURCE, [checked.feed.audit_name])
 
 
-def stage(warehouse: Warehouse, checked: CheckedFeed, new_rows_only: bool = False) -> Load:
-    """Write a feed's merged clean table and its rejects, to be committed together.
+def rejected_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The raw rows behind a feed's stored rejects."""
+    records = warehouse.read(REJECTS).where((F.col("source_table") == feed.audit_name) & F.isnotnull("raw_record"))
+    return records.select(F.inline(F.array(F.from_json("raw_record", feed.raw_schema, _EXACT_TIMES))))
 
-    ``checked`` covers the whole raw table, or with ``new_rows_only`` just the rows that weren't staged yet.
-    """
+
+def stage(warehouse: Warehouse, checked: CheckedFeed) -> Load:
+    """Write a feed's merged clean table and its new set of rejects, to be committed together."""
     table = checked.feed.clean_table
 
     def write_clean() -> Change:
         return warehouse.overwrite(table, merge_clean(warehouse.find(table), checked.clean(), checked.feed))
 
-    return Load(*run_together(warehouse.spark, write_clean, partial(write_rejects, warehouse, checked, new_rows_only)))
+    return Load(*run_together(warehouse.spark, write_clean, partial(write_rejects, warehouse, checked)))

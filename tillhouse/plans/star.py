@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import date, datetime
 from functools import cached_property, partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import time_literal
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, current_stores
-from tillhouse.plans.facts import FACT_RETURNS, FACT_TARGETS, ORDER_COLUMNS, return_rows, sales_rows, target_rows
-from tillhouse.plans.sales_layout import FACT_SALES
-from tillhouse.plans.staging import CheckedFeed
+from tillhouse.plans.facts import (
+    FACT_RETURNS,
+    FACT_SALES,
+    FACT_TARGETS,
+    ITEM_COLUMNS,
+    ORDER_COLUMNS,
+    RETURN_COLUMNS,
+    return_rows,
+    sales_rows,
+    target_rows,
+)
+from tillhouse.plans.staging import PARENTS, CheckedFeed
 from tillhouse.sources.feeds import (
     CUSTOMERS,
     ORDER_ITEMS,
+    ORDERS,
     PRODUCTS,
     RETURNS,
     SALES_TARGETS,
@@ -29,7 +39,7 @@ from tillhouse.sources.feeds import (
 from tillhouse.sources.warehouse import Warehouse
 
 
-class Star(Protocol):
+class Star(ABC):
     """The three facts with their business ids, the current row of each dimension, and the layers below."""
 
     sales: DataFrame
@@ -39,11 +49,28 @@ class Star(Protocol):
     products: DataFrame
     stores: DataFrame
 
-    def raw(self, feed: Feed) -> DataFrame: ...
+    @abstractmethod
+    def raw(self, feed: Feed) -> DataFrame:
+        """A feed's raw table."""
+
+    @abstractmethod
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        """A feed's clean table: its key and the given columns, or all of them."""
+
+    @abstractmethod
+    def lines(self, orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+        """The given columns of the clean items, with those of tables that have a row per clean order and product."""
 
-    def clean(self, feed: Feed) -> DataFrame: ...
+    def stored(self, table: str) -> DataFrame | None:
+        """A mart or any other table, if it is stored."""
+        return None
 
-    def stored(self, table: str) -> DataFrame | None: ...
+    def keys(self, feed: Feed) -> DataFrame:
+        return self.clean(feed, feed.key)
+
+    def check(self, feed: Feed, raw: DataFrame, today: date) -> CheckedFeed:
+        """Hold raw rows against their rules and the clean parents in this star."""
+        return CheckedFeed(feed, raw, {parent: self.keys(parent) for parent in PARENTS[feed]}, today)
 
 
 def ingested_until(raw: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -55,7 +82,7 @@ def ingested_after(raw: DataFrame, cutoff: datetime) -> DataFrame:
     return raw.where(F.col("ingestion_timestamp") > time_literal(cutoff))
 
 
-class StoredStar:
+class StoredStar(Star):
     """The star of a built warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -64,8 +91,13 @@ class StoredStar:
     def raw(self, feed: Feed) -> DataFrame:
         return self._warehouse.read(feed.raw_table)
 
-    def clean(self, feed: Feed) -> DataFrame:
-        return self._warehouse.read(feed.clean_table)
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        table = self._warehouse.read(feed.clean_table)
+        return table.selectExpr(*dict.fromkeys([feed.key, *columns])) if columns else table
+
+    def lines(self, orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+        items = lookup(self.clean(ORDER_ITEMS, *columns), products, "product_id", "inner")
+        return lookup(items, orders, "order_id", "inner")
 
     def stored(self, table: str) -> DataFrame | None:
         return self._warehouse.find(table)
@@ -95,16 +127,16 @@ class StoredStar:
         return self._warehouse.read(DIM_STORE)
 
 
-class DerivedStar:
-    """The star that a first build on ``today`` would store, less its surrogate keys, as plans over the raw layer.
+class DerivedStar(Star):
+    """The star that a first build on ``today`` would store, as plans over the raw layer.
 
     Nothing is written, so Spark optimises a one-off question as a whole, from the raw scans to its answer.
+    The facts have neither surrogate keys nor lineage.
     """
 
     def __init__(self, raw: RawLayer, today: date) -> None:
-        self.raw = raw
+        self._raw = raw
         self.today = today
-        self._clean: dict[Feed, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, today: date) -> DerivedStar:
@@ -115,26 +147,23 @@ class DerivedStar:
         """The star that a build at the cutoff would have made from the rows ingested by then."""
         return DerivedStar(lambda feed: ingested_until(self.raw(feed), cutoff), cutoff.date())
 
+    def raw(self, feed: Feed) -> DataFrame:
+        return self._raw(feed)
+
     def checked(self, feed: Feed) -> CheckedFeed:
-        return CheckedFeed(feed, self.raw(feed), self.clean, self.today)
+        return self.check(feed, self.raw(feed), self.today)
 
-    def clean(self, feed: Feed) -> DataFrame:
-        if feed not in self._clean:
-            self._clean[feed] = self.checked(feed).clean()
-        return self._clean[feed]
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        return self.checked(feed).clean(*columns)
 
-    def stored(self, table: str) -> None:
-        return None
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The clean items with their order's columns and their product's cost, picked up while validating them."""
-        carry = (*ORDER_COLUMNS, "unit_cost")
-        return CheckedFeed(ORDER_ITEMS, self.raw(ORDER_ITEMS), self.clean, self.today, carry).clean()
+    def lines(self, orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+        parents = {ORDERS: orders, PRODUCTS: products}
+        return CheckedFeed(ORDER_ITEMS, self.raw(ORDER_ITEMS), parents, self.today).clean(*columns)
 
     @cached_property
     def _lines_of_known_stores(self) -> DataFrame:
-        return lookup(self.lines, self.stores.select("store_id"), "store_id", "left_semi")
+        lines = self.lines(self.clean(ORDERS, *ORDER_COLUMNS), self.clean(PRODUCTS, "unit_cost"), *ITEM_COLUMNS)
+        return lookup(lines, self.stores.select("store_id"), "store_id", "left_semi")
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -142,19 +171,20 @@ class DerivedStar:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return return_rows(self.clean(RETURNS), self._lines_of_known_stores)
+        sold_to = self._lines_of_known_stores.select("order_item_id", "customer_id", "product_id", "store_id")
+        return return_rows(self.clean(RETURNS, *RETURN_COLUMNS), sold_to)
 
     @cached_property
     def targets(self) -> DataFrame:
         return lookup(target_rows(self.raw(SALES_TARGETS)), self.stores.select("store_id"), "store_id", "left_semi")
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
-        return self.clean(CUSTOMERS)
+        return self.clean(CUSTOMERS, *DIM_CUSTOMER.attributes)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
-        return self.clean(PRODUCTS)
+        return self.clean(PRODUCTS, *DIM_PRODUCT.attributes)
 
     @cached_property
     def stores(self) -> DataFrame:

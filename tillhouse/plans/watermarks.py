@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import now
-from tillhouse.session import few_rows
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.warehouse import Change, Layout, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 
 WATERMARKS = "etl_watermark"
 
-_SCHEMA = "source_system string, watermark timestamp_ntz, updated_at timestamp_ntz"
-_BY_FEED = Layout(partition_by="source_system")
+_SCHEMA = pa.schema({"source_system": pa.string(), "watermark": pa.timestamp("us"), "updated_at": pa.timestamp("us")})
 
 
 def is_new(edited: Column, watermark: Column) -> Column:
@@ -35,11 +33,7 @@ def read_watermark(warehouse: Warehouse, feed: Feed) -> datetime | None:
     return greatest_watermark(warehouse.read(WATERMARKS), feed) if warehouse.has(WATERMARKS) else None
 
 
-def write_watermarks(warehouse: Warehouse, watermarks: Mapping[Feed, datetime | None]) -> Change:
-    """Set the watermarks of the given feeds and leave the others."""
-    rows = [
-        {"source_system": feed.source_system, "watermark": watermark, "updated_at": now()}
-        for feed, watermark in watermarks.items()
-    ]
-    systems = [feed.source_system for feed in watermarks]
-    return warehouse.overwrite(WATERMARKS, few_rows(warehouse.spark, _SCHEMA, rows), _BY_FEED, systems)
+def write_watermark(warehouse: Warehouse, feed: Feed, watermark: datetime | None) -> Change:
+    """Insert or update the feed's row of the watermark table."""
+    row = {"source_system": feed.source_system, "watermark": watermark, "updated_at": now()}
+    return warehouse.note(WATERMARKS, pa.Table.from_pylist([row], _SCHEMA), key=feed.source_system)

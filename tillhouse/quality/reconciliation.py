@@ -10,6 +10,7 @@ from tillhouse.functions.rules import holds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT
+from tillhouse.plans.facts import ITEM_COLUMNS, RETURN_COLUMNS
 from tillhouse.plans.marts import DAILY_SALES
 from tillhouse.plans.star import Star, StoredStar
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
@@ -43,13 +44,13 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
 
 def order_total_findings(star: Star) -> DataFrame:
     """Clean orders that have no clean lines, no total, or a total that isn't quantity times price over their lines."""
-    lines = star.clean(ORDER_ITEMS).groupBy("order_id")
+    lines = star.clean(ORDER_ITEMS, "order_id", "quantity", "unit_price").groupBy("order_id")
     lines = lines.agg(F.count("*").alias("item_count"), total(F.expr("quantity * unit_price")).alias("items_total"))
     finding = """CASE WHEN item_count = 0 THEN 'no_items'
                       WHEN total_amount IS NULL THEN 'no_total'
                       WHEN difference != 0 THEN 'mismatch' END"""
     return (
-        star.clean(ORDERS)
+        star.clean(ORDERS, "order_date", "currency", "total_amount")
         .join(lines, "order_id", "left")
         .select(
             "order_id",
@@ -67,16 +68,16 @@ def order_total_findings(star: Star) -> DataFrame:
 
 def inconsistent_returns(star: Star) -> DataFrame:
     """Order lines of which more was returned than sold, more was refunded than paid, or a return precedes the order."""
-    returns = star.clean(RETURNS).groupBy("order_item_id")
+    returns = star.clean(RETURNS, *RETURN_COLUMNS).groupBy("order_item_id")
     returns = returns.agg(
         F.count("*").alias("return_count"),
         F.sum("return_quantity").alias("returned_quantity"),
         total("refund_amount").alias("refunded"),
         F.min("return_date").alias("first_return_date"),
     )
-    returned = star.clean(ORDER_ITEMS).join(returns, "order_item_id")
+    returned = star.clean(ORDER_ITEMS, *ITEM_COLUMNS).join(returns, "order_item_id")
     return (
-        lookup(returned, star.clean(ORDERS).select("order_id", "order_date"), "order_id", "inner")
+        lookup(returned, star.clean(ORDERS, "order_date"), "order_id", "inner")
         .withColumn("paid", money(F.expr("quantity * unit_price - discount_amount + tax_amount")))
         .select(
             "order_item_id",

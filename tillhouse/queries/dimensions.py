@@ -19,7 +19,8 @@ from tillhouse.plans.dimensions import (
     DIM_STATUS,
     VersionedDimension,
     load_stores,
-    provide_fixed_dimensions,
+    provide_calendar,
+    provide_code_lists,
 )
 from tillhouse.plans.facts import DEFAULT_CHANNEL
 from tillhouse.plans.star import DerivedStar, ingested_after, ingested_until
@@ -40,14 +41,14 @@ def run_dimension(
 ) -> DataFrame:
     """Load a versioned dimension as of each earlier run and then as of today, and read it back."""
     for state in (*map(star.as_of, earlier_runs), star):
-        warehouse.commit(dimension.load(warehouse, state.clean(dimension.feed), state.today))
+        warehouse.commit(dimension.load(warehouse, state.clean(dimension.feed, *dimension.attributes), state.today))
     return warehouse.read(dimension.table)
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar, each day with the number of raw order rows dated on it."""
     warehouse = empty_warehouse(spark)
-    provide_fixed_dimensions(warehouse, [DIM_DATE])
+    provide_calendar(warehouse)
     days = warehouse.read(DIM_DATE)
     orders = read_raw(spark, data_dir, ORDERS).groupBy("order_date").count()
     return days.join(orders, F.expr("order_date = string(full_date)"), "left").select(
@@ -59,7 +60,7 @@ def dim_channel_status_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored channels and order statuses, each with the number of raw order rows that it covers."""
     tables = {"channel": DIM_CHANNEL, "status": DIM_STATUS}
     warehouse = empty_warehouse(spark)
-    provide_fixed_dimensions(warehouse, tables.values())
+    provide_code_lists(warehouse)
     codes = stack(
         warehouse.read(table).selectExpr(
             f"'{name}' AS dimension", f"{name}_code AS code", "description", f"{name}_key AS surrogate_key"

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
-from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_fixed_dimensions
-from tillhouse.plans.facts import load_returns, load_sales, load_targets, merged_sales, sales_at_historical_cost
-from tillhouse.plans.sales_layout import FACT_SALES, date_range_sizes, find_sales, migrate_to_date_ranges, sales_total
+from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_code_lists
+from tillhouse.plans.fact_loads import load_returns, load_sales, load_targets, merged_sales
+from tillhouse.plans.facts import FACT_SALES, sales_at_historical_cost
+from tillhouse.plans.sales_layout import date_range_sizes, find_sales, migrate_to_date_ranges, sales_total
 from tillhouse.plans.star import DerivedStar
 from tillhouse.queries.dimensions import run_dimension
 from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse, warehouse_over
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, SALES_TARGETS, STORES
+from tillhouse.sources.feeds import PRODUCTS, SALES_TARGETS, STORES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -32,14 +33,14 @@ def with_dimensions(
         partial(run_dimension, warehouse, DIM_CUSTOMER, star, customer_runs),
         partial(run_dimension, warehouse, DIM_PRODUCT, star, product_runs),
         lambda: warehouse.commit(load_stores(warehouse, star.raw(STORES))),
-        partial(provide_fixed_dimensions, warehouse),
+        partial(provide_code_lists, warehouse),
     )
     return warehouse
 
 
 def with_sales(warehouse: Warehouse, star: DerivedStar) -> Warehouse:
     """Store the sales fact in a warehouse that has its dimensions."""
-    warehouse.commit(load_sales(warehouse, star.clean(ORDER_ITEMS), star.clean(ORDERS)))
+    warehouse.commit(load_sales(warehouse, star))
     return warehouse
 
 
@@ -62,7 +63,7 @@ def fact_returns_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored returns fact: one row per clean return, with the customer, product and store of the sale."""
     star = derived_star(spark, data_dir)
     warehouse = with_dimensions(empty_warehouse(spark), star)
-    returns = committed(warehouse, load_returns(warehouse, *map(star.clean, (RETURNS, ORDER_ITEMS, ORDERS))))
+    returns = committed(warehouse, load_returns(warehouse, star))
     return returns.select(
         "return_key",
         "return_id",
@@ -113,7 +114,7 @@ def fact_sales_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact without partitions, migrate it to yearly ranges, and measure each range."""
     star = derived_star(spark, data_dir)
     warehouse = with_dimensions(empty_warehouse(spark), star)
-    sales = merged_sales(warehouse, star.clean(ORDER_ITEMS), star.clean(ORDERS))
+    sales = merged_sales(warehouse, star)
     warehouse.commit(warehouse.overwrite(FACT_SALES, sales))
     migrate_to_date_ranges(warehouse)
     return date_range_sizes(warehouse)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,14 @@ from tillhouse.plans import marts
 from tillhouse.plans.audit import STEP_AUDIT
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.ingestion import ingest
-from tillhouse.plans.sales_layout import FACT_SALES
 from tillhouse.plans.staging import REJECTS
 from tillhouse.plans.watermarks import WATERMARKS
 from tillhouse.queries.setting import LAST_DELIVERY_DAY, TODAY, empty_warehouse, warehouse_over, with_starting_watermarks
 from tillhouse.sources.feeds import FEEDS, ORDERS
 from tillhouse.sources.landing import of_feeds, read_landing_table
-from tillhouse.sources.warehouse import PLAIN, Change, Layout, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 
 
 class DrillStop(RuntimeError):
@@ -30,20 +30,17 @@ class DrillStop(RuntimeError):
 
 
 class StoppingWarehouse(Warehouse):
-    """A warehouse that stops the job when files of a table, or of one partition, are written but not yet committed."""
+    """A warehouse that stops the job when files of a table, or of one part of it, are written but not yet committed."""
 
-    def __init__(self, warehouse: Warehouse, table: str, partition: str | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, table: str, part: str | None = None) -> None:
         super().__init__(warehouse.spark, warehouse.location)
         self._stop_table = table
-        self._stop_partition = partition
-
-    def overwrite(
-        self, table: str, rows: DataFrame, layout: Layout = PLAIN, partitions: Iterable[object] | None = None
-    ) -> Change:
-        change = super().overwrite(table, rows, layout, partitions)
-        if table == self._stop_table and self._stop_partition in (None, *change.folders):
-            raise DrillStop(f"stopped while writing {table}")
-        return change
+        self._stop_part = part
+
+    def commit(self, *changes: Change, progress: Mapping[str, object] | None = None) -> None:
+        if any(change.table == self._stop_table and self._stop_part in (None, *change.folders) for change in changes):
+            raise DrillStop(f"stopped while writing {self._stop_table}")
+        super().commit(*changes, progress=progress)
 
 
 def _control_totals(warehouse: Warehouse, amounts: Mapping[str, str | None]) -> DataFrame:

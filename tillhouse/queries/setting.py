@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.ingestion import attach_raw_layer
 from tillhouse.plans.star import DerivedStar
-from tillhouse.plans.watermarks import write_watermarks
-from tillhouse.session import scratch_folder
+from tillhouse.plans.watermarks import write_watermark
+from tillhouse.session import scratch_folder, tuned
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Warehouse
 
@@ -25,11 +25,11 @@ STARTING_WATERMARKS = dict.fromkeys((CUSTOMERS, ORDERS), datetime(2026, 6, 30, 2
 
 
 def derived_star(spark: SparkSession, data_dir: str) -> DerivedStar:
-    return DerivedStar.from_folder(spark, data_dir, TODAY)
+    return DerivedStar.from_folder(tuned(spark), data_dir, TODAY)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(tuned(spark), scratch_folder(spark, "warehouse"))
 
 
 def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -40,7 +40,7 @@ def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def with_starting_watermarks(warehouse: Warehouse) -> Warehouse:
-    warehouse.commit(write_watermarks(warehouse, STARTING_WATERMARKS))
+    warehouse.commit(*(write_watermark(warehouse, feed, mark) for feed, mark in STARTING_WATERMARKS.items()))
     return warehouse
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.staging import REJECTS, CheckedFeed, stage, write_rejects
-from tillhouse.plans.star import ingested_after
-from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse
+from tillhouse.plans.incremental import stage_new_rows
+from tillhouse.plans.staging import REJECTS, stage, write_rejects
+from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse, warehouse_over
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, Feed
 
 
@@ -19,7 +19,7 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = empty_warehouse(spark)
     rejects = committed(warehouse, write_rejects(warehouse, derived_star(spark, data_dir).checked(feed)))
-    return rejects.drop("rejected_at")
+    return rejects.drop("raw_record", "rejected_at")
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,9 @@ def rejects_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the customers ingested up to 2025, then merge in only the later rows, and tell what became of each."""
-    star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
-    warehouse.commit(*stage(warehouse, star.as_of(END_OF_2025).checked(CUSTOMERS)).changes)
-    delta = CheckedFeed(CUSTOMERS, ingested_after(star.raw(CUSTOMERS), END_OF_2025), star.clean, TODAY)
-    warehouse.commit(*stage(warehouse, delta, new_rows_only=True).changes)
+    warehouse = warehouse_over(spark, data_dir)
+    for cutoff in (END_OF_2025, None):
+        load = stage_new_rows(warehouse, CUSTOMERS, TODAY, cutoff)
+        warehouse.commit(*load.changes, progress=load.progress)
     key, *attributes = CUSTOMERS.columns
     return warehouse.read(CUSTOMERS.clean_table).selectExpr(key, "merge_action AS action", *attributes, "batch_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.setting import TODAY, derived_star, empty_warehouse
 from tillhouse.session import materialize
-from tillhouse.sources.feeds import ORDER_ITEMS, ORDERS, read_raw
+from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, read_raw
 from tillhouse.sources.landing import read_landing_table
 from tillhouse.streaming.items import ITEM_QUALITY, line_outcomes, match_lines_with_orders, monitor_item_quality
 from tillhouse.streaming.landing import file_outcomes, ingest_as_files_land
@@ -26,7 +26,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders table as the stream of order states leaves it, which is as staging would."""
     star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
-    customers = materialize(star.customers.select("customer_id"), "customers")
+    customers = materialize(star.keys(CUSTOMERS), "customers")
     start = partial(keep_orders_clean, warehouse, customers=customers, today=lambda: TODAY)
     replay([star.raw(ORDERS)], "ingestion_timestamp", start)
     return warehouse.read(ORDERS.clean_table).select(*ORDERS.columns, "batch_id")

@@ -69,7 +69,8 @@ def new_and_returning(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """For the customers who first ordered in a month, how many of them order in each month since."""
-    months = star.clean(ORDERS).groupBy("customer_id", month_start("order_date").alias("order_month")).count()
+    orders = star.clean(ORDERS, "customer_id", "order_date")
+    months = orders.groupBy("customer_id", month_start("order_date").alias("order_month")).count()
     cohorts = (
         months.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", F.expr("int(months_between(order_month, cohort_month)) AS months_since"))

@@ -51,9 +51,9 @@ def fulfilment_speed(star: Star) -> DataFrame:
 
 def value_percentiles(star: Star, accuracy: int = 2000) -> DataFrame:
     """Order value per year and currency. A percentile is a real order's total, within n / ``accuracy`` ranks."""
-    orders = star.clean(ORDERS).where("total_amount IS NOT NULL").groupBy(F.year("order_date").alias("year"), "currency")
+    orders = star.clean(ORDERS, "order_date", "currency", "total_amount").where("total_amount IS NOT NULL")
     # The summary works in doubles, which hold whole cents exactly but not fractions.
-    summaries = orders.agg(
+    summaries = orders.groupBy(F.year("order_date").alias("year"), "currency").agg(
         F.count("*").alias("order_count"),
         F.min("total_amount").alias("min_amount"),
         F.percentile_approx(F.expr("bigint(total_amount * 100)"), [0.5, 0.9, 0.99], accuracy).alias("cents"),

@@ -77,8 +77,8 @@ def return_rates_by_sale_month(star: Star) -> DataFrame:
 
 def bought_together(star: Star, min_orders: int = 5) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders. A lift of 1 is what chance would give."""
-    members = star.clean(ORDER_ITEMS).selectExpr("order_id AS basket", "product_id AS item").distinct()
-    members = materialize(members, "members")
+    items = star.clean(ORDER_ITEMS, "order_id", "product_id")
+    members = materialize(items.selectExpr("order_id AS basket", "product_id AS item").distinct(), "members")
     basket_count = members.agg(F.count_distinct("basket")).scalar()
     orders = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_orders)

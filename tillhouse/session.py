@@ -5,12 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +17,21 @@ from tillhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
 
-SETTINGS = {
+# How queries are planned. Every choice here rests on sizes that Spark has measured at run time.
+PLANNING = {
+    # Join by hashing, without sorting either side, where each partition of the smaller side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Split the partition of a hot key early, even if the operator after the join must then shuffle again.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join partition even when the operator after the join must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide the skew.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A build runs more distinct generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,8 +43,16 @@ _scratch_roots: dict[tuple[str, str | None], str] = {}
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; ``settings`` add to them or override them."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the ``PLANNING`` settings that its owner has left unset."""
+    for name, value in PLANNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -76,11 +89,6 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def few_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
-    """A DataFrame of seed or audit rows, with fields in schema order. Sent as Arrow, it starts no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)), schema).coalesce(1)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,9 +71,9 @@ class Feed:
         """A business column of :meth:`text` read as its declared type; null if it is unreadable."""
         return self.columns[column].read(column)
 
-    def values_sql(self) -> list[str]:
-        """The select list that reads every business column of :meth:`text` as its declared type."""
-        return [f"{kind.read_sql(name)} AS {name}" for name, kind in self.columns.items()]
+    def values_sql(self, columns: Iterable[str] = ()) -> list[str]:
+        """The select list that reads the given columns of :meth:`text`, or all business ones, as their types."""
+        return [f"{self.columns.get(name, TEXT).read_sql(name)} AS {name}" for name in columns or self.columns]
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """Raw rows with their values typed, valid or not; empty and unreadable values are null."""

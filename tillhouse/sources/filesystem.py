@@ -30,22 +30,30 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear with its whole content at once; false if the name is already taken."""
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, content: bytes) -> None:
+        """Write a new file; one that exists is never overwritten."""
+        stream = self._fs.create(self._new_path(self._path, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self.holds(name) and self._fs.rename(draft, self._new_path(self._path, name))
+
+    def publish(self, name: str, content: bytes) -> bool:
+        """Make a new file appear with its whole content at once; false if the name is already taken."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        self.write(draft, content)
+        if not self.holds(name) and self._fs.rename(*(self._new_path(self._path, file) for file in (draft, name))):
+            return True
+        if not self.holds(name):
+            raise OSError(f"could not publish {name} in {self.location}")
+        return False
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

@@ -1,4 +1,4 @@
-"""The stored tables: plain Parquet folders, and a numbered list of the folders that count.
+"""The stored tables: plain Parquet folders written by Spark, and a numbered list of the folders that count.
 
 Parquet has no MERGE, and overwriting a folder that a job still reads destroys it. So every write goes to a
 new folder and stays invisible until :meth:`Warehouse.commit` lists it. One commit can cover several tables,
@@ -12,11 +12,14 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.sources.filesystem import Folder
 
@@ -49,31 +52,30 @@ class Change:
     """Rows that are written but not yet visible.
 
     ``folders`` holds them by partition value. ``replaces`` names the partitions that they take the place of,
-    or is None for the whole table. ``measures`` were taken while writing, so they cost no second scan.
+    or is None for the whole table, and ``base`` is what those held when the write began. ``measures`` were
+    taken while writing, so they cost no second scan.
     """
 
     table: str
     columns: dict[str, str]
     partition_by: str | None
     folders: dict[str, str]
-    replaces: frozenset[str] | None
     measures: dict[str, object] = field(default_factory=dict)
+    replaces: frozenset[str] | None = frozenset()
+    base: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def row_count(self) -> int:
         return self.measures["row_count"]
 
-    def replaced_in(self, tables: dict) -> dict[str, list[str]]:
-        stored = tables.get(self.table, {}).get("folders", {})
-        return {value: paths for value, paths in stored.items() if self.replaces is None or value in self.replaces}
-
     def apply_to(self, tables: dict) -> None:
-        replaced = self.replaced_in(tables)
-        stored = tables.get(self.table, {}).get("folders", {})
-        folders = {value: paths for value, paths in stored.items() if value not in replaced}
+        if _folders(tables, self.table, self.replaces) != self.base:
+            raise ConcurrentWriteError(self.table)
+        folders = {value: paths for value, paths in _folders(tables, self.table).items() if value not in self.base}
+        columns = tables[self.table]["columns"] | self.columns if folders else self.columns
         for value, path in self.folders.items():
             folders.setdefault(value, []).append(path)
-        tables[self.table] = {"columns": self.columns, "partition_by": self.partition_by, "folders": folders}
+        tables[self.table] = {"columns": columns, "partition_by": self.partition_by, "folders": folders}
 
 
 class Warehouse:
@@ -98,7 +100,7 @@ class Warehouse:
                 else:
                     step //= 2
             if newest != self._version:
-                self._version, self._state = newest, json.loads(self._commits.read_text(_commit_file(newest)))
+                self._version, self._state = newest, json.loads(self._commits.read(_commit_file(newest)))
 
     def tables(self) -> list[str]:
         return sorted(self._state["tables"])
@@ -106,22 +108,26 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that make up a table; those of an unpartitioned one in the order of their commits."""
+        return [self._absolute(path) for paths in _folders(self._state["tables"], table).values() for path in paths]
+
     def progress(self, name: str) -> object:
         """The position last committed under this name, such as a stream's increment; None if there is none."""
         return self._state["progress"].get(name)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, appends: slice = slice(None)) -> DataFrame:
+        """A table's rows, or of an append-only one just those in a slice of its :meth:`folders`."""
         if not self.has(table):
             raise LookupError(f"the warehouse at {self.location} has no table {table}")
-        entry = self._state["tables"][table]
-        paths = [self._absolute(path) for paths in entry["folders"].values() for path in paths]
-        schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in entry["columns"].items())
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if entry["partition_by"] is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(f"{schema}, {_WRITE_ID} string").option("basePath", self._absolute(table))
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in entry["columns"]))
+        with self._lock:
+            entry, paths = self._state["tables"][table], self.folders(table)[appends]
+        return self._scan(table, entry["columns"], entry["partition_by"], paths)
+
+    def preview(self, change: Change) -> DataFrame:
+        """The rows of a change, committed or not, for deriving another table that is to be committed with it."""
+        paths = [self._absolute(path) for path in change.folders.values()]
+        return self._scan(change.table, change.columns, change.partition_by, paths)
 
     def find(self, table: str) -> DataFrame | None:
         """The table, or None before its first load."""
@@ -132,63 +138,87 @@ class Warehouse:
     ) -> Change:
         """Write rows that will replace the whole table, or only the given partitions of it."""
         replaces = None if partitions is None else frozenset(map(str, partitions))
-        return self._write(table, rows, layout, replaces, {})
+        base = _folders(self._state["tables"], table, replaces)
+        return replace(self.append(table, rows, layout), replaces=replaces, base=base)
 
     def append(
         self, table: str, rows: DataFrame, layout: Layout = PLAIN, measures: Mapping[str, Column] | None = None
     ) -> Change:
         """Write rows that will be added to the table, taking the aggregates in ``measures`` on the way."""
-        return self._write(table, rows, layout, frozenset(), measures or {})
+        folder, taken = _new_folder(table), Observation()
+        partition_by = [layout.partition_by] if layout.partition_by else []
+        aggregates = (value.alias(name) for name, value in (measures or {}).items())
+        observed = rows.observe(taken, F.expr("count(1) AS row_count"), *aggregates)
+        if layout.sort_by:
+            observed = observed.sortWithinPartitions(*partition_by, *layout.sort_by)
+        observed.write.options(**layout.writer_options()).parquet(self._absolute(folder), partitionBy=partition_by)
+
+        folders = {_UNPARTITIONED: folder}
+        if layout.partition_by:
+            prefix = f"{layout.partition_by}="
+            names = [name for name in Folder(self.spark, self._absolute(folder)).names() if name.startswith(prefix)]
+            folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+        return Change(table, dict(rows.dtypes), layout.partition_by, folders, taken.get)
+
+    def note(self, table: str, rows: pa.Table, key: str | None = None) -> Change:
+        """Write a handful of bookkeeping rows, which aren't worth a Spark job.
+
+        They will be added to the table. With a ``key``, they replace the rows noted under that key before.
+        """
+        folder, content = _new_folder(table), pa.BufferOutputStream()
+        pq.write_table(rows, content)
+        Folder(self.spark, self._absolute(folder)).write("part-0.parquet", content.getvalue().to_pybytes())
+        columns = {f.name: f.dataType.simpleString() for f in from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)}
+        replaces = frozenset([key] if key else [])
+        base = _folders(self._state["tables"], table, replaces)
+        return Change(table, columns, None, {key or _UNPARTITIONED: folder}, {"row_count": len(rows)}, replaces, base)
 
     def attach(self, table: str, path: str, columns: Mapping[str, str]) -> Change:
         """Add an existing Parquet dataset to a table where it lies. It is neither copied nor ever changed."""
-        return Change(table, dict(columns), None, {_UNPARTITIONED: Folder(self.spark, path).location}, frozenset())
+        return Change(table, dict(columns), None, {_UNPARTITIONED: Folder(self.spark, path).location})
 
     def commit(self, *changes: Change, progress: Mapping[str, object] | None = None) -> None:
         """Make all the changes visible at once, together with the positions in ``progress``."""
         with self._lock:
-            expected = [change.replaced_in(self._state["tables"]) for change in changes]
             while True:
                 state = copy.deepcopy(self._state)
                 state["progress"].update(progress or {})
                 for change in changes:
                     change.apply_to(state["tables"])
-                if self._commits.publish_text(_commit_file(self._version + 1), json.dumps(state)):
+                if self._commits.publish(_commit_file(self._version + 1), json.dumps(state).encode()):
                     self._version, self._state = self._version + 1, state
                     return
-                stale_version = self._version
                 self.refresh()
-                if self._version == stale_version:
-                    raise OSError(f"could not publish a commit in {self.location}")
-                if expected != [change.replaced_in(self._state["tables"]) for change in changes]:
-                    raise ConcurrentWriteError(", ".join(change.table for change in changes))
+
+    def unlisted_folders(self) -> list[str]:
+        """The folders of replaced and of uncommitted writes. They can be deleted when no job is running."""
+        unlisted = []
+        for table in Folder(self.spark, self.location).names():
+            listed = {part for path in self.folders(table) for part in path.split("/")}
+            writes = (name for name in Folder(self.spark, self._absolute(table)).names() if name.startswith(_WRITE_ID))
+            unlisted += [self._absolute(f"{table}/{name}") for name in writes if name not in listed]
+        return sorted(unlisted)
+
+    def _scan(self, table: str, columns: Mapping[str, str], partition_by: str | None, paths: list[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in columns.items())
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        if partition_by is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(f"{schema}, {_WRITE_ID} string").option("basePath", self._absolute(table))
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in columns))
 
     def _absolute(self, path: str) -> str:
         return path if urlparse(path).scheme else f"{self.location}/{path}"
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        layout: Layout,
-        replaces: frozenset[str] | None,
-        measures: Mapping[str, Column],
-    ) -> Change:
-        folder = f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
-        partition_by = [layout.partition_by] if layout.partition_by else []
-        taken = Observation()
-        aggregates = [F.expr("count(1) AS row_count"), *(value.alias(name) for name, value in measures.items())]
-        observed = rows.observe(taken, *aggregates)
-        if layout.sort_by:
-            observed = observed.sortWithinPartitions(*partition_by, *layout.sort_by)
-        observed.write.options(**layout.writer_options()).parquet(self._absolute(folder), partitionBy=partition_by)
 
-        folders = {_UNPARTITIONED: folder}
-        if layout.partition_by:
-            prefix = f"{layout.partition_by}="
-            names = [name for name in Folder(self.spark, self._absolute(folder)).names() if name.startswith(prefix)]
-            folders = {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
-        return Change(table, dict(rows.dtypes), layout.partition_by, folders, replaces, taken.get)
+def _folders(tables: dict, table: str, partitions: frozenset[str] | None = None) -> dict[str, list[str]]:
+    stored = tables.get(table, {}).get("folders", {})
+    return {value: paths for value, paths in stored.items() if partitions is None or value in partitions}
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
 
 
 def _commit_file(version: int) -> str:

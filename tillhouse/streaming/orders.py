@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.staging import CheckedFeed, merge_clean, write_rejects
 from tillhouse.session import cached, run_together
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
 from tillhouse.streaming.increments import start_stream
 
@@ -34,11 +34,11 @@ def keep_orders_clean(
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        checked = CheckedFeed(ORDERS, arrived, lambda _: customers, today())
+        checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers.select(CUSTOMERS.key)}, today())
         return run_together(
             warehouse.spark,
             partial(_merge_into_quarters, warehouse, checked.clean()),
-            partial(write_rejects, warehouse, checked, new_rows_only=True),
+            partial(write_rejects, warehouse, checked, keep_earlier=True),
         )
 
     return start_stream(warehouse, "clean_orders", orders, write, interval)
