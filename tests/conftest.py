@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,14 +13,42 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], SparkSession]]:
+    """Change settings of the session for one test."""
+    before = {}
+
+    def configure(settings: dict[str, str]) -> SparkSession:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        return spark
+
+    yield configure
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure) -> SparkSession:
+    """A session that keeps even a few rows spread over all partitions, as a cluster does with many."""
+    return configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

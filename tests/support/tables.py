@@ -57,11 +57,19 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def plain_sql_result(data_dir: str, name: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for feed in FEEDS:
             connection.execute(f"CREATE VIEW {feed.raw_table} AS FROM '{data_dir}/{feed.raw_table}.parquet'")
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def plain_sql_result(data_dir: str, name: str) -> pa.Table:
+    return run_sql(data_dir, statement(name))
+
+
+def records_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -73,13 +81,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(found: Iterable[Record], expected: Iterable[Record]) -> None:
     """Both hold the same rows equally often, in any order. Only doubles may differ, beyond their tenth digit."""
 
-    def counted(rows: Iterable[Record]) -> Counter:
-        return Counter(
-            tuple((name, f"{value:.10g}" if isinstance(value, float) else value) for name, value in sorted(row.items()))
-            for row in rows
-        )
+    def comparable(value: object) -> object:
+        if isinstance(value, Mapping):
+            return tuple((name, comparable(value[name])) for name in sorted(value))
+        return f"{value:.10g}" if isinstance(value, float) else value
 
-    found, expected = counted(found), counted(expected)
+    found, expected = Counter(map(comparable, found)), Counter(map(comparable, expected))
     surplus, missing = sorted(found - expected, key=str), sorted(expected - found, key=str)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}"
 

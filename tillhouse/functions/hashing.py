@@ -18,6 +18,12 @@ def record_hash(columns: Iterable[str]) -> Column:
     return F.sha2(json_object(sorted(columns)), 256)
 
 
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A fast hash in two halves of 64 bits, to shuffle in place of wide rows. Spark's hashes alone skip nulls."""
+    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+
+
 def delimited_hash(columns: Iterable[str]) -> Column:
     """Upper-case SHA-256 of the columns joined by ``|``, with null as empty text."""
     return F.upper(F.sha2(F.concat_ws("|", *(F.coalesce(name, F.lit("")) for name in columns)), 256))

@@ -1,14 +1,14 @@
 """A forecast of each store's monthly revenue, as a basis for targets that can be met.
 
-It is the store's level in the last twelve months, times a year's growth, times the season of the month. One
-store's growth and seasons are noisy, so both are drawn towards those of the chain.
+It is the store's level in the last twelve months, times the chain's yearly growth, times the season of the month.
+One bulk order can triple a store's month, so levels are medians, and seasons are learned from numbers of orders.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money, or_zero
@@ -17,70 +17,50 @@ from tillhouse.plans.marts import MONTHLY_STORE, mart
 from tillhouse.plans.star import Star
 from tillhouse.session import materialize
 
-_YEARS_OF_HISTORY = 4
+# A month's ``slot`` is its place in the twelve after the history, and ``cycle`` counts the years from those.
+_SLOT_AND_CYCLE = ("pmod(ahead - 1, 12) + 1 AS slot", "floor((ahead - 1) / 12) AS cycle")
+_TRADED_ALL_CYCLE = "opened <= 12 * cycle + 1"
 
 
-def store_forecast(star: Star, last_month: date, months: int = 6, own_weight: float = 0.25) -> DataFrame:
+def store_forecast(star: Star, last_month: date, months: int = 6) -> DataFrame:
     """The ``forecast`` for up to twelve months after ``last_month``, of each store that sold in the year until then.
 
     Later sales don't affect it. They are shown beside it as ``actual``, with the ``prior_year``'s for comparison.
-    ``own_weight`` is how much a store's own growth and seasons count against the chain's.
+    Seasons and growth are learned only from years that a store traded through, so an opening passes for neither.
     """
     if not 1 <= months <= 12:
         raise ValueError("a forecast covers 1 to 12 months")
-    ahead = f"(year_number - {last_month.year}) * 12 + month_number - {last_month.month} AS ahead"
-    revenue = materialize(mart(star, MONTHLY_STORE).selectExpr("store_id", ahead, "revenue"), "revenue")
-
-    slots = _twelve_slots(revenue)
-    chain = slots.groupBy("slot").agg(*(F.sum(name).alias(name) for name in ("seasonal", "compared", "year_before")))
-    chain = _with_factors(chain, "chain").select("slot", "chain_season", "chain_growth")
-    slots = lookup(_with_factors(slots, "own", "store_id"), chain, "slot")
-    for factor in ("season", "growth"):
-        own, usual = F.coalesce(f"own_{factor}", f"chain_{factor}", F.lit(1)), F.coalesce(f"chain_{factor}", F.lit(1))
-        slots = slots.withColumn(factor, own_weight * own + (1 - own_weight) * usual)
+    grid = _months_since_opening(star, last_month)
+    season = F.expr(f"1D + sum(if(cycle < 0 AND {_TRADED_ALL_CYCLE}, orders, 0)) AS season")
+    twelve_seasons = grid.groupBy("slot").agg(season)
+    grid = grid.join(F.broadcast(twelve_seasons), "slot")
+    levels = grid.groupBy("store_id").agg(
+        F.expr("median(revenue / season) FILTER (WHERE cycle = -1) AS level"),
+        F.expr(f"median(revenue / season) FILTER (WHERE cycle = -2 AND {_TRADED_ALL_CYCLE}) AS earlier"),
+    )
+    growth = levels.where("earlier > 0 AND level > 0").selectExpr("least(ifnull(sum(level) / sum(earlier), 1), 2)")
 
-    store = Window.partitionBy("store_id")
-    seasons_open = F.sum(F.when(F.col("slot") - 12 >= F.col("opened"), F.col("season"))).over(store)
-    level = F.try_divide(F.sum("last_year").over(store), seasons_open)
+    wanted = grid.where(f"slot <= {months} AND last_sold > -12").groupBy("store_id", "slot", "season")
+    wanted = wanted.agg(
+        money(F.expr("sum(if(cycle = 0, revenue, 0))")).alias("actual"),
+        money(F.expr("sum(if(cycle = -1, revenue, 0))")).alias("prior_year"),
+    )
     month = F.add_months(F.lit(last_month), F.col("slot"))
-    forecast = slots.withColumn("forecast", F.greatest(level * F.col("growth") * F.col("season"), F.lit(0.0)))
-    return forecast.where(f"slot <= {months} AND last_sold > -12").select(
-        "store_id",
-        F.year(month).alias("year"),
-        F.month(month).alias("month"),
-        "forecast",
-        money(or_zero("actual")).alias("actual"),
-        money(or_zero("last_year")).alias("prior_year"),
+    forecast = F.greatest(F.col("level") * F.col("season") * growth.scalar(), F.lit(0.0)).alias("forecast")
+    return lookup(wanted, levels, "store_id").select(
+        "store_id", F.year(month).alias("year"), F.month(month).alias("month"), forecast, "actual", "prior_year"
     )
 
 
-def _twelve_slots(revenue: DataFrame) -> DataFrame:
-    """Per store and ``slot``, the number of months ahead, the revenue in that month of several years.
-
-    Seasons and growth are learned only from years that a store traded through, so an opening passes for neither.
-    """
-    stores = revenue.where("ahead <= 0").groupBy("store_id")
-    stores = stores.agg(F.min("ahead").alias("opened"), F.max("ahead").alias("last_sold"))
-    months = revenue.selectExpr("*", "pmod(ahead - 1, 12) + 1 AS slot", "int(floor((ahead - 1) / 12)) AS years_ahead")
-    periods = {
-        "actual": "years_ahead = 0",
-        "last_year": "years_ahead = -1",
-        "compared": "years_ahead = -1 AND opened <= -23",
-        "year_before": "years_ahead = -2 AND opened <= -23",
-        "seasonal": f"years_ahead BETWEEN -{_YEARS_OF_HISTORY} AND -1 AND opened <= 12 * years_ahead + 1 AND revenue > 0",
-    }
+def _months_since_opening(star: Star, last_month: date) -> DataFrame:
+    """Each store's revenue and orders in every month from its first sale until a year after the history."""
+    ahead = f"(year_number - {last_month.year}) * 12 + month_number - {last_month.month} AS ahead"
+    sold = materialize(mart(star, MONTHLY_STORE).selectExpr("store_id", ahead, "revenue", "order_count"), "months")
+    stores = sold.where("ahead <= 0").groupBy("store_id")
     return (
-        stores.selectExpr("*", "explode(sequence(1, 12)) AS slot")
-        .join(months, ["store_id", "slot"], "left")
-        .groupBy("store_id", "slot", "opened", "last_sold")
-        .agg(*(F.expr(f"sum(revenue) FILTER (WHERE {period}) AS {name}") for name, period in periods.items()))
+        stores.agg(F.min("ahead").alias("opened"), F.max("ahead").alias("last_sold"))
+        .selectExpr("*", "explode(sequence(opened, 12)) AS ahead")
+        .join(sold, ["store_id", "ahead"], "left")
+        .withColumns({"revenue": or_zero("revenue"), "orders": or_zero("order_count")})
+        .selectExpr("*", *_SLOT_AND_CYCLE)
     )
-
-
-def _with_factors(slots: DataFrame, owner: str, *by: str) -> DataFrame:
-    """Add the season of each slot, around 1, and the growth in the last year, from a half to double."""
-    year = Window.partitionBy(*by)
-    season = F.try_divide(12 * or_zero("seasonal").cast("double"), F.sum("seasonal").over(year))
-    growth = F.try_divide(F.sum("compared").over(year).cast("double"), F.sum("year_before").over(year))
-    bounded = F.when(growth.isNotNull(), F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0)))
-    return slots.withColumns({f"{owner}_season": season, f"{owner}_growth": bounded})

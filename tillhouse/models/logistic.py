@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Change, Warehouse
 
 _INTERCEPT = "intercept"
@@ -21,9 +22,11 @@ def fit(warehouse: Warehouse, table: str, examples: DataFrame, features: Sequenc
     The prior is one neutral example of each outcome. It keeps the model defined on a history that is empty
     or knows only one outcome.
     """
-    observed = examples.selectExpr(f"array({', '.join(features)}) AS inputs", f"double({label}) AS label")
-    prior = warehouse.spark.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(features)})", "double(id)")
-    training = observed.union(prior).select(array_to_vector("inputs").alias("features"), "label")
+    observed = examples.selectExpr(*(f"double({name}) AS {name}" for name in features), f"double({label}) AS label")
+    prior = warehouse.spark.range(2, numPartitions=1).selectExpr(*("0D" for _ in features), "double(id)")
+    # The estimator reads its input twice before it caches it.
+    training = materialize(observed, "examples").union(prior)
+    training = training.select(array_to_vector(F.array(*features)).alias("features"), "label")
     model = LogisticRegression(maxIter=30, tol=1e-5, regParam=1e-4).fit(training)
     weights = {"feature": [_INTERCEPT, *features], "weight": [model.intercept, *model.coefficients.toArray()]}
     return warehouse.note(table, pa.table(weights), key="weights")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import logistic
+from tillhouse.plans.star import Star
+from tillhouse.session import materialize
+from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "repurchase_model"
@@ -24,6 +27,13 @@ _FEATURES = {
 }
 
 
+def train_and_score(warehouse: Warehouse, star: Star, as_of: date) -> DataFrame:
+    """Store a model of the clean orders up to a day, and score the customers of that day with it."""
+    orders = materialize(star.clean(ORDERS, "customer_id", "order_date").drop("order_id"), "orders")
+    train(warehouse, orders, as_of)
+    return score(warehouse, orders, as_of)
+
+
 def train(warehouse: Warehouse, orders: DataFrame, as_of: date) -> None:
     """Learn from how the customers of six and of twelve months ago went on, and store the model.
 

@@ -17,7 +17,7 @@ from tillhouse.models import logistic
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import with_category
 from tillhouse.plans.star import Star
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "return_risk_model"
@@ -31,6 +31,14 @@ _LINE_FEATURES = {
 _FEATURES = (*_LINE_FEATURES, *(f"{subject}_record" for subject in _SUBJECTS))
 
 
+def train_and_score(warehouse: Warehouse, star: Star, first: date, last: date) -> DataFrame:
+    """Store a model of the time before the first day, and score the lines sold from then to the last day with it."""
+    lines = materialize(sold_lines(star), "lines")
+    train(warehouse, lines, before=first)
+    scored = score(warehouse, lines.where(F.col("date_key").between(key_of(first), key_of(last))))
+    return scored.select("order_item_id", "probability", "returned")
+
+
 def sold_lines(star: Star) -> DataFrame:
     """Every sale with what the model needs, whether it was ever ``returned``, and the ``first_return_key``."""
     returns = star.returns.groupBy("order_item_id").agg(F.min("return_date_key").alias("first_return_key"))

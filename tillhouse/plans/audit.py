@@ -47,13 +47,17 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """What a step wrote: its own table, the rows that it turned away, and anything else to commit with them."""
+    """What a step wrote: its own table, the rows that it turned away, and anything else to commit with them.
+
+    The rows of a ``bookkeeping`` step, such as a watermark, don't count as loaded by the run.
+    """
 
     table: Change
     rejects: Change | None = None
     others: tuple[Change, ...] = ()
     rows_extracted: int = 0
     progress: Mapping[str, object] | None = None
+    bookkeeping: bool = False
 
     @property
     def changes(self) -> list[Change]:
@@ -105,7 +109,7 @@ class Run:
         totals = {
             "job_name": job_name,
             "rows_extracted": sum(load.rows_extracted for load in self.loads),
-            "rows_loaded": sum(load.table.row_count for load in self.loads),
+            "rows_loaded": sum(load.table.row_count for load in self.loads if not load.bookkeeping),
             "rows_rejected": sum(load.rows_rejected for load in self.loads),
         }
         self.warehouse.commit(self._audit_row(RUN_AUDIT, started, error, totals))

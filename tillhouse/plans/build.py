@@ -37,14 +37,15 @@ def build(
     tables: Collection[str] = TABLES,
     cutoff: datetime | None = None,
     rescan: bool = False,
-) -> None:
-    """Load the given tables from the raw rows ingested up to the cutoff, or from all of them.
+) -> str:
+    """Load the given tables from the raw rows ingested up to the cutoff, or from all, and return the batch id.
 
     Raw rows that earlier builds have settled are read again only with ``rescan``, which is needed after a rule
     was changed. Each table is one audited step. After a failure, building again under the same batch id resumes.
     """
     with audited_run(warehouse, "build", batch_id) as run:
         build_steps(run, today, tables, cutoff, rescan)
+    return run.batch_id
 
 
 def build_steps(

@@ -23,7 +23,7 @@ from tillhouse.plans.watermarks import WATERMARKS, greatest_watermark, is_new, r
 from tillhouse.session import cached, materialize, run_together
 from tillhouse.sources.feeds import FEEDS, Feed, raw_path
 from tillhouse.sources.landing import FILE_COLUMNS, of_feeds, parse
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 EXTRACT_LOG = "extract_log"
 QUARANTINE = "landing_quarantine"
@@ -145,12 +145,14 @@ def _apply_watermark(rows: DataFrame, stored: datetime | None, cap: bool) -> Dat
         .withColumn("threshold", F.greatest(time_literal(stored), F.max("reach").over(earlier)))
         .selectExpr("delivered_at", "threshold", "greatest(threshold, reach) AS watermark")
     )
+    # Once written, the marks have a known size, so the records can be joined to them without a shuffle.
+    marks = materialize(marks, "marks")
     return lookup(rows, marks, "delivered_at").withColumn("is_new", is_new(edited, F.col("threshold")))
 
 
 def _log_rows(rows: DataFrame, run_batch_id: str) -> DataFrame:
     counts = (
-        "count_if(file_id IS NOT NULL AND ifnull(position, 0) = 0) AS files",
+        "count(DISTINCT file_id) AS files",
         "count(unreadable_text) AS files_quarantined",
         "count(position) AS records_read",
         "count_if(position IS NOT NULL AND is_new) AS rows_loaded",
@@ -162,12 +164,12 @@ def _log_rows(rows: DataFrame, run_batch_id: str) -> DataFrame:
     return log.withColumn("run_batch_id", F.lit(run_batch_id))
 
 
-def _advance_watermark(warehouse: Warehouse, run_batch_id: str, feed: Feed) -> Change:
+def _advance_watermark(warehouse: Warehouse, run_batch_id: str, feed: Feed) -> Load:
     """Save the watermark that the batch's committed log reached, unless a later batch has passed it since."""
     marks = warehouse.read(EXTRACT_LOG).where(F.col("run_batch_id") == run_batch_id)
     if warehouse.has(WATERMARKS):
         marks = marks.unionByName(warehouse.read(WATERMARKS), allowMissingColumns=True)
-    return write_watermark(warehouse, feed, greatest_watermark(marks, feed))
+    return Load(write_watermark(warehouse, feed, greatest_watermark(marks, feed)), bookkeeping=True)
 
 
 def lost_records(files: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:

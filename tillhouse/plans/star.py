@@ -162,7 +162,8 @@ class DerivedStar(Star):
 
     @cached_property
     def _lines_of_known_stores(self) -> DataFrame:
-        lines = self.lines(self.clean(ORDERS, *ORDER_COLUMNS), self.clean(PRODUCTS, "unit_cost"), *ITEM_COLUMNS)
+        costs = self.products.select("product_id", "unit_cost")
+        lines = self.lines(self.clean(ORDERS, *ORDER_COLUMNS), costs, *ITEM_COLUMNS)
         return lookup(lines, self.stores.select("store_id"), "store_id", "left_semi")
 
     @cached_property

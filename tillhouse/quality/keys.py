@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import fingerprint
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.sources.feeds import (
     CUSTOMERS,
@@ -31,34 +33,29 @@ REFERENCES = (
 
 def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     """The keys that have several rows. They ``conflict`` if rows differ although nothing tells which is newer."""
-    values = list(feed.columns)[1:]
-    moment = ["ingestion_timestamp", *(["updated_at"] if feed.versioned else [])]
-    rows = feed.text(raw).where(F.isnotnull(feed.key))
-    # Each row is counted under its record, its batch, its moment, and its record at that moment. The first
-    # shuffle is on those, so the many rows of one key spread out, and the second carries only counts.
-    aspects = {"records": values, "batches": ["batch_id"], "moments": moment, "sightings": [*values, moment[0]]}
-    columns = [*values, "batch_id", "ingestion_timestamp"]
-    distinct = rows.groupingSets([[feed.key, *aspect] for aspect in aspects.values()], feed.key, *columns).agg(
-        F.count("*").alias("copies"),
-        F.expr(
-            f"""CASE WHEN grouping(batch_id) = 0 THEN 'batches'
-                     WHEN grouping(ingestion_timestamp) = 1 THEN 'records'
-                     WHEN grouping({values[0]}) = 1 THEN 'moments'
-                     ELSE 'sightings' END AS aspect"""
-        ),
+    rows = feed.text(raw)
+    repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
+    aspects = {
+        "records": list(feed.columns)[1:],
+        "batches": ["batch_id"],
+        "moments": ["ingestion_timestamp", *(["updated_at"] if feed.versioned else [])],
+    }
+    hashed = rows.select(feed.key, *(fingerprint(columns).alias(name) for name, columns in aspects.items()))
+    # Each row is counted under its record, its batch and its moment. The first shuffle is on those, so the
+    # many rows of one key spread out, and the second carries only counts.
+    distinct = (
+        lookup(hashed, repeated, feed.key, "left_semi")
+        .selectExpr("*", f"posexplode(array({', '.join(aspects)})) AS (aspect, value)")
+        .groupBy(feed.key, "aspect", "value.high", "value.low")
+        .agg(F.count("*").alias("copies"), F.expr("min(records.high) < max(records.high) AS differ"))
     )
-    keys = distinct.groupBy(feed.key).agg(
-        F.expr("sum(if(aspect = 'batches', copies, 0)) AS row_count"),
-        *(F.expr(f"count_if(aspect = '{name}') AS {name}") for name in aspects),
-    )
-    return keys.where("row_count > 1").selectExpr(
-        f"'{feed.raw_table}' AS table_name",
-        f"{feed.key} AS record_key",
-        "row_count",
-        "records AS distinct_records",
-        "batches",
-        "sightings > moments AS conflict",
+    keys = distinct.groupBy(F.col(feed.key).alias("record_key")).agg(
+        F.expr("sum(if(aspect = 0, copies, 0)) AS row_count"),
+        F.expr("count_if(aspect = 0) AS distinct_records"),
+        F.expr("count_if(aspect = 1) AS batches"),
+        F.expr("bool_or(aspect = 2 AND differ) AS conflict"),
     )
+    return keys.selectExpr(f"'{feed.raw_table}' AS table_name", "*")
 
 
 def reference_integrity(raw: RawLayer) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import identity
 from tillhouse.queries.setting import derived_star
+from tillhouse.reports.customers import person_value
 from tillhouse.sources.feeds import CUSTOMERS
 
 
@@ -14,6 +15,11 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     return identity.persons(derived_star(spark, data_dir).raw(CUSTOMERS))
 
 
+def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value and orders per person, over all their accounts."""
+    return person_value(derived_star(spark, data_dir))
+
+
 def customer_fuzzy_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with the master record of the accounts that have nearly its name and place."""
     return identity.master_records(derived_star(spark, data_dir).raw(CUSTOMERS))

@@ -5,13 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import key_of
 from tillhouse.models import forecast, recommendations, repurchase, return_risk, segments
 from tillhouse.queries.setting import END_OF_2025, TODAY, derived_star, empty_warehouse
-from tillhouse.session import materialize
-from tillhouse.sources.feeds import ORDERS
 
 
 def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,21 +17,13 @@ def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines sold from July 2025 to March 2026, scored by a model of the returns before, and their outcome."""
-    first, last = date(2025, 7, 1), date(2026, 3, 31)
-    warehouse = empty_warehouse(spark)
-    lines = materialize(return_risk.sold_lines(derived_star(spark, data_dir)), "lines")
-    return_risk.train(warehouse, lines, before=first)
-    scored = return_risk.score(warehouse, lines.where(F.col("date_key").between(key_of(first), key_of(last))))
-    return scored.select("order_item_id", "probability", "returned")
+    star = derived_star(spark, data_dir)
+    return return_risk.train_and_score(empty_warehouse(spark), star, date(2025, 7, 1), date(2026, 3, 31))
 
 
 def customer_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the end of 2025, with their probability of ordering in the next half year, and the outcome."""
-    warehouse = empty_warehouse(spark)
-    orders = derived_star(spark, data_dir).clean(ORDERS, "customer_id", "order_date")
-    orders = materialize(orders.drop("order_id"), "orders")
-    repurchase.train(warehouse, orders, END_OF_2025.date())
-    return repurchase.score(warehouse, orders, END_OF_2025.date())
+    return repurchase.train_and_score(empty_warehouse(spark), derived_star(spark, data_dir), END_OF_2025.date())
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

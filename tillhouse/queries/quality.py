@@ -8,7 +8,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
 from tillhouse.plans.marts import DAILY_SALES, refresh_marts
 from tillhouse.plans.staging import STAGED_FEEDS
-from tillhouse.quality import checks, keys, loads, reconciliation, values
+from tillhouse.quality import checks, keys, leakage, loads, reconciliation, values
 from tillhouse.queries.dimensions import CUSTOMER_RUNS, PRODUCT_RUNS
 from tillhouse.queries.facts import with_dimensions, with_sales
 from tillhouse.queries.setting import TODAY, committed, derived_star, empty_warehouse, warehouse_over
@@ -40,6 +40,11 @@ def return_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.inconsistent_returns(derived_star(spark, data_dir))
 
 
+def sales_leakage_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines and gross sales that reach the marts, and those that don't by their first cause."""
+    return leakage.line_fates(derived_star(spark, data_dir), TODAY)
+
+
 def quality_trend_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quality rules per batch, flagging batches that fail far more than the thirty before them."""
     return checks.trend_by_batch(derived_star(spark, data_dir).raw, TODAY)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.dimensions import DIM_CUSTOMER
 from tillhouse.queries.setting import TODAY, committed, derived_star, empty_warehouse
 from tillhouse.reports import customers, executive, orders, products, stores
-from tillhouse.sources.feeds import ORDERS, read_raw
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS, read_raw
 
 
 def report_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,11 @@ def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.value_ranking(derived_star(spark, data_dir))
 
 
+def customer_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from each segment to each other in each year, and after how long."""
+    return customers.segment_moves(DIM_CUSTOMER.daily_history(derived_star(spark, data_dir).checked(CUSTOMERS)))
+
+
 def report_store_region_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profitability per store, per region and in total."""
     return stores.profit_by_store_and_region(derived_star(spark, data_dir))
@@ -97,5 +103,5 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per store and month and above, rolled up from stored daily summaries."""
     warehouse = empty_warehouse(spark)
-    sketches = committed(warehouse, orders.sketch_daily_customers(warehouse, read_raw(spark, data_dir, ORDERS)))
-    return orders.active_customers(sketches)
+    sketches = orders.daily_customer_sketches(read_raw(spark, data_dir, ORDERS))
+    return orders.active_customers(committed(warehouse, warehouse.append(orders.CUSTOMER_SKETCHES, sketches)))

@@ -17,9 +17,16 @@ from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.ingestion import ingest
-from tillhouse.plans.staging import REJECTS
+from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
 from tillhouse.plans.watermarks import WATERMARKS
-from tillhouse.queries.setting import LAST_DELIVERY_DAY, TODAY, empty_warehouse, warehouse_over, with_starting_watermarks
+from tillhouse.queries.setting import (
+    END_OF_2025,
+    LAST_DELIVERY_DAY,
+    TODAY,
+    empty_warehouse,
+    warehouse_over,
+    with_starting_watermarks,
+)
 from tillhouse.sources.feeds import FEEDS, ORDERS
 from tillhouse.sources.landing import of_feeds, read_landing_table
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -68,6 +75,15 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _control_totals(warehouse, dict.fromkeys((*TABLES, REJECTS)) | amounts)
 
 
+def incremental_staging_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all feeds at the end of 2025, and today only their new and rejected rows. The audited counts of today."""
+    warehouse, tables = warehouse_over(spark, data_dir), [feed.clean_table for feed in STAGED_FEEDS]
+    build(warehouse, END_OF_2025.date(), tables=tables, cutoff=END_OF_2025)
+    batch_id = build(warehouse, TODAY, tables=tables)
+    steps = warehouse.read(STEP_AUDIT).where(F.col("batch_id") == batch_id)
+    return steps.selectExpr("step_name AS table_name", "rows_processed AS clean_rows", "rows_rejected AS reject_rows")
+
+
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, refresh the four marts twice, and read back each mart's row count and sales total."""
     warehouse = warehouse_over(spark, data_dir)

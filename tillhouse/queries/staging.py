@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.incremental import stage_new_rows
-from tillhouse.plans.staging import REJECTS, stage, write_rejects
+from tillhouse.plans.staging import PARENTS, CheckedFeed, stage, write_rejects
 from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse, warehouse_over
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, Feed
 
 
 def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    warehouse = empty_warehouse(spark)
-    warehouse.commit(*stage(warehouse, derived_star(spark, data_dir).checked(feed)).changes)
+    star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
+    keys = run_together(spark, *(partial(materialize, star.keys(parent), "keys") for parent in PARENTS[feed]))
+    checked = CheckedFeed(feed, star.raw(feed), dict(zip(PARENTS[feed], keys)), TODAY)
+    warehouse.commit(*stage(warehouse, checked).changes)
     return warehouse.read(feed.clean_table).selectExpr(*feed.columns, "batch_id")
 
 

@@ -9,9 +9,10 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.measures import SHARE, money, percentage, ratio, total
 from tillhouse.operators.rows import leaders
 from tillhouse.operators.running import in_global_order
+from tillhouse.plans.identity import persons
 from tillhouse.plans.marts import CUSTOMER_360, customer_purchases, dated, mart
 from tillhouse.plans.star import Star
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 
 
 def _purchases(star: Star) -> DataFrame:
@@ -55,6 +56,31 @@ def segment_revenue(star: Star) -> DataFrame:
     )
 
 
+def segment_moves(versions: DataFrame) -> DataFrame:
+    """The moves between segments in each year of the customer dimension's history, and the mean stay before them."""
+    in_order = Window.partitionBy("customer_id").orderBy("version")
+    entries = versions.withColumn("from_segment", F.lag("customer_segment").over(in_order))
+    entries = entries.where("version = 1 OR from_segment IS DISTINCT FROM customer_segment")
+    moves = entries.withColumn("stay", F.datediff("effective_from", F.lag("effective_from").over(in_order)))
+    return (
+        moves.where("version > 1")
+        .groupBy(F.year("effective_from").alias("year"), "from_segment", F.col("customer_segment").alias("to_segment"))
+        .agg(F.count("*").alias("move_count"), ratio(F.sum("stay"), F.count("*")).alias("average_days_before_move"))
+    )
+
+
+def person_value(star: Star) -> DataFrame:
+    """The purchases of each person over all the accounts that shared emails and phones tie to them."""
+    accounts = _purchases(star).join(persons(star.raw(CUSTOMERS)), "customer_id")
+    return accounts.groupBy("person_id", "account_count").agg(
+        F.count("*").alias("buying_accounts"),
+        total("lifetime_value").alias("lifetime_value"),
+        F.sum("total_orders").alias("total_orders"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
 def new_and_returning(star: Star) -> DataFrame:
     """Each month's customers, orders and revenue. Customers are new for the whole month of their first sale."""
     months = dated(star.sales).groupBy("customer_id", "year", "month")

@@ -11,7 +11,6 @@ from tillhouse.functions.values import LARGE_AMOUNT, whole_second
 from tillhouse.operators.running import exact_percentiles
 from tillhouse.plans.star import Star
 from tillhouse.sources.feeds import ORDERS
-from tillhouse.sources.warehouse import Change, Warehouse
 
 CUSTOMER_SKETCHES = "daily_customer_sketches"
 
@@ -66,13 +65,12 @@ def value_percentiles(star: Star, accuracy: int = 2000) -> DataFrame:
     return summaries.selectExpr("year", "currency", "order_count", "min_amount", *percentiles, "max_amount")
 
 
-def sketch_daily_customers(warehouse: Warehouse, raw_orders: DataFrame) -> Change:
-    """Add a mergeable summary of the customers per store and day. Pass each raw row once, in any number of calls."""
+def daily_customer_sketches(raw_orders: DataFrame) -> DataFrame:
+    """A mergeable summary of the customers per store and day. Those of later raw rows can simply be appended."""
     orders = ORDERS.typed(raw_orders).dropna(subset=["customer_id", "store_id", "order_date"])
-    sketches = orders.groupBy("store_id", "order_date").agg(
+    return orders.groupBy("store_id", "order_date").agg(
         F.count("*").alias("order_rows"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customer_sketch")
     )
-    return warehouse.append(CUSTOMER_SKETCHES, sketches)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def ingest_as_files_land(warehouse: Warehouse, files: DataFrame, interval: str |
                 return [warehouse.append(feed.raw_table, loaded), warehouse.append(QUARANTINE, unreadable)]
 
         def list_files() -> list[Change]:
-            return [warehouse.append(LANDED_FILES, arrived.select(*FILE_COLUMNS, batch_id))]
+            return [warehouse.append(LANDED_FILES, arrived.select(*FILE_COLUMNS, batch_id).distinct())]
 
         return list(chain(*run_together(warehouse.spark, list_files, *(partial(load, feed) for feed in FEEDS))))
 
@@ -51,7 +51,7 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     delivery = ["file_id", "batch_id"]
     rows = stack(warehouse.read(feed.raw_table).selectExpr(*delivery, f"{feed.key} AS key") for feed in FEEDS)
     stored = rows.groupBy(delivery).agg(F.count("*").alias("row_count"), F.count_distinct("key").alias("key_count"))
-    quarantined = warehouse.read(QUARANTINE).where("position IS NULL").select(*delivery, "reason")
+    quarantined = warehouse.read(QUARANTINE).where("position IS NULL").select(*delivery, "reason").distinct()
     return (
         warehouse.read(LANDED_FILES)
         .join(quarantined, delivery, "left")
