@@ -25,7 +25,7 @@ from tillhouse.sources.feeds import (
     Feed,
 )
 
-ROW_COUNTS = {CUSTOMERS: 160, PRODUCTS: 130, ORDERS: 700, ORDER_ITEMS: 2000, RETURNS: 500, STORES: 30, SALES_TARGETS: 200}
+SIZES = {CUSTOMERS: 160, PRODUCTS: 130, ORDERS: 700, ORDER_ITEMS: 2000, RETURNS: 500, STORES: 30, SALES_TARGETS: 200}
 
 LOAD_TIMES = [
     "2023-03-05 02:00:00",
@@ -49,8 +49,10 @@ DATES = (
     ["2026-07-01", "2017-12-31", "2028-01-01", "1900-01-01", "1899-12-31", "2024-02-30", "2024-2-3", "2024-01-01 "],
 )
 TIMES = (
-    ["2025-03-09T02:30:00", "2025-12-17T08:00:00", "2025-12-24T08:00:00", "2025-12-24T08:00:00.5", "2026-06-30T23:00:00"],
-    ["2025-12-24T08:00:00.50", "2026-01-01T24:00:00", "2026-01-01 10:00:00", "2026-01-01T10:00:00Z", "2026-02-30T10:00:00"],
+    ["2025-03-09T02:30:00", "2025-12-17T08:00:00", "2025-12-24T08:00:00", "2025-12-24T08:00:00.5"]
+    + ["2026-06-30T23:00:00"],
+    ["2025-12-24T08:00:00.50", "2026-01-01T24:00:00", "2026-01-01 10:00:00", "2026-01-01T10:00:00Z"]
+    + ["2026-02-30T10:00:00"],
 )
 DELIVERED_TIMES = (
     [f"2026-{month:02}-{day:02}T10:00:00{part}" for month in (7, 8, 9) for day in (5, 28) for part in ("", ".25")],
@@ -106,7 +108,7 @@ def _record(chance: random.Random, feed: Feed) -> dict[str, str | None]:
 
 def _raw_rows(chance: random.Random, feed: Feed) -> list[dict]:
     rows = []
-    for _ in range(ROW_COUNTS[feed]):
+    for _ in range(SIZES[feed]):
         loaded = datetime.fromisoformat(chance.choice(LOAD_TIMES))
         lineage = {"ingestion_timestamp": loaded, "batch_id": f"{chance.choice('mn')}_{loaded:%Y%m%d}"}
         row = _record(chance, feed) | lineage
@@ -120,7 +122,7 @@ def _files(chance: random.Random) -> list[dict]:
     texts = [("other_system", DELIVERIES[0], "a,b\n1,2\n")]
     for number, delivered_at in enumerate(DELIVERIES):
         for feed in chance.sample(FEEDS, len(FEEDS) - number % 2):
-            for size in (0, 8, ROW_COUNTS[feed] // 10):
+            for size in (0, 8, SIZES[feed] // 10):
                 records = [_record(chance, feed) | {"remark": "unlisted"} for _ in range(size)]
                 for record in records if feed.versioned else ():
                     record["updated_at"] = _value(chance, DELIVERED_TIMES[0][: 4 * number + 5], DELIVERED_TIMES[1])

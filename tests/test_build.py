@@ -13,7 +13,7 @@ from tillhouse.plans.audit import STEP_AUDIT, RowCountError
 from tillhouse.plans.build import SALES_TABLES, TABLES, build
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
-from tillhouse.plans.marts import DAILY_SALES, MARTS, daily_sales, refresh_marts
+from tillhouse.plans.marts import BOOKKEEPING_COLUMNS, DAILY_SALES, MARTS, daily_sales, refresh_marts
 from tillhouse.plans.sales_layout import migrate_to_date_ranges
 from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
 from tillhouse.plans.star import StoredStar
@@ -42,7 +42,7 @@ def content(warehouse: Warehouse, table: str) -> list[dict]:
 
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_of_the_stored_facts_equal_their_statements(built, odd_dir, name):
-    assert_same_table(built.read(name).drop("refreshed_at").toArrow(), plain_sql_result(odd_dir, name))
+    assert_same_table(built.read(name).drop(*BOOKKEEPING_COLUMNS).toArrow(), plain_sql_result(odd_dir, name))
 
 
 @pytest.mark.parametrize(
@@ -69,8 +69,9 @@ def test_reports_on_the_stored_tables_equal_their_statements(built, odd_dir, rep
 
 
 def test_the_lines_that_leak_nowhere_add_up_to_the_daily_mart(small_dir):
-    fates = {row["fate"]: row["gross_amount"] for row in plain_sql_result(small_dir, "sales_leakage_by_cause").to_pylist()}
-    assert fates["reported"] == sum(plain_sql_result(small_dir, DAILY_SALES)["gross_sales"].to_pylist())
+    fates = plain_sql_result(small_dir, "sales_leakage_by_cause").to_pylist()
+    [reported] = (row["gross_amount"] for row in fates if row["fate"] == "reported")
+    assert reported == sum(plain_sql_result(small_dir, DAILY_SALES)["gross_sales"].to_pylist())
 
 
 @pytest.mark.parametrize("fact", ["fact_sales", "fact_returns"])
@@ -122,6 +123,7 @@ def test_a_second_build_recosts_moves_and_keeps_lines_and_the_mart_follows(wareh
         warehouse,
         products=[{"unit_cost": "5", "updated_at": EDITED_LATER}],
         orders=[order | {"updated_at": EDITED_LATER} for order in amended],
+        stores=[{"store_name": "Renamed"}],
     )
     build(warehouse, TODAY, tables=SALES_TABLES)
     sales = warehouse.read(FACT_SALES)
@@ -131,7 +133,7 @@ def test_a_second_build_recosts_moves_and_keeps_lines_and_the_mart_follows(wareh
     ]
     assert rows_of(sales, "order_item_id", "sales_key") == rows_of(sales_before, "order_item_id", "sales_key")
 
-    changes = refresh_daily_sales_delta(warehouse, sales_before)
+    changes = refresh_daily_sales_delta(warehouse, sales, warehouse.read("dim_store"))
     assert rows_of(changes, "sales_date", "change") == [(date(2024, 12, 31), "insert"), (date(2025, 1, 15), "delete")]
     assert_same_rows(content(warehouse, DAILY_SALES), records_of(daily_sales(StoredStar(warehouse))))
 

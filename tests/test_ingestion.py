@@ -64,7 +64,7 @@ def test_all_feeds_report_their_counts_and_watermarks(spark, data_dir):
             "files": batch.files,
             "records_read": len(batch.read),
             "rows_loaded": len(batch.loaded),
-            "batch_rows_loaded": sum(len(other.loaded) for _, other in loads if other.delivered_at == batch.delivered_at),
+            "batch_rows_loaded": sum(len(b.loaded) for _, b in loads if b.delivered_at == batch.delivered_at),
             "watermark": batch.watermark,
         }
         for feed, batch in loads

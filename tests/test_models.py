@@ -52,7 +52,11 @@ def test_the_forecast_beats_repeating_last_year(spark, large_dir):
     found = models.store_sales_forecast(spark, large_dir).toPandas()
     history = table(large_dir, "monthly_store_summary").set_index(["store_id", "year_number", "month_number"]).revenue
     stores = {store for store, year, _ in history.index if year == 2025}
-    expected = [(s, 2026, m, history.get((s, 2026, m), 0), history.get((s, 2025, m), 0)) for s in stores for m in range(1, 7)]
+    expected = [
+        (store, 2026, month, history.get((store, 2026, month), 0), history.get((store, 2025, month), 0))
+        for store in stores
+        for month in range(1, 7)
+    ]
     assert sorted(found.drop(columns="forecast").itertuples(index=False, name=None)) == sorted(expected)
     actual = found.actual.astype(float)
     assert (found.forecast - actual).abs().sum() < (found.prior_year.astype(float) - actual).abs().sum()
@@ -152,13 +156,13 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, o
     sales = table(odd_dir, "sales_rows").merge(table(odd_dir, "stage_products").fillna(""), on="product_id")
     history = sales[sales.date_key < 20260101].assign(range=lambda s: s.category + "|" + s.subcategory + "|" + s.brand)
     buyers = history.groupby(["range", "product_id"]).customer_id.nunique()
-    found = recommendations.recommend(derived_star(spark, odd_dir), NEW_YEAR, count=3).toPandas().sort_values("position")
+    found = recommendations.recommend(derived_star(spark, odd_dir), NEW_YEAR, count=3).toPandas()
     for customer, own in history.groupby("customer_id"):
         scores = {
             product: 0.75 * count / buyers.sum() + 0.25 * (own.range == shelf).mean() * count / buyers[shelf].sum()
             for (shelf, product), count in buyers.items()
             if product not in set(own.product_id)
         }
-        offered = found[found.customer_id == customer]
+        offered = found[found.customer_id == customer].sort_values("position")
         assert list(offered.position) == list(range(1, len(offered) + 1))
         assert [scores[name] for name in offered.product_id] == pytest.approx(sorted(scores.values(), reverse=True)[:3])

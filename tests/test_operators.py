@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, combinations, product
 
@@ -114,8 +114,9 @@ def test_connected_groups_of_a_long_chain_a_hub_and_loose_nodes(many_partitions,
     nodes = chance.sample(range(900), 900)
     edges = list(zip(nodes[:300], nodes[1:300])) + [(nodes[300], node) for node in nodes[301:600]]
     edges += [tuple(chance.sample(nodes[600:], 2)) for _ in range(150)]
-    frames = many_partitions.createDataFrame(zip(nodes), "id int"), many_partitions.createDataFrame(edges, "a int, b int")
-    assert rows_of(connected_groups(frames[0], "id", frames[1], chunk_size)) == groups_by_hand(nodes, edges)
+    frame = many_partitions.createDataFrame
+    found = connected_groups(frame(zip(nodes), "id int"), "id", frame(edges, "a int, b int"), chunk_size)
+    assert rows_of(found) == groups_by_hand(nodes, edges)
 
 
 def test_a_shared_value_gives_one_link_per_node_and_null_gives_none(spark):

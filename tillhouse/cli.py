@@ -13,6 +13,7 @@ from tillhouse.functions.values import now
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingestion import attach_raw_layer, ingest, recover_skipped
+from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import MARTS, SCHEDULED_MARTS, refresh_marts
 from tillhouse.plans.sales_layout import find_sales, sales_total
 from tillhouse.plans.star import StoredStar
@@ -81,6 +82,12 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     refresh_marts(warehouse, args.mart or SCHEDULED_MARTS, args.batch_id)
 
 
+def _update(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Recompute only the changed rows of the stored daily mart, and list them."""
+    star = StoredStar(warehouse)
+    return refresh_daily_sales_delta(warehouse, star.sales, star.stores, args.batch_id)
+
+
 def _check(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Evaluate the quality rules and store the results."""
     return run_checks(warehouse, args.today, args.batch_id)
@@ -136,6 +143,7 @@ _COMMANDS = {
     "recover": (_recover, "folder", "--delivered-at", "--feed", "--batch-id"),
     "build": (_build, "--today", "--table", "--rescan", "--batch-id"),
     "refresh": (_refresh, "--mart", "--batch-id"),
+    "update": (_update, "--batch-id"),
     "check": (_check, "--today", "--batch-id"),
     "reconcile": (_reconcile,),
     "daily": (_daily, "folder", "--delivered-at", "--today", "--batch-id"),

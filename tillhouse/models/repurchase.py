@@ -45,7 +45,7 @@ def train(warehouse: Warehouse, orders: DataFrame, as_of: date) -> None:
 
 
 def score(warehouse: Warehouse, orders: DataFrame, as_of: date) -> DataFrame:
-    """Each customer of that day with the stored model's ``probability``, and whether they have ``repurchased`` since."""
+    """Each customer of that day with the stored model's ``probability``, and whether they ``repurchased`` since."""
     predicted = logistic.probability(warehouse, MODEL).alias("probability")
     return _customers(orders, as_of, [0]).select("customer_id", "order_count", "recency_days", predicted, "repurchased")
 

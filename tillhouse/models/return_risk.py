@@ -42,7 +42,8 @@ def train_and_score(warehouse: Warehouse, star: Star, first: date, last: date) -
 def sold_lines(star: Star) -> DataFrame:
     """Every sale with what the model needs, whether it was ever ``returned``, and the ``first_return_key``."""
     returns = star.returns.groupBy("order_item_id").agg(F.min("return_date_key").alias("first_return_key"))
-    lines = with_category(star.sales, star.products).join(returns.selectExpr("*", "true AS back"), "order_item_id", "left")
+    returns = returns.selectExpr("*", "true AS back")
+    lines = with_category(star.sales.join(returns, "order_item_id", "left"), star.products)
     features = (f"{formula} AS {name}" for name, formula in _LINE_FEATURES.items())
     outcome = ("back IS NOT NULL AS returned", "first_return_key")
     return lines.selectExpr("order_item_id", "order_id", "date_key", *_SUBJECTS, *features, *outcome)
@@ -54,7 +55,9 @@ def train(warehouse: Warehouse, lines: DataFrame, before: date, smoothing: int =
     Every record starts from ``smoothing`` lines at the usual rate, so a few lines move it only a little.
     """
     examples = lines.where(f"date_key < {key_of(before)}").selectExpr(
-        "*", f"ifnull(first_return_key < {key_of(before)}, false) AS came_back", f"pmod(hash(order_id), {_FOLDS}) AS fold"
+        "*",
+        f"ifnull(first_return_key < {key_of(before)}, false) AS came_back",
+        f"pmod(hash(order_id), {_FOLDS}) AS fold",
     )
     usual_rate = examples.selectExpr("(count_if(came_back) + 1) / (count(*) + 2)").first()[0]
     writes = (

@@ -32,13 +32,13 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame, chunk_size:
 def _labels(edges: DataFrame, chunk_size: int, level: int = 0) -> DataFrame:
     """Every ``node`` of the edges with a ``label`` that it shares with exactly the nodes that it is connected to.
 
-    Each task contracts what is connected within a chunk of its edges to one root. Roots that share a node make
+    Each task merges what is connected within a chunk of its edges into one root. Roots that share a node make
     up the next, smaller graph. As roots are drawn at random, even a chain loses a third of its nodes per level.
     """
     spread = edges.distinct().hint("rebalance", "b")
     schema = f"node {dict(edges.dtypes)['a']}, root {dict(edges.dtypes)['a']}"
     draws = spread.selectExpr("a", "b", f"xxhash64(a, {level}) AS draw_a", f"xxhash64(b, {level}) AS draw_b")
-    roots = materialize(draws.mapInArrow(_contraction(chunk_size), schema), "roots")
+    roots = materialize(draws.mapInArrow(_root_finder(chunk_size), schema), "roots")
     remaining = materialize(links_by_shared(roots, "root", ["node"]), "edges")
     chosen = roots.groupBy("node").agg(F.min("root").alias("root"))
     if remaining.isEmpty():
@@ -47,10 +47,10 @@ def _labels(edges: DataFrame, chunk_size: int, level: int = 0) -> DataFrame:
     return materialize(lookup(chosen, above, "root").selectExpr("node", "ifnull(label, root) AS label"), "labels")
 
 
-def _contraction(chunk_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _root_finder(chunk_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task's function. Being nested, it is shipped by value, so executors needn't have this package."""
 
-    def contract(chunk: pa.Table) -> pa.RecordBatch:
+    def roots_of(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks).combine_chunks().dictionary_encode()
         draw = np.empty(len(ends.dictionary), np.int64)
         draw[ends.indices.to_numpy()] = np.concatenate([chunk["draw_a"], chunk["draw_b"]])
@@ -64,15 +64,15 @@ def _contraction(chunk_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         nodes = ends.dictionary.take(by_draw)
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for start in range(0, len(batch), chunk_size):
                 held.append(batch.slice(start, chunk_size))
                 if sum(map(len, held)) >= chunk_size:
-                    yield contract(pa.Table.from_batches(held))
+                    yield roots_of(pa.Table.from_batches(held))
                     held = []
         if held:
-            yield contract(pa.Table.from_batches(held))
+            yield roots_of(pa.Table.from_batches(held))
 
-    return contract_chunks
+    return roots_by_chunk

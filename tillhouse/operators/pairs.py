@@ -47,7 +47,8 @@ def _count_by_blocks(sized: DataFrame, block_size: int) -> DataFrame:
     inside = blocks.selectExpr("items", "posexplode(items) AS (place, a)").selectExpr(
         "a", "explode(slice(items, place + 2, size(items))) AS b"
     )
-    later = blocks.where("block > 0").selectExpr("basket", "explode(sequence(0, block - 1)) AS block", "items AS others")
+    earlier_block = "explode(sequence(0, block - 1)) AS block"
+    later = blocks.where("block > 0").selectExpr("basket", earlier_block, "items AS others")
     across = (
         later.join(blocks.where("blocks > 1"), ["basket", "block"])
         .selectExpr("explode(items) AS item", "others")

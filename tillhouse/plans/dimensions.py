@@ -8,7 +8,6 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_DAY, LAST_DAY, date_key
 from tillhouse.functions.hashing import delimited_hash, record_hash
@@ -71,9 +70,9 @@ def provide_calendar(warehouse: Warehouse) -> None:
 
 def provide_code_lists(warehouse: Warehouse) -> None:
     """Store the channel and status dimensions where they are still missing."""
-    for table, codes in {DIM_CHANNEL: _code_list("channel", CHANNELS), DIM_STATUS: _code_list("status", STATUSES)}.items():
+    for table, subject, descriptions in [(DIM_CHANNEL, "channel", CHANNELS), (DIM_STATUS, "status", STATUSES)]:
         if not warehouse.has(table):
-            warehouse.commit(warehouse.note(table, codes, key="codes"))
+            warehouse.commit(warehouse.note(table, _code_list(subject, descriptions), key="codes"))
 
 
 def current_stores(raw: DataFrame) -> DataFrame:

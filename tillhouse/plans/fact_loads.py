@@ -25,7 +25,7 @@ from tillhouse.plans.facts import (
 )
 from tillhouse.plans.sales_layout import SALES_LAYOUT, with_date_range
 from tillhouse.plans.star import Star
-from tillhouse.sources.feeds import ORDER_ITEMS, ORDERS, RETURNS
+from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.warehouse import Change, Warehouse
 
 
@@ -40,7 +40,8 @@ def merged_sales(warehouse: Warehouse, star: Star) -> DataFrame:
     products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key", "unit_cost")
     orders = lookup(star.clean(ORDERS, *ORDER_COLUMNS), _customer_keys(warehouse), "customer_id", "inner")
 
-    sales = sales_rows(star.lines(orders, products, *ITEM_COLUMNS, "batch_id"), "batch_id", "customer_key", "product_key")
+    lines = star.lines(orders, products, *ITEM_COLUMNS, "batch_id")
+    sales = sales_rows(lines, "batch_id", "customer_key", "product_key")
     keyed = lookup(lookup(sales, statuses, "status_code"), channels, "channel_code")
     keyed = lookup(keyed, _store_keys(warehouse), "store_id", "inner")
     keyed = keyed.selectExpr(*sales.columns, "store_key", "status_key", "channel_key")
@@ -52,10 +53,9 @@ def load_sales(warehouse: Warehouse, star: Star) -> Change:
 
 
 def load_returns(warehouse: Warehouse, star: Star) -> Change:
-    """Merge the clean returns into their fact. Only the few items that came back are joined to their orders."""
+    """Merge the star's clean returns into their fact."""
     products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key")
-    rows = return_rows(star.clean(RETURNS, *RETURN_COLUMNS, "batch_id"), star.clean(ORDER_ITEMS, "order_id", "product_id"))
-    rows = lookup(rows, star.clean(ORDERS, "customer_id", "store_id"), "order_id", "inner")
+    rows = return_rows(star.traced_returns(*RETURN_COLUMNS, "batch_id"))
     rows = lookup(rows, _store_keys(warehouse), "store_id", "inner")
     rows = lookup(lookup(rows, _customer_keys(warehouse), "customer_id", "inner"), products, "product_id", "inner")
     return warehouse.overwrite(FACT_RETURNS, _merged(warehouse, FACT_RETURNS, rows, ["return_id"], "return_key"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import date_key, key_date
 from tillhouse.functions.measures import LINE_MONEY
 from tillhouse.functions.values import matches_whole
-from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.joins import lookup_as_of
 from tillhouse.operators.rows import greatest_per_key
 from tillhouse.plans.dimensions import STATUSES
 from tillhouse.sources.feeds import SALES_TARGETS
@@ -24,6 +24,7 @@ DEFAULT_CHANNEL = "WEB"
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_status")
 ITEM_COLUMNS = ("order_id", "product_id", "quantity", "unit_price", "discount_amount", "tax_amount")
 RETURN_COLUMNS = ("order_item_id", "return_date", "return_quantity", "refund_amount", "return_reason")
+SOLD_TO = ("customer_id", "product_id", "store_id")
 
 
 def _amount(expression: str, name: str) -> str:
@@ -63,10 +64,9 @@ def sales_rows(lines: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def return_rows(returns: DataFrame, lines: DataFrame) -> DataFrame:
-    """The returns fact's rows: clean returns with the columns of their line, whatever the status of its order."""
-    dated = returns.withColumn("return_date", date_key("return_date")).withColumnRenamed("return_date", "return_date_key")
-    return lookup(dated, lines, "order_item_id", "inner")
+def return_rows(returns: DataFrame) -> DataFrame:
+    """The returns fact's rows, from clean returns that have their ``SOLD_TO``, whatever the status of the order."""
+    return returns.withColumn("return_date_key", date_key("return_date")).drop("return_date")
 
 
 def target_rows(raw: DataFrame) -> DataFrame:

@@ -30,9 +30,10 @@ def persons(raw: DataFrame) -> DataFrame:
     Every version of an account counts, outdated and invalid ones too. A person is named by their least account.
     """
     rows = CUSTOMERS.text(raw).where("customer_id IS NOT NULL")
-    email, digits = F.col("email"), F.regexp_replace("phone", "[^0-9]+", "")
-    contacts = F.array(F.when(is_valid_email(email), F.lower(email)), F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits))
-    reachable = rows.select("customer_id", F.explode(contacts).alias("contact")).where("contact IS NOT NULL")
+    email = F.when(is_valid_email(F.col("email")), F.lower("email"))
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    phone = F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+    reachable = rows.select("customer_id", F.explode(F.array(email, phone)).alias("contact")).dropna()
     links = links_by_shared(reachable, "customer_id", ["contact"])
     grouped = connected_groups(rows.select("customer_id").distinct(), "customer_id", links)
     return grouped.toDF("customer_id", "person_id", "account_count")
@@ -54,11 +55,7 @@ def master_records(raw: DataFrame, min_length: int = 5) -> DataFrame:
 
     links = _look_alikes(accounts.select("customer_id", "plain.*").dropna(subset=list(_SPELLED)), min_length)
     grouped = connected_groups(accounts.drop("plain"), "customer_id", links)
-    latest_known = (
-        F.expr(f"(max(struct(updated_at, customer_id, {name})) FILTER (WHERE {name} IS NOT NULL)).{name} AS best_{name}")
-        for name in _DETAILS
-    )
-    masters = grouped.where("group_size > 1").groupBy("group_id").agg(*latest_known)
+    masters = grouped.where("group_size > 1").groupBy("group_id").agg(*map(_latest_known, _DETAILS))
     return lookup(grouped, masters, "group_id").selectExpr(
         "customer_id",
         "group_id AS master_id",
@@ -67,6 +64,11 @@ def master_records(raw: DataFrame, min_length: int = 5) -> DataFrame:
     )
 
 
+def _latest_known(column: str) -> Column:
+    edits = F.when(F.isnotnull(column), F.struct("updated_at", "customer_id", column))
+    return F.max(edits)[column].alias(f"best_{column}")
+
+
 def _letters(column: str) -> Column:
     """Just the letters and digits, in lower case and without accents; null if there are none."""
     folded = F.translate(F.lower(column), _ACCENTED, _UNACCENTED)
@@ -74,12 +76,12 @@ def _letters(column: str) -> Column:
 
 
 def _look_alikes(accounts: DataFrame, min_length: int) -> DataFrame:
-    alike = accounts.selectExpr("customer_id", "struct(sort_array(array(first_name, last_name)), city, country) AS whole")
-    slips = ", ".join(
-        f"struct(concat_ws('|', '{name}', {', '.join(n for n in _SPELLED if n != name)}, country) AS rest, {name} AS text)"
-        for name in _SPELLED
-    )
-    spellings = accounts.selectExpr("customer_id", f"inline(array({slips}))")
-    return links_by_shared(alike, "customer_id", ["whole"]).unionByName(
-        links_by_one_slip(spellings, "customer_id", "rest", "text", min_length)
-    )
+    whole = F.struct(F.sort_array(F.array("first_name", "last_name")), "city", "country")
+    equal = links_by_shared(accounts.withColumn("whole", whole), "customer_id", ["whole"])
+
+    def spelling(column: str) -> Column:
+        rest = F.concat_ws("|", F.lit(column), *(other for other in _SPELLED if other != column), "country")
+        return F.struct(rest.alias("rest"), F.col(column).alias("text"))
+
+    spellings = accounts.select("customer_id", F.inline(F.array(*map(spelling, _SPELLED))))
+    return equal.unionByName(links_by_one_slip(spellings, "customer_id", "rest", "text", min_length))

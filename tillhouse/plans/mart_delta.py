@@ -1,53 +1,52 @@
-"""Bringing the daily sales mart up to date by recomputing only the store days that a load has touched."""
+"""Bringing the daily sales mart up to date by recomputing only the store days whose lines have changed.
+
+Each mart row keeps a checksum of its lines. Checksums add up inside each task, so finding the changed rows takes
+one scan of the fact and a shuffle of the size of the mart, where the distinct counts shuffle every order.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import in_calendar, key_date
+from tillhouse.functions.calendar import date_key
 from tillhouse.functions.values import now, time_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import DAILY_SALES, daily_sales_of
-from tillhouse.plans.star import StoredStar
+from tillhouse.plans.audit import audited_run
+from tillhouse.plans.marts import DAILY_SALES, STORE_DAY, daily_sales_of, dated, lines_checksum
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
-MEASURES = ("gross_sales", "net_sales", "profit", "order_count", "customer_count", "units_sold")
-
+_MEASURES = "struct(gross_sales, net_sales, profit, order_count, customer_count, units_sold)"
 _MART_KEY = ["sales_date", "store_id", "channel_code"]
-_STORE_DAY = ["date_key", "store_id"]
-_LINE_VALUES = ["channel_code", "order_id", "customer_id", "quantity", "gross_amount", "net_amount", "profit_amount"]
 
 
-def touched_store_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days and stores whose lines differ between two states of the sales fact, in anything the mart uses."""
-    columns = [*_STORE_DAY, *_LINE_VALUES]
-    signed = before.selectExpr(*columns, "-1 AS sign").unionByName(after.selectExpr(*columns, "1 AS sign"))
-    balance = signed.where(in_calendar("date_key")).groupBy(columns).agg(F.sum("sign").alias("balance"))
-    return balance.where("balance != 0").select(_STORE_DAY).distinct()
+def refresh_daily_sales_delta(
+    warehouse: Warehouse, sales: DataFrame, stores: DataFrame, batch_id: str | None = None
+) -> DataFrame:
+    """Make the stored daily mart agree with the sales fact, and return the rows whose measures that changed.
 
-
-def refresh_daily_sales_delta(warehouse: Warehouse, sales_before: DataFrame) -> DataFrame:
-    """Apply a load to the stored daily mart, and return the changes.
-
-    ``sales_before`` is the sales fact as read when the mart was last up to date. Each change is an 'insert',
-    'update' or 'delete' with the ``old`` and ``new`` measures. Rows whose measures are the same keep their
-    refresh time and their store name.
+    Each is an 'insert', 'update' or 'delete' with the ``old`` and ``new`` measures.
     """
-    star, mart = StoredStar(warehouse), warehouse.read(DAILY_SALES)
-    touched = materialize(touched_store_days(sales_before, star.sales), "touched")
-    touched_rows = touched.select(key_date("date_key").alias("sales_date"), "store_id")
-
-    measures = f"struct({', '.join(MEASURES)})"
-    old = mart.join(touched_rows, touched_rows.columns, "left_semi").selectExpr(*_MART_KEY, f"{measures} AS old")
-    new = daily_sales_of(lookup(star.sales, touched, _STORE_DAY, "left_semi"), star.stores)
-    new = new.selectExpr(*_MART_KEY, "store_name", f"{measures} AS new")
+    with audited_run(warehouse, "refresh", batch_id) as run:
+        stored = warehouse.read(DAILY_SALES)
+        mart = stored.withColumn("date_key", date_key("sales_date"))
+        touched = materialize(_touched(mart, sales), "touched")
+        fresh = daily_sales_of(lookup(sales, touched, STORE_DAY, "left_semi"), stores)
+        fresh = materialize(fresh.withColumn("refreshed_at", time_literal(now())), "fresh")
+        untouched = mart.join(touched, STORE_DAY, "left_anti").drop("store_name", "date_key")
+        rows = fresh.unionByName(lookup(untouched, stores.select("store_id", "store_name"), "store_id"))
+        run.step(DAILY_SALES, partial(warehouse.overwrite, DAILY_SALES, rows))
+
+    old = mart.join(touched, STORE_DAY, "left_semi").selectExpr(*_MART_KEY, f"{_MEASURES} AS old")
+    new = fresh.selectExpr(*_MART_KEY, f"{_MEASURES} AS new")
     kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
-    changes = old.join(new, _MART_KEY, "full").where("old IS DISTINCT FROM new").selectExpr("*", kind)
-    changes = materialize(changes, "changes")
+    return old.join(new, _MART_KEY, "full").where("old IS DISTINCT FROM new").selectExpr("*", kind)
+
 
-    written = changes.where("new IS NOT NULL").select("*", "new.*", time_literal(now()).alias("refreshed_at"))
-    rows = mart.join(changes, _MART_KEY, "left_anti").select(mart.columns).unionByName(written.select(mart.columns))
-    warehouse.commit(warehouse.overwrite(DAILY_SALES, rows))
-    return changes
+def _touched(mart: DataFrame, sales: DataFrame) -> DataFrame:
+    current = dated(sales).groupBy(STORE_DAY).agg(lines_checksum().alias("current"))
+    compared = mart.join(current, STORE_DAY, "full")
+    return compared.where(~F.col("current").eqNullSafe(F.col("lines_checksum"))).select(STORE_DAY)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, key_date, key_month, key_year
+from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.measures import money, or_zero, percentage, ratio, total
 from tillhouse.functions.values import now, time_literal
 from tillhouse.operators.joins import lookup
@@ -27,6 +28,11 @@ CUSTOMER_360 = "mart_customer_360"
 STORE_TARGET = "mart_store_target"
 MONTHLY_STORE = "monthly_store_summary"
 
+STORE_DAY = ["date_key", "store_id", "channel_code"]
+_LINE_VALUES = ("order_item_id", "order_id", "customer_id", "quantity", "gross_amount", "net_amount", "profit_amount")
+DAILY_SALES_INPUTS = (*STORE_DAY, *_LINE_VALUES)
+BOOKKEEPING_COLUMNS = ("lines_checksum", "refreshed_at")
+
 
 def dated(fact: DataFrame, key: str = "date_key") -> DataFrame:
     """The fact's rows that fall on a day of the date dimension, with the ``year`` and ``month`` of that day."""
@@ -45,6 +51,11 @@ def _trade() -> list[Column]:
     ]
 
 
+def lines_checksum() -> Column:
+    """An aggregate that changes with anything in the lines that the daily mart depends on."""
+    return F.bit_xor(fingerprint(_LINE_VALUES)["high"])
+
+
 def daily_sales_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """The rows of :func:`daily_sales` for any part of the sales fact that holds whole days of whole stores."""
     measures = {
@@ -54,9 +65,9 @@ def daily_sales_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
         "order_count": F.count_distinct("order_id"),
         "customer_count": F.count_distinct("customer_id"),
         "units_sold": F.sum("quantity"),
+        "lines_checksum": lines_checksum(),
     }
-    days = dated(sales).groupBy("date_key", "store_id", "channel_code")
-    days = days.agg(*(measure.alias(name) for name, measure in measures.items()))
+    days = dated(sales).groupBy(STORE_DAY).agg(*(measure.alias(name) for name, measure in measures.items()))
     return lookup(days, stores.select("store_id", "store_name"), "store_id").select(
         key_date("date_key").alias("sales_date"), "store_id", "store_name", "channel_code", *measures
     )
@@ -189,16 +200,19 @@ def mart(star: Star, name: str) -> DataFrame:
     return MARTS[name](star) if stored is None else stored
 
 
-def write_mart(warehouse: Warehouse, name: str, star: Star) -> Change:
+def write_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> Change:
     """Write the whole new content of a mart. Readers see the old content until the change is committed."""
-    return warehouse.overwrite(name, MARTS[name](star).withColumn("refreshed_at", time_literal(now())))
+    return warehouse.overwrite(name, rows.withColumn("refreshed_at", time_literal(now())))
 
 
 def mart_steps(run: Run, names: Iterable[str] = SCHEDULED_MARTS) -> None:
     """Refresh marts side by side; none depends on another."""
-    warehouse, star = run.warehouse, StoredStar(run.warehouse)
-    steps = (partial(run.step, name, partial(write_mart, warehouse, name, star)) for name in names)
-    run_together(warehouse.spark, *steps)
+    star = StoredStar(run.warehouse)
+
+    def refresh(name: str) -> None:
+        run.step(name, lambda: write_mart(run.warehouse, name, MARTS[name](star)))
+
+    run_together(run.warehouse.spark, *(partial(refresh, name) for name in names))
 
 
 def refresh_marts(warehouse: Warehouse, names: Iterable[str] = SCHEDULED_MARTS, batch_id: str | None = None) -> None:

@@ -121,6 +121,7 @@ class CheckedFeed:
             F.when(rule.broken, F.struct(F.lit(rule.reason), json_object([key, *rule.fields]))) for rule in self.rules
         )
         found = F.posexplode(F.array_compact(F.array(*findings))).alias("place", "finding")
+        whole_row = F.to_json(F.struct(*self.feed.raw_columns), _EXACT_TIMES)
         return (
             self.rows.where(self.is_rejected)
             .select("*", found)
@@ -130,7 +131,7 @@ class CheckedFeed:
                 _record_key(self.feed).alias("record_key"),
                 F.col("finding.col1").alias("rejection_reason"),
                 F.col("finding.col2").alias("record_payload"),
-                F.when(F.col("place") == 0, F.to_json(F.struct(*self.feed.raw_columns), _EXACT_TIMES)).alias("raw_record"),
+                F.when(F.col("place") == 0, whole_row).alias("raw_record"),
             )
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import date, datetime
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tillhouse.plans.facts import (
     ITEM_COLUMNS,
     ORDER_COLUMNS,
     RETURN_COLUMNS,
+    SOLD_TO,
     return_rows,
     sales_rows,
     target_rows,
@@ -61,6 +62,14 @@ class Star(ABC):
     def lines(self, orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
         """The given columns of the clean items, with those of tables that have a row per clean order and product."""
 
+    @abstractmethod
+    def traced_returns(self, *columns: str) -> DataFrame:
+        """The given columns of the clean returns, with the customer, product and store of their lines."""
+
+    def narrowed_to_returns(self) -> Star:
+        """A star for questions about returns, which may lack the order lines that no return names."""
+        return self
+
     def stored(self, table: str) -> DataFrame | None:
         """A mart or any other table, if it is stored."""
         return None
@@ -68,9 +77,13 @@ class Star(ABC):
     def keys(self, feed: Feed) -> DataFrame:
         return self.clean(feed, feed.key)
 
+    def parent_keys(self, feed: Feed) -> dict[Feed, DataFrame]:
+        star = self.narrowed_to_returns() if feed is RETURNS else self
+        return {parent: star.keys(parent) for parent in PARENTS[feed]}
+
     def check(self, feed: Feed, raw: DataFrame, today: date) -> CheckedFeed:
-        """Hold raw rows against their rules and the clean parents in this star."""
-        return CheckedFeed(feed, raw, {parent: self.keys(parent) for parent in PARENTS[feed]}, today)
+        """Hold rows of a raw table against their rules and the clean parents in this star."""
+        return CheckedFeed(feed, raw, self.parent_keys(feed), today)
 
 
 def ingested_until(raw: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -99,6 +112,11 @@ class StoredStar(Star):
         items = lookup(self.clean(ORDER_ITEMS, *columns), products, "product_id", "inner")
         return lookup(items, orders, "order_id", "inner")
 
+    def traced_returns(self, *columns: str) -> DataFrame:
+        items, orders = self.clean(ORDER_ITEMS, "order_id", "product_id"), self.clean(ORDERS, "customer_id", "store_id")
+        returns = lookup(self.clean(RETURNS, *columns), items, "order_item_id", "inner")
+        return lookup(returns, orders, "order_id", "inner").drop("order_id")
+
     def stored(self, table: str) -> DataFrame | None:
         return self._warehouse.find(table)
 
@@ -141,7 +159,7 @@ class DerivedStar(Star):
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, today: date) -> DerivedStar:
         """The star over a folder that holds the raw tables as one Parquet dataset each."""
-        return cls(partial(read_raw, spark, data_dir), today)
+        return cls(cache(partial(read_raw, spark, data_dir)), today)
 
     def as_of(self, cutoff: datetime) -> DerivedStar:
         """The star that a build at the cutoff would have made from the rows ingested by then."""
@@ -160,24 +178,38 @@ class DerivedStar(Star):
         parents = {ORDERS: orders, PRODUCTS: products}
         return CheckedFeed(ORDER_ITEMS, self.raw(ORDER_ITEMS), parents, self.today).clean(*columns)
 
+    def traced_returns(self, *columns: str) -> DataFrame:
+        lines = self.narrowed_to_returns().lines(self._orders, self._costs, "order_id", "product_id")
+        parents = {ORDER_ITEMS: lines.select("order_item_id", *SOLD_TO)}
+        return CheckedFeed(RETURNS, self.raw(RETURNS), parents, self.today).clean(*columns)
+
+    def narrowed_to_returns(self) -> DerivedStar:
+        named = self.raw(RETURNS).select("order_item_id").distinct()
+        items = lookup(self.raw(ORDER_ITEMS), named, "order_item_id", "left_semi")
+        return DerivedStar(lambda feed: items if feed is ORDER_ITEMS else self.raw(feed), self.today)
+
+    def _of_known_stores(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.stores.select("store_id"), "store_id", "left_semi")
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        return self.clean(ORDERS, *ORDER_COLUMNS)
+
     @cached_property
-    def _lines_of_known_stores(self) -> DataFrame:
-        costs = self.products.select("product_id", "unit_cost")
-        lines = self.lines(self.clean(ORDERS, *ORDER_COLUMNS), costs, *ITEM_COLUMNS)
-        return lookup(lines, self.stores.select("store_id"), "store_id", "left_semi")
+    def _costs(self) -> DataFrame:
+        return self.products.select("product_id", "unit_cost")
 
     @cached_property
     def sales(self) -> DataFrame:
-        return sales_rows(self._lines_of_known_stores)
+        return sales_rows(self._of_known_stores(self.lines(self._orders, self._costs, *ITEM_COLUMNS)))
 
     @cached_property
     def returns(self) -> DataFrame:
-        sold_to = self._lines_of_known_stores.select("order_item_id", "customer_id", "product_id", "store_id")
-        return return_rows(self.clean(RETURNS, *RETURN_COLUMNS), sold_to)
+        return return_rows(self._of_known_stores(self.traced_returns(*RETURN_COLUMNS)))
 
     @cached_property
     def targets(self) -> DataFrame:
-        return lookup(target_rows(self.raw(SALES_TARGETS)), self.stores.select("store_id"), "store_id", "left_semi")
+        return self._of_known_stores(target_rows(self.raw(SALES_TARGETS)))
 
     @cached_property
     def customers(self) -> DataFrame:

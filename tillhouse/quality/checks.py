@@ -71,13 +71,14 @@ def _warehouse_failures(customers: DataFrame, products: DataFrame, sales: DataFr
         keys = rows.groupBy(key).agg(F.expr(f"count_if({counted}) AS occurrences"))
         return count_failures(table_name, keys, [Check(rule_name, F.expr("occurrences > 1"))])
 
+    current = "is_current = 1"
     in_order = Check(
         "effective_to_gte_effective_from", F.expr("effective_to < effective_from"), among=F.isnotnull("effective_to")
     )
     return [
-        once_per_key("DWH.DIM_CUSTOMER", "one_current_version_per_customer", customers, "customer_id", "is_current = 1"),
+        once_per_key("DWH.DIM_CUSTOMER", "one_current_version_per_customer", customers, "customer_id", current),
         count_failures("DWH.DIM_CUSTOMER", customers, [in_order]),
-        once_per_key("DWH.DIM_PRODUCT", "product_business_key_unique", products.where("is_current = 1"), "product_id"),
+        once_per_key("DWH.DIM_PRODUCT", "product_business_key_unique", products.where(current), "product_id"),
         count_failures("DWH.FACT_SALES", sales, [Check("net_amount_non_negative", F.expr("net_amount < 0"))]),
         once_per_key("DWH.FACT_SALES", "order_item_not_duplicated", sales, "order_item_id"),
     ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.hashing import fingerprint
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
+from tillhouse.plans.staging import STAGED_FEEDS
 from tillhouse.sources.feeds import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -31,8 +32,12 @@ REFERENCES = (
 )
 
 
-def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+def duplicate_keys(raw: RawLayer) -> DataFrame:
     """The keys that have several rows. They ``conflict`` if rows differ although nothing tells which is newer."""
+    return stack(_duplicates_in(raw(feed), feed) for feed in STAGED_FEEDS)
+
+
+def _duplicates_in(raw: DataFrame, feed: Feed) -> DataFrame:
     rows = feed.text(raw)
     repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
     aspects = {

@@ -70,7 +70,8 @@ def _order_fates(star: Star, today: date) -> DataFrame:
     clean = lookup(star.clean(ORDERS, *ORDER_COLUMNS), stores, "store_id").withColumn("omission", omission)
     clean = clean.selectExpr("order_id", "true AS is_clean_order", "ifnull(omission, 'reported') AS order_fate")
     verdicts = faulty.unionByName(clean, allowMissingColumns=True)
-    return greatest_per_key(verdicts, ["order_id"], ["is_clean_order", "ingestion_timestamp"]).drop("ingestion_timestamp")
+    verdicts = greatest_per_key(verdicts, ["order_id"], ["is_clean_order", "ingestion_timestamp"])
+    return verdicts.drop("ingestion_timestamp")
 
 
 def _first_broken(conditions: dict[str, Column]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tillhouse.functions.values import whole_second
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.operators.running import earlier_maximum
-from tillhouse.plans.staging import CheckedFeed
+from tillhouse.plans.staging import STAGED_FEEDS, CheckedFeed
+from tillhouse.plans.star import Star
 from tillhouse.plans.watermarks import is_new
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import (
@@ -82,18 +85,22 @@ def replay_watermarks(raw: RawLayer) -> DataFrame:
     )
 
 
-def account_for_rows(checked: CheckedFeed) -> DataFrame:
-    """Each batch's raw rows, split into four classes that add up.
+def row_accounting(star: Star, today: date) -> DataFrame:
+    """The raw rows of each staged feed and batch, split into four classes that add up.
 
     A row is ``rejected`` if it breaks a rule, ``dropped`` if it is invalid without breaking one, ``loaded`` if
     it is the valid row chosen for its key, and ``superseded`` if it is any other valid row.
     """
+    return stack(_account_for(star.check(feed, star.raw(feed), today)) for feed in STAGED_FEEDS)
+
+
+def _account_for(checked: CheckedFeed) -> DataFrame:
     judged = checked.rows.groupBy("batch_id").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(checked.is_valid).alias("valid"),
         F.count_if(checked.is_rejected).alias("rejected"),
     )
-    chosen = checked.clean().groupBy("batch_id").agg(F.count("*").alias("chosen"))
+    chosen = checked.clean("batch_id").groupBy("batch_id").agg(F.count("*").alias("chosen"))
     return judged.join(chosen, "batch_id", "left").selectExpr(
         f"'{checked.feed.name}' AS feed",
         "batch_id",
@@ -110,20 +117,19 @@ def classify_changes(raw: DataFrame, feed: Feed) -> DataFrame:
 
     That is 'resent' if an earlier load had the same record, 'changed' if one had the same key, else 'new'.
     """
-    hashed = feed.text(raw).select(
-        feed.key, "ingestion_timestamp", "batch_id", record_hash(feed.columns).alias("record_hash")
-    )
-    hashed = materialize(hashed, "hashed")
 
-    def first_load_if_repeated(column: str) -> DataFrame:
-        """Most values come in a single load. Leaving them out keeps this side of the join small."""
-        loads = hashed.groupBy(column).agg(
-            F.min("ingestion_timestamp").alias("earliest"), F.max("ingestion_timestamp").alias("latest")
-        )
-        return loads.where("earliest < latest").selectExpr(column, f"earliest AS {column}_since")
+    def with_first_load(rows: DataFrame, column: str) -> DataFrame:
+        """Most values come in a single load. Leaving theirs null keeps one side of the join small."""
+        earliest, latest = F.min("ingestion_timestamp"), F.max("ingestion_timestamp")
+        repeated = rows.groupBy(column).agg(F.when(earliest < latest, earliest).alias(f"{column}_since")).dropna()
+        return lookup(rows, repeated, column)
 
+    columns = (feed.key, "ingestion_timestamp", "batch_id", "record_hash")
+    rows = with_first_load(feed.text(raw), feed.key).withColumn("record_hash", record_hash(feed.columns))
+    rows = materialize(rows.select(*columns, f"{feed.key}_since"), "hashed")
+    may_repeat = F.isnull(feed.key) | F.isnotnull(f"{feed.key}_since")
     change_type = f"""CASE WHEN record_hash_since < ingestion_timestamp THEN 'resent'
                            WHEN {feed.key}_since < ingestion_timestamp THEN 'changed'
                            ELSE 'new' END AS change_type"""
-    rows = lookup(hashed, first_load_if_repeated(feed.key), feed.key)
-    return lookup(rows, first_load_if_repeated("record_hash"), "record_hash").selectExpr(*hashed.columns, change_type)
+    compared = with_first_load(rows.where(may_repeat), "record_hash").selectExpr(*columns, change_type)
+    return compared.unionByName(rows.where(~may_repeat).selectExpr(*columns, "'new' AS change_type"))

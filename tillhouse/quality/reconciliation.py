@@ -33,11 +33,12 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
         "daily_mart_populated": warehouse.read(DAILY_SALES),
     }
     bounds = {"clean_customers_within_raw": star.raw(CUSTOMERS), "fact_within_clean_items": star.clean(ORDER_ITEMS)}
-    counts = [
-        *(rows.selectExpr(f"'{n}' AS check_name", "count(*) AS observed", "0L AS bound") for n, rows in observed.items()),
-        *(rows.selectExpr(f"'{n}' AS check_name", "0L AS observed", "count(*) AS bound") for n, rows in bounds.items()),
-    ]
-    checks = stack(counts).groupBy("check_name").agg(F.sum("observed").alias("observed"), F.sum("bound").alias("bound"))
+    counts = stack(
+        rows.selectExpr(f"'{name}' AS check_name", f"'{side}' AS side", "count(*) AS row_count")
+        for side, tables in {"observed": observed, "bound": bounds}.items()
+        for name, rows in tables.items()
+    )
+    checks = counts.groupBy("check_name").pivot("side", ["observed", "bound"]).sum("row_count").fillna(0)
     passed = "if(check_name = 'daily_mart_populated', observed > bound, observed <= bound)"
     return checks.withColumn("passed", F.expr(passed))
 
@@ -75,7 +76,7 @@ def inconsistent_returns(star: Star) -> DataFrame:
         total("refund_amount").alias("refunded"),
         F.min("return_date").alias("first_return_date"),
     )
-    returned = star.clean(ORDER_ITEMS, *ITEM_COLUMNS).join(returns, "order_item_id")
+    returned = star.narrowed_to_returns().clean(ORDER_ITEMS, *ITEM_COLUMNS).join(returns, "order_item_id")
     return (
         lookup(returned, star.clean(ORDERS, "order_date"), "order_id", "inner")
         .withColumn("paid", money(F.expr("quantity * unit_price - discount_amount + tax_amount")))

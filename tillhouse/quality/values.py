@@ -41,8 +41,12 @@ def rule_verdicts(raw: RawLayer, today: date) -> DataFrame:
     )
 
 
-def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
+def unreadable_values(raw: RawLayer) -> DataFrame:
     """One row per raw row and column whose text is there but isn't in the form of its type."""
+    return stack(_unreadable_in(raw(feed), feed) for feed in FEEDS)
+
+
+def _unreadable_in(raw: DataFrame, feed: Feed) -> DataFrame:
     findings = ", ".join(
         f"""if({name} IS NOT NULL AND {feed.columns[name].read_sql(name)} IS NULL,
                struct('{name}' AS column_name, '{feed.columns[name].name}' AS expected_type, {name} AS raw_value),
@@ -57,11 +61,15 @@ def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine_unreadable_values(warehouse: Warehouse, raw: RawLayer) -> Change:
     """Store the unreadable values of the whole raw layer, which the loads would otherwise read as null unseen."""
-    return warehouse.overwrite(VALUE_QUARANTINE, stack(unreadable_values(raw(feed), feed) for feed in FEEDS))
+    return warehouse.overwrite(VALUE_QUARANTINE, unreadable_values(raw))
 
 
-def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
+def column_profile(raw: RawLayer) -> DataFrame:
     """Missing values, text lengths and the estimated number of distinct values of each column, in one scan."""
+    return stack(_profile_of(raw(feed), feed) for feed in FEEDS)
+
+
+def _profile_of(raw: DataFrame, feed: Feed) -> DataFrame:
     profiles = ", ".join(
         f"""struct(
                 '{feed.raw_table}' AS table_name,

@@ -25,7 +25,10 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def with_dimensions(
-    warehouse: Warehouse, star: DerivedStar, customer_runs: Sequence[datetime] = (), product_runs: Sequence[datetime] = ()
+    warehouse: Warehouse,
+    star: DerivedStar,
+    customer_runs: Sequence[datetime] = (),
+    product_runs: Sequence[datetime] = (),
 ) -> Warehouse:
     """Store all the dimensions that the facts point at."""
     run_together(
@@ -44,13 +47,6 @@ def with_sales(warehouse: Warehouse, star: DerivedStar) -> Warehouse:
     return warehouse
 
 
-def built_to_end_of_2025(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse whose sales fact and the tables below it were last built on the final night of 2025."""
-    warehouse = warehouse_over(spark, data_dir)
-    build(warehouse, END_OF_2025.date(), tables=SALES_TABLES, cutoff=END_OF_2025)
-    return warehouse
-
-
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact: one row per clean line of a known store and status, with revenue, cost and profit."""
     star = derived_star(spark, data_dir)
@@ -89,7 +85,8 @@ def fact_sales_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build at the end of 2025 and again today. Each line with what the second build did to it."""
-    warehouse = built_to_end_of_2025(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir)
+    build(warehouse, END_OF_2025.date(), tables=SALES_TABLES, cutoff=END_OF_2025)
     build(warehouse, TODAY, tables=SALES_TABLES)
     versions = warehouse.read(DIM_PRODUCT.table).selectExpr("product_key", "version AS product_version")
     return lookup(warehouse.read(FACT_SALES), versions, "product_key").selectExpr(

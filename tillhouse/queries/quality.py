@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
 from tillhouse.plans.marts import DAILY_SALES, refresh_marts
-from tillhouse.plans.staging import STAGED_FEEDS
 from tillhouse.quality import checks, keys, leakage, loads, reconciliation, values
 from tillhouse.queries.dimensions import CUSTOMER_RUNS, PRODUCT_RUNS
 from tillhouse.queries.facts import with_dimensions, with_sales
 from tillhouse.queries.setting import TODAY, committed, derived_star, empty_warehouse, warehouse_over
-from tillhouse.sources.feeds import FEEDS, ORDER_ITEMS, read_raw
+from tillhouse.sources.feeds import ORDER_ITEMS
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +60,17 @@ def watermark_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of every batch, counted as loaded, superseded, rejected or dropped."""
-    star = derived_star(spark, data_dir)
-    return stack(loads.account_for_rows(star.checked(feed)) for feed in STAGED_FEEDS)
+    return loads.row_accounting(derived_star(spark, data_dir), TODAY)
 
 
 def record_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line with its record hash, marked as new, changed or merely sent again."""
-    return loads.classify_changes(read_raw(spark, data_dir, ORDER_ITEMS), ORDER_ITEMS)
+    return loads.classify_changes(derived_star(spark, data_dir).raw(ORDER_ITEMS), ORDER_ITEMS)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys with several raw rows, telling harmless repeats from conflicts."""
-    return stack(keys.duplicate_keys(read_raw(spark, data_dir, feed), feed) for feed in STAGED_FEEDS)
+    return keys.duplicate_keys(derived_star(spark, data_dir).raw)
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +91,4 @@ def unreadable_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, lengths and estimated distinct values of every business column of the raw layer."""
-    return stack(values.column_profile(read_raw(spark, data_dir, feed), feed) for feed in FEEDS)
+    return values.column_profile(derived_star(spark, data_dir).raw)

@@ -103,7 +103,7 @@ def files_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales mart after one daily run has taken the delivered files through every layer."""
     warehouse = with_starting_watermarks(warehouse_over(spark, data_dir))
     run_daily(warehouse, read_landing_table(spark, data_dir), LAST_DELIVERY_DAY)
-    return warehouse.read(marts.DAILY_SALES).drop("refreshed_at")
+    return warehouse.read(marts.DAILY_SALES).drop(*marts.BOOKKEEPING_COLUMNS)
 
 
 def build_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

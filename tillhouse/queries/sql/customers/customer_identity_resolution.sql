@@ -1,7 +1,8 @@
 WITH RECURSIVE contacts AS (
     SELECT customer_id, lower(email) AS contact FROM typed_customers WHERE has_valid_email
     UNION
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM typed_customers WHERE length(digits) >= 7
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    FROM typed_customers WHERE length(digits) >= 7
 ), hubs AS (
     SELECT customer_id, min(customer_id) OVER (PARTITION BY contact) AS hub FROM contacts WHERE customer_id IS NOT NULL
 ), links (one, other) AS (

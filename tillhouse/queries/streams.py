@@ -15,6 +15,8 @@ from tillhouse.streaming.landing import file_outcomes, ingest_as_files_land
 from tillhouse.streaming.orders import DAILY_STORE_ORDERS, count_daily_orders, keep_orders_clean
 from tillhouse.streaming.replay import replay
 
+_ARRIVAL = "ingestion_timestamp"
+
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file with its status and the rows stored from it, after all were ingested as they landed."""
@@ -28,27 +30,30 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
     customers = materialize(star.keys(CUSTOMERS), "customers")
     start = partial(keep_orders_clean, warehouse, customers=customers, today=lambda: TODAY)
-    replay([star.raw(ORDERS)], "ingestion_timestamp", start)
+    replay([star.raw(ORDERS)], _ARRIVAL, start)
     return warehouse.read(ORDERS.clean_table).select(*ORDERS.columns, "batch_id")
 
 
 def stream_daily_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders, cancelled orders and late rows per store and day of creation."""
     warehouse = empty_warehouse(spark)
-    replay([read_raw(spark, data_dir, ORDERS)], "ingestion_timestamp", partial(count_daily_orders, warehouse))
+    orders = read_raw(spark, data_dir, ORDERS).select("order_id", "store_id", "order_status", "created_at", _ARRIVAL)
+    replay([orders], _ARRIVAL, partial(count_daily_orders, warehouse))
     return warehouse.read(DAILY_STORE_ORDERS)
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the time at which it met its order, or as an orphan if that wasn't within a week."""
     warehouse = empty_warehouse(spark)
-    tables = [read_raw(spark, data_dir, feed) for feed in (ORDER_ITEMS, ORDERS)]
-    replay(tables, "ingestion_timestamp", partial(match_lines_with_orders, warehouse))
+    items = read_raw(spark, data_dir, ORDER_ITEMS).select("order_item_id", "order_id", _ARRIVAL)
+    orders = read_raw(spark, data_dir, ORDERS).select("order_id", _ARRIVAL)
+    replay([items, orders], _ARRIVAL, partial(match_lines_with_orders, warehouse))
     return line_outcomes(warehouse)
 
 
 def stream_item_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of bad order lines in every sliding week, with an alert where it is too high."""
     warehouse = empty_warehouse(spark)
-    replay([read_raw(spark, data_dir, ORDER_ITEMS)], "ingestion_timestamp", partial(monitor_item_quality, warehouse))
+    items = read_raw(spark, data_dir, ORDER_ITEMS).select("quantity", "unit_price", _ARRIVAL)
+    replay([items], _ARRIVAL, partial(monitor_item_quality, warehouse))
     return warehouse.read(ITEM_QUALITY)

@@ -89,7 +89,9 @@ def new_and_returning(star: Star) -> DataFrame:
     return (
         months.withColumn("customer_type", F.when(is_first, "new").otherwise("returning"))
         .groupBy("year", "month", "customer_type")
-        .agg(F.count("*").alias("customer_count"), F.sum("orders").alias("order_count"), total("spent").alias("revenue"))
+        .agg(
+            F.count("*").alias("customer_count"), F.sum("orders").alias("order_count"), total("spent").alias("revenue")
+        )
     )
 
 

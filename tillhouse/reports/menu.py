@@ -8,14 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tillhouse.models import forecast, recommendations, repurchase, return_risk, segments
-from tillhouse.operators.rows import stack
 from tillhouse.plans import identity
 from tillhouse.plans.facts import sales_at_historical_cost
-from tillhouse.plans.staging import STAGED_FEEDS
 from tillhouse.plans.star import Star
 from tillhouse.quality import checks, keys, leakage, loads, reconciliation, values
 from tillhouse.reports import customers, executive, orders, products, stores
-from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
 # Nearly all returns come within this time, so younger lines are scored and older ones are learned from.
@@ -49,12 +47,12 @@ def reports_of(warehouse: Warehouse, star: Star, today: date) -> dict[str, Calla
         "quality_trend": lambda: checks.trend_by_batch(star.raw, today),
         "batch_counts": lambda: loads.rows_per_batch(star.raw),
         "watermark_replay": lambda: loads.replay_watermarks(star.raw),
-        "row_accounting": lambda: stack(loads.account_for_rows(star.check(f, star.raw(f), today)) for f in STAGED_FEEDS),
-        "duplicate_keys": lambda: stack(keys.duplicate_keys(star.raw(feed), feed) for feed in STAGED_FEEDS),
+        "row_accounting": lambda: loads.row_accounting(star, today),
+        "duplicate_keys": lambda: keys.duplicate_keys(star.raw),
         "referential_integrity": lambda: keys.reference_integrity(star.raw),
-        "column_profile": lambda: stack(values.column_profile(star.raw(feed), feed) for feed in FEEDS),
+        "column_profile": lambda: values.column_profile(star.raw),
         "rule_verdicts": lambda: values.rule_verdicts(star.raw, today),
-        "unreadable_values": lambda: stack(values.unreadable_values(star.raw(feed), feed) for feed in FEEDS),
+        "unreadable_values": lambda: values.unreadable_values(star.raw),
         "order_totals": lambda: reconciliation.order_total_findings(star),
         "inconsistent_returns": lambda: reconciliation.inconsistent_returns(star),
         "sales_leakage": lambda: leakage.line_fates(star, today),

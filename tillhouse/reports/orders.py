@@ -78,8 +78,6 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     merged = (F.sum("order_rows").alias("order_rows"), F.hll_union_agg("customer_sketch").alias("customer_sketch"))
     months = sketches.groupBy("store_id", month_start("order_date").alias("order_month")).agg(*merged)
     level = F.expr("array('store_month', 'store', 'month', 'total')[int(grouping_id())] AS level")
-    return (
-        months.cube("store_id", "order_month")
-        .agg(level, *merged)
-        .selectExpr("level", "store_id", "order_month", "order_rows", "hll_sketch_estimate(customer_sketch) AS customers")
-    )
+    estimate = F.hll_sketch_estimate("customer_sketch").alias("customers")
+    levels = months.cube("store_id", "order_month").agg(level, *merged)
+    return levels.select("level", "store_id", "order_month", "order_rows", estimate)

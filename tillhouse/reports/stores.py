@@ -67,13 +67,13 @@ def rolling_revenue(star: Star, today: date) -> DataFrame:
     )
 
     def trailing(length: int) -> Column:
-        return money(F.sum("net_sales").over(by_day.rowsBetween(1 - length, 0)))
+        return money(F.col("so_far") - or_zero(F.lag("so_far", length).over(by_day)))
 
     this_year = Window.partitionBy("store_id", F.year("sales_date")).orderBy("sales_date")
-    return days.withColumns(
-        {
-            "net_7_days": trailing(7),
-            "net_28_days": trailing(28),
-            "net_year_to_date": money(F.sum("net_sales").over(this_year)),
-        }
-    ).withColumn("net_28_days_year_ago", F.lag("net_28_days", _DAYS_TO_YEAR_AGO).over(by_day))
+    return (
+        days.withColumn("so_far", F.sum("net_sales").over(by_day))
+        .withColumns({"net_7_days": trailing(7), "net_28_days": trailing(28)})
+        .withColumn("net_year_to_date", money(F.sum("net_sales").over(this_year)))
+        .withColumn("net_28_days_year_ago", F.lag("net_28_days", _DAYS_TO_YEAR_AGO).over(by_day))
+        .drop("so_far")
+    )

@@ -64,8 +64,9 @@ class Feed:
         return ", ".join(f"{name} {spark_type}" for name, spark_type in self.raw_columns.items())
 
     def text(self, raw: DataFrame) -> DataFrame:
-        """The business and lineage columns of raw rows, with empty text as the null that it stands for."""
-        return raw.selectExpr(*(f"nullif({name}, '') AS {name}" for name in self.columns), *LINEAGE)
+        """The business and lineage columns that raw rows have, with empty text as the null that it stands for."""
+        names = (name for name in self.raw_columns if name in raw.columns)
+        return raw.selectExpr(*(name if name in LINEAGE else f"nullif({name}, '') AS {name}" for name in names))
 
     def value(self, column: str) -> Column:
         """A business column of :meth:`text` read as its declared type; null if it is unreadable."""
@@ -77,7 +78,8 @@ class Feed:
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """Raw rows with their values typed, valid or not; empty and unreadable values are null."""
-        return self.text(raw).selectExpr(*self.values_sql(), *LINEAGE)
+        text = self.text(raw)
+        return text.selectExpr(*self.values_sql(text.columns))
 
 
 CUSTOMERS = Feed(

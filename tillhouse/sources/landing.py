@@ -61,7 +61,9 @@ def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_files(lambda: spark.readStream, folder, F.expr(in_utc))
 
 
-def _feed_files(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, delivered_at: Column) -> DataFrame:
+def _feed_files(
+    reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, delivered_at: Column
+) -> DataFrame:
     def read(source: str, schema: str, extensions: Mapping[str, str], content: Column) -> DataFrame:
         name = F.col("_metadata.file_name")
         systems = (

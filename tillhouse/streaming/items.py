@@ -39,6 +39,7 @@ def monitor_item_quality(
     usable = is_positive_quantity(F.col("quantity")) & is_non_negative(F.col("unit_price"))
     days = ORDER_ITEMS.typed(items).groupBy(F.to_date("ingestion_timestamp").alias("day"))
     days = days.agg(F.count("*").alias("row_count"), F.count_if(~usable).alias("bad_rows"))
+    alert = F.expr(f"bad_rows >= {alert_minimum} AND 100 * bad_rows > {alert_percent} * row_count")
 
     def write(all_days: DataFrame, _: int) -> list[Change]:
         periods = (
@@ -46,7 +47,7 @@ def monitor_item_quality(
             .groupBy("period_start")
             .agg(F.sum("row_count").alias("row_count"), F.sum("bad_rows").alias("bad_rows"))
             .withColumn("bad_percentage", percentage("bad_rows", "row_count", SHARE))
-            .withColumn("alert", F.expr(f"bad_rows >= {alert_minimum} AND 100 * bad_rows > {alert_percent} * row_count"))
+            .withColumn("alert", alert)
         )
         return [warehouse.overwrite(ITEM_QUALITY, periods.coalesce(1))]
 
@@ -63,9 +64,10 @@ def match_lines_with_orders(
     those decide every match, and a line meets one row. An increment reads the spans next to its own and
     only appends, so a line's later finding supersedes its earlier one; :func:`line_outcomes` reads the result.
     """
-    arrival = ("ingestion_timestamp AS seen_at", f"floor(unix_date(date(ingestion_timestamp)) / {allowance_days}) AS span")
-    line_rows = ORDER_ITEMS.text(items).where("order_item_id IS NOT NULL").selectExpr("order_item_id", "order_id", *arrival)
-    order_rows = ORDERS.text(orders).selectExpr("string(NULL) AS order_item_id", "order_id", *arrival)
+    span = f"floor(unix_date(date(ingestion_timestamp)) / {allowance_days}) AS span"
+    arrival = ("order_id", "ingestion_timestamp AS seen_at", span)
+    line_rows = ORDER_ITEMS.text(items).where("order_item_id IS NOT NULL").selectExpr("order_item_id", *arrival)
+    order_rows = ORDERS.text(orders).selectExpr("string(NULL) AS order_item_id", *arrival)
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
         new_lines = arrived.where("order_item_id IS NOT NULL")
@@ -105,4 +107,5 @@ def _match(lines: DataFrame, orders: DataFrame, allowance_days: int) -> DataFram
 def line_outcomes(warehouse: Warehouse) -> DataFrame:
     """Each line of each order: when it was first seen, and when it was first matched unless it is an orphan."""
     lines = warehouse.read(LINE_MATCHES).groupBy("order_item_id", "order_id")
-    return lines.agg(F.min("seen_at").alias("first_seen"), F.min("matched_at").alias("matched_at")).selectExpr("*", _STATUS)
+    earliest = lines.agg(F.min("seen_at").alias("first_seen"), F.min("matched_at").alias("matched_at"))
+    return earliest.selectExpr("*", _STATUS)

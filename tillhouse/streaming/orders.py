@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.staging import CheckedFeed, merge_clean, write_rejects
-from tillhouse.session import cached, run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
 from tillhouse.streaming.increments import start_stream
@@ -26,7 +26,11 @@ _COUNTS = ("order_count", "cancelled_orders", "late_rows")
 
 
 def keep_orders_clean(
-    warehouse: Warehouse, orders: DataFrame, customers: DataFrame, today: Callable[[], date], interval: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    customers: DataFrame,
+    today: Callable[[], date],
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Validate a stream of raw orders as staging does, merge the valid ones and append the rejects.
 
@@ -37,23 +41,22 @@ def keep_orders_clean(
         checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers.select(CUSTOMERS.key)}, today())
         return run_together(
             warehouse.spark,
-            partial(_merge_into_quarters, warehouse, checked.clean()),
+            partial(_merge_into_quarters, warehouse, arrived, checked.clean()),
             partial(write_rejects, warehouse, checked, keep_earlier=True),
         )
 
     return start_stream(warehouse, "clean_orders", orders, write, interval)
 
 
-def _merge_into_quarters(warehouse: Warehouse, clean: DataFrame) -> Change:
-    """Rewrite only the quarters that the orders are in now or were in before their date was amended."""
+def _merge_into_quarters(warehouse: Warehouse, arrived: DataFrame, clean: DataFrame) -> Change:
+    """Rewrite only the quarters that hold an order that arrived again. Other quarters at most gain files."""
     stored, quarters = warehouse.find(ORDERS.clean_table), None
-    with cached(clean):
-        if stored is not None and "order_quarter" in stored.columns:
-            former = stored.join(clean, "order_id", "left_semi").select("order_quarter")
-            quarters = [quarter for (quarter,) in former.union(clean.selectExpr(_QUARTER)).distinct().collect()]
-            stored = stored.where(F.col("order_quarter").isin(quarters))
-        merged = merge_clean(stored, clean, ORDERS).selectExpr("*", _QUARTER).hint("rebalance", "order_quarter")
-        return warehouse.overwrite(ORDERS.clean_table, merged, _BY_QUARTER, quarters)
+    if stored is not None and "order_quarter" in stored.columns:
+        touched = stored.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+        quarters = [quarter for (quarter,) in touched.select("order_quarter").distinct().collect()]
+        stored = stored.where(F.col("order_quarter").isin(quarters))
+    merged = merge_clean(stored, clean, ORDERS).selectExpr("*", _QUARTER).hint("rebalance", "order_quarter")
+    return warehouse.overwrite(ORDERS.clean_table, merged, _BY_QUARTER, quarters)
 
 
 def count_daily_orders(
@@ -67,23 +70,17 @@ def count_daily_orders(
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        marks = arrived.where("NOT is_late").selectExpr(
-            *_STORE_DAY,
-            "order_id",
-            "explode(if(is_cancelled, array('order_count', 'cancelled_orders'), array('order_count'))) AS counted_in",
+        seen = arrived.groupBy(*_STORE_DAY, "order_id").agg(
+            F.expr("least(count_if(NOT is_late), 1) AS order_count"),
+            F.expr("least(count_if(NOT is_late AND is_cancelled), 1) AS cancelled_orders"),
+            F.expr("count_if(is_late) AS late_rows"),
         )
-        marks = marks.distinct()
-        if warehouse.has(COUNTED_ORDERS):
-            first, last = arrived.where("NOT is_late").agg(F.min("order_day"), F.max("order_day")).first()
-            counted = warehouse.read(COUNTED_ORDERS).where(F.col("order_day").between(first, last))
-            marks = marks.join(counted, marks.columns, "left_anti")
-        with cached(marks):
-            late = arrived.where("is_late").selectExpr(*_STORE_DAY, "order_id", "'late_rows' AS counted_in")
-            counts = marks.union(late).selectExpr(*_STORE_DAY, *(f"bigint(counted_in = '{c}') AS {c}" for c in _COUNTS))
-            if warehouse.has(DAILY_STORE_ORDERS):
-                counts = counts.unionByName(warehouse.read(DAILY_STORE_ORDERS))
-            counts = counts.groupBy(_STORE_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            return [warehouse.append(COUNTED_ORDERS, marks), warehouse.overwrite(DAILY_STORE_ORDERS, counts)]
+        counted = warehouse.append(COUNTED_ORDERS, _not_counted_yet(warehouse, seen))
+        counts = warehouse.preview(counted).drop("order_id")
+        if warehouse.has(DAILY_STORE_ORDERS):
+            counts = counts.unionByName(warehouse.read(DAILY_STORE_ORDERS))
+        counts = counts.groupBy(_STORE_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        return [counted, warehouse.overwrite(DAILY_STORE_ORDERS, counts)]
 
     created = ORDERS.typed(orders).dropna(subset=["order_id", "store_id", "created_at"])
     states = created.selectExpr(
@@ -94,3 +91,15 @@ def count_daily_orders(
         f"ingestion_timestamp - created_at > INTERVAL {allowance_days} DAYS AS is_late",
     )
     return start_stream(warehouse, DAILY_STORE_ORDERS, states, write, interval)
+
+
+def _not_counted_yet(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
+    """Take from each order's counts, which are 0 or 1, what earlier increments have counted for it."""
+    if not warehouse.has(COUNTED_ORDERS):
+        return seen
+    seen, keys, once = materialize(seen, "seen"), [*_STORE_DAY, "order_id"], ("order_count", "cancelled_orders")
+    days = seen.where("order_count = 1").agg(F.min("order_day"), F.max("order_day")).first()
+    earlier = warehouse.read(COUNTED_ORDERS).where(F.col("order_day").between(*days))
+    earlier = earlier.groupBy(keys).agg(*(F.max(name).alias(f"earlier_{name}") for name in once))
+    news = (f"if(earlier_{name} = 1, 0, {name}) AS {name}" for name in once)
+    return seen.join(earlier, keys, "left").selectExpr(*keys, *news, "late_rows")

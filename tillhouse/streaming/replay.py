@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.rows import stack
@@ -23,8 +22,12 @@ def replay(tables: Sequence[DataFrame], time: str, start: Callable[..., Streamin
     day = f"unix_date(date({time}))"
     first, last = stack(table.select(time) for table in tables).selectExpr(f"min({day})", f"max({day})").first()
     span = "0" if first is None else f"({day} - ({first})) * {increments} div {last - first + 1}"
-    inboxes = [(table, scratch_folder(spark, "inbox")) for table in tables]
+    inboxes = {scratch_folder(spark, "inbox"): table for table in tables}
+
+    def deliver(inbox: str, number: int) -> None:
+        inboxes[inbox].where(f"{span} = {number}").write.parquet(inbox, "append")
+
     for number in range(increments):
-        arrivals = (partial(table.where(f"{span} = {number}").write.parquet, inbox, "append") for table, inbox in inboxes)
-        run_together(spark, *arrivals)
-        start(*(spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in inboxes)).awaitTermination()
+        run_together(spark, *(partial(deliver, inbox, number) for inbox in inboxes))
+        streams = (spark.readStream.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items())
+        start(*streams).awaitTermination()
