@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime
 
-from tillhouse.operators.rows import stack
+from pyspark.sql import DataFrame
+
 from tillhouse.plans.audit import Load
-from tillhouse.plans.staging import rejected_rows, stage
+from tillhouse.plans.staging import PARENTS, rejected_rows, stage
 from tillhouse.plans.star import StoredStar, ingested_after, ingested_until
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import Warehouse
@@ -25,19 +26,26 @@ def stage_new_rows(
 
     How far staging has got is counted in appends to the raw table, not in time, as a backfill appends old rows.
     """
-    table, position = feed.raw_table, f"staged_{feed.name}"
-    appends = len(warehouse.folders(table))
-    reached = None if rescan else warehouse.progress(position)
-    if reached is None:
-        rows = warehouse.read(table, slice(appends))
-    else:
-        parts = [warehouse.read(table, slice(reached["appends"], appends)), rejected_rows(warehouse, feed)]
-        last_cutoff = reached["cutoff"] and datetime.fromisoformat(reached["cutoff"])
-        if (cutoff or datetime.max) < (last_cutoff or datetime.max):
-            raise ValueError(f"{feed.clean_table} is already staged beyond {cutoff}")
-        if last_cutoff:
-            parts.append(ingested_after(warehouse.read(table, slice(reached["appends"])), last_cutoff))
-        rows = stack(part.select(*feed.raw_columns) for part in parts)
-
-    load = stage(warehouse, StoredStar(warehouse).check(feed, ingested_until(rows, cutoff), today))
-    return replace(load, progress={position: {"appends": appends, "cutoff": cutoff and cutoff.isoformat()}})
+    name, appends = f"staged_{feed.name}", len(warehouse.folders(feed.raw_table))
+    reached = None if rescan else warehouse.progress(name)
+    rows = warehouse.read(feed.raw_table, slice(reached["appends"] if reached else 0, appends))
+    if reached:
+        rows = rows.unionByName(_left_out(warehouse, feed, reached, cutoff))
+    # The rules of a feed without parents look at nothing but the row, so its rejects are final.
+    curable = bool(PARENTS[feed])
+    if reached and curable:
+        rows = rows.select(*feed.raw_columns).unionByName(rejected_rows(warehouse, feed))
+
+    checked = StoredStar(warehouse).check(feed, ingested_until(rows, cutoff), today)
+    load = stage(warehouse, checked, keep_earlier_rejects=bool(reached) and not curable)
+    return replace(load, progress={name: {"appends": appends, "cutoff": cutoff and cutoff.isoformat()}})
+
+
+def _left_out(warehouse: Warehouse, feed: Feed, reached: dict, cutoff: datetime | None) -> DataFrame:
+    """The rows that the last run could see, but that were after its cutoff."""
+    last_cutoff = reached["cutoff"] and datetime.fromisoformat(reached["cutoff"])
+    if (cutoff or datetime.max) < (last_cutoff or datetime.max):
+        raise ValueError(f"{feed.clean_table} is already staged beyond {cutoff}")
+    if last_cutoff is None:
+        return warehouse.read(feed.raw_table, slice(0))
+    return ingested_after(warehouse.read(feed.raw_table, slice(reached["appends"])), last_cutoff)

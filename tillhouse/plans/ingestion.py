@@ -46,7 +46,9 @@ class Deliveries:
 
 
 def attach_raw_layer(warehouse: Warehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Start the raw layer from existing raw tables, one Parquet dataset each, without copying them."""
+    """Start the raw layer from existing raw tables, one Parquet dataset each. They aren't copied and mustn't change."""
+    if started := [feed.raw_table for feed in feeds if warehouse.has(feed.raw_table)]:
+        raise ValueError(f"the warehouse already has {', '.join(started)}")
     warehouse.commit(*(warehouse.attach(f.raw_table, raw_path(data_dir, f), f.raw_columns) for f in feeds))
 
 

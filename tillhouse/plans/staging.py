@@ -208,11 +208,13 @@ def rejected_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return records.select(F.inline(F.array(F.from_json("raw_record", feed.raw_schema, _EXACT_TIMES))))
 
 
-def stage(warehouse: Warehouse, checked: CheckedFeed) -> Load:
-    """Write a feed's merged clean table and its new set of rejects, to be committed together."""
+def stage(warehouse: Warehouse, checked: CheckedFeed, keep_earlier_rejects: bool = False) -> Load:
+    """Write a feed's merged clean table and its rejects, to be committed together."""
     table = checked.feed.clean_table
-
-    def write_clean() -> Change:
-        return warehouse.overwrite(table, merge_clean(warehouse.find(table), checked.clean(), checked.feed))
-
-    return Load(*run_together(warehouse.spark, write_clean, partial(write_rejects, warehouse, checked)))
+    merged = merge_clean(warehouse.find(table), checked.clean(), checked.feed)
+    clean, rejects = run_together(
+        warehouse.spark,
+        partial(warehouse.overwrite, table, merged),
+        partial(write_rejects, warehouse, checked, keep_earlier_rejects),
+    )
+    return Load(clean, rejects)

@@ -20,7 +20,9 @@ T = TypeVar("T")
 # How queries are planned. Every choice here rests on sizes that Spark has measured at run time.
 PLANNING = {
     # Join by hashing, without sorting either side, where each partition of the smaller side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Feed text compresses well, so even a small shuffle holds enough work for several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split the partition of a hot key early, even if the operator after the join must then shuffle again.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",

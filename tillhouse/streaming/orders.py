@@ -35,6 +35,7 @@ def keep_orders_clean(
     """Validate a stream of raw orders as staging does, merge the valid ones and append the rejects.
 
     ``customers`` are the clean customers. ``today`` is asked for every increment, as a stream outlives the day.
+    The stream takes the place of the build's ``orders_clean`` step, which would record its rejects a second time.
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
