@@ -22,7 +22,10 @@ from tillhouse.operators.running import in_global_order
 from tillhouse.plans.star import Star
 from tillhouse.session import materialize
 
+# The shelf of all products. Those of the ranges have odd numbers.
 _CATALOGUE = "0L"
+# What a customer owns of a page is kept as the bits of one number.
+_PAGE_SIZE = 32
 
 
 def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) -> DataFrame:
@@ -32,39 +35,27 @@ def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) ->
     """
     history = star.sales.where(F.col("date_key") < key_of(before))
     purchases = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")), "purchases")
-    page_size = 2 * count
-    shelved = materialize(_shelve(purchases, star.products, page_size), "shelves")
-
-    places = shelved.groupBy("product_id").agg(F.expr("collect_list(struct(shelf, page)) AS places"))
-    placed = lookup(purchases, places, "product_id").selectExpr("customer_id", "product_id", "lines", "inline(places)")
-    visits = placed.groupBy("customer_id", "shelf").agg(F.sum("lines").alias("lines"), F.count("*").alias("bought"))
-    all_lines = purchases.groupBy("customer_id").agg(F.sum("lines").alias("all_lines"))
-    offered_pages = lookup(visits, all_lines, "customer_id").selectExpr(
-        "customer_id",
-        "shelf",
-        f"explode(sequence(0, (bought + {count - 1}) div {page_size})) AS page",
-        f"bought + {count} AS depth",
-        f"if(shelf = {_CATALOGUE}, 0, lines / all_lines) AS interest",
-    )
-
+    shelved = materialize(_shelve(purchases, star.products), "shelves")
     pages = shelved.groupBy("shelf", "page")
-    pages = pages.agg(F.expr("collect_list(struct(product_id, place, share, shelf_share)) AS products"))
+    pages = pages.agg(F.collect_list(F.struct("product_id", "place", "bit", "share", "shelf_share")).alias("products"))
+
     score = (1 - taste) * F.col("share") + taste * F.col("interest") * F.col("shelf_share")
     offers = (
-        lookup(offered_pages, pages, ["shelf", "page"], "inner")
-        .selectExpr("customer_id", "depth", "interest", "inline(products)")
-        .where("place < depth")
+        lookup(_pages_to_offer(purchases, shelved, count), pages, ["shelf", "page"])
+        .selectExpr("customer_id", "depth", "interest", "owned", "inline(products)")
+        .where("place < depth AND (ifnull(owned, 0) & bit) = 0")
         .select("customer_id", "product_id", score.alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
     )
-    best = leaders_per_key(offers, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
+    # A product can be offered from both its shelves, and then the better offer counts.
+    best_first = [F.desc("score"), F.asc("product_id")]
+    shortlist = leaders_per_key(offers, ["customer_id"], best_first, 2 * count)
+    shortlist = shortlist.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    best = leaders_per_key(shortlist, ["customer_id"], best_first, count)
     return best.select("customer_id", "position", "product_id")
 
 
-def _shelve(purchases: DataFrame, products: DataFrame, page_size: int) -> DataFrame:
-    """Each sold product on its two shelves: its ``place`` from 0, its ``page``, and its shares of the buyers."""
+def _shelve(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold product on its two shelves: its ``place`` from 0, ``page`` and ``bit``, and its shares of buyers."""
     ranges = products.selectExpr("product_id", "xxhash64(category, subcategory, brand) | 1 AS own_range")
     sold = lookup(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), ranges, "product_id")
     stock = sold.selectExpr("product_id", "buyers", f"explode(array({_CATALOGUE}, own_range)) AS shelf")
@@ -74,7 +65,22 @@ def _shelve(purchases: DataFrame, products: DataFrame, page_size: int) -> DataFr
         "product_id",
         "shelf",
         "position - start AS place",
-        f"(position - start) div {page_size} AS page",
+        f"(position - start) div {_PAGE_SIZE} AS page",
+        f"shiftleft(1L, int((position - start) % {_PAGE_SIZE})) AS bit",
         f"buyers / {purchases.count() or 1} AS share",
         "buyers / shelf_buyers AS shelf_share",
     )
+
+
+def _pages_to_offer(purchases: DataFrame, shelved: DataFrame, count: int) -> DataFrame:
+    """Per customer, shelf and page within ``depth`` places: their ``interest`` in the shelf and what they ``owned``."""
+    places = shelved.groupBy("product_id").agg(F.collect_list(F.struct("shelf", "page", "bit")).alias("places"))
+    placed = lookup(purchases, places, "product_id").selectExpr("customer_id", "lines", "inline(places)")
+    page = ["customer_id", "shelf", "page"]
+    owned = placed.groupBy(page).agg(F.bit_or("bit").alias("owned"))
+    visits = placed.groupBy("customer_id", "shelf").agg(F.sum("lines").alias("lines"), F.count("*").alias("bought"))
+    offered = visits.selectExpr("*", f"explode(sequence(0, (bought + {count - 1}) div {_PAGE_SIZE})) AS page")
+    all_lines = purchases.groupBy("customer_id").agg(F.sum("lines").alias("all_lines"))
+    interest = f"if(shelf = {_CATALOGUE}, 0, lines / all_lines) AS interest"
+    offered = lookup(offered.join(owned, page, "left"), all_lines, "customer_id")
+    return offered.selectExpr(*page, f"bought + {count} AS depth", interest, "owned").hint("rebalance", "customer_id")

@@ -109,8 +109,8 @@ class StoredStar(Star):
         return table.selectExpr(*dict.fromkeys([feed.key, *columns])) if columns else table
 
     def lines(self, orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-        items = lookup(self.clean(ORDER_ITEMS, *columns), products, "product_id", "inner")
-        return lookup(items, orders, "order_id", "inner")
+        items = lookup(self.clean(ORDER_ITEMS, *columns), orders, "order_id", "inner")
+        return lookup(items, products, "product_id", "inner")
 
     def traced_returns(self, *columns: str) -> DataFrame:
         items, orders = self.clean(ORDER_ITEMS, "order_id", "product_id"), self.clean(ORDERS, "customer_id", "store_id")

@@ -17,8 +17,11 @@ from tillhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
 
-# How queries are planned. Every choice here rests on sizes that Spark has measured at run time.
+# How queries are planned: by sizes that Spark has measured at run time.
 PLANNING = {
+    # Ten megabytes of Parquet can hold millions of ids, so only a tiny file is broadcast for its size on disk.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "24m",
     # Join by hashing, without sorting either side, where each partition of the smaller side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Feed text compresses well, so even a small shuffle holds enough work for several tasks.
