@@ -28,6 +28,8 @@ VALID_ROWS = {
         "order_date": "2025-01-15",
         "order_status": "PLACED",
         "currency": "EUR",
+        "total_amount": "20",
+        "created_at": EDITED,
         "updated_at": EDITED,
     },
     ORDER_ITEMS: {

@@ -2,14 +2,19 @@ from __future__ import annotations
 
 import csv
 import json
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support.shop import VALID_ROWS
-from tests.support.tables import rows_of
+from tests.support.tables import raw_frame, rows_of
 from tillhouse.cli import main
+from tillhouse.plans.star import StoredStar
+from tillhouse.reports.menu import reports_of
+from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, raw_path
 
 
 @pytest.fixture
@@ -64,6 +69,44 @@ def test_watching_a_folder_loads_only_the_files_that_are_new(warehouse, run, lan
     assert warehouse.read("landed_files").count() == 8
 
 
+def test_backfilled_history_is_what_the_next_build_continues_from(warehouse, run, odd_dir):
+    run("attach", odd_dir)
+    run("backfill")
+    before = [rows_of(warehouse.read(table)) for table in ("dim_customer", "dim_product")]
+    tables = ("customers_clean", "products_clean", "dim_customer", "dim_product")
+    run("build", *(f"--table={table}" for table in tables))
+    assert [rows_of(warehouse.read(table)) for table in ("dim_customer", "dim_product")] == before
+    for again in (["backfill"], ["attach", odd_dir]):
+        with pytest.raises(ValueError, match="already"):
+            run(*again)
+
+
+@pytest.mark.parametrize(
+    "job, table, row_count",
+    [
+        ("clean_orders", "orders_clean", 1),
+        ("daily_orders", "daily_store_orders", 1),
+        ("line_matches", "line_matches", 1),
+        ("item_quality", "item_quality_periods", 7),
+    ],
+)
+def test_every_stream_fills_its_table(spark, warehouse, run, tmp_path, job, table, row_count):
+    warehouse.commit(warehouse.overwrite("customers_clean", raw_frame(spark, CUSTOMERS, VALID_ROWS[CUSTOMERS])))
+    for feed in (ORDERS, ORDER_ITEMS):
+        raw_frame(spark, feed, VALID_ROWS[feed]).write.parquet(raw_path(str(tmp_path), feed))
+    run("stream", job, tmp_path)
+    assert warehouse.read(table).count() == row_count
+
+
+def test_every_listed_report_runs_on_a_built_warehouse(spark, warehouse, run, landing):
+    run("daily", landing, "--today", "2025-02-01")
+    reports = reports_of(warehouse, StoredStar(warehouse), date(2025, 2, 1))
+    with ThreadPoolExecutor(4) as pool:
+        sizes = dict(zip(reports, pool.map(lambda report: len(report().collect()), reports.values())))
+    faults = {"duplicate_keys", "unreadable_values", "order_totals", "inconsistent_returns"}
+    assert {name for name, size in sizes.items() if size == 0} == faults | {"bought_together", "segment_moves"}
+
+
 def test_an_unknown_report_names_the_known_ones(run):
     assert "top_customers" in run("report").split()
     with pytest.raises(SystemExit, match="top_customers"):

@@ -15,7 +15,7 @@ from tests.support.tables import rows_of
 from tillhouse.operators.components import connected_groups, links_by_shared
 from tillhouse.operators.history import advance_history
 from tillhouse.operators.joins import lookup_as_of
-from tillhouse.operators.keys import next_dense_keys
+from tillhouse.operators.keys import fill_keys, next_dense_keys
 from tillhouse.operators.merge import merge
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.rows import greatest_per_key
@@ -51,6 +51,13 @@ def test_merge_updates_inserts_keeps_and_never_changes_a_surrogate_key(spark):
     assert new == ["d", None, "inserted"] and new_number > 9
 
 
+def test_fresh_keys_are_unique_across_tasks_and_leave_room_for_later_loads(spark):
+    keyed = fill_keys(spark.range(0, 1000, 1, 20).selectExpr("nullif(id % 2 * id, 0) AS key"), "key", after=999)
+    keys = [key for (key,) in keyed.collect()]
+    assert keys[1::2] == list(range(1, 1000, 2))
+    assert len(set(keys)) == 1000 and min(keys[::2]) == 1000 and max(keys) < 2**33
+
+
 def test_history_over_an_unchanged_run_a_departure_and_two_changes_on_one_day(spark):
     first, second = date(2026, 1, 1), date(2026, 2, 1)
     runs = [(first, {"a": "1", "b": "1"}), (second, {"a": "1"}), (second, {"a": "2"}), (second, {"a": "1"})]

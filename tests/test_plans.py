@@ -15,6 +15,11 @@ from tillhouse.queries.facts import with_dimensions, with_sales
 from tillhouse.queries.setting import derived_star
 from tillhouse.sources.feeds import ORDERS
 
+TOO_LARGE_TO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture
 def plan_of(capsys, configure):
@@ -29,7 +34,7 @@ def plan_of(capsys, configure):
 
 @pytest.mark.parametrize("name", marts.MARTS)
 def test_a_mart_of_large_tables_needs_no_broadcast_no_single_task_and_no_python(configure, small_dir, plan_of, name):
-    spark = configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark = configure(TOO_LARGE_TO_BROADCAST)
     plan = plan_of(marts.MARTS[name](derived_star(spark, small_dir)))
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Window", plan)
 
@@ -53,7 +58,7 @@ def test_a_lookup_reads_only_its_years_and_pushes_its_id_to_the_files(spark, sma
 def test_a_key_with_a_third_of_the_rows_is_split_even_when_the_table_was_just_grouped(configure, plan_of):
     spark = configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            **TOO_LARGE_TO_BROADCAST,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }

@@ -80,7 +80,8 @@ def test_every_landing_file_is_loaded_once(spark, odd_dir, warehouse, stream_rou
 
 def test_streamed_orders_and_their_rejects_equal_the_staged_ones(spark, odd_dir, warehouse, stream_roughly):
     star = derived_star(spark, odd_dir)
-    stream_roughly(partial(keep_orders_clean, customers=star.keys(CUSTOMERS), today=lambda: TODAY), star.raw(ORDERS))
+    job = partial(keep_orders_clean, customers=lambda: star.keys(CUSTOMERS), today=lambda: TODAY)
+    stream_roughly(job, star.raw(ORDERS))
     for table, name in {ORDERS.clean_table: "stage_orders", REJECTS: "rejects_orders"}.items():
         expected = plain_sql_result(odd_dir, name)
         assert_same_table(warehouse.read(table).select(expected.column_names).toArrow(), expected)

@@ -6,31 +6,36 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.values import now
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans.ingestion import attach_raw_layer, ingest, recover_skipped
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import MARTS, SCHEDULED_MARTS, refresh_marts
-from tillhouse.plans.sales_layout import find_sales, sales_total
+from tillhouse.plans.sales_layout import date_range_sizes, find_sales, migrate_to_date_ranges, sales_total
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.upkeep import compact_logs, create_views
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.reconciliation import reconcile_layers
 from tillhouse.reports.menu import reports_of
 from tillhouse.session import build_session
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, watch_raw
 from tillhouse.sources.landing import read_landing_folder, watch_landing_folder
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.items import match_lines_with_orders, monitor_item_quality
 from tillhouse.streaming.landing import ingest_as_files_land
+from tillhouse.streaming.orders import count_daily_orders, keep_orders_clean
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 _OPTIONS = {
     "folder": {"help": "the folder to read"},
+    "job": {"choices": ["clean_orders", "daily_orders", "line_matches", "item_quality"]},
     "name": {"nargs": "?", "help": "the report; leave it out to list them"},
     "query": {"help": "one Spark SQL statement"},
     "--batch-id": {"help": "default: a new one; give the id of a failed run to resume it"},
@@ -66,6 +71,21 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
     ingest_as_files_land(warehouse, watch_landing_folder(warehouse.spark, args.folder), args.every).awaitTermination()
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from a folder whose raw order and order line datasets keep gaining files."""
+    orders, items = (partial(watch_raw, warehouse.spark, args.folder, feed) for feed in (ORDERS, ORDER_ITEMS))
+    if args.job == "clean_orders":
+        customers = partial(StoredStar(warehouse).keys, CUSTOMERS)
+        stream = keep_orders_clean(warehouse, orders(), customers, lambda: now().date(), args.every)
+    elif args.job == "daily_orders":
+        stream = count_daily_orders(warehouse, orders(), interval=args.every)
+    elif args.job == "line_matches":
+        stream = match_lines_with_orders(warehouse, items(), orders(), interval=args.every)
+    else:
+        stream = monitor_item_quality(warehouse, items(), interval=args.every)
+    stream.awaitTermination()
+
+
 def _recover(warehouse: Warehouse, args: Namespace) -> None:
     """Backfill the records in a folder of delivered files that a watermark has skipped."""
     for feed in (_FEEDS[name] for name in args.feed or _FEEDS if _FEEDS[name].versioned):
@@ -77,6 +97,19 @@ def _build(warehouse: Warehouse, args: Namespace) -> None:
     build(warehouse, args.today, args.batch_id, args.table or TABLES, rescan=args.rescan)
 
 
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Before the first build, give the customer and product dimensions the history that the raw layer holds."""
+    star = StoredStar(warehouse)
+    checked = {d: star.check(d.feed, star.raw(d.feed), args.today) for d in (DIM_CUSTOMER, DIM_PRODUCT)}
+    warehouse.commit(*(dimension.backfill(warehouse, rows) for dimension, rows in checked.items()))
+
+
+def _repartition(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Rewrite the sales fact into its date ranges, and show their sizes."""
+    migrate_to_date_ranges(warehouse)
+    return date_range_sizes(warehouse)
+
+
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the marts from the stored facts and dimensions."""
     refresh_marts(warehouse, args.mart or SCHEDULED_MARTS, args.batch_id)
@@ -140,8 +173,11 @@ _COMMANDS = {
     "attach": (_attach, "folder"),
     "ingest": (_ingest, "folder", "--delivered-at", "--feed", "--cap-watermarks", "--batch-id"),
     "watch": (_watch, "folder", "--every"),
+    "stream": (_stream, "job", "folder", "--every"),
     "recover": (_recover, "folder", "--delivered-at", "--feed", "--batch-id"),
     "build": (_build, "--today", "--table", "--rescan", "--batch-id"),
+    "backfill": (_backfill,),
+    "repartition": (_repartition,),
     "refresh": (_refresh, "--mart", "--batch-id"),
     "update": (_update, "--batch-id"),
     "check": (_check, "--today", "--batch-id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -34,9 +35,9 @@ def behaviour_segments(star: Star, today: date, segments: int = 4, attempts: int
     )
     customers = materialize(customers, "customers")
     axes = _standardised(customers)
+    centres = sorted(_centres(customers, axes, segments, attempts), key=itemgetter(_MEASURES.index("spend")))
     distances = ", ".join(
-        " + ".join(f"power({axis} - {place}D, 2)" for axis, place in zip(axes, centre))
-        for centre in _centres(customers, axes, segments, attempts)
+        " + ".join(f"power({axis} - {place}D, 2)" for axis, place in zip(axes, centre)) for centre in centres
     )
     placed = customers.selectExpr("*", f"array({distances}) AS distances")
     return placed.selectExpr(*customers.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster")
@@ -54,9 +55,11 @@ def _centres(customers: DataFrame, axes: list[str], count: int, attempts: int) -
         F.count("*").alias("customers"),
     )
     with cached(materialize(cells.select("features", "customers"), "cells")) as cells:
-        if cells.isEmpty():
-            return [[0.0] * len(axes)]
-        starts = (KMeans(k=count, weightCol="customers", maxIter=40, tol=0.005, seed=seed) for seed in range(attempts))
-        models = run_together(customers.sparkSession, *(partial(start.fit, cells) for start in starts))
+        first_cells = cells.take(count + 1)
+        if len(first_cells) <= count:
+            return [cell.features.values.tolist() for cell in first_cells] or [[0.0] * len(axes)]
+        k_means = partial(KMeans, k=count, weightCol="customers", initMode="random", maxIter=40, tol=0.005)
+        fits = (partial(k_means(seed=seed).fit, cells) for seed in range(attempts))
+        models = run_together(customers.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[-1])
+    return [centre.tolist() for centre in best.clusterCenters()]

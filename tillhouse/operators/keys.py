@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.running import in_global_order
 
+# Spark's own ranges of 2 ** 33 would use up a bigint within three years of nightly loads in a million tasks.
+_KEYS_PER_TASK = 2**28
+
 
 def last_key(stored: DataFrame | None, column: str) -> int:
     """The greatest key in a stored table, 0 if there is none."""
@@ -19,7 +22,11 @@ def fill_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
     Each task numbers its rows in a range of its own, so the keys have gaps. Write the result without
     shuffling it: then a retried task replaces all rows of the lost attempt, and no key can occur twice.
     """
-    return rows.withColumn(column, F.coalesce(column, F.monotonically_increasing_id() + (after + 1)))
+    too_many = F.raise_error(f"one task has too many rows for {column}; use more partitions")
+    place = F.when(F.col("_place") < _KEYS_PER_TASK, F.col("_place")).otherwise(too_many)
+    fresh = F.spark_partition_id().cast("bigint") * _KEYS_PER_TASK + place + (after + 1)
+    placed = rows.withColumn("_place", F.monotonically_increasing_id() % 2**33)
+    return placed.withColumn(column, F.coalesce(column, fresh)).drop("_place")
 
 
 def next_dense_keys(stored: DataFrame | None, ids: DataFrame, column: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tillhouse.queries.setting import (
     warehouse_over,
     with_starting_watermarks,
 )
-from tillhouse.sources.feeds import FEEDS, ORDERS
+from tillhouse.sources.feeds import FEEDS, ORDERS, Feed
 from tillhouse.sources.landing import of_feeds, read_landing_table
 from tillhouse.sources.warehouse import Change, Warehouse
 
@@ -76,12 +76,17 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_staging_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all feeds at the end of 2025, and today only their new and rejected rows. The audited counts of today."""
+    """Stage all feeds at the end of 2025, and today only their new and rejected rows. The rows and rejects stored."""
     warehouse, tables = warehouse_over(spark, data_dir), [feed.clean_table for feed in STAGED_FEEDS]
     build(warehouse, END_OF_2025.date(), tables=tables, cutoff=END_OF_2025)
-    batch_id = build(warehouse, TODAY, tables=tables)
-    steps = warehouse.read(STEP_AUDIT).where(F.col("batch_id") == batch_id)
-    return steps.selectExpr("step_name AS table_name", "rows_processed AS clean_rows", "rows_rejected AS reject_rows")
+    build(warehouse, TODAY, tables=tables)
+
+    def counts(feed: Feed) -> DataFrame:
+        rejects = warehouse.read(REJECTS).where(F.col("source_table") == feed.audit_name).selectExpr("count(*)")
+        clean = warehouse.read(feed.clean_table).agg(F.count("*").alias("clean_rows"))
+        return clean.select(F.lit(feed.clean_table).alias("table_name"), "*", rejects.scalar().alias("reject_rows"))
+
+    return stack(map(counts, STAGED_FEEDS))
 
 
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders table as the stream of order states leaves it, which is as staging would."""
     star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
     customers = materialize(star.keys(CUSTOMERS), "customers")
-    start = partial(keep_orders_clean, warehouse, customers=customers, today=lambda: TODAY)
+    start = partial(keep_orders_clean, warehouse, customers=lambda: customers, today=lambda: TODAY)
     replay([star.raw(ORDERS)], _ARRIVAL, start)
     return warehouse.read(ORDERS.clean_table).select(*ORDERS.columns, "batch_id")
 

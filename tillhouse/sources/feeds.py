@@ -195,3 +195,8 @@ def raw_path(data_dir: str, feed: Feed) -> str:
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's raw table from a folder that holds one Parquet dataset per table."""
     return spark.read.schema(feed.raw_schema).parquet(raw_path(data_dir, feed))
+
+
+def watch_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Like :func:`read_raw`, as the stream of the files that the dataset gains."""
+    return spark.readStream.schema(feed.raw_schema).parquet(raw_path(data_dir, feed))

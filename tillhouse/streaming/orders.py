@@ -28,18 +28,18 @@ _COUNTS = ("order_count", "cancelled_orders", "late_rows")
 def keep_orders_clean(
     warehouse: Warehouse,
     orders: DataFrame,
-    customers: DataFrame,
+    customers: Callable[[], DataFrame],
     today: Callable[[], date],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate a stream of raw orders as staging does, merge the valid ones and append the rejects.
 
-    ``customers`` are the clean customers. ``today`` is asked for every increment, as a stream outlives the day.
+    The clean ``customers`` and ``today`` are asked for with every increment, as both change while a stream runs.
     The stream takes the place of the build's ``orders_clean`` step, which would record its rejects a second time.
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers.select(CUSTOMERS.key)}, today())
+        checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers().select(CUSTOMERS.key)}, today())
         return run_together(
             warehouse.spark,
             partial(_merge_into_quarters, warehouse, arrived, checked.clean()),
