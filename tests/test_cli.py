@@ -104,7 +104,8 @@ def test_every_listed_report_runs_on_a_built_warehouse(spark, warehouse, run, la
     with ThreadPoolExecutor(4) as pool:
         sizes = dict(zip(reports, pool.map(lambda report: len(report().collect()), reports.values())))
     faults = {"duplicate_keys", "unreadable_values", "order_totals", "inconsistent_returns"}
-    assert {name for name, size in sizes.items() if size == 0} == faults | {"bought_together", "segment_moves"}
+    need_a_second_product_or_version = {"bought_together", "recommendations", "segment_moves"}
+    assert {name for name, size in sizes.items() if size == 0} == faults | need_a_second_product_or_version
 
 
 def test_an_unknown_report_names_the_known_ones(run):

@@ -9,11 +9,13 @@ from datetime import datetime
 import pytest
 
 from tests.support.by_hand import records_in
-from tests.support.tables import records_of, rows_of
+from tests.support.tables import assert_same_rows, records_of, rows_of
 from tillhouse.sources.feeds import ORDERS, RETURNS, Feed
-from tillhouse.sources.landing import FILE_SCHEMA, parse, read_landing_folder
+from tillhouse.sources.landing import FILE_SCHEMA, parse
+from tillhouse.sources.landing_folder import read_landing_folder
 
 NOON = datetime(2026, 7, 1, 12)
+CSV_PIECES = ['"', '"', ",", ",", "\n", "\r\n", "a", " ", "\\", "😀", "\u2028"]
 
 
 def parsed(spark, feed: Feed, texts: list[str]) -> list[list[dict] | None]:
@@ -54,7 +56,7 @@ def test_csv_keeps_commas_quotes_and_line_breaks_inside_quotes(spark):
 @pytest.mark.parametrize(
     "feed, start, pieces",
     [
-        (RETURNS, "return_reason,return_id\n", ['"', '"', ",", ",", "\n", "\r\n", "a", " ", "\\", "😀", "\u2028"]),
+        (RETURNS, "return_reason,return_id\n", CSV_PIECES),
         (ORDERS, '[{"order_id":', ['"', '"', "}]", "}]", "1", "-", ".0", "\\", " ", "null", ',"currency":', "é"]),
     ],
 )
@@ -75,6 +77,21 @@ def test_files_and_values_of_megabytes_are_read_whole(spark):
         assert len(records) == 50_001 and long_text in records[-1].values()
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 7])
+def test_large_csv_files_are_cut_only_between_records(configure, tmp_path, chunk_lines):
+    spark, chance = configure({"spark.sql.files.maxPartitionBytes": "2000"}), random.Random(5)
+    headers = {"returns.csv": "\r\n\nreturn_id,return_reason\r\n", "returns_2.csv": "return_reason,return_id\n"}
+    texts = {name: header + "".join(chance.choices(CSV_PIECES, k=20_000)) for name, header in headers.items()}
+    texts["returns_small.csv"] = "return_id\nR1"
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+
+    files = read_landing_folder(spark, str(tmp_path), NOON, whole_csv_bytes=100, chunk_lines=chunk_lines)
+    assert rows_of(files, "count(DISTINCT file_id)", "max(length(content)) < 1000") == [(3, True)]
+    found = parse(files, RETURNS).where("position IS NOT NULL").select(*RETURNS.columns)
+    assert_same_rows(records_of(found), [record for text in texts.values() for record in records_in(text, RETURNS)])
+
+
 def test_a_folder_gives_each_file_to_the_feed_that_it_is_named_after(spark, tmp_path):
     (tmp_path / "more").mkdir()
     texts = {

@@ -87,9 +87,13 @@ def test_lineage_is_cut_in_the_folder_that_the_cluster_shares(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_tuning_leaves_the_owners_settings_alone(configure):
-    session = configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
-    assert tuned(session).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+def test_tuning_does_not_undo_what_the_owner_of_a_session_has_set(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = tuned(session).conf
+    assert settings.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert settings.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
 def test_one_failing_job_lets_the_others_finish(spark):

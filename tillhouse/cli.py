@@ -25,7 +25,7 @@ from tillhouse.quality.reconciliation import reconcile_layers
 from tillhouse.reports.menu import reports_of
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, watch_raw
-from tillhouse.sources.landing import read_landing_folder, watch_landing_folder
+from tillhouse.sources.landing_folder import read_landing_folder, watch_landing_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.items import match_lines_with_orders, monitor_item_quality
 from tillhouse.streaming.landing import ingest_as_files_land

@@ -8,10 +8,10 @@ from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money
+from tillhouse.functions.measures import money, or_zero
 from tillhouse.plans.star import Star
 from tillhouse.session import cached, materialize, run_together
 from tillhouse.sources.feeds import ORDERS
@@ -36,23 +36,20 @@ def behaviour_segments(star: Star, today: date, segments: int = 4, attempts: int
     customers = materialize(customers, "customers")
     axes = _standardised(customers)
     centres = sorted(_centres(customers, axes, segments, attempts), key=itemgetter(_MEASURES.index("spend")))
-    distances = ", ".join(
-        " + ".join(f"power({axis} - {place}D, 2)" for axis, place in zip(axes, centre)) for centre in centres
-    )
-    placed = customers.selectExpr("*", f"array({distances}) AS distances")
-    return placed.selectExpr(*customers.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster")
+    distances = F.array(*(sum((axis - place) ** 2 for axis, place in zip(axes, centre)) for centre in centres))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return customers.withColumn("distances", distances).select(*customers.columns, nearest.alias("cluster"))
 
 
-def _standardised(customers: DataFrame) -> list[str]:
-    logs = [f"log1p(ifnull({name}, 0))" for name in _MEASURES]
-    moments = customers.selectExpr(*(f"struct(avg({log}), stddev_pop({log}))" for log in logs)).first()
-    return [f"(({log} - {mean or 0}D) / {spread or 1}D)" for log, (mean, spread) in zip(logs, moments)]
+def _standardised(customers: DataFrame) -> list[Column]:
+    logs = [F.log1p(or_zero(name)) for name in _MEASURES]
+    moments = customers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    return [(log - (mean or 0)) / (spread or 1) for log, (mean, spread) in zip(logs, moments)]
 
 
-def _centres(customers: DataFrame, axes: list[str], count: int, attempts: int) -> list[list[float]]:
-    cells = customers.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION})") for axis in axes)).agg(
-        array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in axes))).alias("features"),
-        F.count("*").alias("customers"),
+def _centres(customers: DataFrame, axes: list[Column], count: int, attempts: int) -> list[list[float]]:
+    cells = customers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes)).agg(
+        array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("customers")
     )
     with cached(materialize(cells.select("features", "customers"), "cells")) as cells:
         first_cells = cells.take(count + 1)

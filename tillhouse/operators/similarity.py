@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import links_by_shared
@@ -16,21 +16,24 @@ def links_by_one_slip(rows: DataFrame, node: str, block: str, text: str, min_len
     when a slip at any one place is blanked out. Two texts share such a pattern exactly if they are at most one
     slip apart, so the work grows with the length of the texts and not with the pairs in a block.
     """
-    varied = rows.groupBy(block).agg(F.expr(f"min(xxhash64({text})) < max(xxhash64({text})) AS varied"))
-    spellings = lookup(rows, varied.where("varied").select(block), block, "left_semi")
-
-    before, here, following = f"left({text}, place - 1)", f"substr({text}, place, 1)", f"substr({text}, place + 1, 1)"
-    long_enough = f"length({text}) >= {min_length}"
-    patterns = (
-        f"if({long_enough} AND {here} != '', xxhash64({before}, '*', substr({text}, place + 1)), NULL)",
-        f"if(length({text}) >= {min_length - 1}, xxhash64({before}, '*', substr({text}, place)), NULL)",
-        f"""if({long_enough} AND {following} != '',
-               xxhash64({before}, least({here}, {following}), greatest({here}, {following}), substr({text}, place + 2)),
-               NULL)""",
-    )
+    spelling = F.xxhash64(text)
+    blocks = rows.groupBy(block).agg((F.min(spelling) < F.max(spelling)).alias("has_variants"))
     filed = (
-        spellings.selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS place")
-        .selectExpr(node, block, f"explode(array({', '.join(patterns)})) AS pattern")
+        lookup(rows, blocks.where("has_variants").select(block), block, "left_semi")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .select(node, block, F.explode(_patterns(F.col(text), F.col("place"), min_length)).alias("pattern"))
         .where("pattern IS NOT NULL")
     )
     return links_by_shared(filed, node, [block, "pattern"])
+
+
+def _patterns(text: Column, place: Column, min_length: int) -> Column:
+    def rest(skipped: int) -> Column:
+        return F.substr(text, place + skipped)
+
+    length, before, blank = F.length(text), F.left(text, place - 1), F.lit("*")
+    either_order = F.sort_array(F.array(F.substring(text, place, 1), F.substring(text, place + 1, 1)))
+    wrong_letter = F.when((length >= min_length) & (place <= length), F.xxhash64(before, blank, rest(1)))
+    missing_letter = F.when(length + 1 >= min_length, F.xxhash64(before, blank, rest(0)))
+    swapped_letters = F.when((length >= min_length) & (place < length), F.xxhash64(before, either_order, rest(2)))
+    return F.array(wrong_letter, missing_letter, swapped_letters)

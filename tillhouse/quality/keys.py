@@ -41,24 +41,24 @@ def _duplicates_in(raw: DataFrame, feed: Feed) -> DataFrame:
     rows = feed.text(raw)
     repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
     aspects = {
-        "records": list(feed.columns)[1:],
-        "batches": ["batch_id"],
-        "moments": ["ingestion_timestamp", *(["updated_at"] if feed.versioned else [])],
+        "record": list(feed.columns)[1:],
+        "batch": ["batch_id"],
+        "moment": ["ingestion_timestamp", *(["updated_at"] if feed.versioned else [])],
     }
     hashed = rows.select(feed.key, *(fingerprint(columns).alias(name) for name, columns in aspects.items()))
     # Each row is counted under its record, its batch and its moment. The first shuffle is on those, so the
     # many rows of one key spread out, and the second carries only counts.
     distinct = (
         lookup(hashed, repeated, feed.key, "left_semi")
-        .selectExpr("*", f"posexplode(array({', '.join(aspects)})) AS (aspect, value)")
+        .unpivot([feed.key, F.col("record.high").alias("content")], list(aspects), "aspect", "value")
         .groupBy(feed.key, "aspect", "value.high", "value.low")
-        .agg(F.count("*").alias("copies"), F.expr("min(records.high) < max(records.high) AS differ"))
+        .agg(F.count("*").alias("copies"), F.expr("min(content) < max(content) AS differ"))
     )
     keys = distinct.groupBy(F.col(feed.key).alias("record_key")).agg(
-        F.expr("sum(if(aspect = 0, copies, 0)) AS row_count"),
-        F.expr("count_if(aspect = 0) AS distinct_records"),
-        F.expr("count_if(aspect = 1) AS batches"),
-        F.expr("bool_or(aspect = 2 AND differ) AS conflict"),
+        F.expr("sum(if(aspect = 'record', copies, 0)) AS row_count"),
+        F.expr("count_if(aspect = 'record') AS distinct_records"),
+        F.expr("count_if(aspect = 'batch') AS batches"),
+        F.expr("bool_or(aspect = 'moment' AND differ) AS conflict"),
     )
     return keys.selectExpr(f"'{feed.raw_table}' AS table_name", "*")
 

@@ -17,21 +17,22 @@ from tillhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
 
-# How queries are planned: by sizes that Spark has measured at run time.
-PLANNING = {
+# Queries are planned by sizes that Spark has measured at run time. The settings of a group depend on each other.
+PLANNING = (
     # Ten megabytes of Parquet can hold millions of ids, so only a tiny file is broadcast for its size on disk.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "24m",
+    {"spark.sql.autoBroadcastJoinThreshold": "2m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "24m"},
     # Join by hashing, without sorting either side, where each partition of the smaller side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Feed text compresses well, so even a small shuffle holds enough work for several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"},
+    # Feed text compresses well, so a shuffle partition holds much work for its size.
+    {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    },
     # Split the partition of a hot key early, even if the operator after the join must then shuffle again.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+    {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"},
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
+)
 
 STARTUP = {
     "spark.ui.enabled": "false",
@@ -54,10 +55,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a running session those of the ``PLANNING`` settings that its owner has left unset."""
-    for name, value in PLANNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Give a running session each group of ``PLANNING`` settings of which its owner has set none."""
+    for group in PLANNING:
+        if all(spark.conf.get(name, None) is None for name in group):
+            for name, value in group.items():
+                spark.conf.set(name, value)
     return spark
 
 

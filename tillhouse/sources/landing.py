@@ -7,22 +7,17 @@ functions rewrite numbers (``12.50`` becomes ``12.5``) and accept text that is n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.values import matches_whole, time_literal
+from tillhouse.functions.values import matches_whole
 from tillhouse.sources.feeds import FEEDS, Feed
 
 FILE_SCHEMA = "file_id bigint, source_system string, source_file string, delivered_at timestamp_ntz, content string"
 FILE_COLUMNS = ("file_id", "source_system", "source_file", "delivered_at")
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 # Every repetition below is possessive, so matching takes linear time and constant stack on a file of any size.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
@@ -38,6 +33,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _LINE = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf"\G,({_FIELD})"
 _INSIDE_AND_AFTER_QUOTES = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
+_CLOSED_FIELDS = rf"{_CLOSED_FIELD}(?:(?:,|\r?\n){_CLOSED_FIELD})*+"
 
 
 def read_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,47 +42,6 @@ def read_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).parquet(f"{data_dir}/landing_files.parquet")
 
 
-def read_landing_folder(spark: SparkSession, folder: str, delivered_at: datetime) -> DataFrame:
-    """The UTF-8 feed files under a folder, as one delivery.
-
-    A file belongs to the feed that its name starts with, as in ``orders.json`` or ``order_items_0042.csv``.
-    Other files are left out. One task reads a whole file, so an export must be cut into files below 2 GB.
-    The exception is JSON Lines (``orders.jsonl``), which Spark splits: there each line is a row of its own.
-    """
-    return _feed_files(lambda: spark.read, folder, time_literal(delivered_at))
-
-
-def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_landing_folder`, as a stream. A file's delivery time is when it was last modified."""
-    in_utc = "convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz))"
-    return _feed_files(lambda: spark.readStream, folder, F.expr(in_utc))
-
-
-def _feed_files(
-    reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, delivered_at: Column
-) -> DataFrame:
-    def read(source: str, schema: str, extensions: Mapping[str, str], content: Column) -> DataFrame:
-        name = F.col("_metadata.file_name")
-        systems = (
-            F.when(matches_whole(name, rf"{feed.name}([_.-].*)?\.{extensions[feed.file_format]}"), feed.source_system)
-            for feed in FEEDS
-            if feed.file_format in extensions
-        )
-        options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{{{','.join(extensions.values())}}}"}
-        files = reader().format(source).schema(schema).options(**options).load(folder)
-        return files.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.coalesce(*systems).alias("source_system"),
-            name.alias("source_file"),
-            delivered_at.alias("delivered_at"),
-            F.regexp_replace(content, _BYTE_ORDER_MARK, "").alias("content"),
-        ).where("source_system IS NOT NULL")
-
-    whole = read("binaryFile", _BINARY_FILE_SCHEMA, {"json": "json", "csv": "csv"}, F.col("content").cast("string"))
-    lines = read("text", "value string", {"json": "jsonl"}, F.col("value")).where("trim(content) != ''")
-    return whole.unionByName(lines.withColumn("content", F.expr("concat('[', content, ']')")))
-
-
 def of_feeds(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return files.where(F.col("source_system").isin([feed.source_system for feed in feeds]))
 
@@ -101,6 +57,16 @@ def parse(files: DataFrame, feed: Feed) -> DataFrame:
     return _json_records(own, feed) if feed.file_format == "json" else _csv_records(own, feed)
 
 
+def csv_header(text: Column) -> Column:
+    """The first line of CSV text that isn't blank; null if there is none."""
+    return F.nullif(F.regexp_extract(F.concat(text, F.lit("\n")), _LINE, 1), F.lit(""))
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether CSV text breaks off within a quoted field."""
+    return ~matches_whole(text, _CLOSED_FIELDS)
+
+
 def _json_records(files: DataFrame, feed: Feed) -> DataFrame:
     schema = f"array<struct<{', '.join(f'{name}: string' for name in feed.columns)}>>"
     numbers_as_text = F.regexp_replace("content", _UP_TO_NEXT_NUMBER, '$1"$2"')
