@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support.tables import rows_of
+from tillhouse.operators.merge import merge
 from tillhouse.session import materialize, run_together, scratch_folder, tuned
 from tillhouse.sources.warehouse import ConcurrentWriteError, Layout, Warehouse
 
@@ -32,6 +34,20 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse):
     assert reopened(warehouse).read("numbers").count() == 3
 
 
+def test_tasks_that_are_lost_midway_and_run_again_double_no_row_and_no_key(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2 == 0:
+            raise OSError("lost")
+
+    rows = spark.range(0, 100_000, 1, 4).mapInArrow(lose_first_attempt, "id bigint")
+    change = warehouse.overwrite("numbers", merge(None, rows, ["id"], "key"))
+    warehouse.commit(change)
+    counts = rows_of(warehouse.read("numbers"), "count(*)", "count(DISTINCT id)", "count(DISTINCT key)")
+    assert counts == [(100_000,) * 3] and change.row_count == 100_000
+
+
 def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_the_old_rows(spark, warehouse):
     warehouse.commit(warehouse.overwrite("numbers", spark.range(2)))
     before = warehouse.read("numbers")
