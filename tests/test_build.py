@@ -11,6 +11,7 @@ from tests.support.shop import EDITED_LATER, deliver
 from tests.support.tables import assert_same_rows, assert_same_table, plain_sql_result, records_of, rows_of
 from tillhouse.plans.audit import STEP_AUDIT, RowCountError
 from tillhouse.plans.build import SALES_TABLES, TABLES, build
+from tillhouse.plans.drills import DrillStop, StoppingWarehouse
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import BOOKKEEPING_COLUMNS, DAILY_SALES, MARTS, daily_sales, refresh_marts
@@ -20,7 +21,6 @@ from tillhouse.plans.star import StoredStar
 from tillhouse.plans.upkeep import compact_logs
 from tillhouse.quality.checks import QUALITY_RESULTS, run_checks
 from tillhouse.quality.reconciliation import reconcile_layers
-from tillhouse.queries.runs import DrillStop, StoppingWarehouse
 from tillhouse.queries.setting import END_OF_2024, END_OF_2025, TODAY, warehouse_over
 from tillhouse.reports.menu import reports_of
 from tillhouse.sources.warehouse import Warehouse

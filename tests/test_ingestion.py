@@ -17,6 +17,7 @@ from tests.support.tables import (
     write_tables,
 )
 from tillhouse.plans.audit import RUN_AUDIT, STEP_AUDIT
+from tillhouse.plans.drills import DrillStop, StoppingWarehouse
 from tillhouse.plans.ingestion import QUARANTINE, ingest, recover_skipped
 from tillhouse.plans.watermarks import WATERMARKS, read_watermark
 from tillhouse.queries import ingestion, runs
@@ -137,8 +138,8 @@ def test_recovery_appends_once_and_leaves_the_watermark(spark, warehouse):
 
 def test_a_stop_before_the_watermark_is_audited_and_a_restart_only_saves_it(spark, warehouse):
     files = delivery(spark, 1, one="2026-06-01T00:00:00", undated="n/a")
-    with pytest.raises(runs.DrillStop):
-        ingest(runs.StoppingWarehouse(warehouse, WATERMARKS), files, "night", [ORDERS])
+    with pytest.raises(DrillStop):
+        ingest(StoppingWarehouse(warehouse, WATERMARKS), files, "night", [ORDERS])
     warehouse.refresh()
     assert (order_ids(warehouse), read_watermark(warehouse, ORDERS)) == (["one"], None)
 

@@ -15,6 +15,7 @@ from tillhouse.plans import marts
 from tillhouse.plans.audit import STEP_AUDIT
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.drills import DrillStop, StoppingWarehouse
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.ingestion import ingest
 from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
@@ -29,25 +30,7 @@ from tillhouse.queries.setting import (
 )
 from tillhouse.sources.feeds import FEEDS, ORDERS, Feed
 from tillhouse.sources.landing import of_feeds, read_landing_table
-from tillhouse.sources.warehouse import Change, Warehouse
-
-
-class DrillStop(RuntimeError):
-    """A job was stopped on purpose."""
-
-
-class StoppingWarehouse(Warehouse):
-    """A warehouse that stops the job when files of a table, or of one part of it, are written but not yet committed."""
-
-    def __init__(self, warehouse: Warehouse, table: str, part: str | None = None) -> None:
-        super().__init__(warehouse.spark, warehouse.location)
-        self._stop_table = table
-        self._stop_part = part
-
-    def commit(self, *changes: Change, progress: Mapping[str, object] | None = None) -> None:
-        if any(change.table == self._stop_table and self._stop_part in (None, *change.folders) for change in changes):
-            raise DrillStop(f"stopped while writing {self._stop_table}")
-        super().commit(*changes, progress=progress)
+from tillhouse.sources.warehouse import Warehouse
 
 
 def _control_totals(warehouse: Warehouse, amounts: Mapping[str, str | None]) -> DataFrame:

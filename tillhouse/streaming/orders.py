@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.staging import CheckedFeed, merge_clean, write_rejects
-from tillhouse.session import materialize, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
 from tillhouse.streaming.increments import start_stream
@@ -71,12 +71,7 @@ def count_daily_orders(
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        seen = arrived.groupBy(*_STORE_DAY, "order_id").agg(
-            F.expr("least(count_if(NOT is_late), 1) AS order_count"),
-            F.expr("least(count_if(NOT is_late AND is_cancelled), 1) AS cancelled_orders"),
-            F.expr("count_if(is_late) AS late_rows"),
-        )
-        counted = warehouse.append(COUNTED_ORDERS, _not_counted_yet(warehouse, seen))
+        counted = warehouse.append(COUNTED_ORDERS, _new_counts(arrived, warehouse.find(COUNTED_ORDERS)))
         counts = warehouse.preview(counted).drop("order_id")
         if warehouse.has(DAILY_STORE_ORDERS):
             counts = counts.unionByName(warehouse.read(DAILY_STORE_ORDERS))
@@ -94,13 +89,18 @@ def count_daily_orders(
     return start_stream(warehouse, DAILY_STORE_ORDERS, states, write, interval)
 
 
-def _not_counted_yet(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
-    """Take from each order's counts, which are 0 or 1, what earlier increments have counted for it."""
-    if not warehouse.has(COUNTED_ORDERS):
+def _new_counts(arrived: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """What each order adds to its store and day: itself and its cancellation unless counted before, and late rows."""
+    keys, once = [*_STORE_DAY, "order_id"], ("order_count", "cancelled_orders")
+    seen = arrived.groupBy(keys).agg(
+        F.expr("least(count_if(NOT is_late), 1) AS order_count"),
+        F.expr("least(count_if(NOT is_late AND is_cancelled), 1) AS cancelled_orders"),
+        F.expr("count_if(is_late) AS late_rows"),
+    )
+    if counted is None:
         return seen
-    seen, keys, once = materialize(seen, "seen"), [*_STORE_DAY, "order_id"], ("order_count", "cancelled_orders")
-    days = seen.where("order_count = 1").agg(F.min("order_day"), F.max("order_day")).first()
-    earlier = warehouse.read(COUNTED_ORDERS).where(F.col("order_day").between(*days))
-    earlier = earlier.groupBy(keys).agg(*(F.max(name).alias(f"earlier_{name}") for name in once))
-    news = (f"if(earlier_{name} = 1, 0, {name}) AS {name}" for name in once)
-    return seen.join(earlier, keys, "left").selectExpr(*keys, *news, "late_rows")
+    first, last = arrived.where("NOT is_late").agg(F.min("order_day"), F.max("order_day")).first()
+    earlier = counted.where(F.col("order_day").between(first, last)).groupBy(keys)
+    earlier = earlier.agg(*(F.max(name).alias(f"earlier_{name}") for name in once))
+    added = (f"if(earlier_{name} = 1, 0, {name}) AS {name}" for name in once)
+    return seen.join(earlier, keys, "left").selectExpr(*keys, *added, "late_rows")
