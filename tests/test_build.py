@@ -17,10 +17,10 @@ from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import BOOKKEEPING_COLUMNS, DAILY_SALES, MARTS, daily_sales, refresh_marts
 from tillhouse.plans.sales_layout import migrate_to_date_ranges
 from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
-from tillhouse.plans.star import StoredStar
+from tillhouse.plans.star import DerivedStar, StoredStar
 from tillhouse.plans.upkeep import compact_logs
 from tillhouse.quality.checks import QUALITY_RESULTS, run_checks
-from tillhouse.quality.reconciliation import reconcile_layers
+from tillhouse.quality.reconciliation import order_total_findings, reconcile_layers
 from tillhouse.queries.setting import END_OF_2024, END_OF_2025, TODAY, warehouse_over
 from tillhouse.reports.menu import reports_of
 from tillhouse.sources.warehouse import Warehouse
@@ -186,6 +186,12 @@ def test_checks_report_a_corrupted_warehouse_and_keep_earlier_results(warehouse)
     assert warehouse.read(QUALITY_RESULTS).count() == 24
 
 
+def test_an_order_whose_lines_overflow_the_total_has_an_unknown_total_and_not_zero(warehouse):
+    deliver(warehouse, order_items=[{"quantity": "999999999", "unit_price": "9999999999.99"}])
+    findings = order_total_findings(DerivedStar(StoredStar(warehouse).raw, TODAY))
+    assert rows_of(findings, "items_total", "difference", "finding") == [(None, None, "mismatch")]
+
+
 def test_a_migration_that_loses_a_row_does_not_replace_the_fact(spark, warehouse, monkeypatch):
     ids = (f"'x' AS {subject}_id" for subject in ("store", "customer", "product"))
     warehouse.commit(warehouse.overwrite(FACT_SALES, spark.range(2).selectExpr("20250101 AS date_key", *ids)))

@@ -1,5 +1,4 @@
-import sys
-
 from tillhouse.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    main()

@@ -46,7 +46,7 @@ def store_forecast(star: Star, last_month: date, months: int = 6) -> DataFrame:
         money(F.expr("sum(if(cycle = -1, revenue, 0))")).alias("prior_year"),
     )
     month = F.add_months(F.lit(last_month), F.col("slot"))
-    forecast = F.greatest(F.col("level") * F.col("season") * growth.scalar(), F.lit(0.0)).alias("forecast")
+    forecast = F.round(F.greatest(F.col("level") * F.col("season") * growth.scalar(), F.lit(0.0)), 2).alias("forecast")
     return lookup(wanted, levels, "store_id").select(
         "store_id", F.year(month).alias("year"), F.month(month).alias("month"), forecast, "actual", "prior_year"
     )

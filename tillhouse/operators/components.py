@@ -21,10 +21,9 @@ def links_by_shared(rows: DataFrame, node: str, token: list[str]) -> DataFrame:
 
 def connected_groups(nodes: DataFrame, node: str, edges: DataFrame, chunk_size: int = 1_000_000) -> DataFrame:
     """Add to each of the distinct ``nodes`` the least node of its group as ``group_id``, and the ``group_size``."""
-    labels = _labels(edges, chunk_size).withColumnRenamed("node", node)
-    labelled = materialize(lookup(nodes, labels, node), "labelled")
-    groups = labelled.groupBy("label").agg(F.min(node).alias("least"), F.count("*").alias("size"))
-    return lookup(labelled, groups, "label").selectExpr(
+    labels = materialize(_labels(edges, chunk_size).withColumnRenamed("node", node), "labels")
+    groups = labels.groupBy("label").agg(F.min(node).alias("least"), F.count("*").alias("size"))
+    return lookup(nodes, lookup(labels, groups, "label"), node).selectExpr(
         *nodes.columns, f"ifnull(least, {node}) AS group_id", "ifnull(size, 1) AS group_size"
     )
 
@@ -43,8 +42,8 @@ def _labels(edges: DataFrame, chunk_size: int, level: int = 0) -> DataFrame:
     chosen = roots.groupBy("node").agg(F.min("root").alias("root"))
     if remaining.isEmpty():
         return chosen.withColumnRenamed("root", "label")
-    above = _labels(remaining, chunk_size, level + 1).withColumnRenamed("node", "root")
-    return materialize(lookup(chosen, above, "root").selectExpr("node", "ifnull(label, root) AS label"), "labels")
+    above = materialize(_labels(remaining, chunk_size, level + 1).withColumnRenamed("node", "root"), "labels")
+    return lookup(chosen, above, "root").selectExpr("node", "ifnull(label, root) AS label")
 
 
 def _root_finder(chunk_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

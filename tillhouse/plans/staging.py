@@ -53,40 +53,47 @@ class Rule:
 
 
 def rules_of(feed: Feed, today: date) -> list[Rule]:
-    def missing(column: str, *shown: str) -> Rule:
-        return Rule(f"{column} is NULL", F.isnull(column), shown)
-
-    def negative(column: str) -> Rule:
-        return Rule(f"{column} is negative", feed.value(column) < 0, (column,))
-
-    def not_positive(column: str) -> Rule:
-        return Rule(f"{column} is <= 0", feed.value(column) <= 0, (column,))
-
-    def orphan(parent: Feed, among: str = "true") -> Rule:
-        reason = f"{parent.key} not found in {parent.clean_table.upper()}"
-        return Rule(reason, F.expr(f"{among} AND in_{parent.name} IS NULL"), (parent.key,))
-
+    """A feed's rules. The reasons are stored with the rejects, where readers match them by their exact text."""
     if feed is CUSTOMERS:
         return [
-            missing("customer_id", "first_name", "last_name", "email"),
+            Rule("customer_id is NULL", F.isnull("customer_id"), ("first_name", "last_name", "email")),
             Rule("invalid email format", F.isnotnull("customer_id") & ~is_valid_email(F.col("email")), ("email",)),
         ]
     if feed is PRODUCTS:
-        return [negative("list_price"), negative("unit_cost"), missing("category")]
+        return [
+            Rule("list_price is negative", feed.value("list_price") < 0, ("list_price",)),
+            Rule("unit_cost is negative", feed.value("unit_cost") < 0, ("unit_cost",)),
+            Rule("category is NULL", F.isnull("category")),
+        ]
     if feed is ORDERS:
+        names_unknown_customer = F.isnotnull("customer_id") & F.isnull(_found_in(CUSTOMERS))
         return [
-            missing("customer_id"),
+            Rule("customer_id is NULL", F.isnull("customer_id")),
             Rule("order_date is in the future", feed.value("order_date") > F.lit(today), ("order_date",)),
             Rule("unknown currency", ~F.col("currency").isin(*KNOWN_CURRENCIES), ("currency",)),
-            orphan(CUSTOMERS, among="customer_id IS NOT NULL"),
+            Rule("customer_id not found in CUSTOMERS_CLEAN", names_unknown_customer, ("customer_id",)),
         ]
     if feed is ORDER_ITEMS:
-        return [not_positive("quantity"), negative("unit_price"), orphan(ORDERS), orphan(PRODUCTS)]
+        return [
+            Rule("quantity is <= 0", feed.value("quantity") <= 0, ("quantity",)),
+            Rule("unit_price is negative", feed.value("unit_price") < 0, ("unit_price",)),
+            Rule("order_id not found in ORDERS_CLEAN", F.isnull(_found_in(ORDERS)), ("order_id",)),
+            Rule("product_id not found in PRODUCTS_CLEAN", F.isnull(_found_in(PRODUCTS)), ("product_id",)),
+        ]
     if feed is RETURNS:
-        return [not_positive("return_quantity"), negative("refund_amount"), orphan(ORDER_ITEMS)]
+        return [
+            Rule("return_quantity is <= 0", feed.value("return_quantity") <= 0, ("return_quantity",)),
+            Rule("refund_amount is negative", feed.value("refund_amount") < 0, ("refund_amount",)),
+            Rule("order_item_id not found in ORDER_ITEMS_CLEAN", F.isnull(_found_in(ORDER_ITEMS)), ("order_item_id",)),
+        ]
     raise ValueError(f"the feed {feed.name} is not staged")
 
 
+def _found_in(parent: Feed) -> str:
+    """The column that is null where a row's parent is not in that parent's clean table."""
+    return f"in_{parent.clean_table}"
+
+
 class CheckedFeed:
     """A feed's raw rows held against its rules and the clean rows of its parents.
 
@@ -101,7 +108,7 @@ class CheckedFeed:
         self._carried = []
         for parent in PARENTS[feed]:
             self._carried += [name for name in parents[parent].columns if name != parent.key]
-            self.rows = lookup(self.rows, parents[parent].selectExpr("*", f"true AS in_{parent.name}"), parent.key)
+            self.rows = lookup(self.rows, parents[parent].withColumn(_found_in(parent), F.lit(True)), parent.key)
 
     @property
     def is_valid(self) -> Column:

@@ -46,10 +46,10 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
 def order_total_findings(star: Star) -> DataFrame:
     """Clean orders that have no clean lines, no total, or a total that isn't quantity times price over their lines."""
     lines = star.clean(ORDER_ITEMS, "order_id", "quantity", "unit_price").groupBy("order_id")
-    lines = lines.agg(F.count("*").alias("item_count"), total(F.expr("quantity * unit_price")).alias("items_total"))
+    lines = lines.agg(F.count("*").alias("item_count"), F.expr("sum(quantity * unit_price) AS items_total"))
     finding = """CASE WHEN item_count = 0 THEN 'no_items'
                       WHEN total_amount IS NULL THEN 'no_total'
-                      WHEN difference != 0 THEN 'mismatch' END"""
+                      WHEN difference IS DISTINCT FROM 0 THEN 'mismatch' END"""
     return (
         star.clean(ORDERS, "order_date", "currency", "total_amount")
         .join(lines, "order_id", "left")
