@@ -68,6 +68,12 @@ def test_reports_on_the_stored_tables_equal_their_statements(built, odd_dir, rep
     assert_same_table(found.toArrow(), plain_sql_result(odd_dir, name))
 
 
+@pytest.mark.parametrize("report, rankings", [("top_customers", 1), ("top_bottom_products", 2)])
+def test_rankings_come_in_order(built, report, rankings):
+    rows = reports_of(built, StoredStar(built), TODAY)[report]().collect()
+    assert [row.position for row in rows] == list(range(1, 11)) * rankings
+
+
 def test_the_lines_that_leak_nowhere_add_up_to_the_daily_mart(small_dir):
     fates = plain_sql_result(small_dir, "sales_leakage_by_cause").to_pylist()
     [reported] = (row["gross_amount"] for row in fates if row["fate"] == "reported")

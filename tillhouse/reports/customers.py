@@ -25,7 +25,8 @@ def top_customers(star: Star, count: int = 10) -> DataFrame:
     """The customers with the highest lifetime value, with their current names and segment."""
     valued = mart(star, CUSTOMER_360).where("lifetime_value IS NOT NULL")
     best = leaders(valued, [F.desc("lifetime_value"), F.asc("customer_id")], count)
-    return star.customers.join(F.broadcast(best), "customer_id").select(
+    named = star.customers.join(F.broadcast(best), "customer_id").orderBy("position").limit(count)
+    return named.select(
         "position",
         "customer_id",
         "first_name",

@@ -24,9 +24,9 @@ def best_and_worst_sellers(star: Star, count: int = 10) -> DataFrame:
         leaders(sold, [by_revenue, F.asc("product_id")], count).withColumn("ranking", F.lit(ranking))
         for ranking, by_revenue in {"top": F.desc("revenue"), "bottom": F.asc("revenue")}.items()
     )
-    return star.products.join(F.broadcast(ranked), "product_id").select(
-        "ranking", "position", "product_id", "product_name", "category", "revenue", "units_sold"
-    )
+    named = star.products.join(F.broadcast(ranked), "product_id")
+    named = named.select("ranking", "position", "product_id", "product_name", "category", "revenue", "units_sold")
+    return named.orderBy(F.desc("ranking"), "position").limit(2 * count)
 
 
 def category_performance(star: Star) -> DataFrame:
