@@ -77,14 +77,14 @@ class ByteBpe:
     def _repair(self, ids: list[int], join: int) -> tuple[int, list[int]]:
         """A word break before the join, and the right ids from there on.
 
-        A window around the join is encoded again, and doubled until old and new ids agree at both of its ends as
-        far as a word break. No pre-token spans such a break or looks across it, so this agreement is exact.
+        A window around the join is encoded again, and doubled until old and new ids agree from each of its ends
+        up to the first word break. No pre-token spans such a break or looks across it, so this agreement is exact.
         """
         reach = FIRST_REACH
         while True:
             start, end = max(join - reach, 0), min(join + reach, len(ids))
-            before = next((at for at in range(join, start - 1, -1) if self._is_word_break(ids, at)), None)
-            after = next((at for at in range(join, end + 1) if self._is_word_break(ids, at)), None)
+            before = next((at for at in range(start, join + 1) if self._is_word_break(ids, at)), None)
+            after = next((at for at in range(end, join - 1, -1) if self._is_word_break(ids, at)), None)
             if before is not None and after is not None:
                 fresh = self.encode(self.decode(ids[start:end]))
                 head, tail = before - start, len(fresh) - (end - after)
