@@ -24,9 +24,8 @@ from tillhouse.llm.columns import whole_text
 from tillhouse.llm.shipping import ship_package
 from tillhouse.session import materialize
 
-# No word is empty or holds a space, so these two tokens are never taken for words.
+# The end token is the empty word, and the begin tokens of a context are spaces; no real word is either.
 END = np.uint64(xxh3_64_intdigest(b""))
-BEGIN = np.uint64(xxh3_64_intdigest(b" "))
 PORTION_BYTES = 6 * arrays.MEGABYTE
 
 
@@ -89,7 +88,8 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.empty((order, len(words) + len(texts)), np.uint64)
     keys[0] = np.insert(words, np.cumsum(word_counts), END)
     for row in range(1, order):
-        keys[row] = arrays.scramble(preceding(keys[row - 1], word_counts + 1, BEGIN) * arrays.ODD_MULTIPLIER + keys[0])
+        contexts = preceding(keys[row - 1], word_counts + 1, at_start=xxh3_64_intdigest(b" " * row))
+        keys[row] = arrays.scramble(contexts * arrays.ODD_MULTIPLIER + keys[0])
     return keys, word_counts + 1
 
 
