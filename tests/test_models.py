@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support.shop import deliver
 from tests.support.tables import plain_sql_result, rows_of
 from tillhouse.models import forecast, recommendations, repurchase, return_risk
-from tillhouse.plans.star import DerivedStar
+from tillhouse.plans.star import DerivedStar, StoredStar
 from tillhouse.queries import models
 from tillhouse.queries.setting import TODAY, derived_star
 from tillhouse.session import materialize
@@ -72,6 +73,15 @@ def test_the_forecast_is_finite_and_blind_to_later_sales(spark, odd_dir):
     assert all(0 <= value < np.inf for value in seeing.values())
 
 
+def test_a_chain_that_tripled_is_forecast_to_triple_again(warehouse):
+    prices = {2024: "10", 2025: "30"}
+    months = [(f"{year}-{month:02d}-01", prices[year]) for year in prices for month in range(1, 13)]
+    lines = [{"order_item_id": day, "order_id": day, "unit_price": price, "tax_amount": "3"} for day, price in months]
+    deliver(warehouse, orders=[{"order_id": day, "order_date": day} for day, _ in months], order_items=lines)
+    found = forecast.store_forecast(DerivedStar(StoredStar(warehouse).raw, TODAY), YEAR_END)
+    assert rows_of(found, "prior_year", "forecast") == [(60, 180)] * 6
+
+
 def test_return_risk_ranks_better_than_the_category_alone_and_is_calibrated(spark, large_dir):
     returns = table(large_dir, "return_rows")
     lines = table(large_dir, "sales_rows").merge(table(large_dir, "stage_products"), on="product_id")
@@ -152,6 +162,24 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_dir):
     assert hits > 1.1 * popular_hits
 
 
+def test_the_default_taste_is_the_best_on_the_last_half_year_of_the_history(spark, large_dir):
+    star = without_2026(derived_star(spark, large_dir))
+    star.sales = materialize(star.sales.select("customer_id", "product_id", "date_key"))
+
+    def hits(**choice: float) -> int:
+        offers = recommendations.recommend(star, date(2025, 7, 1), **choice)
+        taken = offers.join(star.sales.where("date_key >= 20250701"), ["customer_id", "product_id"], "semi")
+        return taken.select("customer_id").distinct().count()
+
+    assert hits() >= max(hits(taste=taste) for taste in (0, 0.1, 0.5))
+
+
+def test_recommendations_are_blind_to_later_sales(spark, odd_dir):
+    stars = derived_star(spark, odd_dir), without_2026(derived_star(spark, odd_dir))
+    seeing, blind = (rows_of(recommendations.recommend(star, NEW_YEAR)) for star in stars)
+    assert seeing and seeing == blind
+
+
 def test_recommendations_equal_scoring_every_product_for_every_customer(spark, odd_dir):
     sales = table(odd_dir, "sales_rows").merge(table(odd_dir, "stage_products").fillna(""), on="product_id")
     history = sales[sales.date_key < 20260101].assign(range=lambda s: s.category + "|" + s.subcategory + "|" + s.brand)

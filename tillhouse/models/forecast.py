@@ -38,7 +38,7 @@ def store_forecast(star: Star, last_month: date, months: int = 6) -> DataFrame:
         F.expr("median(revenue / season) FILTER (WHERE cycle = -1) AS level"),
         F.expr(f"median(revenue / season) FILTER (WHERE cycle = -2 AND {_TRADED_ALL_CYCLE}) AS earlier"),
     )
-    growth = levels.where("earlier > 0 AND level > 0").selectExpr("least(ifnull(sum(level) / sum(earlier), 1), 2)")
+    growth = levels.where("earlier > 0 AND level > 0").selectExpr("ifnull(sum(level) / sum(earlier), 1)")
 
     wanted = grid.where(f"slot <= {months} AND last_sold > -12").groupBy("store_id", "slot", "season")
     wanted = wanted.agg(

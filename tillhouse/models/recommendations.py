@@ -31,7 +31,8 @@ _PAGE_SIZE = 32
 def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) -> DataFrame:
     """For each customer with a sale before the day, the ``count`` best products sold by then that are new to them.
 
-    ``taste`` is the weight of the customer's own ranges; at 0 everyone gets the best sellers.
+    ``taste`` is the weight of the customer's own ranges; at 0 everyone gets the best sellers. Choose it on the
+    last half year of the history, and never on the sales that the recommendations will be judged by.
     """
     history = star.sales.where(F.col("date_key") < key_of(before))
     purchases = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")), "purchases")

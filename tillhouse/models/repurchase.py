@@ -19,7 +19,7 @@ HORIZON_MONTHS = 6
 
 _FEATURES = {
     "idle": "log1p(recency_days)",
-    "idle_years": "least(recency_days / 365, 5)",
+    "long_idle": "sqrt(recency_days / 365)",
     "frequency": "log1p(order_count)",
     "recent_frequency": "log1p(orders_in_last_year)",
     "tenure": "log1p(tenure_days)",

@@ -25,7 +25,8 @@ MODEL = "return_risk_model"
 _FOLDS = 4
 _SUBJECTS = ("category", "product_id", "customer_id", "store_id")
 _LINE_FEATURES = {
-    "discount_depth": "greatest(0, least(1, ifnull(try_divide(double(discount_amount), gross_amount), 0)))",
+    # Nearly the share itself for real discounts, and only its logarithm for those far above the value of the line.
+    "discount_depth": "asinh(ifnull(try_divide(double(discount_amount), gross_amount), 0))",
     "units": "ln(quantity)",
 }
 _FEATURES = (*_LINE_FEATURES, *(f"{subject}_record" for subject in _SUBJECTS))
