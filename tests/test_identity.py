@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from tests.support.shop import EDITED, EDITED_LATER
 from tests.support.tables import raw_frame, read_rows, rows_of
-from tillhouse.plans.identity import master_records, persons
-from tillhouse.queries.customers import customer_fuzzy_merge
+from tillhouse.plans.identity import master_records, merge_recall, persons
+from tillhouse.queries.customers import accounts_with_till_signups, customer_fuzzy_merge, till_signup_merge
 from tillhouse.sources.feeds import CUSTOMERS
 
 
@@ -50,6 +50,24 @@ def test_accounts_merge_over_one_slip_but_not_over_two_or_across_places(spark):
     assert set(rows_of(merged, "first_name", "email", "phone")) == {("Renne", "new@mail.example", "1")}
 
 
+def test_neither_a_later_move_nor_a_slip_in_swapped_names_hides_a_duplicate(spark):
+    person = {"first_name": "Renee", "last_name": "Oakridge", "city": "Northport", "updated_at": EDITED}
+    rows = [
+        person | {"customer_id": "a"},
+        person | {"customer_id": "a", "city": "Elsewhere", "updated_at": EDITED_LATER},
+        person | {"customer_id": "b", "first_name": "Oakrige", "last_name": "Renee"},
+    ]
+    masters = master_records(raw_frame(spark, CUSTOMERS, *rows))
+    assert rows_of(masters, "customer_id", "master_id", "city") == [("a", "a", "Elsewhere"), ("b", "a", "Elsewhere")]
+
+
+def test_most_accounts_that_share_a_phone_are_merged_without_looking_at_it(spark, large_dir):
+    masters = till_signup_merge(spark, large_dir)
+    [(known_pairs, recall)] = merge_recall(accounts_with_till_signups(spark, large_dir), masters).collect()
+    assert known_pairs > 500 and recall > 0.65
+    assert rows_of(masters, "max(account_count) < 20") == [(True,)]
+
+
 def test_every_account_gets_exactly_one_master_record(spark, odd_dir, empty_dir):
     ids = {row["customer_id"] for row in read_rows(odd_dir, "raw_customers")} - {None, ""}
     masters = rows_of(customer_fuzzy_merge(spark, odd_dir), "customer_id", "master_id")

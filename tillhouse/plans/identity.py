@@ -31,9 +31,7 @@ def persons(raw: DataFrame) -> DataFrame:
     """
     rows = CUSTOMERS.text(raw).where("customer_id IS NOT NULL")
     email = F.when(is_valid_email(F.col("email")), F.lower("email"))
-    digits = F.regexp_replace("phone", "[^0-9]+", "")
-    phone = F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
-    reachable = rows.select("customer_id", F.explode(F.array(email, phone)).alias("contact")).dropna()
+    reachable = rows.select("customer_id", F.explode(F.array(email, _phone())).alias("contact")).dropna()
     links = links_by_shared(reachable, "customer_id", ["contact"])
     grouped = connected_groups(rows.select("customer_id").distinct(), "customer_id", links)
     return grouped.toDF("customer_id", "person_id", "account_count")
@@ -42,19 +40,16 @@ def persons(raw: DataFrame) -> DataFrame:
 def master_records(raw: DataFrame, min_length: int = 5) -> DataFrame:
     """Every account with the master record of all accounts that look like the same person in the same place.
 
-    This needs no shared email or phone. Two accounts of one country look alike if the first name, last name
-    and city of their latest versions agree but for case, accents, spaces and punctuation. The names may be
-    swapped, or one of the three may have a single slip if it has ``min_length`` letters. An account that lacks
-    any of the three stays alone. Each detail of a master record is the most recently edited one that is known.
+    This needs no shared email or phone. Two accounts look alike if any versions of them, in one country, agree in
+    first name, last name and city but for case, accents, spaces and punctuation. The names may be swapped, and one
+    of the three may have a single slip if it has ``min_length`` letters. A version that lacks any of the three
+    matches nothing. Each detail of a master record is the most recently edited one that is known.
     """
-    versions = CUSTOMERS.typed(raw).where("customer_id IS NOT NULL")
     recency = ["updated_at", "ingestion_timestamp"]
-    accounts = greatest_per_key(versions.select("customer_id", *recency, *_DETAILS), ["customer_id"], recency)
-    plain = F.struct(*(_letters(name).alias(name) for name in (*_SPELLED, "country")))
-    accounts = materialize(accounts.withColumn("plain", plain), "accounts")
-
-    links = _look_alikes(accounts.select("customer_id", "plain.*").dropna(subset=list(_SPELLED)), min_length)
-    grouped = connected_groups(accounts.drop("plain"), "customer_id", links)
+    versions = CUSTOMERS.typed(raw).where("customer_id IS NOT NULL").select("customer_id", *recency, *_DETAILS)
+    spellings = versions.select("customer_id", *(_letters(name).alias(name) for name in (*_SPELLED, "country")))
+    links = _look_alikes(materialize(spellings.dropna(subset=list(_SPELLED)).distinct(), "spellings"), min_length)
+    grouped = connected_groups(greatest_per_key(versions, ["customer_id"], recency), "customer_id", links)
     masters = grouped.where("group_size > 1").groupBy("group_id").agg(*map(_latest_known, _DETAILS))
     return lookup(grouped, masters, "group_id").selectExpr(
         "customer_id",
@@ -64,6 +59,23 @@ def master_records(raw: DataFrame, min_length: int = 5) -> DataFrame:
     )
 
 
+def merge_recall(raw: DataFrame, masters: DataFrame) -> DataFrame:
+    """An estimate of the share of duplicates that the :func:`master_records` of the raw rows have found.
+
+    Merging never looks at phones, so two accounts that alone share one are a test case. Relatives who share a phone
+    count as missed, which makes the ``recall`` a cautious figure.
+    """
+    phones = CUSTOMERS.text(raw).select("customer_id", _phone().alias("phone")).dropna().distinct()
+    holders = lookup(phones, masters.select("customer_id", "master_id"), "customer_id").groupBy("phone")
+    pairs = holders.agg(F.count("*").alias("accounts"), F.expr("min(master_id) = max(master_id) AS merged"))
+    return pairs.where("accounts = 2").selectExpr("count(*) AS known_pairs", "avg(int(merged)) AS recall")
+
+
+def _phone() -> Column:
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+
+
 def _latest_known(column: str) -> Column:
     edits = F.when(F.isnotnull(column), F.struct("updated_at", "customer_id", column))
     return F.max(edits)[column].alias(f"best_{column}")
@@ -80,7 +92,7 @@ def _look_alikes(accounts: DataFrame, min_length: int) -> DataFrame:
     equal = links_by_shared(accounts.withColumn("whole", whole), "customer_id", ["whole"])
 
     def spelling(column: str) -> Column:
-        rest = F.concat_ws("|", F.lit(column), *(other for other in _SPELLED if other != column), "country")
+        rest = F.concat_ws("|", F.lit(column == "city"), *(other for other in _SPELLED if other != column), "country")
         return F.struct(rest.alias("rest"), F.col(column).alias("text"))
 
     spellings = accounts.select("customer_id", F.inline(F.array(*map(spelling, _SPELLED))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import identity
 from tillhouse.queries.setting import derived_star
 from tillhouse.reports.customers import person_value
-from tillhouse.sources.feeds import CUSTOMERS
+from tillhouse.sources.feeds import CUSTOMERS, read_raw
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +23,14 @@ def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fuzzy_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with the master record of the accounts that have nearly its name and place."""
     return identity.master_records(derived_star(spark, data_dir).raw(CUSTOMERS))
+
+
+def till_signup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account of the customer feed and of the shops' tills, with the master record of its look-alikes in both."""
+    return identity.master_records(accounts_with_till_signups(spark, data_dir))
+
+
+def accounts_with_till_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer rows together with those typed in at the tills, which have the same columns."""
+    signups = spark.read.schema(CUSTOMERS.raw_schema).parquet(f"{data_dir}/till_signups.parquet")
+    return read_raw(spark, data_dir, CUSTOMERS).unionByName(signups)
