@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -50,6 +51,27 @@ def many_partitions(configure) -> SparkSession:
     return configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def shuffled_rows() -> Callable[[SparkSession, Callable[[], object]], int]:
+    """How many rows all the Spark jobs of some work write to shuffles."""
+
+    def measure(spark: SparkSession, work: Callable[[], object]) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setJobGroup(group, "measured")
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        assert stages
+        attempts = (store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -11,17 +11,18 @@ from tests.support.shop import EDITED_LATER, deliver
 from tests.support.tables import assert_same_rows, assert_same_table, plain_sql_result, records_of, rows_of
 from tillhouse.plans.audit import STEP_AUDIT, RowCountError
 from tillhouse.plans.build import SALES_TABLES, TABLES, build
-from tillhouse.plans.drills import DrillStop, StoppingWarehouse
+from tillhouse.plans.drills import DrillStop, StoppingWarehouse, expected_stop
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import BOOKKEEPING_COLUMNS, DAILY_SALES, MARTS, daily_sales, refresh_marts
-from tillhouse.plans.sales_layout import migrate_to_date_ranges
+from tillhouse.plans.sales_layout import cluster_sales
 from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
 from tillhouse.plans.star import DerivedStar, StoredStar
-from tillhouse.plans.upkeep import compact_logs
+from tillhouse.plans.upkeep import compact_tables
 from tillhouse.quality.checks import QUALITY_RESULTS, run_checks
+from tillhouse.quality.leakage import line_fates
 from tillhouse.quality.reconciliation import order_total_findings, reconcile_layers
-from tillhouse.queries.setting import END_OF_2024, END_OF_2025, TODAY, warehouse_over
+from tillhouse.queries.setting import END_OF_2024, END_OF_2025, TODAY, derived_star, warehouse_over
 from tillhouse.reports.menu import reports_of
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def built(spark, odd_dir) -> Warehouse:
 
 
 def content(warehouse: Warehouse, table: str) -> list[dict]:
-    return records_of(warehouse.read(table).drop("loaded_at", "rejected_at", "refreshed_at", "merge_action"))
+    return records_of(warehouse.read(table).drop("loaded_at", "rejected_at", "refreshed_at"))
 
 
 @pytest.mark.parametrize("name", MARTS)
@@ -74,10 +75,10 @@ def test_rankings_come_in_order(built, report, rankings):
     assert [row.position for row in rows] == list(range(1, 11)) * rankings
 
 
-def test_the_lines_that_leak_nowhere_add_up_to_the_daily_mart(small_dir):
-    fates = plain_sql_result(small_dir, "sales_leakage_by_cause").to_pylist()
-    [reported] = (row["gross_amount"] for row in fates if row["fate"] == "reported")
-    assert reported == sum(plain_sql_result(small_dir, DAILY_SALES)["gross_sales"].to_pylist())
+def test_the_lines_that_leak_nowhere_add_up_to_the_daily_mart(spark, small_dir):
+    star = derived_star(spark, small_dir)
+    reported = line_fates(star, TODAY).where("fate = 'reported'")
+    assert rows_of(reported, "gross_amount") == rows_of(daily_sales(star), "sum(gross_sales)")
 
 
 @pytest.mark.parametrize("fact", ["fact_sales", "fact_returns"])
@@ -133,13 +134,14 @@ def test_a_second_build_recosts_moves_and_keeps_lines_and_the_mart_follows(wareh
     )
     build(warehouse, TODAY, tables=SALES_TABLES)
     sales = warehouse.read(FACT_SALES)
-    assert rows_of(sales, "order_item_id", "merge_action", "date_range", "cost_amount") == [
-        ("I1", "updated", "p_2024", Decimal(10)),
-        ("I2", "kept", "p_2025", Decimal(8)),
+    assert rows_of(sales, "order_item_id", "date_range", "cost_amount") == [
+        ("I1", "p_2024", Decimal(10)),
+        ("I2", "p_2025", Decimal(8)),
     ]
+    assert rows_of(sales.intersect(sales_before.select(sales.columns)), "order_item_id") == [("I2",)]
     assert rows_of(sales, "order_item_id", "sales_key") == rows_of(sales_before, "order_item_id", "sales_key")
 
-    changes = refresh_daily_sales_delta(warehouse, sales, warehouse.read("dim_store"))
+    changes = refresh_daily_sales_delta(warehouse)
     assert rows_of(changes, "sales_date", "change") == [(date(2024, 12, 31), "insert"), (date(2025, 1, 15), "delete")]
     assert_same_rows(content(warehouse, DAILY_SALES), records_of(daily_sales(StoredStar(warehouse))))
 
@@ -166,11 +168,17 @@ def test_rejects_and_clean_rows_are_committed_together_or_not_at_all(warehouse):
         build(warehouse, TODAY, "night", ["customers_clean"])
     assert [warehouse.read(table).count() for table in ("customers_clean", REJECTS)] == [1, 1]
 
-    compact_logs(warehouse)
+    compact_tables(warehouse)
     assert len(warehouse.folders(STEP_AUDIT)) == 1
     assert rows_of(warehouse.read(STEP_AUDIT), "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
 
 
+def test_a_drill_whose_stop_never_fires_fails(warehouse):
+    deliver(warehouse)
+    with pytest.raises(RuntimeError, match="should have stopped"), expected_stop():
+        build(StoppingWarehouse(warehouse, FACT_SALES), TODAY, tables=["dim_store"])
+
+
 def test_checks_report_a_corrupted_warehouse_and_keep_earlier_results(warehouse):
     deliver(warehouse)
     build(warehouse, TODAY, tables=SALES_TABLES)
@@ -199,10 +207,10 @@ def test_an_order_whose_lines_overflow_the_total_has_an_unknown_total_and_not_ze
 
 
 def test_a_migration_that_loses_a_row_does_not_replace_the_fact(spark, warehouse, monkeypatch):
-    ids = (f"'x' AS {subject}_id" for subject in ("store", "customer", "product"))
+    ids = (f"'x' AS {subject}_id" for subject in ("store", "customer", "product", "order_item"))
     warehouse.commit(warehouse.overwrite(FACT_SALES, spark.range(2).selectExpr("20250101 AS date_key", *ids)))
     overwrite = warehouse.overwrite
     monkeypatch.setattr(warehouse, "overwrite", lambda table, rows, layout: overwrite(table, rows.limit(1), layout))
     with pytest.raises(RowCountError):
-        migrate_to_date_ranges(warehouse)
+        cluster_sales(warehouse)
     assert warehouse.read(FACT_SALES).count() == 2

@@ -16,7 +16,7 @@ from tests.support.tables import (
     run_sql,
     write_tables,
 )
-from tillhouse.plans.audit import RUN_AUDIT, STEP_AUDIT
+from tillhouse.plans.audit import RUN_AUDIT, STEP_AUDIT, RowCountError
 from tillhouse.plans.drills import DrillStop, StoppingWarehouse
 from tillhouse.plans.ingestion import QUARANTINE, ingest, recover_skipped
 from tillhouse.plans.watermarks import WATERMARKS, read_watermark
@@ -136,6 +136,39 @@ def test_recovery_appends_once_and_leaves_the_watermark(spark, warehouse):
     assert (order_ids(warehouse), read_watermark(warehouse, ORDERS)) == (["late", "new"], datetime(2026, 6, 2))
 
 
+def test_recovery_stores_what_it_reports_under_a_batch_id_that_was_used_before(spark, warehouse):
+    ingest(warehouse, delivery(spark, 1, new="2026-06-02T00:00:00"), "night", [ORDERS])
+    for name in ("late", "later"):
+        lost = recover_skipped(warehouse, delivery(spark, 2, **{name: "2026-06-01T00:00:00"}), ORDERS, "night")
+        assert rows_of(lost, "order_id") == [(name,)] and name in order_ids(warehouse)
+
+
+@pytest.mark.parametrize("leaking", [ORDERS.raw_table, QUARANTINE])
+def test_a_record_that_is_stored_nowhere_fails_the_run_before_its_commit(spark, warehouse, monkeypatch, leaking):
+    def append(table, rows, **options):
+        return Warehouse.append(warehouse, table, rows.limit(0) if table == leaking else rows, **options)
+
+    monkeypatch.setattr(warehouse, "append", append)
+    with pytest.raises(RowCountError, match="raw_orders: read 2 records"):
+        ingest(warehouse, delivery(spark, 1, one="2026-06-01T00:00:00", undated=None), feeds=[ORDERS])
+    assert not warehouse.has(ORDERS.raw_table) and rows_of(warehouse.read(RUN_AUDIT), "status") == [("FAILED",)]
+
+
+def test_the_total_is_counted_in_the_stored_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse, "preview", lambda change: Warehouse.preview(warehouse, change).limit(0))
+    with pytest.raises(RowCountError, match="all feeds: read 1 records, but loaded 0"):
+        ingest(warehouse, delivery(spark, 1, one="2026-06-01T00:00:00"), feeds=[ORDERS])
+
+
+def test_every_delivery_of_a_run_is_audited_under_the_batch_id_of_its_rows(spark, warehouse):
+    second = delivery(spark, 2, late="2026-05-01T00:00:00", two="2026-06-02T00:00:00", three="2026-06-03T00:00:00")
+    ingest(warehouse, delivery(spark, 1, one="2026-06-01T00:00:00").union(second), "b", [ORDERS])
+    audited = warehouse.read(RUN_AUDIT)
+    assert rows_of(audited, "rows_extracted", "rows_loaded") == [(0, 0), (1, 1), (3, 2)]
+    stored = rows_of(warehouse.read(ORDERS.raw_table).groupBy("batch_id").count())
+    assert rows_of(audited, "batch_id", "rows_loaded") == [("b", 0), *stored]
+
+
 def test_a_stop_before_the_watermark_is_audited_and_a_restart_only_saves_it(spark, warehouse):
     files = delivery(spark, 1, one="2026-06-01T00:00:00", undated="n/a")
     with pytest.raises(DrillStop):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import accumulate, combinations, product
 
@@ -13,15 +14,14 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import rows_of
 from tillhouse.operators.components import connected_groups, links_by_shared
-from tillhouse.operators.history import advance_history
 from tillhouse.operators.joins import lookup_as_of
 from tillhouse.operators.keys import fill_keys, next_dense_keys
-from tillhouse.operators.merge import merge
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.rows import greatest_per_key
 from tillhouse.operators.running import exact_percentiles, in_global_order
 from tillhouse.operators.similarity import links_by_one_slip
-from tillhouse.session import materialize
+from tillhouse.plans.dimensions import DIM_CUSTOMER
+from tillhouse.plans.keyed_tables import KeyedTable
 
 
 @pytest.fixture
@@ -42,13 +42,18 @@ def test_the_greatest_row_ranks_null_lowest_and_settles_ties_by_the_other_column
     assert rows_of(found) == [(None, 2, "n"), ("a", 1, "y"), ("b", None, None)]
 
 
-def test_merge_updates_inserts_keeps_and_never_changes_a_surrogate_key(spark):
-    stored = spark.createDataFrame([(5, "a", 1), (6, "b", 1), (9, "c", 3)], "number bigint, key string, age int")
-    source = spark.createDataFrame([("b", 2), ("c", 2), ("d", None)], "key string, age int")
-    merged = merge(stored, source, ["key"], "number", rank=lambda row: F.col(f"{row}.age"))
-    *old, (new_number, *new) = rows_of(merged)
-    assert old == [(5, "a", 1, "kept"), (6, "b", 2, "updated"), (9, "c", 3, "stale")]
-    assert new == ["d", None, "inserted"] and new_number > 9
+def test_merge_updates_inserts_keeps_and_never_changes_a_surrogate_key(spark, warehouse):
+    rows = [(5, "a", 1), (6, "b", 1), (7, "same", None), (9, "c", 3)]
+    warehouse.commit(warehouse.overwrite("ages", spark.createDataFrame(rows, "number bigint, key string, age int")))
+    source = spark.createDataFrame([("b", 2), ("c", 2), ("d", None), ("same", None)], "key string, age int")
+    table = KeyedTable("ages", ("key",), surrogate="number")
+    load = table.merge(warehouse, source, rank=lambda row: F.col(f"{row}.age"))
+    load.commit_to(warehouse)
+    *old, (new_number, *new) = rows_of(warehouse.read("ages"), "number", "key", "age")
+    assert old == [(5, "a", 1), (6, "b", 2), (7, "same", None), (9, "c", 3)]
+    assert new == ["d", None] and new_number > 9
+    assert rows_of(load.delta, "key", "action") == [("b", "updated"), ("c", "stale"), ("d", "inserted")]
+    assert (+load.counts, load.rows_processed) == ({"rows_inserted": 1, "rows_updated": 1}, 5)
 
 
 def test_fresh_keys_are_unique_across_tasks_and_leave_room_for_later_loads(spark):
@@ -58,13 +63,14 @@ def test_fresh_keys_are_unique_across_tasks_and_leave_room_for_later_loads(spark
     assert len(set(keys)) == 1000 and min(keys[::2]) == 1000 and max(keys) < 2**33
 
 
-def test_history_over_an_unchanged_run_a_departure_and_two_changes_on_one_day(spark):
+def test_history_over_an_unchanged_run_a_departure_and_two_changes_on_one_day(spark, warehouse):
     first, second = date(2026, 1, 1), date(2026, 2, 1)
     runs = [(first, {"a": "1", "b": "1"}), (second, {"a": "1"}), (second, {"a": "2"}), (second, {"a": "1"})]
-    stored = None
-    for day, hashes in runs:
-        source = spark.createDataFrame(list(hashes.items()), "key string, record_hash string")
-        stored = materialize(advance_history(stored, source, "key", "number", day))
+    dimension = replace(DIM_CUSTOMER, surrogate="number", tracked=("city",), untracked=())
+    for day, cities in runs:
+        clean = spark.createDataFrame(list(cities.items()), "customer_id string, city string")
+        dimension.load(warehouse, clean, day).commit_to(warehouse)
+    stored = warehouse.read(dimension.table).withColumnRenamed("customer_id", "key")
     eve = second - timedelta(days=1)
     assert rows_of(stored, "key", "version", "effective_from", "effective_to", "is_current") == [
         ("a", 1, first, eve, 0),

@@ -4,21 +4,32 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from statistics import median
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.tables import plain_sql_result, rows_of
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
-from tillhouse.plans.sales_layout import find_sales
-from tillhouse.queries.facts import with_dimensions, with_sales
+from tillhouse.plans.facts import FACT_SALES
+from tillhouse.plans.sales_layout import LOOKUPS, find_sales, lookup_costs
+from tillhouse.plans.star import DerivedStar
+from tillhouse.queries.facts import fact_sales_clustering, with_dimensions, with_sales
 from tillhouse.queries.setting import derived_star
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import ORDER_ITEMS, ORDERS, read_raw
 
 TOO_LARGE_TO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.fixture
@@ -55,14 +66,49 @@ def test_a_lookup_reads_only_its_years_and_pushes_its_id_to_the_files(spark, sma
     assert "ReadSchema: struct<date_key:int,store_id:string,net_amount:decimal(14,2)>" in plan
 
 
+def test_the_statistics_of_a_many_file_fact_rule_out_most_row_groups_for_a_store(configure, medium_dir, warehouse):
+    spark = configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    star = derived_star(spark, medium_dir)
+    sales = with_sales(with_dimensions(warehouse, star), star).read(FACT_SALES)
+    footers = [pq.read_metadata(urlparse(file).path).to_dict() for file in sales.inputFiles()]
+    groups = [group for footer in footers for group in footer["row_groups"]]
+
+    def rows_to_read(subject: str, value: str) -> int:
+        bounds = ({c["path_in_schema"]: c["statistics"] for c in group["columns"]}[f"{subject}_id"] for group in groups)
+        return sum(group["num_rows"] for group, bound in zip(groups, bounds) if bound["min"] <= value <= bound["max"])
+
+    costs = rows_of(lookup_costs(warehouse), "lookup", "lookup_id", "rows_scanned")
+    assert costs == [(subject, value, rows_to_read(subject, value)) for subject, value, _ in costs]
+    assert len(groups) >= 40 and rows_to_read("store", "STORE0005") < sales.count() / 4
+    assert max(group["num_rows"] for group in groups) < sales.where("store_id = 'STORE0001'").count() / 4
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+def test_clustering_keeps_every_line_and_spares_most_of_them_for_a_store(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    lines, found = plain_sql_result(data_dir, "sales_rows"), rows_of(fact_sales_clustering(spark, data_dir))
+    measures = [([], "count_all"), ("net_amount", "sum")]
+    sums = {name: lines.group_by(f"{name}_id").aggregate(measures).to_pylist() for name in LOOKUPS}
+    assert [row[:4] for row in found] == sorted((name, *row.values()) for name in sums for row in sums[name])
+    assert all(line_count <= scanned <= len(lines) for _, _, line_count, _, scanned in found)
+    if tables == "medium_dir":
+        assert median(row[4] for row in found if row[0] == "store") < len(lines) / 8
+
+
+@pytest.mark.parametrize("hot", ["order_id", "product_id"])
+def test_the_sales_fact_splits_an_order_or_a_product_with_a_third_of_the_lines(configure, medium_dir, plan_of, hot):
+    spark = configure(TOO_LARGE_TO_BROADCAST | SMALL_PARTITIONS)
+    # A partition is split by the tasks that wrote it, so the lines must come from several, as a large table's do.
+    items = read_raw(spark, medium_dir, ORDER_ITEMS).repartition(8)
+    [(value,)] = rows_of(derived_star(spark, medium_dir).sales, f"max({hot})")
+    items = items.selectExpr(f"* EXCEPT ({hot})", f"if(pmod(hash(order_item_id), 3) = 0, '{value}', {hot}) AS {hot}")
+    star = DerivedStar(lambda feed: items if feed is ORDER_ITEMS else read_raw(spark, medium_dir, feed), date.max)
+    assert star.sales.collect()
+    assert re.search(rf"Join\(skew=true\) \[{hot}#", plan_of(star.sales))
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_even_when_the_table_was_just_grouped(configure, plan_of):
-    spark = configure(
-        {
-            **TOO_LARGE_TO_BROADCAST,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    spark = configure(TOO_LARGE_TO_BROADCAST | SMALL_PARTITIONS)
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "sha2(string(id), 256) AS payload")
     joined = lookup(rows, spark.range(5000).selectExpr("id % 1000 AS key").groupBy("key").count(), "key")
     assert len(joined.collect()) == 90_000

@@ -8,9 +8,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support.tables import rows_of
-from tillhouse.operators.merge import merge
+from tillhouse.plans.keyed_tables import KeyedTable
+from tillhouse.queries.dimensions import dim_store_upsert
 from tillhouse.session import materialize, run_together, scratch_folder, tuned
-from tillhouse.sources.warehouse import ConcurrentWriteError, Layout, Warehouse
+from tillhouse.sources.compaction import compaction
+from tillhouse.sources.warehouse import ConcurrentWriteError, Layout, Warehouse, files_of
 
 BY_PART = Layout(partition_by="part")
 
@@ -34,15 +36,20 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse):
     assert reopened(warehouse).read("numbers").count() == 3
 
 
-def test_tasks_that_are_lost_midway_and_run_again_double_no_row_and_no_key(spark, warehouse):
+@pytest.mark.parametrize("layout", [Layout(), Layout(sort_by=("id",))])
+def test_tasks_that_are_lost_midway_and_run_again_double_no_row_and_no_key(spark, warehouse, monkeypatch, layout):
     def lose_first_attempt(batches):
         yield from batches
         task = TaskContext.get()
         if task.attemptNumber() == 0 and task.partitionId() % 2 == 0:
             raise OSError("lost")
 
+    def overwrite_shakily(table, rows, layout):
+        return Warehouse.overwrite(warehouse, table, rows.mapInArrow(lose_first_attempt, rows.schema), layout)
+
+    monkeypatch.setattr(warehouse, "overwrite", overwrite_shakily)
     rows = spark.range(0, 100_000, 1, 4).mapInArrow(lose_first_attempt, "id bigint")
-    change = warehouse.overwrite("numbers", merge(None, rows, ["id"], "key"))
+    [change] = KeyedTable("numbers", ("id",), layout, "key").merge(warehouse, rows).changes
     warehouse.commit(change)
     counts = rows_of(warehouse.read("numbers"), "count(*)", "count(DISTINCT id)", "count(DISTINCT key)")
     assert counts == [(100_000,) * 3] and change.row_count == 100_000
@@ -75,6 +82,40 @@ def test_two_writers_can_both_append_but_not_both_replace(spark, warehouse):
     assert reopened(warehouse).read("numbers").count() == 5
 
 
+@pytest.mark.parametrize("table_between", ["other", "numbers"])
+def test_a_row_that_was_committed_after_the_table_was_read_is_not_overwritten(spark, warehouse, table_between):
+    warehouse.commit(warehouse.overwrite("numbers", spark.range(1)))
+    as_read, other = warehouse.read("numbers"), reopened(warehouse)
+    other.commit(other.append("numbers", spark.range(100, 101)))
+    warehouse.commit(warehouse.append(table_between, spark.range(1)))
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.commit(warehouse.overwrite("numbers", as_read.union(spark.range(5, 6))))
+    assert (100,) in rows_of(reopened(warehouse).read("numbers"))
+
+
+def test_two_writers_can_neither_insert_the_same_key_nor_move_the_same_position(spark, warehouse):
+    table = KeyedTable("numbers", ("id",))
+    table.merge(warehouse, spark.range(1)).commit_to(warehouse)
+    other = reopened(warehouse)
+    table.merge(other, spark.range(2)).commit_to(other)
+    other.commit(progress={"stream": 0})
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(warehouse, spark.range(2)).commit_to(warehouse)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.commit(progress={"stream": 0})
+
+
+def test_rewriting_some_files_leaves_the_others_and_compaction_merges_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ware house 100%"))
+    warehouse.commit(warehouse.overwrite("parts", spark.range(0, 4, 1, 4).selectExpr("id", "'a/b' AS part"), BY_PART))
+    files = files_of(warehouse.read("parts", with_file=True).where("id = 2"))
+    warehouse.commit(warehouse.rewrite("parts", files, lambda rows: rows.selectExpr("id + 10 AS id", "part"), BY_PART))
+    assert len(warehouse.unlisted_paths()) == 1 and len(warehouse.folders("parts")) == 4
+    warehouse.commit(*compaction(warehouse, "parts", BY_PART))
+    assert rows_of(warehouse.read("parts"), "id") == [(0,), (1,), (3,), (12,)]
+    assert (len(warehouse.read("parts").inputFiles()), warehouse.revision("parts")) == (1, 2)
+
+
 def test_a_note_replaces_only_what_was_noted_under_its_key(warehouse):
     for key, value in [("a", 1), ("b", 2), ("a", 3)]:
         warehouse.commit(warehouse.note("marks", pa.table({"key": [key], "value": [value]}), key))
@@ -88,7 +129,7 @@ def test_replaced_and_uncommitted_writes_are_listed_but_left_in_place(spark, war
         warehouse.commit(changes[-1])
     unneeded = [changes[0], warehouse.append("never_committed", spark.range(1))]
     expected = sorted(f"{warehouse.location}/{folder}" for change in unneeded for folder in change.folders.values())
-    assert warehouse.unlisted_folders() == expected
+    assert warehouse.unlisted_paths() == expected
     assert all(Path(folder).is_dir() for folder in expected)
 
 
@@ -112,6 +153,13 @@ def test_tuning_does_not_undo_what_the_owner_of_a_session_has_set(spark):
     assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    dim_store_upsert(session, small_dir).collect()
+    assert session.conf.getAll == before
+
+
 def test_one_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

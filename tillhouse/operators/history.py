@@ -8,44 +8,35 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import fill_keys, last_key
+from tillhouse.operators.merge import INSERTED, UPDATED
 from tillhouse.operators.rows import greatest_per_key
 
 VALIDITY = ("version", "effective_from", "effective_to", "is_current")
 
 
-def advance_history(stored: DataFrame | None, source: DataFrame, key: str, surrogate: str, day: date) -> DataFrame:
-    """The dimension after a run on ``day``, given one source row per key with its ``record_hash``.
+def first_versions(source: DataFrame, day: date) -> DataFrame:
+    """Each source row as a version 1 that is current from ``day``."""
+    validity = (F.lit(1), F.lit(day), F.lit(None).cast("date"), F.lit(1))
+    return source.withColumns(dict(zip(VALIDITY, validity)))
 
-    A current version whose hash differs from the source's is closed on the day before. Every source key that
-    then lacks a current version gets one. A key that left the source stays current, and a second change on
-    one day leaves a version that ends before it starts. Closed versions pass through without a shuffle.
-    """
-    columns = [surrogate, *source.columns, *VALIDITY]
-    opened = source.withColumns(
-        {
-            surrogate: F.lit(None).cast("bigint"),
-            "version": F.lit(1),
-            "effective_from": F.lit(day),
-            "effective_to": F.lit(None).cast("date"),
-            "is_current": F.lit(1),
-        }
-    )
-    if stored is None:
-        return fill_keys(opened.selectExpr(*columns), surrogate, 0)
 
-    row = f"struct({', '.join(columns)})"
-    current = stored.where("is_current = 1").selectExpr(key, f"{row} AS old")
-    pairs = current.join(opened.selectExpr(key, f"{row} AS new"), key, "full")
-    closed = F.col("old").withField("effective_to", F.lit(day - timedelta(days=1))).withField("is_current", F.lit(0))
-    successor = F.col("new").withField("version", F.col("old.version") + 1)
-    versions = (
-        F.when(F.isnull("old"), F.array("new"))
-        .when(F.expr("old.record_hash != new.record_hash"), F.array(closed, successor))
-        .otherwise(F.array("old"))
-    )
-    every_version = pairs.select(F.inline(versions)).unionByName(stored.where("is_current = 0").selectExpr(*columns))
-    return fill_keys(every_version, surrogate, last_key(stored, surrogate))
+def history_changes(current: DataFrame, source: DataFrame, key: str, day: date) -> DataFrame:
+    """What a run on ``day`` does to the ``current`` versions, as ``old`` row, ``new`` row and ``action``.
+
+    The source has one row per key, with its ``record_hash``. A version whose hash differs from it is closed on the
+    day before. Every source key that then lacks a current version gets one. A key that left the source stays current,
+    and a second change on one day leaves a version that ends before it starts.
+    """
+    opened = first_versions(source, day)
+    pairs = opened.selectExpr(key, "struct(*) AS new").join(current.selectExpr(key, "struct(*) AS old"), key, "left")
+    closed = F.struct(*(f"old.{name}" for name in opened.columns))
+    closed = closed.withField("effective_to", F.lit(day - timedelta(days=1))).withField("is_current", F.lit(0))
+    successor = F.col("new").withField("version", F.coalesce(F.col("old.version") + 1, F.lit(1)))
+    actions = F.when(F.isnull("old"), F.lit([INSERTED])).otherwise(F.lit([UPDATED, INSERTED]))
+    changed = pairs.where("old.record_hash IS DISTINCT FROM new.record_hash").withColumn("action", F.explode(actions))
+    closes = F.col("action") == UPDATED
+    new = F.when(closes, closed).otherwise(successor)
+    return changed.select(F.when(closes, F.col("old")).alias("old"), new.alias("new"), "action")
 
 
 def replay_history(states: DataFrame, key: str, day: str, rank: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The keyed upsert behind every clean table, dimension and fact: update, insert, never delete."""
+"""Finding what a source changes in a table with one row per key."""
 
 from __future__ import annotations
 
@@ -7,45 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import fill_keys, last_key
+INSERTED, UPDATED, DELETED, STALE = "inserted", "updated", "deleted", "stale"
 
-ACTION = "merge_action"
 
-
-def merge(
-    stored: DataFrame | None,
+def differences(
+    stored: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    surrogate: str | None = None,
     rank: Callable[[str], Column] | None = None,
+    complete: bool = False,
 ) -> DataFrame:
-    """The stored table after merging ``source`` into it. Both have one row per key, and no key is null.
-
-    ``merge_action`` tells what became of each key: 'inserted', 'updated', 'kept' if the source lacks it, or
-    'stale' if the stored row stays because it outranks the source's. ``rank`` gives the rank of the row in
-    the struct column that it is called with; without it the source always wins.
+    """The ``old`` and the ``new`` row, as structs, and the ``action`` for each key on which the two tables differ.
 
-    Stored rows keep their value in the ``surrogate`` column and new ones get a fresh one, as in :func:`fill_keys`.
+    Both have one row per key, and no key is null. They are compared in the source's columns, with null equal to null.
+    A key is 'inserted', 'updated', or 'stale' if the stored row stays because it outranks the source's. ``rank``
+    gives the rank of the row in the struct column that it is called with; without it the source always wins. Only
+    if the source is ``complete`` are the keys that it lacks 'deleted'.
     """
-    if stored is None:
-        merged = source.selectExpr("*", f"'inserted' AS {ACTION}", "bigint(NULL) AS _surrogate")
-    else:
-        row = f"struct({', '.join(name for name in source.columns if name not in keys)})"
-        old = stored.selectExpr(*keys, f"{row} AS old", f"{surrogate or 'NULL'} AS _surrogate")
-        new = source.selectExpr(*keys, f"{row} AS new")
-        action = (
-            F.when(F.isnull("old"), "inserted")
-            .when(F.isnull("new"), "kept")
-            .when(rank("old") > rank("new") if rank else F.lit(False), "stale")
-            .otherwise("updated")
-        )
-        merged = (
-            old.join(new, list(keys), "full")
-            .withColumn(ACTION, action)
-            .selectExpr("*", f"if({ACTION} IN ('kept', 'stale'), old, new) AS survivor")
-            .selectExpr(*keys, "survivor.*", ACTION, "_surrogate")
-        )
-    if surrogate is None:
-        return merged.selectExpr(*source.columns, ACTION)
-    merged = merged.selectExpr(f"_surrogate AS {surrogate}", *source.columns, ACTION)
-    return fill_keys(merged, surrogate, last_key(stored, surrogate))
+    old, new = stored.selectExpr(*keys, "struct(*) AS old"), source.selectExpr(*keys, "struct(*) AS new")
+    action = (
+        F.when(F.isnull("old"), INSERTED)
+        .when(F.isnull("new"), DELETED)
+        .when(rank("old") > rank("new") if rank else F.lit(False), STALE)
+        .otherwise(UPDATED)
+    )
+    equal = " AND ".join(f"old.{name} <=> new.{name}" for name in source.columns)
+    pairs = new.join(old, list(keys), "full" if complete else "left")
+    return pairs.where(f"NOT ({equal})").select("old", "new", action.alias("action"))

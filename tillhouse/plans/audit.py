@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import now
@@ -24,6 +26,7 @@ STEP_AUDIT = "etl_step_run"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+_COUNTS = ("rows_extracted", "rows_inserted", "rows_updated", "rows_deleted", "rows_rejected")
 _COMMON_COLUMNS = {
     "run_id": pa.string(),
     "batch_id": pa.string(),
@@ -31,10 +34,10 @@ _COMMON_COLUMNS = {
     "end_time": pa.timestamp("us"),
     "status": pa.string(),
     "error_message": pa.string(),
-    "rows_rejected": pa.int64(),
+    **dict.fromkeys(_COUNTS, pa.int64()),
 }
 _OWN_COLUMNS = {
-    RUN_AUDIT: {"job_name": pa.string(), "rows_extracted": pa.int64(), "rows_loaded": pa.int64()},
+    RUN_AUDIT: {"job_name": pa.string(), "rows_loaded": pa.int64()},
     STEP_AUDIT: {"step_name": pa.string(), "attempt": pa.int32(), "rows_processed": pa.int64()},
 }
 
@@ -47,25 +50,30 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """What a step wrote: its own table, the rows that it turned away, and anything else to commit with them.
+    """What a step wrote, to be committed as one.
 
-    The rows of a ``bookkeeping`` step, such as a watermark, don't count as loaded by the run.
+    ``counts`` are the rows that it really extracted, inserted, updated, deleted and newly rejected; ``by_batch``
+    splits them where they belong to several deliveries. A merge also gives its ``delta`` of old and new rows.
     """
 
-    table: Change
-    rejects: Change | None = None
-    others: tuple[Change, ...] = ()
-    rows_extracted: int = 0
+    changes: Sequence[Change]
+    rows_processed: int
+    counts: Counter[str] = field(default_factory=Counter)
+    by_batch: Mapping[str, Counter[str]] | None = None
     progress: Mapping[str, object] | None = None
-    bookkeeping: bool = False
+    delta: DataFrame | None = None
 
-    @property
-    def changes(self) -> list[Change]:
-        return [change for change in (self.table, self.rejects, *self.others) if change]
+    @classmethod
+    def of(cls, change: Change) -> Load:
+        """The load of rows that are all new."""
+        return cls([change], change.row_count, Counter(rows_inserted=change.row_count))
 
-    @property
-    def rows_rejected(self) -> int:
-        return self.rejects.row_count if self.rejects else 0
+    def with_rejects(self, rejects: Change) -> Load:
+        counts = self.counts + Counter(rows_rejected=rejects.row_count)
+        return replace(self, changes=[*self.changes, rejects], counts=counts)
+
+    def commit_to(self, warehouse: Warehouse, *others: Change) -> None:
+        warehouse.commit(*self.changes, *others, progress=self.progress)
 
 
 class Run:
@@ -75,7 +83,7 @@ class Run:
         self.warehouse = warehouse
         self.run_id = str(uuid.uuid4())
         self.batch_id = batch_id or self.run_id
-        self.loads: list[Load] = []
+        self.loads: dict[str, Load] = {}
         self._attempts: dict[str, int] = {}
         self._finished: set[str] = set()
         if batch_id and warehouse.has(STEP_AUDIT):
@@ -89,32 +97,36 @@ class Run:
         """Do and commit a step, unless this batch has already finished it."""
         if name in self._finished:
             log.info("%s: already done in batch %s", name, self.batch_id)
-            return
+        else:
+            self.do(name, work)
+
+    def do(self, name: str, work: Callable[[], Change | Load]) -> Load:
+        """Do and commit a step whatever this batch has done before, and return what was committed."""
         started = now()
         about = {"step_name": name, "attempt": self._attempts.get(name, 0) + 1}
         try:
             written = work()
-            load = written if isinstance(written, Load) else Load(written)
-            counts = {"rows_processed": load.table.row_count, "rows_rejected": load.rows_rejected}
-            audit = self._audit_row(STEP_AUDIT, started, None, about | counts)
-            self.warehouse.commit(*load.changes, audit, progress=load.progress)
+            load = written if isinstance(written, Load) else Load.of(written)
+            counts = _all_counts(load.counts) | {"rows_processed": load.rows_processed}
+            load.commit_to(self.warehouse, self._audit_rows(STEP_AUDIT, started, None, [about | counts]))
         except Exception as error:
-            self.warehouse.commit(self._audit_row(STEP_AUDIT, started, error, about))
+            self.warehouse.commit(self._audit_rows(STEP_AUDIT, started, error, [about]))
             raise
-        self.loads.append(load)
-        log.info("%s: %d rows, %d rejected", name, load.table.row_count, load.rows_rejected)
+        self.loads[name] = load
+        log.info("%s: %s", name, dict(+load.counts) or "no row changed")
+        return load
 
     def close(self, job_name: str, started: datetime, error: Exception | None) -> None:
-        """Audit the run as a whole, with the counts of the steps that this attempt committed."""
-        totals = {
-            "job_name": job_name,
-            "rows_extracted": sum(load.rows_extracted for load in self.loads),
-            "rows_loaded": sum(load.table.row_count for load in self.loads if not load.bookkeeping),
-            "rows_rejected": sum(load.rows_rejected for load in self.loads),
-        }
-        self.warehouse.commit(self._audit_row(RUN_AUDIT, started, error, totals))
-
-    def _audit_row(self, table: str, started: datetime, error: Exception | None, own: dict[str, object]) -> Change:
+        """Audit the run, and each delivery that is a batch of its own, with what this attempt committed."""
+        totals = {self.batch_id: Counter()}
+        for load in self.loads.values():
+            for batch_id, counts in (load.by_batch or {self.batch_id: load.counts}).items():
+                totals[batch_id] = totals.get(batch_id, Counter()) + counts
+        rows = [{"job_name": job_name, "batch_id": batch} | _all_counts(counts) for batch, counts in totals.items()]
+        rows = [row | {"rows_loaded": row["rows_inserted"] + row["rows_updated"]} for row in rows]
+        self.warehouse.commit(self._audit_rows(RUN_AUDIT, started, error, rows))
+
+    def _audit_rows(self, table: str, started: datetime, error: Exception | None, rows: list[dict]) -> Change:
         common = {
             "run_id": self.run_id,
             "batch_id": self.batch_id,
@@ -124,7 +136,11 @@ class Run:
             "error_message": None if error is None else f"{type(error).__name__}: {error}",
         }
         schema = pa.schema(_COMMON_COLUMNS | _OWN_COLUMNS[table])
-        return self.warehouse.note(table, pa.Table.from_pylist([common | own], schema))
+        return self.warehouse.note(table, pa.Table.from_pylist([common | row for row in rows], schema))
+
+
+def _all_counts(counts: Counter[str]) -> dict[str, int]:
+    return {name: counts[name] for name in _COUNTS}
 
 
 @contextmanager

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
 
-from tillhouse.plans.audit import Run, audited_run
+from tillhouse.plans.audit import Load, Run, audited_run
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_calendar, provide_code_lists
 from tillhouse.plans.fact_loads import load_returns, load_sales, load_targets
 from tillhouse.plans.incremental import stage_new_rows
+from tillhouse.plans.keyed_tables import Inputs, Scope
 from tillhouse.plans.staging import STAGED_FEEDS
-from tillhouse.plans.star import StoredStar, ingested_until
+from tillhouse.plans.star import ingested_until
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, SALES_TARGETS, STORES
+from tillhouse.sources.feeds import SALES_TARGETS, STORES, Feed
 from tillhouse.sources.warehouse import Warehouse
 
 # The sales fact with all that it needs, and then everything.
@@ -40,29 +41,40 @@ def build(
 ) -> str:
     """Load the given tables from the raw rows ingested up to the cutoff, or from all, and return the batch id.
 
-    Raw rows that earlier builds have settled are read again only with ``rescan``, which is needed after a rule
-    was changed. Each table is one audited step. After a failure, building again under the same batch id resumes.
+    Each table derives only what its inputs have changed since its last load, and writes nothing if that is nothing.
+    ``rescan`` derives everything again, which is needed after a rule was changed. Each table is one audited step.
+    After a failure, building again under the same batch id resumes.
     """
     with audited_run(warehouse, "build", batch_id) as run:
-        build_steps(run, today, tables, cutoff, rescan)
+        build_steps(run, today, tables, cutoff, Scope.ALL if rescan else Scope.CHANGED)
     return run.batch_id
 
 
 def build_steps(
-    run: Run, today: date, tables: Collection[str] = TABLES, cutoff: datetime | None = None, rescan: bool = False
+    run: Run,
+    today: date,
+    tables: Collection[str] = TABLES,
+    cutoff: datetime | None = None,
+    scope: Scope = Scope.CHANGED,
 ) -> None:
     """Load every table after those that it reads, and tables that don't depend on each other side by side."""
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"the build has no step for {', '.join(sorted(unknown))}")
-    warehouse, star = run.warehouse, StoredStar(run.warehouse)
+    warehouse = run.warehouse
+
+    def from_extracts(table: str, feed: Feed, merge: Callable[..., Load], *other_sources: str) -> Load:
+        raw = ingested_until(warehouse.read(feed.raw_table), cutoff)
+        inputs = Inputs(warehouse, table, [feed.raw_table, *other_sources], setting=str(cutoff))
+        return inputs.load(scope, partial(merge, warehouse, raw, complete=scope is Scope.EXACTLY))
+
     loads = {
-        **{f.clean_table: partial(stage_new_rows, warehouse, f, today, cutoff, rescan) for f in STAGED_FEEDS},
-        "dim_store": lambda: load_stores(warehouse, ingested_until(star.raw(STORES), cutoff)),
-        "dim_customer": lambda: DIM_CUSTOMER.load(warehouse, star.clean(CUSTOMERS), today),
-        "dim_product": lambda: DIM_PRODUCT.load(warehouse, star.clean(PRODUCTS), today),
-        "fact_sales": lambda: load_sales(warehouse, star),
-        "fact_returns": lambda: load_returns(warehouse, star),
-        "fact_sales_target": lambda: load_targets(warehouse, ingested_until(star.raw(SALES_TARGETS), cutoff)),
+        **{f.clean_table: partial(stage_new_rows, warehouse, f, today, cutoff, scope) for f in STAGED_FEEDS},
+        "dim_store": partial(from_extracts, "dim_store", STORES, load_stores),
+        "dim_customer": partial(DIM_CUSTOMER.update, warehouse, today, scope),
+        "dim_product": partial(DIM_PRODUCT.update, warehouse, today, scope),
+        "fact_sales": partial(load_sales, warehouse, scope),
+        "fact_returns": partial(load_returns, warehouse, scope),
+        "fact_sales_target": partial(from_extracts, "fact_sales_target", SALES_TARGETS, load_targets, "dim_store"),
     }
 
     def load(*chain: str) -> None:

@@ -11,19 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.calendar import FIRST_DAY, LAST_DAY, date_key
 from tillhouse.functions.hashing import delimited_hash, record_hash
-from tillhouse.operators.history import VALIDITY, advance_history, replay_history
-from tillhouse.operators.keys import fill_keys
-from tillhouse.operators.merge import merge
+from tillhouse.operators.history import VALIDITY, first_versions, history_changes, replay_history
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.rows import greatest_per_key
+from tillhouse.plans.audit import Load
+from tillhouse.plans.keyed_tables import Inputs, KeyedTable, Scope
 from tillhouse.plans.staging import CheckedFeed, load_rank
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, STORES, Feed
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Layout, Warehouse
 
 DIM_DATE = "dim_date"
 DIM_CHANNEL = "dim_sales_channel"
 DIM_STATUS = "dim_order_status"
 DIM_STORE = "dim_store"
 
+STORE_TABLE = KeyedTable(DIM_STORE, ("store_id",), surrogate="store_key")
+
 # The sales channels and order statuses of the business, by code. A code's place in its list is its key.
 CHANNELS = {
     "WEB": "Website",
@@ -81,10 +84,9 @@ def current_stores(raw: DataFrame) -> DataFrame:
     return greatest_per_key(listed, ["store_id"], load_rank(STORES)).selectExpr(*STORES.values_sql())
 
 
-def load_stores(warehouse: Warehouse, raw: DataFrame) -> Change:
-    """Overwrite stores in place, keeping their keys, and add the new ones."""
-    merged = merge(warehouse.find(DIM_STORE), current_stores(raw), ["store_id"], surrogate="store_key")
-    return warehouse.overwrite(DIM_STORE, merged)
+def load_stores(warehouse: Warehouse, raw: DataFrame, complete: bool = False) -> Load:
+    """Overwrite changed stores in place, keeping their keys, and add the new ones."""
+    return STORE_TABLE.merge(warehouse, current_stores(raw), complete=complete)
 
 
 @dataclass(frozen=True)
@@ -101,18 +103,48 @@ class VersionedDimension:
     untracked: tuple[str, ...]
     change_hash: Callable[[Iterable[str]], Column]
 
-    def load(self, warehouse: Warehouse, clean: DataFrame, today: date) -> Change:
+    @property
+    def stored(self) -> KeyedTable:
+        """Closed versions lie in a partition of their own, which loads only add to."""
+        return KeyedTable(self.table, (self.feed.key, "version"), Layout("is_current"), self.surrogate)
+
+    def update(self, warehouse: Warehouse, today: date, scope: Scope = Scope.CHANGED) -> Load:
+        """Bring the dimension up to date with the stored clean table, looking only at its changed keys."""
+        inputs, clean = Inputs(warehouse, self.table, [self.feed.clean_table]), warehouse.read(self.feed.clean_table)
+        of_all = self.correct if scope is Scope.EXACTLY and warehouse.has(self.table) else self.load
+        return inputs.load(
+            scope,
+            lambda: of_all(warehouse, clean, today),
+            lambda: self.load(warehouse, clean, today, KeySet.of(inputs.changes(self.feed.clean_table), self.feed.key)),
+        )
+
+    def load(self, warehouse: Warehouse, clean: DataFrame, today: date, within: KeySet | None = None) -> Load:
         """Close the versions that the clean rows have changed and open the new ones, as one change."""
-        source = clean.withColumn("record_hash", self.change_hash(self.tracked)).selectExpr(*self._source_columns)
-        versions = advance_history(warehouse.find(self.table), source, self.feed.key, self.surrogate, today)
-        return warehouse.overwrite(self.table, versions)
-
-    def backfill(self, warehouse: Warehouse, checked: CheckedFeed) -> Change:
+        source = self._source(clean)
+        if not warehouse.has(self.table):
+            return self.stored.merge(warehouse, first_versions(source, today))
+        current = warehouse.read(self.table, with_file=True).where("is_current = 1")
+        if within is not None:
+            source, current = within.among(source), within.among(current)
+        return self.stored.apply(warehouse, history_changes(current, source, self.feed.key, today))
+
+    def correct(self, warehouse: Warehouse, clean: DataFrame, today: date) -> Load:
+        """Take back wrong data: current versions get the clean values in place, and keys that are gone are deleted.
+
+        Closed versions of the other keys stay, as the record of what was believed at the time.
+        """
+        key, stored, source = self.feed.key, warehouse.read(self.table), self._source(clean)
+        validity = stored.where("is_current = 1").select(key, *VALIDITY)
+        opened = first_versions(source.join(validity, key, "left_anti"), today)
+        versions = opened.unionByName(source.join(validity, key))
+        closed = stored.where("is_current = 0").join(source, key, "left_semi").select(versions.columns)
+        return self.stored.merge(warehouse, versions.unionByName(closed), complete=True)
+
+    def backfill(self, warehouse: Warehouse, checked: CheckedFeed) -> Load:
         """Write :meth:`daily_history` as the first content of the dimension, before any fact refers to it."""
         if warehouse.has(self.table):
             raise ValueError(f"{self.table} already exists, and facts may hold the keys that a backfill would replace")
-        versions = self.daily_history(checked).selectExpr(f"bigint(NULL) AS {self.surrogate}", "*")
-        return warehouse.overwrite(self.table, fill_keys(versions, self.surrogate, 0))
+        return self.stored.merge(warehouse, self.daily_history(checked))
 
     def daily_history(self, checked: CheckedFeed) -> DataFrame:
         """The versions that :meth:`load` would have made, had it run at the end of every day with a raw load."""
@@ -127,6 +159,9 @@ class VersionedDimension:
     def attributes(self) -> tuple[str, ...]:
         return self.tracked + self.untracked
 
+    def _source(self, clean: DataFrame) -> DataFrame:
+        return clean.withColumn("record_hash", self.change_hash(self.tracked)).selectExpr(*self._source_columns)
+
     @property
     def _source_columns(self) -> list[str]:
         return [self.feed.key, *self.attributes, "record_hash"]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from tillhouse.sources.warehouse import Change, Warehouse
 
@@ -11,6 +12,16 @@ class DrillStop(RuntimeError):
     """A job was stopped on purpose."""
 
 
+@contextmanager
+def expected_stop() -> Iterator[None]:
+    """Carry on after the drill's stop. A job that isn't stopped has rehearsed nothing, which is an error."""
+    try:
+        yield
+    except DrillStop:
+        return
+    raise RuntimeError("the job ran to its end, although the drill should have stopped it")
+
+
 class StoppingWarehouse(Warehouse):
     """A warehouse that stops the job when files of a table, or of one part of it, are written but not yet committed."""
 

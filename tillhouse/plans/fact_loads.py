@@ -6,11 +6,16 @@ they never have to shuffle a fact just to join it to the customer dimension.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.values import now, time_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import merge
+from tillhouse.operators.key_sets import KeySet
+from tillhouse.operators.merge import UPDATED
+from tillhouse.operators.rows import stack
+from tillhouse.plans.audit import Load
 from tillhouse.plans.dimensions import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, DIM_STORE
 from tillhouse.plans.facts import (
     FACT_RETURNS,
@@ -19,62 +24,104 @@ from tillhouse.plans.facts import (
     ITEM_COLUMNS,
     ORDER_COLUMNS,
     RETURN_COLUMNS,
+    STORE_DAY,
     return_rows,
     sales_rows,
     target_rows,
 )
+from tillhouse.plans.keyed_tables import Inputs, KeyedTable, Scope
 from tillhouse.plans.sales_layout import SALES_LAYOUT, with_date_range
-from tillhouse.plans.star import Star
-from tillhouse.sources.feeds import ORDERS
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.plans.star import PartialStar, Star, StoredStar
+from tillhouse.session import run_together
+from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, Feed
+from tillhouse.sources.warehouse import Warehouse
+
+SALES_TABLE = KeyedTable(FACT_SALES, ("order_item_id",), SALES_LAYOUT, "sales_key", STORE_DAY, with_date_range)
+RETURNS_TABLE = KeyedTable(FACT_RETURNS, ("return_id",), surrogate="return_key")
+TARGETS_TABLE = KeyedTable(FACT_TARGETS, ("store_key", "month_date_key"), surrogate="target_key")
+
+_LINE_SOURCES = (ORDER_ITEMS.clean_table, ORDERS.clean_table, DIM_CUSTOMER.table, DIM_PRODUCT.table, DIM_STORE)
 
 
-def merged_sales(warehouse: Warehouse, star: Star) -> DataFrame:
-    """The stored sales fact after merging the star's clean items into it.
+def keyed_sales(warehouse: Warehouse, star: Star) -> DataFrame:
+    """The star's clean items as rows of the sales fact, at the current versions and at today's cost.
 
-    Every line is pointed at the current customer and product versions again and costed at today's cost.
     The customer is looked up before the join multiplies orders into lines.
     """
     statuses = warehouse.read(DIM_STATUS).select("status_code", "status_key")
     channels = warehouse.read(DIM_CHANNEL).select("channel_code", "channel_key")
-    products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key", "unit_cost")
-    orders = lookup(star.clean(ORDERS, *ORDER_COLUMNS), _customer_keys(warehouse), "customer_id", "inner")
-
-    lines = star.lines(orders, products, *ITEM_COLUMNS, "batch_id")
+    orders = lookup(star.clean(ORDERS, *ORDER_COLUMNS), _customer_keys(warehouse, star), "customer_id", "inner")
+    lines = star.lines(orders, _product_keys(warehouse, star, "unit_cost"), *ITEM_COLUMNS, "batch_id")
     sales = sales_rows(lines, "batch_id", "customer_key", "product_key")
     keyed = lookup(lookup(sales, statuses, "status_code"), channels, "channel_code")
     keyed = lookup(keyed, _store_keys(warehouse), "store_id", "inner")
-    keyed = keyed.selectExpr(*sales.columns, "store_key", "status_key", "channel_key")
-    return _merged(warehouse, FACT_SALES, keyed, ["order_item_id"], "sales_key")
-
+    return keyed.selectExpr(*sales.columns, "store_key", "status_key", "channel_key")
 
-def load_sales(warehouse: Warehouse, star: Star) -> Change:
-    return warehouse.overwrite(FACT_SALES, with_date_range(merged_sales(warehouse, star)), SALES_LAYOUT)
 
-
-def load_returns(warehouse: Warehouse, star: Star) -> Change:
-    """Merge the star's clean returns into their fact."""
-    products = DIM_PRODUCT.current(warehouse).select("product_id", "product_key")
+def keyed_returns(warehouse: Warehouse, star: Star) -> DataFrame:
+    """The star's clean returns as rows of their fact."""
     rows = return_rows(star.traced_returns(*RETURN_COLUMNS, "batch_id"))
     rows = lookup(rows, _store_keys(warehouse), "store_id", "inner")
-    rows = lookup(lookup(rows, _customer_keys(warehouse), "customer_id", "inner"), products, "product_id", "inner")
-    return warehouse.overwrite(FACT_RETURNS, _merged(warehouse, FACT_RETURNS, rows, ["return_id"], "return_key"))
+    rows = lookup(rows, _customer_keys(warehouse, star), "customer_id", "inner")
+    return lookup(rows, _product_keys(warehouse, star), "product_id", "inner")
+
+
+def load_sales(warehouse: Warehouse, scope: Scope = Scope.CHANGED) -> Load:
+    """Bring the sales fact up to date with the stored clean tables and dimensions."""
+    return _load(warehouse, SALES_TABLE, ORDER_ITEMS, keyed_sales, scope)
+
+
+def load_returns(warehouse: Warehouse, scope: Scope = Scope.CHANGED) -> Load:
+    """Bring the returns fact up to date with the stored clean tables and dimensions."""
+    return _load(warehouse, RETURNS_TABLE, RETURNS, keyed_returns, scope)
 
 
-def load_targets(warehouse: Warehouse, raw: DataFrame) -> Change:
+def load_targets(warehouse: Warehouse, raw: DataFrame, complete: bool = False) -> Load:
     """Merge the targets of known stores into their fact."""
     rows = lookup(target_rows(raw), _store_keys(warehouse), "store_id", "inner")
-    merged = _merged(warehouse, FACT_TARGETS, rows, ["store_key", "month_date_key"], "target_key")
-    return warehouse.overwrite(FACT_TARGETS, merged)
+    return TARGETS_TABLE.merge(warehouse, rows, complete=complete)
+
+
+def _load(
+    warehouse: Warehouse, table: KeyedTable, feed: Feed, rows_of: Callable[[Warehouse, Star], DataFrame], scope: Scope
+) -> Load:
+    inputs = Inputs(warehouse, table.name, [*_LINE_SOURCES, feed.clean_table])
+
+    def of_all() -> Load:
+        return table.merge(warehouse, rows_of(warehouse, StoredStar(warehouse)), complete=scope is Scope.EXACTLY)
+
+    def of_changes() -> Load:
+        touched = _touched(warehouse, inputs, feed)
+        return table.merge(warehouse, rows_of(warehouse, PartialStar(warehouse, feed, touched)), within=touched)
+
+    return inputs.load(scope, of_all, of_changes)
+
+
+def _touched(warehouse: Warehouse, inputs: Inputs, feed: Feed) -> KeySet:
+    """The keys of a feed whose clean row changed, or anything that it refers to, however indirectly.
+
+    A store that is only described anew keeps its key, and so touches nothing.
+    """
+    if feed is ORDERS:
+        new_stores = inputs.changes(DIM_STORE).where(f"action != '{UPDATED}'")
+        customers = inputs.changes(DIM_CUSTOMER.table)
+        causes = [partial(KeySet.of, customers, "customer_id"), partial(KeySet.of, new_stores, "store_id")]
+    elif feed is ORDER_ITEMS:
+        products = inputs.changes(DIM_PRODUCT.table)
+        causes = [partial(_touched, warehouse, inputs, ORDERS), partial(KeySet.of, products, "product_id")]
+    else:
+        causes = [partial(_touched, warehouse, inputs, ORDER_ITEMS)]
+    referring = (keys.among(warehouse.read(feed.clean_table)) for keys in run_together(warehouse.spark, *causes))
+    return KeySet.of(stack(rows.select(feed.key) for rows in (inputs.changes(feed.clean_table), *referring)), feed.key)
 
 
 def _store_keys(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_STORE).select("store_id", "store_key")
 
 
-def _customer_keys(warehouse: Warehouse) -> DataFrame:
-    return DIM_CUSTOMER.current(warehouse).select("customer_id", "customer_key")
+def _customer_keys(warehouse: Warehouse, star: Star) -> DataFrame:
+    return star.own_part(CUSTOMERS, DIM_CUSTOMER.current(warehouse).select("customer_id", "customer_key"))
 
 
-def _merged(warehouse: Warehouse, table: str, rows: DataFrame, keys: list[str], surrogate: str) -> DataFrame:
-    return merge(warehouse.find(table), rows.withColumn("loaded_at", time_literal(now())), keys, surrogate)
+def _product_keys(warehouse: Warehouse, star: Star, *columns: str) -> DataFrame:
+    return star.own_part(PRODUCTS, DIM_PRODUCT.current(warehouse).select("product_id", "product_key", *columns))

@@ -25,6 +25,7 @@ ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_status")
 ITEM_COLUMNS = ("order_id", "product_id", "quantity", "unit_price", "discount_amount", "tax_amount")
 RETURN_COLUMNS = ("order_item_id", "return_date", "return_quantity", "refund_amount", "return_reason")
 SOLD_TO = ("customer_id", "product_id", "store_id")
+STORE_DAY = ("date_key", "store_id", "channel_code")
 
 
 def _amount(expression: str, name: str) -> str:

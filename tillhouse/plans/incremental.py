@@ -7,38 +7,72 @@ therefore checks the new raw rows and the rejected ones, and leaves the years be
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.plans.audit import Load
-from tillhouse.plans.staging import PARENTS, rejected_rows, stage
+from tillhouse.plans.keyed_tables import Scope, unchanged
+from tillhouse.plans.staging import PARENTS, CheckedFeed, merge_clean, rejected_rows, stage, write_rejects
 from tillhouse.plans.star import StoredStar, ingested_after, ingested_until
-from tillhouse.sources.feeds import Feed
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.feeds import ORDERS, Feed
 from tillhouse.sources.warehouse import Warehouse
 
 
 def stage_new_rows(
-    warehouse: Warehouse, feed: Feed, today: date, cutoff: datetime | None = None, rescan: bool = False
+    warehouse: Warehouse, feed: Feed, today: date, cutoff: datetime | None = None, scope: Scope = Scope.CHANGED
 ) -> Load:
-    """Stage the raw rows ingested up to the cutoff that earlier runs haven't settled, or with ``rescan`` all of them.
+    """Stage the raw rows ingested up to the cutoff that earlier runs haven't settled, or in a wider scope all.
 
     How far staging has got is counted in appends to the raw table, not in time, as a backfill appends old rows.
+    If the raw table was rewritten since, all of it is staged again.
     """
-    name, appends = f"staged_{feed.name}", len(warehouse.folders(feed.raw_table))
-    reached = None if rescan else warehouse.progress(name)
-    rows = warehouse.read(feed.raw_table, slice(reached["appends"] if reached else 0, appends))
-    if reached:
-        rows = rows.unionByName(_left_out(warehouse, feed, reached, cutoff))
+    name, folders = f"staged_{feed.name}", warehouse.folders(feed.raw_table)
+    position = {
+        "appends": len(folders),
+        "digest": _digest(folders),
+        "cutoff": cutoff and cutoff.isoformat(),
+        "parents": [warehouse.revision(parent.clean_table) for parent in PARENTS[feed]],
+        "today": today.isoformat() if feed is ORDERS else None,
+    }
+    reached = warehouse.progress(name) if scope is Scope.CHANGED else None
+    if reached == position:
+        return unchanged(warehouse, feed.clean_table)
+    if reached and reached.get("digest") == _digest(folders[: reached["appends"]]):
+        appended = warehouse.read(feed.raw_table, slice(reached["appends"], len(folders)))
+        arrived = ingested_until(appended.unionByName(_left_out(warehouse, feed, reached, cutoff)), cutoff)
+        load = _stage_arrivals(warehouse, feed, arrived, today)
+    else:
+        rows = ingested_until(warehouse.read(feed.raw_table, slice(len(folders))), cutoff)
+        load = stage(warehouse, StoredStar(warehouse).check(feed, rows, today), complete=scope is Scope.EXACTLY)
+    return replace(load, progress={name: position})
+
+
+def _stage_arrivals(warehouse: Warehouse, feed: Feed, arrived: DataFrame, today: date) -> Load:
+    """Check new and rejected rows against just the parents that they name. Only the new ones' rejects count as new."""
+    rows = arrived.select(*feed.raw_columns, F.lit(True).alias("is_new"))
     # The rules of a feed without parents look at nothing but the row, so its rejects are final.
-    curable = bool(PARENTS[feed])
-    if reached and curable:
-        rows = rows.select(*feed.raw_columns).unionByName(rejected_rows(warehouse, feed))
+    if curable := bool(PARENTS[feed]):
+        rows = materialize(rows.union(rejected_rows(warehouse, feed).withColumn("is_new", F.lit(False))), "arrivals")
+
+    def named(parent: Feed) -> tuple[Feed, DataFrame]:
+        keys = KeySet.of(rows, parent.key).among(StoredStar(warehouse).keys(parent))
+        return parent, materialize(keys, "parents")
 
-    checked = StoredStar(warehouse).check(feed, ingested_until(rows, cutoff), today)
-    load = stage(warehouse, checked, keep_earlier_rejects=bool(reached) and not curable)
-    return replace(load, progress={name: {"appends": appends, "cutoff": cutoff and cutoff.isoformat()}})
+    parents = dict(run_together(warehouse.spark, *(partial(named, parent) for parent in PARENTS[feed])))
+    every, new, old = (CheckedFeed(feed, rows.where(part), parents, today) for part in ("true", "is_new", "NOT is_new"))
+    writes = [partial(merge_clean, warehouse, every), partial(write_rejects, warehouse, new, keep_earlier=True)]
+    if curable:
+        writes.append(partial(write_rejects, warehouse, old))
+    load, new_rejects, *still_rejected = run_together(warehouse.spark, *writes)
+    return replace(load, changes=[*load.changes, *still_rejected]).with_rejects(new_rejects)
 
 
 def _left_out(warehouse: Warehouse, feed: Feed, reached: dict, cutoff: datetime | None) -> DataFrame:
@@ -49,3 +83,7 @@ def _left_out(warehouse: Warehouse, feed: Feed, reached: dict, cutoff: datetime
     if last_cutoff is None:
         return warehouse.read(feed.raw_table, slice(0))
     return ingested_after(warehouse.read(feed.raw_table, slice(reached["appends"])), last_cutoff)
+
+
+def _digest(folders: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(path.rpartition("/")[2] for path in folders).encode()).hexdigest()[:16]

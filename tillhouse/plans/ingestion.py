@@ -7,17 +7,19 @@ catching up after an outage costs no more Spark jobs than a single night.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import json_object, record_hash
 from tillhouse.functions.values import now, time_literal, whole_second
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load, RowCountError, Run, audited_run
 from tillhouse.plans.watermarks import WATERMARKS, greatest_watermark, is_new, read_watermark, write_watermark
 from tillhouse.session import cached, materialize, run_together
@@ -28,6 +30,10 @@ from tillhouse.sources.warehouse import Warehouse
 EXTRACT_LOG = "extract_log"
 QUARANTINE = "landing_quarantine"
 
+IS_RECORD = "position IS NOT NULL AND unreadable_text IS NULL"
+
+_LOGGED_COUNTS = ("records_read", "rows_loaded", "rows_skipped", "rows_quarantined", "files_quarantined")
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -80,6 +86,7 @@ def ingestion_steps(run: Run, files: DataFrame, feeds: Sequence[Feed] = FEEDS, c
             run.step(f"{feed.name}_watermark", partial(_advance_watermark, warehouse, run.batch_id, feed))
 
     run_together(warehouse.spark, *(partial(steps, feed) for feed in feeds))
+    _check_total(warehouse, [run.loads[feed.raw_table] for feed in feeds if feed.raw_table in run.loads])
 
 
 def extract_counts(warehouse: Warehouse, run_batch_id: str) -> DataFrame:
@@ -96,12 +103,15 @@ def raw_rows(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def quarantine_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """Unreadable files, or records without a readable edit time, with all it takes to repair and resend them."""
+    """Unreadable files and records, and records without a readable edit time, with what it takes to resend them."""
     return records.select(
         *FILE_COLUMNS,
         "batch_id",
-        "position",
-        F.expr("if(position IS NULL, 'unreadable file', 'unreadable updated_at') AS reason"),
+        F.col("position").cast("bigint"),
+        F.when(F.isnull("position"), "unreadable file")
+        .when(F.isnull("unreadable_text"), "unreadable updated_at")
+        .otherwise("unreadable record")
+        .alias("reason"),
         F.coalesce("unreadable_text", json_object(feed.columns)).alias("payload"),
         time_literal(now()).alias("quarantined_at"),
     )
@@ -119,18 +129,50 @@ def _load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed, cap_wat
 
         loaded = raw_rows(rows.where("position IS NOT NULL AND is_new"), feed)
         unreadable = rows.where("unreadable_text IS NOT NULL OR position IS NOT NULL AND is_new IS NULL")
-        totals = {name: F.expr(f"ifnull(sum({name}), 0)") for name in ("records_read", "rows_loaded")}
+        whole_log = {"deliveries": F.collect_list(F.struct("batch_id", *_LOGGED_COUNTS))}
         writes = [
             partial(warehouse.append, feed.raw_table, loaded),
-            partial(warehouse.append, EXTRACT_LOG, _log_rows(rows, deliveries.run_batch_id), measures=totals),
+            partial(warehouse.append, EXTRACT_LOG, _log_rows(rows, deliveries.run_batch_id), measures=whole_log),
         ]
         if feed.versioned or feed.file_format == "json":
-            writes.append(partial(warehouse.append, QUARANTINE, quarantine_rows(unreadable, feed)))
+            counted = {"records": F.count("position")}
+            writes.append(partial(warehouse.append, QUARANTINE, quarantine_rows(unreadable, feed), measures=counted))
         raw, log, *quarantine = run_together(warehouse.spark, *writes)
 
-    if raw.row_count != log.measures["rows_loaded"]:
-        raise RowCountError(f"{feed.raw_table}: wrote {raw.row_count} of {log.measures['rows_loaded']} rows")
-    return Load(raw, *quarantine, others=(log,), rows_extracted=log.measures["records_read"])
+    logged = log.measures["deliveries"]
+    _check_counts(feed.raw_table, logged, raw.row_count, sum(change.measures["records"] for change in quarantine))
+    by_batch = {
+        delivery.batch_id: Counter(
+            rows_extracted=delivery.records_read,
+            rows_inserted=delivery.rows_loaded,
+            rows_rejected=delivery.rows_quarantined + delivery.files_quarantined,
+        )
+        for delivery in logged
+    }
+    return Load([raw, log, *quarantine], raw.row_count, sum(by_batch.values(), Counter()), by_batch)
+
+
+def _check_counts(subject: str, logged: Sequence[Row], loaded: int, quarantined: int) -> None:
+    """Every record that was read must have been stored in the raw table, stored in the quarantine, or skipped."""
+    read, skipped = (sum(delivery[name] for delivery in logged) for name in ("records_read", "rows_skipped"))
+    if read != loaded + skipped + quarantined:
+        fates = f"loaded {loaded}, skipped {skipped} and quarantined {quarantined}"
+        raise RowCountError(f"{subject}: read {read} records, but {fates}")
+
+
+def _check_total(warehouse: Warehouse, loads: Sequence[Load]) -> None:
+    """Count the committed rows of all feeds in their files, and hold them against all that was read."""
+    changes = [change for load in loads for change in load.changes]
+    if not changes:
+        return
+    logged = [delivery for change in changes for delivery in change.measures.get("deliveries", ())]
+    fates = {QUARANTINE: ("0 AS loaded", "int(position IS NOT NULL) AS quarantined")}
+    stored = stack(
+        warehouse.preview(change).selectExpr(*fates.get(change.table, ("1 AS loaded", "0 AS quarantined")))
+        for change in changes
+        if change.table != EXTRACT_LOG
+    )
+    _check_counts("all feeds", logged, *(count or 0 for count in stored.groupBy().sum().first()))
 
 
 def _apply_watermark(rows: DataFrame, stored: datetime | None, cap: bool) -> DataFrame:
@@ -138,7 +180,7 @@ def _apply_watermark(rows: DataFrame, stored: datetime | None, cap: bool) -> Dat
 
     A skipped record is never above the watermark, so that is simply the running maximum over deliveries.
     """
-    edited = whole_second(F.col("updated_at"))
+    edited = F.when(F.isnull("unreadable_text"), whole_second(F.col("updated_at")))
     reach = F.when(edited > F.col("delivered_at"), F.col("delivered_at")).otherwise(edited) if cap else edited
     earlier = Window.partitionBy("source_system").orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
@@ -155,7 +197,7 @@ def _apply_watermark(rows: DataFrame, stored: datetime | None, cap: bool) -> Dat
 def _log_rows(rows: DataFrame, run_batch_id: str) -> DataFrame:
     counts = (
         "count(DISTINCT file_id) AS files",
-        "count(unreadable_text) AS files_quarantined",
+        "count_if(position IS NULL AND unreadable_text IS NOT NULL) AS files_quarantined",
         "count(position) AS records_read",
         "count_if(position IS NOT NULL AND is_new) AS rows_loaded",
         "count_if(position IS NOT NULL AND NOT is_new) AS rows_skipped",
@@ -171,7 +213,7 @@ def _advance_watermark(warehouse: Warehouse, run_batch_id: str, feed: Feed) -> L
     marks = warehouse.read(EXTRACT_LOG).where(F.col("run_batch_id") == run_batch_id)
     if warehouse.has(WATERMARKS):
         marks = marks.unionByName(warehouse.read(WATERMARKS), allowMissingColumns=True)
-    return Load(write_watermark(warehouse, feed, greatest_watermark(marks, feed)), bookkeeping=True)
+    return Load([write_watermark(warehouse, feed, greatest_watermark(marks, feed))], rows_processed=1)
 
 
 def lost_records(files: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
@@ -194,10 +236,10 @@ def recover_skipped(warehouse: Warehouse, files: DataFrame, feed: Feed, batch_id
     """Append, once each, the delivered records that the watermark kept out of the raw table, and return them.
 
     These are late records, those within the watermark's own second, and those hidden by an edit time in the
-    future. The watermark stays where it is.
+    future. The watermark stays where it is. Recovering again finds only what is still missing, under any batch id.
     """
     with audited_run(warehouse, "recover", batch_id) as run:
         lost = lost_records(files, warehouse.read(feed.raw_table), feed).withColumn("batch_id", F.lit(run.batch_id))
         lost = materialize(lost, "lost")
-        run.step(f"{feed.raw_table}_recovery", partial(warehouse.append, feed.raw_table, raw_rows(lost, feed)))
+        run.do(f"{feed.raw_table}_recovery", partial(warehouse.append, feed.raw_table, raw_rows(lost, feed)))
     return lost

@@ -1,52 +1,60 @@
 """Bringing the daily sales mart up to date by recomputing only the store days whose lines have changed.
 
-Each mart row keeps a checksum of its lines. Checksums add up inside each task, so finding the changed rows takes
-one scan of the fact and a shuffle of the size of the mart, where the distinct counts shuffle every order.
+The loads of the sales fact log the store day that each changed line left and the one that it came to. Only the
+files of those days are read from the fact, and only the mart's files that hold a changed row are written again.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import date_key
-from tillhouse.functions.values import now, time_literal
+from tillhouse.functions.calendar import date_key, key_date
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.audit import audited_run
-from tillhouse.plans.marts import DAILY_SALES, STORE_DAY, daily_sales_of, dated, lines_checksum
-from tillhouse.session import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.operators.key_sets import KeySet
+from tillhouse.plans.audit import Load, audited_run
+from tillhouse.plans.facts import FACT_SALES, STORE_DAY
+from tillhouse.plans.keyed_tables import KeyedTable
+from tillhouse.plans.marts import DAILY_SALES, daily_inputs, daily_sales_of, dated
+from tillhouse.plans.sales_layout import find_sales
+from tillhouse.plans.star import StoredStar
+from tillhouse.sources.warehouse import Layout, Warehouse
 
-_MEASURES = "struct(gross_sales, net_sales, profit, order_count, customer_count, units_sold)"
-_MART_KEY = ["sales_date", "store_id", "channel_code"]
+_KEYS = ("sales_date", "store_id", "channel_code")
+_MEASURES = ("gross_sales", "net_sales", "profit", "order_count", "customer_count", "units_sold")
+_MART = KeyedTable(DAILY_SALES, _KEYS, Layout(sort_by=("sales_date",)), stamp="refreshed_at")
 
 
-def refresh_daily_sales_delta(
-    warehouse: Warehouse, sales: DataFrame, stores: DataFrame, batch_id: str | None = None
-) -> DataFrame:
-    """Make the stored daily mart agree with the sales fact, and return the rows whose measures that changed.
+def refresh_daily_sales_delta(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
+    """Make the stored daily mart agree with the stored sales fact, and return the rows whose measures that changed.
 
-    Each is an 'insert', 'update' or 'delete' with the ``old`` and ``new`` measures.
+    Each is an 'insert', 'update' or 'delete' with the ``old`` and ``new`` measures, exactly as it was committed.
     """
-    with audited_run(warehouse, "refresh", batch_id) as run:
-        stored = warehouse.read(DAILY_SALES)
-        mart = stored.withColumn("date_key", date_key("sales_date"))
-        touched = materialize(_touched(mart, sales), "touched")
-        fresh = daily_sales_of(lookup(sales, touched, STORE_DAY, "left_semi"), stores)
-        fresh = materialize(fresh.withColumn("refreshed_at", time_literal(now())), "fresh")
-        untouched = mart.join(touched, STORE_DAY, "left_anti").drop("store_name", "date_key")
-        rows = fresh.unionByName(lookup(untouched, stores.select("store_id", "store_name"), "store_id"))
-        run.step(DAILY_SALES, partial(warehouse.overwrite, DAILY_SALES, rows))
-
-    old = mart.join(touched, STORE_DAY, "left_semi").selectExpr(*_MART_KEY, f"{_MEASURES} AS old")
-    new = fresh.selectExpr(*_MART_KEY, f"{_MEASURES} AS new")
+    with audited_run(warehouse, "update", batch_id) as run:
+        load = run.do(f"{DAILY_SALES}_delta", partial(_update, warehouse))
+    measures = (
+        f"if({side} IS NULL, NULL, struct({', '.join(f'{side}.{name}' for name in _MEASURES)})) AS {side}"
+        for side in ("old", "new")
+    )
     kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
-    return old.join(new, _MART_KEY, "full").where("old IS DISTINCT FROM new").selectExpr("*", kind)
+    return load.delta.selectExpr(*_KEYS, *measures).where("old IS DISTINCT FROM new").selectExpr("*", kind)
 
 
-def _touched(mart: DataFrame, sales: DataFrame) -> DataFrame:
-    current = dated(sales).groupBy(STORE_DAY).agg(lines_checksum().alias("current"))
-    compared = mart.join(current, STORE_DAY, "full")
-    return compared.where(~F.col("current").eqNullSafe(F.col("lines_checksum"))).select(STORE_DAY)
+def _update(warehouse: Warehouse) -> Load:
+    star, inputs, mart = StoredStar(warehouse), daily_inputs(warehouse), warehouse.read(DAILY_SALES)
+    sales, within = star.sales, None
+    if inputs.are_logged:
+        names = star.stores.selectExpr("store_id", "store_name AS present_name")
+        renamed = lookup(mart, names, "store_id").where("store_name IS DISTINCT FROM present_name")
+        changed = dated(inputs.changes(FACT_SALES)).withColumn("sales_date", key_date("date_key"))
+        within = KeySet.of(changed.select(*_KEYS).union(renamed.select(*_KEYS)), *_KEYS)
+        sales = _sales_of(warehouse, within) if within.count else sales.limit(0)
+    load = _MART.merge(warehouse, daily_sales_of(sales, star.stores), within, complete=True)
+    return replace(load, progress=inputs.progress)
+
+
+def _sales_of(warehouse: Warehouse, store_days: KeySet) -> DataFrame:
+    wanted = KeySet.of_unique(store_days.rows.withColumn("date_key", date_key("sales_date")), *STORE_DAY)
+    return wanted.among(find_sales(warehouse, store_days.lowest, store_days.highest), clustered=True)

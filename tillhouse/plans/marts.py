@@ -7,17 +7,19 @@ Facts are aggregated first, and names are joined to the few rows that are left.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, key_date, key_month, key_year
-from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.measures import money, or_zero, percentage, ratio, total
 from tillhouse.functions.values import now, time_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.audit import Run, audited_run
+from tillhouse.plans.audit import Load, Run, audited_run
+from tillhouse.plans.facts import FACT_SALES, STORE_DAY
+from tillhouse.plans.keyed_tables import Inputs
 from tillhouse.plans.star import Star, StoredStar
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -28,10 +30,7 @@ CUSTOMER_360 = "mart_customer_360"
 STORE_TARGET = "mart_store_target"
 MONTHLY_STORE = "monthly_store_summary"
 
-STORE_DAY = ["date_key", "store_id", "channel_code"]
-_LINE_VALUES = ("order_item_id", "order_id", "customer_id", "quantity", "gross_amount", "net_amount", "profit_amount")
-DAILY_SALES_INPUTS = (*STORE_DAY, *_LINE_VALUES)
-BOOKKEEPING_COLUMNS = ("lines_checksum", "refreshed_at")
+BOOKKEEPING_COLUMNS = ("refreshed_at",)
 
 
 def dated(fact: DataFrame, key: str = "date_key") -> DataFrame:
@@ -51,11 +50,6 @@ def _trade() -> list[Column]:
     ]
 
 
-def lines_checksum() -> Column:
-    """An aggregate that changes with anything in the lines that the daily mart depends on."""
-    return F.bit_xor(fingerprint(_LINE_VALUES)["high"])
-
-
 def daily_sales_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """The rows of :func:`daily_sales` for any part of the sales fact that holds whole days of whole stores."""
     measures = {
@@ -65,9 +59,8 @@ def daily_sales_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
         "order_count": F.count_distinct("order_id"),
         "customer_count": F.count_distinct("customer_id"),
         "units_sold": F.sum("quantity"),
-        "lines_checksum": lines_checksum(),
     }
-    days = dated(sales).groupBy(STORE_DAY).agg(*(measure.alias(name) for name, measure in measures.items()))
+    days = dated(sales).groupBy(*STORE_DAY).agg(*(measure.alias(name) for name, measure in measures.items()))
     return lookup(days, stores.select("store_id", "store_name"), "store_id").select(
         key_date("date_key").alias("sales_date"), "store_id", "store_name", "channel_code", *measures
     )
@@ -84,10 +77,12 @@ def monthly_product(star: Star) -> DataFrame:
     Returns count in the month in which they came back, so a rate can exceed 100.
     """
     keys = ["year", "month", "product_id"]
-    sold = dated(star.sales).groupBy(keys).agg(*_trade())
-    returned = dated(star.returns, "return_date_key").groupBy(keys).agg(F.sum("return_quantity").alias("returned"))
+    sold = dated(star.sales).select(*keys, "net_amount", "profit_amount", "quantity")
+    returned = dated(star.returns, "return_date_key").select(*keys, "return_quantity")
+    months = sold.unionByName(returned, allowMissingColumns=True).groupBy(keys)
+    months = months.agg(*_trade(), F.sum("return_quantity").alias("returned")).where("units_sold IS NOT NULL")
     names = star.products.select("product_id", "product_name", "category")
-    return lookup(sold.join(returned, keys, "left"), names, "product_id").select(
+    return lookup(months, names, "product_id").select(
         *keys,
         "product_name",
         "category",
@@ -117,17 +112,30 @@ def customer_purchases(sales: DataFrame) -> DataFrame:
 def customer_360(star: Star) -> DataFrame:
     """Each customer's purchases, the category that they spent most on, and the share of units that they returned.
 
-    A category whose spending is unknown ranks first, and ties go to the first by name.
+    A category whose spending is unknown ranks first, and ties go to the first by name. The sales are read once and
+    summed both per order and per category; those sums and the returns then meet in one aggregate per customer.
     """
-    spending = with_category(star.sales, star.products).groupBy("customer_id", "category")
-    preferred = (
-        spending.agg(F.sum("net_amount").alias("spent"))
-        .groupBy("customer_id")
-        .agg(F.expr("min(struct(-spent, category)).category AS preferred_category"))
+    dated_order = F.when(in_calendar("date_key"), F.col("order_id"))
+    lines = with_category(star.sales, star.products).withColumn("dated_order", dated_order)
+    levels = [["customer_id", "dated_order"], ["customer_id", "category"]]
+    sums = lines.groupingSets(levels, "customer_id", "dated_order", "category").agg(
+        F.sum("net_amount").alias("spent"),
+        F.sum("quantity").alias("units"),
+        F.min("date_key").alias("first_key"),
+        F.max("date_key").alias("last_key"),
     )
-    returned = star.returns.groupBy("customer_id").agg(F.sum("return_quantity").alias("returned"))
-    customers = customer_purchases(star.sales).join(preferred, "customer_id", "left")
-    return customers.join(returned, "customer_id", "left").select(
+    parts = sums.unionByName(star.returns.select("customer_id", "return_quantity"), allowMissingColumns=True)
+    of_orders = "FILTER (WHERE dated_order IS NOT NULL)"
+    customers = parts.groupBy("customer_id").agg(
+        money(F.expr(f"sum(spent) {of_orders}")).alias("lifetime_value"),
+        F.count("dated_order").alias("total_orders"),
+        F.expr(f"sum(units) {of_orders} AS units"),
+        key_date(f"(min(first_key) {of_orders})").alias("first_order_date"),
+        key_date(f"(max(last_key) {of_orders})").alias("last_order_date"),
+        F.expr("(min(struct(-spent, category)) FILTER (WHERE category IS NOT NULL)).category AS preferred_category"),
+        F.sum("return_quantity").alias("returned"),
+    )
+    return customers.where("total_orders > 0").select(
         "customer_id",
         "lifetime_value",
         "total_orders",
@@ -205,14 +213,20 @@ def write_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> Change:
     return warehouse.overwrite(name, rows.withColumn("refreshed_at", time_literal(now())))
 
 
+def daily_inputs(warehouse: Warehouse) -> Inputs:
+    """How far the sales fact has moved on since the daily mart was refreshed."""
+    return Inputs(warehouse, DAILY_SALES, [FACT_SALES])
+
+
 def mart_steps(run: Run, names: Iterable[str] = SCHEDULED_MARTS) -> None:
     """Refresh marts side by side; none depends on another."""
-    star = StoredStar(run.warehouse)
+    warehouse, star = run.warehouse, StoredStar(run.warehouse)
 
-    def refresh(name: str) -> None:
-        run.step(name, lambda: write_mart(run.warehouse, name, MARTS[name](star)))
+    def load(name: str) -> Load:
+        progress = daily_inputs(warehouse).progress if name == DAILY_SALES else None
+        return replace(Load.of(write_mart(warehouse, name, MARTS[name](star))), progress=progress)
 
-    run_together(run.warehouse.spark, *(partial(refresh, name) for name in names))
+    run_together(warehouse.spark, *(partial(run.step, name, partial(load, name)) for name in names))
 
 
 def refresh_marts(warehouse: Warehouse, names: Iterable[str] = SCHEDULED_MARTS, batch_id: str | None = None) -> None:

@@ -1,23 +1,30 @@
 """How the sales fact is laid out in files, and the selective reads that this makes cheap.
 
-Yearly ranges prune by date. Inside a range, rows are sorted by store and date, so Parquet's page statistics
-skip the other stores and days, and Bloom filters skip the row groups that lack a customer or a product.
+Yearly ranges prune by date. Inside a range, each file holds a narrow range of stores and dates, so Parquet's
+statistics skip the other stores and days, and a large store is spread over many files. Bloom filters skip the row
+groups that lack a customer or a product.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import key_of
 from tillhouse.functions.measures import total
+from tillhouse.operators.running import in_global_order
 from tillhouse.plans.audit import RowCountError
 from tillhouse.plans.facts import FACT_SALES
-from tillhouse.sources.warehouse import Layout, Warehouse
+from tillhouse.session import materialize
+from tillhouse.sources.warehouse import FILE, Layout, Warehouse
 
-SALES_LAYOUT = Layout("date_range", sort_by=("store_id", "date_key"), bloom_filters=("customer_id", "product_id"))
+SALES_LAYOUT = Layout(
+    "date_range", sort_by=("store_id", "date_key", "order_item_id"), bloom_filters=("customer_id", "product_id")
+)
+LOOKUPS = ("store", "customer", "product")
 
 # Each range with its last day. It starts after the one before, so the first holds all earlier years too.
 DATE_RANGES = {**{f"p_{year}": date(year, 12, 31) for year in range(2023, 2028)}, "p_future": date.max}
@@ -50,16 +57,42 @@ def find_sales(warehouse: Warehouse, first: date = date.min, last: date = date.m
 
 def sales_total(sales: DataFrame) -> DataFrame:
     """One row with the number of lines and their net amount."""
-    return sales.agg(F.count("*").alias("line_count"), total("net_amount").alias("net_amount"))
+    return sales.agg(*_totals())
 
 
-def migrate_to_date_ranges(warehouse: Warehouse) -> None:
-    """Rewrite the stored sales fact in this layout. The copy replaces it only if it has every row."""
-    old = warehouse.read(FACT_SALES)
-    copy = warehouse.overwrite(FACT_SALES, with_date_range(old), SALES_LAYOUT)
+def cluster_sales(warehouse: Warehouse, rows_per_file: int | None = None) -> None:
+    """Rewrite the stored sales fact in this layout. The copy replaces it only if it has every row.
+
+    Smaller files let a lookup skip more; without a limit, the shuffle partitions decide their size.
+    """
+    old, layout = warehouse.read(FACT_SALES), replace(SALES_LAYOUT, rows_per_file=rows_per_file)
+    copy = warehouse.overwrite(FACT_SALES, layout.arrange(with_date_range(old)), layout)
     if copy.row_count != (expected := old.count()):
         raise RowCountError(f"{FACT_SALES}: copied {copy.row_count} of {expected} rows")
-    warehouse.commit(copy)
+    warehouse.commit(replace(copy, same_rows=True))
+
+
+def lookup_costs(warehouse: Warehouse) -> DataFrame:
+    """For every store, customer and product: its lines, their net amount, and the ``rows_scanned`` to find them.
+
+    Those are the rows of the stored files whose least and greatest id enclose the id. Bloom filters and page
+    statistics, which skip further, aren't credited. One sweep over the ids and the ends of the files gives all sums.
+    """
+    ids = ", ".join(f"'{subject}', {subject}_id" for subject in LOOKUPS)
+    stored = warehouse.read(FACT_SALES, with_file=True)
+    lines = stored.selectExpr(FILE, "net_amount", f"stack({len(LOOKUPS)}, {ids}) AS (lookup, lookup_id)")
+    files = lines.groupBy(FILE, "lookup").agg(
+        F.min("lookup_id").alias("least"), F.max("lookup_id").alias("greatest"), F.count("*").alias("size")
+    )
+    ends = files.selectExpr("lookup", "stack(2, least, -1, size, greatest, 1, -size) AS (lookup_id, side, step)")
+    totals = lines.groupBy("lookup", "lookup_id").agg(*_totals()).selectExpr("*", "0 AS side", "0L AS step")
+    events = materialize(totals.unionByName(ends, allowMissingColumns=True), "events")
+    swept = in_global_order(events, [F.col("lookup"), F.col("lookup_id"), F.col("side")], summing="step")
+    return swept.where("side = 0").selectExpr(*totals.columns[:-2], "running_sum AS rows_scanned")
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("line_count"), total("net_amount").alias("net_amount")]
 
 
 def date_range_sizes(warehouse: Warehouse) -> DataFrame:

@@ -20,9 +20,10 @@ from tillhouse.functions.hashing import json_object, record_hash
 from tillhouse.functions.rules import KNOWN_CURRENCIES, is_valid_email
 from tillhouse.functions.values import TIME, now, time_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import merge
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.rows import greatest_per_key
 from tillhouse.plans.audit import Load
+from tillhouse.plans.keyed_tables import KeyedTable
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMERS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, Feed
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
@@ -39,7 +40,7 @@ PARENTS = {
 }
 STAGED_FEEDS = tuple(PARENTS)
 
-_BY_SOURCE = Layout(partition_by="source_table")
+REJECTS_LAYOUT = Layout(partition_by="source_table")
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -195,18 +196,29 @@ def _rank_of_clean_row(feed: Feed, row: str) -> Column:
     return F.expr(f"struct({', '.join(sources.get(name, f'{row}.{name}') for name in _rank(feed))})")
 
 
-def merge_clean(stored: DataFrame | None, clean: DataFrame, feed: Feed) -> DataFrame:
-    """Merge clean rows into a stored clean table. A late, older version never replaces a newer one."""
-    stamped = clean.withColumn("loaded_at", time_literal(now()))
-    return merge(stored, stamped, [feed.key], rank=partial(_rank_of_clean_row, feed))
+def clean_table(feed: Feed) -> KeyedTable:
+    """Files hold ranges of keys. As ids rise with time and recent rows change most, a night touches few of them."""
+    return KeyedTable(feed.clean_table, (feed.key,), Layout(sort_by=(feed.key,)))
+
+
+def merge_clean(warehouse: Warehouse, checked: CheckedFeed, complete: bool = False) -> Load:
+    """Merge the clean rows into their stored table. A late, older version never replaces a newer one.
+
+    If the checked rows are the ``complete`` raw table, the stored table is instead made to equal their clean rows.
+    """
+    table = clean_table(checked.feed)
+    if complete or not warehouse.has(table.name):
+        return table.merge(warehouse, checked.clean(), complete=complete)
+    arrived = KeySet.of_unique(checked.clean(), *table.keys)
+    return table.merge(warehouse, arrived.rows, arrived, rank=partial(_rank_of_clean_row, checked.feed))
 
 
 def write_rejects(warehouse: Warehouse, checked: CheckedFeed, keep_earlier: bool = False) -> Change:
     """Store the rejects in place of the feed's earlier ones, or beside them if no row was checked before."""
     rejects = checked.rejects().withColumn("rejected_at", time_literal(now()))
     if keep_earlier:
-        return warehouse.append(REJECTS, rejects, _BY_SOURCE)
-    return warehouse.overwrite(REJECTS, rejects, _BY_SOURCE, [checked.feed.audit_name])
+        return warehouse.append(REJECTS, rejects, REJECTS_LAYOUT)
+    return warehouse.overwrite(REJECTS, rejects, REJECTS_LAYOUT, [checked.feed.audit_name])
 
 
 def rejected_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -215,13 +227,8 @@ def rejected_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return records.select(F.inline(F.array(F.from_json("raw_record", feed.raw_schema, _EXACT_TIMES))))
 
 
-def stage(warehouse: Warehouse, checked: CheckedFeed, keep_earlier_rejects: bool = False) -> Load:
-    """Write a feed's merged clean table and its rejects, to be committed together."""
-    table = checked.feed.clean_table
-    merged = merge_clean(warehouse.find(table), checked.clean(), checked.feed)
-    clean, rejects = run_together(
-        warehouse.spark,
-        partial(warehouse.overwrite, table, merged),
-        partial(write_rejects, warehouse, checked, keep_earlier_rejects),
-    )
-    return Load(clean, rejects)
+def stage(warehouse: Warehouse, checked: CheckedFeed, complete: bool = False) -> Load:
+    """Merge a feed's clean rows and replace its rejects, to be committed together."""
+    writes = partial(merge_clean, warehouse, checked, complete), partial(write_rejects, warehouse, checked)
+    clean, rejects = run_together(warehouse.spark, *writes)
+    return clean.with_rejects(rejects)

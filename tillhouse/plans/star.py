@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import time_literal
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, current_stores
 from tillhouse.plans.facts import (
     FACT_RETURNS,
@@ -25,6 +26,7 @@ from tillhouse.plans.facts import (
     target_rows,
 )
 from tillhouse.plans.staging import PARENTS, CheckedFeed
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -74,6 +76,10 @@ class Star(ABC):
         """A mart or any other table, if it is stored."""
         return None
 
+    def own_part(self, feed: Feed, table: DataFrame) -> DataFrame:
+        """A table by the feed's key, such as its dimension, perhaps without rows that this star has no use for."""
+        return table
+
     def keys(self, feed: Feed) -> DataFrame:
         return self.clean(feed, feed.key)
 
@@ -145,6 +151,31 @@ class StoredStar(Star):
         return self._warehouse.read(DIM_STORE)
 
 
+class PartialStar(StoredStar):
+    """A stored star whose clean tables are cut down to some keys of one feed and the rows that these refer to."""
+
+    def __init__(self, warehouse: Warehouse, feed: Feed, keys: KeySet) -> None:
+        super().__init__(warehouse)
+        self._keys: dict[Feed, KeySet] = {}
+        self._rows: dict[Feed, DataFrame] = {}
+        self._narrow(feed, keys)
+
+    def own_part(self, feed: Feed, table: DataFrame) -> DataFrame:
+        return self._keys[feed].among(table)
+
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        return self._rows[feed].selectExpr(*dict.fromkeys([feed.key, *columns])) if columns else self._rows[feed]
+
+    def _narrow(self, feed: Feed, keys: KeySet) -> None:
+        rows = keys.among(super().clean(feed))
+        self._keys[feed], self._rows[feed] = keys, materialize(rows, feed.name) if PARENTS[feed] else rows
+
+        def follow(parent: Feed) -> None:
+            self._narrow(parent, KeySet.of(self._rows[feed], parent.key))
+
+        run_together(self._warehouse.spark, *(partial(follow, parent) for parent in PARENTS[feed]))
+
+
 class DerivedStar(Star):
     """The star that a first build on ``today`` would store, as plans over the raw layer.
 

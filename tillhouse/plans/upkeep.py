@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from tillhouse.plans.audit import RUN_AUDIT, STEP_AUDIT
+from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, STORE_TABLE
+from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE, TARGETS_TABLE
 from tillhouse.plans.ingestion import EXTRACT_LOG, QUARANTINE
+from tillhouse.plans.staging import REJECTS, REJECTS_LAYOUT, STAGED_FEEDS, clean_table
 from tillhouse.quality.checks import QUALITY_RESULTS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.compaction import compaction
+from tillhouse.sources.warehouse import PLAIN, Warehouse
 
 LOGS = (RUN_AUDIT, STEP_AUDIT, EXTRACT_LOG, QUARANTINE, QUALITY_RESULTS)
 
 
-def compact_logs(warehouse: Warehouse) -> None:
-    """Rewrite the tables that gain a small file with every step into a few large ones, keeping every row."""
-    for table in LOGS:
-        if len(warehouse.folders(table)) > 1:
-            warehouse.commit(warehouse.overwrite(table, warehouse.read(table).hint("rebalance")))
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the small files that every run adds to the logs, clean tables, dimensions and facts, keeping every row."""
+    dimensions = STORE_TABLE, DIM_CUSTOMER.stored, DIM_PRODUCT.stored
+    facts = SALES_TABLE, RETURNS_TABLE, TARGETS_TABLE
+    layouts = {table.name: table.layout for table in (*map(clean_table, STAGED_FEEDS), *dimensions, *facts)}
+    for table, layout in (dict.fromkeys(LOGS, PLAIN) | {REJECTS: REJECTS_LAYOUT} | layouts).items():
+        for change in compaction(warehouse, table, layout):
+            warehouse.commit(change)
 
 
 def create_views(warehouse: Warehouse) -> None:

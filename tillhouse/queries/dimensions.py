@@ -41,7 +41,7 @@ def run_dimension(
 ) -> DataFrame:
     """Load a versioned dimension as of each earlier run and then as of today, and read it back."""
     for state in (*map(star.as_of, earlier_runs), star):
-        warehouse.commit(dimension.load(warehouse, state.clean(dimension.feed, *dimension.attributes), state.today))
+        dimension.load(warehouse, state.clean(dimension.feed, *dimension.attributes), state.today).commit_to(warehouse)
     return warehouse.read(dimension.table)
 
 

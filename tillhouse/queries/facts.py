@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -10,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import last_key
 from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_code_lists
-from tillhouse.plans.fact_loads import load_returns, load_sales, load_targets, merged_sales
+from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE, keyed_returns, keyed_sales, load_targets
 from tillhouse.plans.facts import FACT_SALES, sales_at_historical_cost
-from tillhouse.plans.sales_layout import date_range_sizes, find_sales, migrate_to_date_ranges, sales_total
-from tillhouse.plans.star import DerivedStar
+from tillhouse.plans.sales_layout import cluster_sales, date_range_sizes, find_sales, lookup_costs, sales_total
+from tillhouse.plans.star import DerivedStar, StoredStar
 from tillhouse.queries.dimensions import run_dimension
 from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse, warehouse_over
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import PRODUCTS, SALES_TARGETS, STORES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import PLAIN, Warehouse
 
 
 def with_dimensions(
@@ -35,7 +37,7 @@ def with_dimensions(
         warehouse.spark,
         partial(run_dimension, warehouse, DIM_CUSTOMER, star, customer_runs),
         partial(run_dimension, warehouse, DIM_PRODUCT, star, product_runs),
-        lambda: warehouse.commit(load_stores(warehouse, star.raw(STORES))),
+        lambda: load_stores(warehouse, star.raw(STORES)).commit_to(warehouse),
         partial(provide_code_lists, warehouse),
     )
     return warehouse
@@ -43,7 +45,15 @@ def with_dimensions(
 
 def with_sales(warehouse: Warehouse, star: DerivedStar) -> Warehouse:
     """Store the sales fact in a warehouse that has its dimensions."""
-    warehouse.commit(load_sales(warehouse, star))
+    SALES_TABLE.merge(warehouse, keyed_sales(warehouse, star)).commit_to(warehouse)
+    return warehouse
+
+
+def _with_unordered_sales(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse whose sales fact has neither partitions nor any useful order."""
+    star, heap = derived_star(spark, data_dir), replace(SALES_TABLE, layout=PLAIN, derive=None)
+    warehouse = with_dimensions(empty_warehouse(spark), star)
+    heap.merge(warehouse, keyed_sales(warehouse, star)).commit_to(warehouse)
     return warehouse
 
 
@@ -52,14 +62,14 @@ def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star = derived_star(spark, data_dir)
     sales = with_sales(with_dimensions(empty_warehouse(spark), star), star).read(FACT_SALES)
     keys = ("customer_key", "product_key", "store_key", "status_key", "channel_key")
-    return sales.drop(*keys, "loaded_at", "merge_action", "date_range")
+    return sales.drop(*keys, "loaded_at", "date_range")
 
 
 def fact_returns_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored returns fact: one row per clean return, with the customer, product and store of the sale."""
     star = derived_star(spark, data_dir)
     warehouse = with_dimensions(empty_warehouse(spark), star)
-    returns = committed(warehouse, load_returns(warehouse, star))
+    returns = committed(warehouse, RETURNS_TABLE.merge(warehouse, keyed_returns(warehouse, star)))
     return returns.select(
         "return_key",
         "return_id",
@@ -78,21 +88,24 @@ def fact_returns_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored target fact: the latest sales and profit target of each known store and month."""
     star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
-    warehouse.commit(load_stores(warehouse, star.raw(STORES)))
+    load_stores(warehouse, star.raw(STORES)).commit_to(warehouse)
     targets = committed(warehouse, load_targets(warehouse, star.raw(SALES_TARGETS)))
     return targets.select("target_key", "store_id", "month_date_key", "sales_target", "profit_target", "batch_id")
 
 
 def fact_sales_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build at the end of 2025 and again today. Each line with what the second build did to it."""
+    """Build at the end of 2025 and again today. Each line is 'inserted', 'updated' if both derive it, or 'kept'."""
     warehouse = warehouse_over(spark, data_dir)
     build(warehouse, END_OF_2025.date(), tables=SALES_TABLES, cutoff=END_OF_2025)
+    last_old_key = last_key(warehouse.read(FACT_SALES), "sales_key")
     build(warehouse, TODAY, tables=SALES_TABLES)
+    derivable = keyed_sales(warehouse, StoredStar(warehouse)).selectExpr("order_item_id", "'updated' AS derived")
     versions = warehouse.read(DIM_PRODUCT.table).selectExpr("product_key", "version AS product_version")
-    return lookup(warehouse.read(FACT_SALES), versions, "product_key").selectExpr(
+    lines = warehouse.read(FACT_SALES).join(derivable, "order_item_id", "left")
+    return lookup(lines, versions, "product_key").selectExpr(
         "sales_key",
         "order_item_id",
-        "merge_action AS action",
+        f"if(sales_key > {last_old_key}, 'inserted', ifnull(derived, 'kept')) AS action",
         "order_id",
         "date_key",
         "customer_id",
@@ -109,14 +122,17 @@ def fact_sales_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact without partitions, migrate it to yearly ranges, and measure each range."""
-    star = derived_star(spark, data_dir)
-    warehouse = with_dimensions(empty_warehouse(spark), star)
-    sales = merged_sales(warehouse, star)
-    warehouse.commit(warehouse.overwrite(FACT_SALES, sales))
-    migrate_to_date_ranges(warehouse)
+    cluster_sales(warehouse := _with_unordered_sales(spark, data_dir))
     return date_range_sizes(warehouse)
 
 
+def fact_sales_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster an unordered sales fact into 64 files or more, and measure what the lookup of each id must read."""
+    warehouse = _with_unordered_sales(spark, data_dir)
+    cluster_sales(warehouse, rows_per_file=min(warehouse.read(FACT_SALES).count() // 64 + 1, 2_000_000))
+    return lookup_costs(warehouse)
+
+
 def fact_sales_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and net amount of one store, of one customer in a year, and of one product in a month."""
     star = derived_star(spark, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import suppress
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tillhouse.plans import marts
 from tillhouse.plans.audit import STEP_AUDIT
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
-from tillhouse.plans.drills import DrillStop, StoppingWarehouse
+from tillhouse.plans.drills import StoppingWarehouse, expected_stop
 from tillhouse.plans.facts import FACT_SALES
 from tillhouse.plans.ingestion import ingest
 from tillhouse.plans.staging import REJECTS, STAGED_FEEDS
@@ -32,6 +32,8 @@ from tillhouse.sources.feeds import FEEDS, ORDERS, Feed
 from tillhouse.sources.landing import of_feeds, read_landing_table
 from tillhouse.sources.warehouse import Warehouse
 
+_FACT_AMOUNTS = {"fact_sales": "net_amount", "fact_returns": "refund_amount", "fact_sales_target": "sales_target"}
+
 
 def _control_totals(warehouse: Warehouse, amounts: Mapping[str, str | None]) -> DataFrame:
     """Each table's name, its number of rows, and the sum of the given column if it has one."""
@@ -49,13 +51,21 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from the raw layer, and read back each table's row count and control total."""
     warehouse = warehouse_over(spark, data_dir)
     build(warehouse, TODAY)
-    amounts = {
-        "orders_clean": "total_amount",
-        "fact_sales": "net_amount",
-        "fact_returns": "refund_amount",
-        "fact_sales_target": "sales_target",
-    }
-    return _control_totals(warehouse, dict.fromkeys((*TABLES, REJECTS)) | amounts)
+    amounts = dict.fromkeys((*TABLES, REJECTS)) | {"orders_clean": "total_amount"} | _FACT_AMOUNTS
+    return _control_totals(warehouse, amounts)
+
+
+def nightly_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build at the end of 2025, last night, and twice today. What each run audited for each dimension and fact."""
+    warehouse, totals = warehouse_over(spark, data_dir), []
+    amounts = dict.fromkeys(("dim_store", "dim_customer", "dim_product")) | _FACT_AMOUNTS
+    for run, cutoff in enumerate([END_OF_2025, datetime.combine(TODAY - timedelta(days=1), time.max), None, None], 1):
+        build(warehouse, cutoff.date() if cutoff else TODAY, str(run), cutoff=cutoff)
+        totals.append(_control_totals(warehouse, amounts).withColumn("run", F.lit(run)))
+    audited = warehouse.read(STEP_AUDIT).selectExpr(
+        "int(batch_id) AS run", "step_name AS table_name", "rows_inserted AS inserted", "rows_updated AS updated"
+    )
+    return audited.join(stack(totals), ["run", "table_name"])
 
 
 def incremental_staging_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +107,7 @@ def files_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step audit of a build that is stopped while it writes the sales fact, and then resumed."""
     warehouse, batch_id = warehouse_over(spark, data_dir), "build_drill"
-    with suppress(DrillStop):
+    with expected_stop():
         build(StoppingWarehouse(warehouse, FACT_SALES), TODAY, batch_id)
     restarted = Warehouse(spark, warehouse.location)
     build(restarted, TODAY, batch_id)
@@ -113,7 +123,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     files = of_feeds(read_landing_table(spark, data_dir))
     is_latest = F.col("delivered_at") == time_literal(files.agg(F.max("delivered_at")).first()[0])
     ingest(warehouse, files.where(~is_latest))
-    with suppress(DrillStop):
+    with expected_stop():
         ingest(StoppingWarehouse(warehouse, WATERMARKS, ORDERS.source_system), files.where(is_latest), batch_id)
     restarted = Warehouse(spark, warehouse.location)
     ingest(restarted, files.where(is_latest), batch_id)

@@ -6,10 +6,11 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.audit import Load
 from tillhouse.plans.ingestion import attach_raw_layer
 from tillhouse.plans.star import DerivedStar
 from tillhouse.plans.watermarks import write_watermark
-from tillhouse.session import scratch_folder, tuned
+from tillhouse.session import scratch_folder
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Warehouse
 
@@ -25,11 +26,11 @@ STARTING_WATERMARKS = dict.fromkeys((CUSTOMERS, ORDERS), datetime(2026, 6, 30, 2
 
 
 def derived_star(spark: SparkSession, data_dir: str) -> DerivedStar:
-    return DerivedStar.from_folder(tuned(spark), data_dir, TODAY)
+    return DerivedStar.from_folder(spark, data_dir, TODAY)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(tuned(spark), scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -44,7 +45,8 @@ def with_starting_watermarks(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def committed(warehouse: Warehouse, change: Change) -> DataFrame:
-    """Commit a change and read its table back."""
-    warehouse.commit(change)
-    return warehouse.read(change.table)
+def committed(warehouse: Warehouse, written: Change | Load) -> DataFrame:
+    """Commit a change, or the first load of a table, and read that table back."""
+    load = written if isinstance(written, Load) else Load.of(written)
+    load.commit_to(warehouse)
+    return warehouse.read(load.changes[0].table)

@@ -19,8 +19,7 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     parents = star.parent_keys(feed)
     keys = run_together(spark, *(partial(materialize, rows, "keys") for rows in parents.values()))
     checked = CheckedFeed(feed, star.raw(feed), dict(zip(parents, keys)), TODAY)
-    warehouse.commit(*stage(warehouse, checked).changes)
-    return warehouse.read(feed.clean_table).selectExpr(*feed.columns, "batch_id")
+    return committed(warehouse, stage(warehouse, checked)).selectExpr(*feed.columns, "batch_id")
 
 
 def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -84,6 +83,7 @@ def customers_delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_over(spark, data_dir)
     for cutoff in (END_OF_2025, None):
         load = stage_new_rows(warehouse, CUSTOMERS, TODAY, cutoff)
-        warehouse.commit(*load.changes, progress=load.progress)
+        load.commit_to(warehouse)
     key, *attributes = CUSTOMERS.columns
-    return warehouse.read(CUSTOMERS.clean_table).selectExpr(key, "merge_action AS action", *attributes, "batch_id")
+    customers = warehouse.read(CUSTOMERS.clean_table).join(load.delta.select(key, "action"), key, "left")
+    return customers.selectExpr(key, "ifnull(action, 'kept') AS action", *attributes, "batch_id")

@@ -23,12 +23,6 @@ PLANNING = (
     {"spark.sql.autoBroadcastJoinThreshold": "2m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "24m"},
     # Join by hashing, without sorting either side, where each partition of the smaller side is this small.
     {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"},
-    # Feed text compresses well, so a shuffle partition holds much work for its size.
-    {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    },
     # Split the partition of a hot key early, even if the operator after the join must then shuffle again.
     {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"},
     {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},

@@ -27,6 +27,12 @@ class Folder:
         statuses = self._fs.listStatus(self._path)
         return [statuses[index].getPath().getName() for index in range(len(statuses))]
 
+    def data_files(self) -> dict[str, int]:
+        """The sizes, by name, of the files that Spark would read here. The path may also be that of one file."""
+        statuses = self._fs.listStatus(self._path)
+        sizes = {statuses[index].getPath().getName(): statuses[index].getLen() for index in range(len(statuses))}
+        return {name: size for name, size in sorted(sizes.items()) if not name.startswith(("_", "."))}
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
@@ -55,6 +61,9 @@ class Folder:
             raise OSError(f"could not publish {name} in {self.location}")
         return False
 
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):

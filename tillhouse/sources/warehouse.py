@@ -7,12 +7,13 @@ a failed job leaves nothing that a reader sees, and a DataFrame keeps the rows t
 
 from __future__ import annotations
 
-import copy
 import json
+import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import chain
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -23,9 +24,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.sources.filesystem import Folder
 
+FILE = "stored_in"
+
 _WRITE_ID = "write_id"
 _UNPARTITIONED = ""
 
+Paths = dict[str, list[str]]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the rows that a commit would replace."""
@@ -38,10 +43,19 @@ class Layout:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    rows_per_file: int | None = None
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task writes few files, which hold one narrow range of the sort order."""
+        partition_by = [self.partition_by] if self.partition_by else []
+        if self.sort_by:
+            return rows.repartitionByRange(*partition_by, *self.sort_by)
+        return rows.hint("rebalance", *partition_by)
 
     def writer_options(self) -> dict[str, str]:
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters}
-        return {**options, "parquet.bloom.filter.adaptive.enabled": "true"} if options else {}
+        options |= {"parquet.bloom.filter.adaptive.enabled": "true"} if options else {}
+        return options | ({"maxRecordsPerFile": str(self.rows_per_file)} if self.rows_per_file else {})
 
 
 PLAIN = Layout()
@@ -51,9 +65,9 @@ PLAIN = Layout()
 class Change:
     """Rows that are written but not yet visible.
 
-    ``folders`` holds them by partition value. ``replaces`` names the partitions that they take the place of,
-    or is None for the whole table, and ``base`` is what those held when the write began. ``measures`` were
-    taken while writing, so they cost no second scan.
+    ``folders`` holds them by partition value. ``replaces`` names the partitions that they take the place of, or is
+    None for the whole table. ``base`` is what the writer saw in those, and ``kept`` what of that stays all the same.
+    ``measures`` were taken while writing, so they cost no second scan. With ``same_rows``, only the files change.
     """
 
     table: str
@@ -62,24 +76,32 @@ class Change:
     folders: dict[str, str]
     measures: dict[str, object] = field(default_factory=dict)
     replaces: frozenset[str] | None = frozenset()
-    base: dict[str, list[str]] = field(default_factory=dict)
+    base: Paths = field(default_factory=dict)
+    kept: Paths = field(default_factory=dict)
+    same_rows: bool = False
 
     @property
     def row_count(self) -> int:
         return self.measures["row_count"]
 
-    def apply_to(self, tables: dict) -> None:
+    def applied_to(self, tables: dict) -> dict:
         if _folders(tables, self.table, self.replaces) != self.base:
             raise ConcurrentWriteError(self.table)
-        folders = {value: paths for value, paths in _folders(tables, self.table).items() if value not in self.base}
+        before = _folders(tables, self.table)
+        folders = {value: paths for value, paths in before.items() if value not in self.base} | self.kept
         columns = tables[self.table]["columns"] | self.columns if folders else self.columns
-        for value, path in self.folders.items():
-            folders.setdefault(value, []).append(path)
-        tables[self.table] = {"columns": columns, "partition_by": self.partition_by, "folders": folders}
+        folders |= {value: [*folders.get(value, []), path] for value, path in self.folders.items()}
+        revision = tables.get(self.table, {}).get("revision", 0) + (folders != before and not self.same_rows)
+        entry = {"columns": columns, "partition_by": self.partition_by, "folders": folders, "revision": revision}
+        return tables | {self.table: entry}
 
 
 class Warehouse:
-    """The tables under one folder, as of the last commit that this object has seen. Safe to share among threads."""
+    """The tables under one folder, as they were when this object was opened or refreshed, plus its own commits.
+
+    What other writers commit meanwhile stays out of sight. So a table is always replaced on the basis on which it
+    was read, and the commit fails if that basis is gone. The object is safe to share among threads.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -87,42 +109,54 @@ class Warehouse:
         self._commits = Folder(spark, f"{self.location}/_commits")
         self._lock = threading.RLock()
         self._version = 0
-        self._state = {"tables": {}, "progress": {}}
+        self._seen = self._latest = {"tables": {}, "progress": {}}
+        self._written: set[str] = set()
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the commits of other writers, probing in doubling steps rather than listing them all."""
+        """See the commits of other writers. Tables that are to be replaced must be read again afterwards."""
         with self._lock:
-            newest, step = self._version, 1
-            while step:
-                if self._commits.holds(_commit_file(newest + step)):
-                    newest, step = newest + step, step * 2
-                else:
-                    step //= 2
-            if newest != self._version:
-                self._version, self._state = newest, json.loads(self._commits.read(_commit_file(newest)))
+            self._find_latest()
+            self._seen = self._latest
 
     def tables(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._seen["tables"])
 
     def has(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._seen["tables"]
+
+    def folders(self, table: str, partitions: Iterable[object] | None = None) -> list[str]:
+        """The Parquet folders, or files left of them, that make up a table; in each partition in commit order."""
+        stored = _folders(self._seen["tables"], table, _values(partitions))
+        return [self._absolute(path) for path in chain(*stored.values())]
 
-    def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table; those of an unpartitioned one in the order of their commits."""
-        return [self._absolute(path) for paths in _folders(self._state["tables"], table).values() for path in paths]
+    def partitions(self, table: str) -> list[str]:
+        return list(_folders(self._seen["tables"], table))
+
+    def revision(self, table: str) -> int:
+        """A number that rises by one with every change to the table's rows."""
+        return self._seen["tables"].get(table, {}).get("revision", 0)
 
     def progress(self, name: str) -> object:
         """The position last committed under this name, such as a stream's increment; None if there is none."""
-        return self._state["progress"].get(name)
-
-    def read(self, table: str, appends: slice = slice(None)) -> DataFrame:
-        """A table's rows, or of an append-only one just those in a slice of its :meth:`folders`."""
+        return self._seen["progress"].get(name)
+
+    def read(
+        self,
+        table: str,
+        appends: slice = slice(None),
+        partitions: Iterable[object] | None = None,
+        with_file: bool = False,
+    ) -> DataFrame:
+        """A table's rows, or just those in some ``partitions`` or in a slice of its :meth:`folders`.
+
+        ``with_file`` adds the file of each row as the column ``stored_in``, for :meth:`rewrite`.
+        """
         if not self.has(table):
             raise LookupError(f"the warehouse at {self.location} has no table {table}")
         with self._lock:
-            entry, paths = self._state["tables"][table], self.folders(table)[appends]
-        return self._scan(table, entry["columns"], entry["partition_by"], paths)
+            entry, paths = self._seen["tables"][table], self.folders(table, partitions)[appends]
+        return self._scan(table, entry["columns"], entry["partition_by"], paths, with_file)
 
     def preview(self, change: Change) -> DataFrame:
         """The rows of a change, committed or not, for deriving another table that is to be committed with it."""
@@ -137,10 +171,36 @@ class Warehouse:
         self, table: str, rows: DataFrame, layout: Layout = PLAIN, partitions: Iterable[object] | None = None
     ) -> Change:
         """Write rows that will replace the whole table, or only the given partitions of it."""
-        replaces = None if partitions is None else frozenset(map(str, partitions))
-        base = _folders(self._state["tables"], table, replaces)
+        replaces = _values(partitions)
+        base = _folders(self._seen["tables"], table, replaces)
         return replace(self.append(table, rows, layout), replaces=replaces, base=base)
 
+    def rewrite(
+        self, table: str, files: Iterable[str], edit: Callable[[DataFrame], DataFrame], layout: Layout = PLAIN
+    ) -> Change:
+        """Write what ``edit`` makes of the rows of some files, to replace just these. The others aren't even read.
+
+        An attached dataset is replaced as a whole, and so is a table that isn't partitioned like the layout.
+        """
+        entry, root = self._seen["tables"][table], _without_scheme(Folder(self.spark, self.location).location)
+        wanted = {_without_scheme(unquote(file)).removeprefix(f"{root}/") for file in files}
+        their_folders = {file.rpartition("/")[0] for file in wanted}
+
+        def is_replaced(path: str) -> bool:
+            if urlparse(path).scheme:
+                return any(f"{file}/".startswith(f"{_without_scheme(path)}/") for file in wanted)
+            return path in wanted or entry["partition_by"] != layout.partition_by
+
+        def opened(path: str) -> list[str]:
+            names = Folder(self.spark, self._absolute(path)).data_files() if path in their_folders else None
+            return [path] if names is None else [f"{path}/{name}" for name in names]
+
+        paths = {value: list(chain(*map(opened, listed))) for value, listed in entry["folders"].items()}
+        kept = {value: rest for value, own in paths.items() if (rest := [p for p in own if not is_replaced(p)])}
+        replaced = [self._absolute(path) for path in chain(*paths.values()) if is_replaced(path)]
+        rows = edit(self._scan(table, entry["columns"], entry["partition_by"], replaced))
+        return replace(self.append(table, rows, layout), replaces=None, base=entry["folders"], kept=kept)
+
     def append(
         self, table: str, rows: DataFrame, layout: Layout = PLAIN, measures: Mapping[str, Column] | None = None
     ) -> Change:
@@ -152,8 +212,9 @@ class Warehouse:
         if layout.sort_by:
             observed = observed.sortWithinPartitions(*partition_by, *layout.sort_by)
         observed.write.options(**layout.writer_options()).parquet(self._absolute(folder), partitionBy=partition_by)
+        self._written.add(folder)
 
-        folders = {_UNPARTITIONED: folder}
+        folders = {_UNPARTITIONED: folder} if taken.get["row_count"] else {}
         if layout.partition_by:
             prefix = f"{layout.partition_by}="
             names = [name for name in Folder(self.spark, self._absolute(folder)).names() if name.startswith(prefix)]
@@ -170,7 +231,7 @@ class Warehouse:
         Folder(self.spark, self._absolute(folder)).write("part-0.parquet", content.getvalue().to_pybytes())
         columns = {f.name: f.dataType.simpleString() for f in from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)}
         replaces = frozenset([key] if key else [])
-        base = _folders(self._state["tables"], table, replaces)
+        base = _folders(self._seen["tables"], table, replaces)
         return Change(table, columns, None, {key or _UNPARTITIONED: folder}, {"row_count": len(rows)}, replaces, base)
 
     def attach(self, table: str, path: str, columns: Mapping[str, str]) -> Change:
@@ -179,44 +240,98 @@ class Warehouse:
 
     def commit(self, *changes: Change, progress: Mapping[str, object] | None = None) -> None:
         """Make all the changes visible at once, together with the positions in ``progress``."""
+        positions = dict(progress or {})
+
+        def advanced(state: dict) -> dict:
+            if moved := [name for name in positions if state["progress"].get(name) != self.progress(name)]:
+                raise ConcurrentWriteError(", ".join(moved))
+            tables = state["tables"]
+            for change in changes:
+                tables = change.applied_to(tables)
+            return {"tables": tables, "progress": state["progress"] | positions}
+
         with self._lock:
-            while True:
-                state = copy.deepcopy(self._state)
-                state["progress"].update(progress or {})
-                for change in changes:
-                    change.apply_to(state["tables"])
-                if self._commits.publish(_commit_file(self._version + 1), json.dumps(state).encode()):
-                    self._version, self._state = self._version + 1, state
-                    return
-                self.refresh()
-
-    def unlisted_folders(self) -> list[str]:
-        """The folders of replaced and of uncommitted writes. They can be deleted when no job is running."""
-        unlisted = []
-        for table in Folder(self.spark, self.location).names():
-            listed = {part for path in self.folders(table) for part in path.split("/")}
-            writes = (name for name in Folder(self.spark, self._absolute(table)).names() if name.startswith(_WRITE_ID))
-            unlisted += [self._absolute(f"{table}/{name}") for name in writes if name not in listed]
-        return sorted(unlisted)
-
-    def _scan(self, table: str, columns: Mapping[str, str], partition_by: str | None, paths: list[str]) -> DataFrame:
+            seen, latest = advanced(self._seen), advanced(self._latest)
+            while not self._commits.publish(_commit_file(self._version + 1), json.dumps(latest).encode()):
+                self._find_latest()
+                latest = advanced(self._latest)
+            self._version, self._seen, self._latest = self._version + 1, seen, latest
+
+    def unlisted_paths(self, tables: Iterable[str] | None = None) -> list[str]:
+        """The folders and files that were replaced or never committed. They can be deleted when no job is running."""
+        names = Folder(self.spark, self.location).names() if tables is None else tables
+        return sorted(self._absolute(path) for table in names for path in self._unlisted(table))
+
+    def discard_own_unlisted(self, table: str) -> None:
+        """Delete what this very object has written for a table and what the table doesn't list, and nothing else."""
+        for path in list(self._unlisted(table)):
+            if "/".join(path.split("/")[:2]) in self._written:
+                Folder(self.spark, self._absolute(path)).delete()
+
+    def _unlisted(self, table: str) -> Iterator[str]:
+        states = (_folders(state["tables"], table) for state in (self._seen, self._latest))
+        listed = {path for folders in states for path in chain(*folders.values())}
+        in_use = {path.rsplit("/", depth)[0] for path in listed for depth in (1, 2)} | {table}
+
+        def inside(folder: str) -> Iterator[str]:
+            for name in Folder(self.spark, self._absolute(folder)).names():
+                if (path := f"{folder}/{name}") in in_use:
+                    yield from inside(path)
+                elif path not in listed and path.startswith(f"{table}/{_WRITE_ID}=") and not name.startswith("_"):
+                    yield path
+
+        return inside(table)
+
+    def _find_latest(self) -> None:
+        """Probe for later commits in doubling steps, rather than listing them all."""
+        newest, step = self._version, 1
+        while step:
+            if self._commits.holds(_commit_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest != self._version:
+            self._version, self._latest = newest, json.loads(self._commits.read(_commit_file(newest)))
+
+    def _scan(
+        self,
+        table: str,
+        columns: Mapping[str, str],
+        partition_by: str | None,
+        paths: list[str],
+        with_file: bool = False,
+    ) -> DataFrame:
         schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in columns.items())
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if partition_by is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(f"{schema}, {_WRITE_ID} string").option("basePath", self._absolute(table))
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in columns))
+            return self.spark.createDataFrame([], f"{schema}, {FILE} string" if with_file else schema).limit(0)
+        reader = self.spark.read.schema(schema)
+        if partition_by:
+            reader = reader.schema(f"{schema}, {_WRITE_ID} string").option("basePath", self._absolute(table))
+        file = [f"_metadata.file_path AS {FILE}"] if with_file else []
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in columns), *file)
 
     def _absolute(self, path: str) -> str:
         return path if urlparse(path).scheme else f"{self.location}/{path}"
 
 
-def _folders(tables: dict, table: str, partitions: frozenset[str] | None = None) -> dict[str, list[str]]:
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct files of rows that were read with them: at most as many as reading the table has listed."""
+    return rows.agg(F.collect_set(FILE)).first()[0]
+
+
+def _folders(tables: dict, table: str, partitions: frozenset[str] | None = None) -> Paths:
     stored = tables.get(table, {}).get("folders", {})
     return {value: paths for value, paths in stored.items() if partitions is None or value in partitions}
 
 
+def _values(partitions: Iterable[object] | None) -> frozenset[str] | None:
+    return None if partitions is None else frozenset(map(str, partitions))
+
+
+def _without_scheme(location: str) -> str:
+    return re.sub(r"\A[\w+.-]+:(//[^/]*)?", "", location)
+
+
 def _new_folder(table: str) -> str:
     return f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
 
