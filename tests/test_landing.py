@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import random
 from datetime import datetime
@@ -9,7 +11,8 @@ from datetime import datetime
 import pytest
 
 from tests.support.by_hand import records_in
-from tests.support.tables import assert_same_rows, records_of, rows_of
+from tests.support.tables import records_of, rows_of
+from tillhouse.plans.ingestion import QUARANTINE, ingest
 from tillhouse.sources.feeds import ORDERS, RETURNS, Feed
 from tillhouse.sources.landing import FILE_SCHEMA, parse
 from tillhouse.sources.landing_folder import read_landing_folder
@@ -77,19 +80,67 @@ def test_files_and_values_of_megabytes_are_read_whole(spark):
         assert len(records) == 50_001 and long_text in records[-1].values()
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 7])
-def test_large_csv_files_are_cut_only_between_records(configure, tmp_path, chunk_lines):
-    spark, chance = configure({"spark.sql.files.maxPartitionBytes": "2000"}), random.Random(5)
-    headers = {"returns.csv": "\r\n\nreturn_id,return_reason\r\n", "returns_2.csv": "return_reason,return_id\n"}
-    texts = {name: header + "".join(chance.choices(CSV_PIECES, k=20_000)) for name, header in headers.items()}
-    texts["returns_small.csv"] = "return_id\nR1"
+def from_folder(spark, folder, feed: Feed) -> dict[str, list[dict] | None]:
+    """Each file's records by their positions, which must count from 0 without a gap; None if it is unreadable."""
+    results = {}
+    for row in records_of(parse(read_landing_folder(spark, str(folder), NOON), feed).orderBy("position")):
+        own = results.setdefault(row["source_file"], None if row["unreadable_text"] else [])
+        if row["position"] is not None:
+            assert row["position"] == len(own)
+            own.append({name: row[name] for name in feed.columns})
+    return results
+
+
+@pytest.fixture(params=["2000", "128m"])
+def any_split_size(request, configure):
+    return configure({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+def test_csv_files_give_the_same_records_and_positions_at_any_size(any_split_size, tmp_path):
+    chance, texts = random.Random(5), {"returns_empty.csv": "", "returns_[1].csv": 'return_id,x\n5" disk\n\n,\nR2,a,b'}
+    styles = [("returns.csv", "return_id,return_reason", "\r\n"), ("returns_2.csv", "x,return_id", "\n")]
+    for name, header, end in styles:
+        rows = (["".join(chance.choices(CSV_PIECES, k=chance.randrange(8))) for _ in "ab"] for _ in range(2000))
+        csv.writer(body := io.StringIO(), lineterminator=end).writerows(rows)
+        texts[name] = end + header + end + body.getvalue() + "mixed,ends\r\n\r\nand,more\n"
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+    assert from_folder(any_split_size, tmp_path, RETURNS) == {name: records_in(t, RETURNS) for name, t in texts.items()}
 
-    files = read_landing_folder(spark, str(tmp_path), NOON, whole_csv_bytes=100, chunk_lines=chunk_lines)
-    assert rows_of(files, "count(DISTINCT file_id)", "max(length(content)) < 1000") == [(3, True)]
-    found = parse(files, RETURNS).where("position IS NOT NULL").select(*RETURNS.columns)
-    assert_same_rows(records_of(found), [record for text in texts.values() for record in records_in(text, RETURNS)])
+
+def test_exactly_the_csv_files_that_end_inside_quotes_are_unreadable(any_split_size, tmp_path):
+    chance, header = random.Random(6), "return_id,return_reason\n"
+    texts = [header + "".join(chance.choices(['"a"', 'b"', '"\n""",', ",", "\n"], k=60)) for _ in range(20)]
+    texts += [header + "R,fine\n" * 900 + 'R,"never closed\n' + 'R,""\n' * 900, header + 'R,"' + "long\n" * 900 + '"']
+    for number, text in enumerate(texts):
+        (tmp_path / f"returns_{number}.csv").write_text(text)
+    unclosed = [records_in(text + "\nlast", RETURNS)[-1]["return_id"] != "last" for text in texts]
+    found = from_folder(any_split_size, tmp_path, RETURNS)
+    assert [found[f"returns_{number}.csv"] is None for number in range(len(texts))] == unclosed
+    assert unclosed[-2:] == [True, False] and 2 < sum(unclosed) < 20
+
+
+def test_a_large_json_array_loads_and_a_broken_one_is_unreadable(any_split_size, tmp_path):
+    whole = "[" + ",\n".join(f'{{"order_id": "}}{number}", "total_amount": 12.50}}' for number in range(50_000)) + "]"
+    texts = {"orders.json": whole, "orders_cut.json": whole[:-20], "orders_blank.json": " ", "orders_none.json": "[]"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    expected = {name: records_in(text, ORDERS) for name, text in texts.items()} | {"orders_blank.json": []}
+    assert from_folder(any_split_size, tmp_path, ORDERS) == expected
+
+
+def test_the_quarantine_has_the_true_positions_of_json_lines(any_split_size, warehouse, tmp_path):
+    lines = [json.dumps({"order_id": number, "updated_at": "2026-01-01T00:00:00"}) for number in range(1500)]
+    lines[10], lines[509], lines[1009] = '{"order_id": "undated"}', '{"order_id": ', '{"updated_at": "n/a"}'
+    (folder := tmp_path / "landing").mkdir()
+    (folder / "orders.jsonl").write_text("\n\n".join(lines))
+    counts = ingest(warehouse, read_landing_folder(any_split_size, str(folder), NOON), feeds=[ORDERS])
+    assert rows_of(counts, "files", "records_read", "rows_loaded", "rows_quarantined") == [(1, 1500, 1497, 3)]
+    assert rows_of(warehouse.read(QUARANTINE), "position", "reason") == [
+        (10, "unreadable updated_at"),
+        (509, "unreadable record"),
+        (1009, "unreadable updated_at"),
+    ]
 
 
 def test_a_folder_gives_each_file_to_the_feed_that_it_is_named_after(spark, tmp_path):

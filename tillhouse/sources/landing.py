@@ -1,8 +1,8 @@
 """Delivered files, and the records in them.
 
-Files are rows that hold their whole text, so thousands of them are parsed side by side, in the JVM. Spark's
-own file readers don't fit the feeds: the CSV reader takes one column order for all files, and the JSON
-functions rewrite numbers (``12.50`` becomes ``12.5``) and accept text that is not one array.
+Files that come as rows of a table hold their whole text, and thousands of them are parsed side by side, in the JVM.
+Spark's functions for such text don't fit the feeds: ``from_csv`` takes one line and one column order, and
+``from_json`` rewrites numbers (``12.50`` becomes ``12.5``) and accepts text that is not one array.
 """
 
 from __future__ import annotations
@@ -51,15 +51,18 @@ def parse(files: DataFrame, feed: Feed) -> DataFrame:
 
     Values stay text as written; missing and empty ones are null, and undeclared ones are dropped. ``position``
     counts a file's records from 0. A file without records has one row with a null position, and if that is
-    because it can't be read, ``unreadable_text`` holds its content.
+    because it can't be read, ``unreadable_text`` holds its content. Files from a folder are records already.
     """
     own = of_feeds(files, [feed])
+    if "content" not in files.columns:
+        fields = (f"nullif({name}, '') AS {name}" for name in feed.columns)
+        return own.selectExpr(*FILE_COLUMNS, "unreadable_text", "position", *fields)
     return _json_records(own, feed) if feed.file_format == "json" else _csv_records(own, feed)
 
 
-def csv_header(text: Column) -> Column:
-    """The first line of CSV text that isn't blank; null if there is none."""
-    return F.nullif(F.regexp_extract(F.concat(text, F.lit("\n")), _LINE, 1), F.lit(""))
+def place_in_header(name: str) -> str:
+    """SQL for the place of a name in the array ``header``, under that name. Of two equal names, the last counts."""
+    return f"int(size(header) - nullif(array_position(reverse(header), '{name}'), 0)) AS {name}"
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -82,15 +85,11 @@ def _json_records(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     header = f"transform({_split_line('get(lines, 0)')}, name -> {_unquoted('name')})"
-    # Of two columns with one name, the last counts.
-    places = (
-        f"int(size(header) - nullif(array_position(reverse(header), '{name}'), 0)) AS {name}" for name in feed.columns
-    )
     about_record = (*FILE_COLUMNS, "string(NULL) AS unreadable_text", "position")
     return (
         files.selectExpr(*FILE_COLUMNS, f"regexp_extract_all(content, r'{_LINE}') AS lines")
         .selectExpr(*FILE_COLUMNS, f"{header} AS header", "slice(lines, 2, size(lines)) AS lines")
-        .selectExpr(*FILE_COLUMNS, *places, "lines")
+        .selectExpr(*FILE_COLUMNS, *map(place_in_header, feed.columns), "lines")
         .selectExpr(*FILE_COLUMNS, *feed.columns, "posexplode_outer(lines) AS (position, line)")
         .selectExpr("*", f"{_split_line('line')} AS fields")
         .selectExpr(*about_record, *(f"get(fields, {name}) AS {name}" for name in feed.columns))

@@ -1,75 +1,67 @@
-"""Feed files in a folder, read into the rows that :mod:`tillhouse.sources.landing` parses.
+"""Feed files in a folder, read by Spark's own readers, by the same rules whatever their size.
 
 A file belongs to the feed that its name starts with, as in ``orders.json`` or ``order_items_0042.csv``; other
-files are left out. Files are UTF-8. One that is too large for a task becomes several rows with one ``file_id``.
+files are left out. Files are UTF-8. A JSON file that doesn't parse, and a CSV file that ends inside quotes, are
+unreadable: none of their records is loaded, and their path is kept in place of their text. In JSON Lines, only
+the broken line is unreadable.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.values import matches_whole, time_literal
-from tillhouse.operators.rows import stack
-from tillhouse.session import materialize
+from tillhouse.operators.joins import lookup
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.landing import FILE_COLUMNS, csv_header, ends_inside_quotes
-
-Reader = DataFrameReader | DataStreamReader
+from tillhouse.sources.landing import FILE_COLUMNS, ends_inside_quotes, place_in_header
 
 _FORMAT_OF_EXTENSION = {"csv": "csv", "json": "json", "jsonl": "json"}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
+_FIELDS = {
+    file_format: list(dict.fromkeys(name for feed in FEEDS if feed.file_format == file_format for name in feed.columns))
+    for file_format in ("csv", "json")
+}
+_JSON_SCHEMA = ", ".join(f"{name} string" for name in _FIELDS["json"])
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_ID = "xxhash64(replace(_metadata.file_path, ':///', ':/')) AS file_id"
+_PLACE = (_FILE_ID, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, delivered_at: datetime, whole_csv_bytes: int = 32 << 20, chunk_lines: int = 500
-) -> DataFrame:
-    """The feed files under a folder, as one delivery.
 
-    JSON Lines, and CSV files above ``whole_csv_bytes``, are read by many tasks. A JSON array is always read whole.
-    """
-    time = time_literal(delivered_at)
-    is_large_csv = F.col("_metadata.file_name").endswith(".csv") & (F.col("_metadata.file_size") > whole_csv_bytes)
-    parts = [_whole_files(spark.read, folder, time, ~is_large_csv), _json_lines(spark.read, folder, time)]
-    large = _lines(spark.read, folder, "csv").where(is_large_csv)
-    if not large.isEmpty():
-        lines = _of_feeds(large, time, "value", F.col("_metadata.file_block_start").alias("block"))
-        parts.append(materialize(_cut_between_records(lines, chunk_lines), "pieces"))
-    return stack(parts)
+def read_landing_folder(spark: SparkSession, folder: str, delivered_at: datetime) -> DataFrame:
+    """The records of the feed files under a folder, as one delivery."""
+    return read_listed_files(_listing(spark.read, folder, time_literal(delivered_at)))
 
 
 def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of the feed files that land in a folder, delivered when last modified. CSV files are read whole."""
-    time = F.expr("convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz))")
-    whole = _whole_files(spark.readStream, folder, time, F.lit(True))
-    return whole.unionByName(_json_lines(spark.readStream, folder, time))
-
-
-def _whole_files(reader: Reader, folder: str, time: Column, wanted: Column) -> DataFrame:
-    files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_everywhere("{json,csv}")).where(wanted)
-    text = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
-    return _of_feeds(files, time, text.alias("content"))
-
-
-def _json_lines(reader: Reader, folder: str, time: Column) -> DataFrame:
-    lines = _lines(reader, folder, "jsonl").where(F.col("value").rlike(r"\S"))
-    return _of_feeds(lines, time, F.format_string("[%s]", "value").alias("content"))
-
-
-def _lines(reader: Reader, folder: str, extension: str) -> DataFrame:
-    return reader.load(folder, "text", "value string", lineSep="\n", **_everywhere(extension))
-
-
-def _everywhere(extension: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{extension}"}
-
-
-def _of_feeds(files: DataFrame, time: Column, *columns: Column | str) -> DataFrame:
-    name = F.col("_metadata.file_name")
+    """The stream of the feed files that land in a folder, for :func:`read_listed_files`, delivered when modified."""
+    modified = F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz))")
+    return _listing(spark.readStream, folder, modified)
+
+
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """The records of the listed files, as :func:`tillhouse.sources.landing.parse` gives them, for all feeds at once."""
+    spark, listing = listing.sparkSession, materialize(listing, "listing")
+    readers = {"csv": _csv_records, "json": _json_arrays, "jsonl": _json_lines}
+    paths = listing.groupBy("extension").agg(F.collect_list("path")).collect()
+    parts = run_together(spark, *(partial(readers[extension], spark, own) for extension, own in paths))
+    columns = dict.fromkeys(["unreadable_text", *_FIELDS["csv"], *_FIELDS["json"]])
+    none = listing.limit(0).selectExpr("file_id", "0L AS position", *(f"string(NULL) AS {name}" for name in columns))
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, none)
+    unread = listing.join(records.select("file_id").distinct(), "file_id", "left_anti")
+    unread = unread.selectExpr(*FILE_COLUMNS, "if(extension = 'json', path, NULL) AS unreadable_text")
+    read = lookup(records, listing.select(*FILE_COLUMNS), "file_id", "inner")
+    return materialize(read.unionByName(unread, allowMissingColumns=True), "records")
+
+
+def _listing(reader: DataFrameReader | DataStreamReader, folder: str, time: Column) -> DataFrame:
+    files = reader.load(folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
+    name = F.substring_index("path", "/", -1)
     systems = (
         F.when(matches_whole(name, rf"{feed.name}([_.-].*)?\.{extension}"), feed.source_system)
         for feed in FEEDS
@@ -77,49 +69,87 @@ def _of_feeds(files: DataFrame, time: Column, *columns: Column | str) -> DataFra
         if file_format == feed.file_format
     )
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.expr(_FILE_ID),
         F.coalesce(*systems).alias("source_system"),
         name.alias("source_file"),
         time.alias("delivered_at"),
-        *columns,
+        F.substring_index(name, ".", -1).alias("extension"),
+        "path",
     ).where("source_system IS NOT NULL")
 
 
-def _cut_between_records(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Cut CSV files into pieces that each have the header and whole records, although a record may span lines."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    chunks = numbered.groupBy(*FILE_COLUMNS, F.expr(f"struct(block, line div {chunk_lines}) AS chunk"))
-    chunks = chunks.agg(_joined("value", order="line").alias("text"))
-    placed = chunks.join(_pieces(chunks), [*FILE_COLUMNS, "chunk"])
-    pieces = placed.groupBy(*FILE_COLUMNS, "piece", "header").agg(_joined("text", order="chunk").alias("text"))
-    return pieces.select(*FILE_COLUMNS, F.concat_ws("\n", "header", "text", F.lit("")).alias("content"))
+def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.schema(f"{_JSON_SCHEMA}, unreadable_text string")
+    return _numbered(reader.json(_literal(paths), columnNameOfCorruptRecord="unreadable_text"))
+
+
+def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark reads a broken file as one record without any field. Such files are left out, and so are unreadable."""
+    records = _numbered(spark.read.schema(_JSON_SCHEMA).json(_literal(paths), multiLine=True))
+    is_broken = F.expr(f"count(*) = 1 AND count(coalesce({', '.join(_FIELDS['json'])})) = 0 AS is_broken")
+    verdicts = records.groupBy("file_id").agg(is_broken)
+    files = spark.read.load(_literal(paths), "binaryFile").selectExpr(_FILE_ID)
+    empty_arrays = files.join(verdicts, "file_id", "left_anti")
+    readable = lookup(records, verdicts.where("is_broken"), "file_id", "left_anti")
+    return readable.unionByName(empty_arrays, allowMissingColumns=True)
+
+
+def _csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All files are read by position, as wide as the widest header, and then each file's header names its fields."""
+    shapes = _csv_shapes(spark, paths)
+    unclosed = shapes.where("ends_in_quotes").selectExpr("file_id", "path AS unreadable_text")
+    closed, width = shapes.where("NOT ends_in_quotes").agg(F.collect_list("path"), F.max("width")).first()
+    if not closed:
+        return unclosed
+    schema = ", ".join(f"field_{place} string" for place in range(width))
+    options = {"multiLine": True, "lineSep": "\n", "escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+    lines = spark.read.schema(schema).csv(_literal(closed), **options)
+    # Lines are cut at LF alone, so that CRLF inside quotes stays as it is. That leaves a CR on the last field.
+    fields = F.array(*lines.columns)
+    filled = lines.where(fields != F.array(F.lit("\r"), *[F.lit(None)] * (width - 1)))
+    numbered = _numbered(filled).select("file_id", "position", fields.alias("fields"))
+    trim = r"(text, at) -> if(get(fields, at + 1) IS NULL, regexp_replace(text, r'\r\z', ''), text)"
+    numbered = numbered.withColumn("fields", F.expr(f"transform(fields, {trim})"))
+    headers = numbered.where("position = 0").selectExpr("file_id", "fields AS header")
+    places = materialize(headers.selectExpr("file_id", *map(place_in_header, _FIELDS["csv"])), "headers")
+    records = lookup(numbered.where("position > 0"), places, "file_id").selectExpr(
+        "file_id", "position - 1 AS position", *(f"get(fields, {name}) AS {name}" for name in _FIELDS["csv"])
+    )
+    return records.unionByName(unclosed, allowMissingColumns=True)
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """The ``piece`` of each chunk, and the ``header`` that it lacks. A chunk that ends inside quotes joins the next.
+def _csv_shapes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per file: its ``path``, the ``width`` of its header, and whether it ``ends_in_quotes``, from its single lines.
 
-    Each chunk is read both as if it began outside quotes and inside. Where both readings end alike, the chunk
-    settles the matter. From there on, each chunk that would open quotes flips it.
+    A line with a quote is read both as if it began outside quotes and inside. Where both readings end alike, the
+    line settles the matter. After the last such line, each line that would open quotes flips it.
     """
-    text = F.col("text")
-    readings = chunks.select(
-        *FILE_COLUMNS,
-        "chunk",
-        csv_header(text).alias("first_line"),
-        ends_inside_quotes(text).alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    since_settled = Window.partitionBy("file_id", "settlements").orderBy("chunk")
-    first_line = F.when(F.isnotnull("first_line"), F.struct("piece", "first_line"))
-    return (
-        readings.withColumn("settlements", F.count_if(F.col("opens") == F.col("stays_open")).over(in_file))
-        .withColumn("ends_piece", F.count_if("opens").over(since_settled) % 2 == 0)
-        .withColumn("piece", F.count_if("ends_piece").over(in_file) - F.col("ends_piece").cast("int"))
-        .withColumn("top", F.first(first_line, ignorenulls=True).over(in_file))
-        .select(*FILE_COLUMNS, "chunk", "piece", F.expr("if(top.piece < piece, top.first_line, NULL) AS header"))
+    text, quote = F.col("value"), F.lit('"')
+    lines = spark.read.text(_literal(paths), lineSep="\n").where(~text.isin("", "\r")).selectExpr("value", *_PLACE)
+    opens = text.contains(quote) & ends_inside_quotes(text)
+    settles = text.contains(quote) & (opens == ends_inside_quotes(F.concat(quote, text)))
+    width = F.length(text) - F.length(F.replace(text, F.lit(","))) + 1
+    columns = {"line": F.struct("block", "row"), "opens": opens, "settles": settles, "width": width}
+    lines = materialize(lines.withColumns(columns).select("file_id", *columns), "lines")
+    files = lines.groupBy("file_id").agg(
+        F.min_by("width", "line").alias("width"), F.expr("max(line) FILTER (WHERE settles) AS settled")
     )
+    flips = lookup(lines.where("opens").drop("width"), files, "file_id").where("settled IS NULL OR line >= settled")
+    named = spark.read.load(_literal(paths), "binaryFile").selectExpr(_FILE_ID, "path").join(files, "file_id")
+    shapes = named.join(flips.groupBy("file_id").count(), "file_id", "left")
+    return materialize(shapes.selectExpr("*", "ifnull(count, 0) % 2 = 1 AS ends_in_quotes"), "shapes")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add the ``file_id`` and each row's ``position`` in its file, however many tasks have read that file."""
+    placed = materialize(rows.selectExpr("*", *_PLACE), "rows")
+    blocks = placed.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+    before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
+    offsets = materialize(blocks.select("file_id", "block", (before - F.col("first_row")).alias("offset")), "offsets")
+    numbered = lookup(placed, offsets, ["file_id", "block"])
+    return numbered.selectExpr("file_id", "offset + row AS position", *rows.columns)
 
 
-def _joined(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+def _literal(paths: list[str]) -> list[str]:
+    """Spark would take brackets and stars in a path for a pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
