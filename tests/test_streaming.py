@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.support.by_hand import records_in
-from tests.support.tables import assert_same_rows, assert_same_table, plain_sql_result, read_rows, records_of
+from tests.support.shop import VALID_ROWS
+from tests.support.tables import assert_same_rows, assert_same_table, plain_sql_result, raw_table, read_rows, records_of
 from tillhouse.plans.staging import REJECTS
 from tillhouse.queries.setting import TODAY, derived_star
 from tillhouse.queries.streams import stream_landing_ingest
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, read_raw
 from tillhouse.sources.landing import read_landing_table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import increments
 from tillhouse.streaming.items import ITEM_QUALITY, line_outcomes, match_lines_with_orders, monitor_item_quality
 from tillhouse.streaming.landing import file_outcomes, ingest_as_files_land
-from tillhouse.streaming.orders import DAILY_STORE_ORDERS, count_daily_orders, keep_orders_clean
+from tillhouse.streaming.orders import count_daily_orders, daily_orders, keep_orders_clean
 
 
 class CrashingWarehouse(Warehouse):
@@ -90,7 +96,7 @@ def test_streamed_orders_and_their_rejects_equal_the_staged_ones(spark, odd_dir,
 def test_daily_order_counts_count_no_order_twice(spark, odd_dir, warehouse, stream_roughly):
     stream_roughly(count_daily_orders, read_raw(spark, odd_dir, ORDERS))
     expected = plain_sql_result(odd_dir, "stream_daily_store_orders")
-    assert_same_table(warehouse.read(DAILY_STORE_ORDERS).toArrow(), expected)
+    assert_same_table(daily_orders(warehouse).toArrow(), expected)
 
 
 def test_lines_meet_their_orders_whichever_comes_first(spark, odd_dir, warehouse, stream_roughly):
@@ -98,6 +104,41 @@ def test_lines_meet_their_orders_whichever_comes_first(spark, odd_dir, warehouse
     assert_same_table(line_outcomes(warehouse).toArrow(), plain_sql_result(odd_dir, "stream_order_item_match"))
 
 
+@pytest.mark.parametrize("job", ["clean_orders", "daily_orders", "line_matches"])
+def test_the_files_and_the_commits_of_a_stream_stay_bounded(spark, warehouse, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(increments, "INCREMENTS_PER_COMPACTION", 3)
+    count, streams = 15, {}
+    for feed in (ORDERS, ORDER_ITEMS):
+        (inbox := tmp_path / feed.name).mkdir()
+        for number in range(count):
+            loaded = datetime(2025, 1, 1) + timedelta(hours=number)
+            row = VALID_ROWS[feed] | {"order_id": f"O{number:02d}", "ingestion_timestamp": loaded}
+            pq.write_table(raw_table(feed, [row]), inbox / f"{number:02d}.parquet")
+        streams[feed] = spark.readStream.schema(feed.raw_schema).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    customers = spark.createDataFrame([("C1",)], "customer_id string")
+    start, result = {
+        "clean_orders": (
+            partial(keep_orders_clean, warehouse, streams[ORDERS], lambda: customers, lambda: TODAY),
+            lambda stored: stored.read(ORDERS.clean_table),
+        ),
+        "daily_orders": (
+            partial(count_daily_orders, warehouse, streams[ORDERS]),
+            lambda stored: daily_orders(stored).selectExpr("explode(sequence(1, order_count))"),
+        ),
+        "line_matches": (
+            partial(match_lines_with_orders, warehouse, streams[ORDER_ITEMS], streams[ORDERS]),
+            line_outcomes,
+        ),
+    }[job]
+    start().awaitTermination()
+
+    assert result(warehouse).count() == count
+    assert all(len(warehouse.read(table).inputFiles()) <= 2 for table in warehouse.tables() if "_changes" not in table)
+    commits = [json.loads(file.read_text()) for file in sorted(Path(warehouse.location).glob("_commits/*.json"))]
+    for table in (table for table in warehouse.tables() if "_changes" not in table):
+        assert max(len(sum(commit["tables"][table]["folders"].values(), [])) for commit in commits) <= 1 + 3
+
+
 def test_the_quality_monitor_drops_no_late_row(spark, odd_dir, warehouse, stream_roughly):
     stream_roughly(monitor_item_quality, read_raw(spark, odd_dir, ORDER_ITEMS))
     assert_same_table(warehouse.read(ITEM_QUALITY).toArrow(), plain_sql_result(odd_dir, "stream_item_quality_monitor"))

@@ -12,7 +12,7 @@ from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, read_raw
 from tillhouse.sources.landing import read_landing_table
 from tillhouse.streaming.items import ITEM_QUALITY, line_outcomes, match_lines_with_orders, monitor_item_quality
 from tillhouse.streaming.landing import file_outcomes, ingest_as_files_land
-from tillhouse.streaming.orders import DAILY_STORE_ORDERS, count_daily_orders, keep_orders_clean
+from tillhouse.streaming.orders import count_daily_orders, daily_orders, keep_orders_clean
 from tillhouse.streaming.replay import replay
 
 _ARRIVAL = "ingestion_timestamp"
@@ -39,7 +39,7 @@ def stream_daily_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     orders = read_raw(spark, data_dir, ORDERS).select("order_id", "store_id", "order_status", "created_at", _ARRIVAL)
     replay([orders], _ARRIVAL, partial(count_daily_orders, warehouse))
-    return warehouse.read(DAILY_STORE_ORDERS)
+    return daily_orders(warehouse)
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:

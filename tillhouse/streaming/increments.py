@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.compaction import compaction
+from tillhouse.sources.warehouse import Change, Layout, Warehouse
+
+INCREMENTS_PER_COMPACTION = 8
 
 
 def start_stream(
@@ -15,6 +18,7 @@ def start_stream(
     name: str,
     stream: DataFrame,
     write: Callable[[DataFrame, int], Iterable[Change]],
+    growing: Mapping[str, Layout],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -23,6 +27,9 @@ def start_stream(
     With an ``interval`` such as "5 minutes" the stream keeps running; without one it ends when it has caught
     up. Spark repeats the increment that a stop interrupted. The number of the last increment is committed
     with its changes, so one that did get through is recognised and not applied again.
+
+    Every few increments, the small files of the ``growing`` tables are merged, so that neither the files that an
+    increment opens nor the list that it commits grows with the age of the stream.
     """
 
     def apply(increment: DataFrame, number: int) -> None:
@@ -30,6 +37,10 @@ def start_stream(
         last_applied = warehouse.progress(name)
         if last_applied is None or number > last_applied:
             warehouse.commit(*write(increment, number), progress={name: number})
+            if (number + 1) % INCREMENTS_PER_COMPACTION == 0:
+                for table, layout in growing.items():
+                    for change in compaction(warehouse, table, layout):
+                        warehouse.commit(change)
         elif number == last_applied:
             # Spark saves the state of an aggregation only when its rows are consumed.
             increment.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from tillhouse.functions.rules import is_non_negative, is_positive_quantity
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import ORDER_ITEMS, ORDERS
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, Layout, Warehouse
 from tillhouse.streaming.increments import start_stream
 
 ITEM_QUALITY = "item_quality_periods"
@@ -21,6 +21,8 @@ ORDER_ARRIVALS = "order_arrivals"
 LINE_MATCHES = "line_matches"
 
 _STATUS = "if(matched_at IS NULL, 'orphan', 'matched') AS status"
+_SPANS_PER_PERIOD = 8
+_BY_PERIOD = Layout(partition_by="period")
 
 
 def monitor_item_quality(
@@ -51,7 +53,7 @@ def monitor_item_quality(
         )
         return [warehouse.overwrite(ITEM_QUALITY, periods.coalesce(1))]
 
-    return start_stream(warehouse, ITEM_QUALITY, days, write, interval, output_mode="complete")
+    return start_stream(warehouse, ITEM_QUALITY, days, write, {}, interval, output_mode="complete")
 
 
 def match_lines_with_orders(
@@ -61,31 +63,42 @@ def match_lines_with_orders(
 
     A stream-stream join would pair every row of an order with every one of its lines. Instead, time is cut
     into spans as long as the allowance, and only an order's first and last arrival in each span are kept:
-    those decide every match, and a line meets one row. An increment reads the spans next to its own and
-    only appends, so a line's later finding supersedes its earlier one; :func:`line_outcomes` reads the result.
+    those decide every match, and a line meets one row. An increment opens only the periods of spans next
+    to its own and only appends, so a line's later finding supersedes its earlier one; :func:`line_outcomes` reads the
+    result.
     """
     span = f"floor(unix_date(date(ingestion_timestamp)) / {allowance_days}) AS span"
     arrival = ("order_id", "ingestion_timestamp AS seen_at", span)
     line_rows = ORDER_ITEMS.text(items).where("order_item_id IS NOT NULL").selectExpr("order_item_id", *arrival)
     order_rows = ORDERS.text(orders).selectExpr("string(NULL) AS order_item_id", *arrival)
+    period = F.floor(F.col("span") / _SPANS_PER_PERIOD)
+
+    def append(table: str, rows: DataFrame) -> Change:
+        return warehouse.append(table, _BY_PERIOD.arrange(rows.withColumn("period", period)), _BY_PERIOD)
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
         new_lines = arrived.where("order_item_id IS NOT NULL")
         new_orders = arrived.where("order_item_id IS NULL").groupBy("order_id", "span")
         new_orders = new_orders.agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
         if warehouse.has(LINE_MATCHES):
-            nearby = F.col("span").between(*arrived.selectExpr("min(span) - 1", "max(span) + 1").first())
-            all_orders = new_orders.unionByName(warehouse.read(ORDER_ARRIVALS).where(nearby))
-            waiting = warehouse.read(LINE_MATCHES).where(nearby).where("matched_at IS DISTINCT FROM seen_at")
+            around = arrived.selectExpr("explode(sequence(span - 1, span + 1)) AS span")
+            first, last, periods = around.agg(F.min("span"), F.max("span"), F.collect_set(period)).first()
+            known_orders, known_lines = (
+                warehouse.read(table, partitions=periods).where(F.col("span").between(first, last)).drop("period")
+                for table in (ORDER_ARRIVALS, LINE_MATCHES)
+            )
+            all_orders = new_orders.unionByName(known_orders)
+            waiting = known_lines.where("matched_at IS DISTINCT FROM seen_at")
             improved = _match(waiting.select(arrived.columns).distinct(), new_orders, allowance_days)
             findings = _match(new_lines, all_orders, allowance_days).unionByName(improved.where("status = 'matched'"))
         else:
             findings = _match(new_lines, new_orders, allowance_days)
-        appends = {LINE_MATCHES: findings, ORDER_ARRIVALS: new_orders}
-        return run_together(warehouse.spark, *(partial(warehouse.append, *append) for append in appends.items()))
+        appends = partial(append, LINE_MATCHES, findings), partial(append, ORDER_ARRIVALS, new_orders)
+        return run_together(warehouse.spark, *appends)
 
     arrivals = line_rows.unionByName(order_rows).where("order_id IS NOT NULL")
-    return start_stream(warehouse, LINE_MATCHES, arrivals, write, interval)
+    growing = dict.fromkeys([LINE_MATCHES, ORDER_ARRIVALS], _BY_PERIOD)
+    return start_stream(warehouse, LINE_MATCHES, arrivals, write, growing, interval)
 
 
 def _match(lines: DataFrame, orders: DataFrame, allowance_days: int) -> DataFrame:

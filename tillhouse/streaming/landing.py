@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.rows import stack
-from tillhouse.plans.ingestion import QUARANTINE, quarantine_rows, raw_rows
+from tillhouse.plans.ingestion import IS_RECORD, QUARANTINE, quarantine_rows, raw_rows
 from tillhouse.session import cached, run_together
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.landing import FILE_COLUMNS, of_feeds, parse
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.landing_folder import read_listed_files
+from tillhouse.sources.warehouse import PLAIN, Change, Warehouse
 from tillhouse.streaming.increments import start_stream
 
 LANDED_FILES = "landed_files"
@@ -23,15 +24,17 @@ LANDED_FILES = "landed_files"
 def ingest_as_files_land(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append every record of a stream of files to its raw table, and quarantine the unreadable files.
 
-    The stream's progress says which files are loaded, so no watermark applies. Each increment is one batch.
+    The stream's progress says which files are loaded, so no watermark applies. Each increment is one batch. The files
+    come either with their ``content`` or as the listing of a watched folder.
     """
 
     def write(arrived: DataFrame, number: int) -> list[Change]:
+        arrived = arrived if "content" in arrived.columns else read_listed_files(arrived)
         batch_id = F.lit(f"stream_{number:08d}").alias("batch_id")
 
         def load(feed: Feed) -> list[Change]:
             records = parse(arrived, feed).select("*", batch_id)
-            loaded = raw_rows(records.where("position IS NOT NULL"), feed)
+            loaded = raw_rows(records.where(IS_RECORD), feed)
             if feed.file_format == "csv":
                 return [warehouse.append(feed.raw_table, loaded)]
             with cached(records):
@@ -43,7 +46,8 @@ def ingest_as_files_land(warehouse: Warehouse, files: DataFrame, interval: str |
 
         return list(chain(*run_together(warehouse.spark, list_files, *(partial(load, feed) for feed in FEEDS))))
 
-    return start_stream(warehouse, "landing", of_feeds(files), write, interval)
+    growing = dict.fromkeys([LANDED_FILES, QUARANTINE], PLAIN)
+    return start_stream(warehouse, "landing", of_feeds(files), write, growing, interval)
 
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.staging import CheckedFeed, merge_clean, write_rejects
+from tillhouse.plans.staging import REJECTS, REJECTS_LAYOUT, CheckedFeed, clean_table, merge_clean, write_rejects
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
@@ -19,9 +19,8 @@ from tillhouse.streaming.increments import start_stream
 DAILY_STORE_ORDERS = "daily_store_orders"
 COUNTED_ORDERS = "counted_orders"
 
-_QUARTER = "concat(year(order_date), 'Q', quarter(order_date)) AS order_quarter"
-_BY_QUARTER = Layout(partition_by="order_quarter")
-_STORE_DAY = ["store_id", "order_day"]
+_BY_MONTH = Layout(partition_by="month")
+_STORE_DAY = ["store_id", "order_day", "month"]
 _COUNTS = ("order_count", "cancelled_orders", "late_rows")
 
 
@@ -36,28 +35,20 @@ def keep_orders_clean(
 
     The clean ``customers`` and ``today`` are asked for with every increment, as both change while a stream runs.
     The stream takes the place of the build's ``orders_clean`` step, which would record its rejects a second time.
+    An increment rewrites only the files that hold one of its orders, and finds them by the range of their ids.
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
         checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers().select(CUSTOMERS.key)}, today())
-        return run_together(
+        merged, rejects = run_together(
             warehouse.spark,
-            partial(_merge_into_quarters, warehouse, arrived, checked.clean()),
+            partial(merge_clean, warehouse, checked),
             partial(write_rejects, warehouse, checked, keep_earlier=True),
         )
+        return [*merged.changes, rejects]
 
-    return start_stream(warehouse, "clean_orders", orders, write, interval)
-
-
-def _merge_into_quarters(warehouse: Warehouse, arrived: DataFrame, clean: DataFrame) -> Change:
-    """Rewrite only the quarters that hold an order that arrived again. Other quarters at most gain files."""
-    stored, quarters = warehouse.find(ORDERS.clean_table), None
-    if stored is not None and "order_quarter" in stored.columns:
-        touched = stored.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-        quarters = [quarter for (quarter,) in touched.select("order_quarter").distinct().collect()]
-        stored = stored.where(F.col("order_quarter").isin(quarters))
-    merged = merge_clean(stored, clean, ORDERS).selectExpr("*", _QUARTER).hint("rebalance", "order_quarter")
-    return warehouse.overwrite(ORDERS.clean_table, merged, _BY_QUARTER, quarters)
+    growing = {ORDERS.clean_table: clean_table(ORDERS).layout, REJECTS: REJECTS_LAYOUT}
+    return start_stream(warehouse, "clean_orders", orders, write, growing, interval)
 
 
 def count_daily_orders(
@@ -67,29 +58,36 @@ def count_daily_orders(
 
     A row is late if it was ingested more than the allowance after its order was created. That depends on the
     row alone, unlike an event-time watermark. The orders counted so far are a stored table, of which an
-    increment reads only its own days, so nothing grows on the executors.
+    increment opens only its own months, so nothing grows on the executors. :func:`daily_orders` reads the result.
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        counted = warehouse.append(COUNTED_ORDERS, _new_counts(arrived, warehouse.find(COUNTED_ORDERS)))
-        counts = warehouse.preview(counted).drop("order_id")
+        added = _BY_MONTH.arrange(_new_counts(warehouse, arrived))
+        counted = warehouse.append(COUNTED_ORDERS, added, _BY_MONTH)
+        counts, months = warehouse.preview(counted).drop("order_id"), list(counted.folders)
         if warehouse.has(DAILY_STORE_ORDERS):
-            counts = counts.unionByName(warehouse.read(DAILY_STORE_ORDERS))
+            counts = counts.unionByName(warehouse.read(DAILY_STORE_ORDERS, partitions=months))
         counts = counts.groupBy(_STORE_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        return [counted, warehouse.overwrite(DAILY_STORE_ORDERS, counts)]
+        return [counted, warehouse.overwrite(DAILY_STORE_ORDERS, _BY_MONTH.arrange(counts), _BY_MONTH, months)]
 
     created = ORDERS.typed(orders).dropna(subset=["order_id", "store_id", "created_at"])
     states = created.selectExpr(
         "store_id",
         "date(created_at) AS order_day",
+        "year(created_at) * 100 + month(created_at) AS month",
         "order_id",
         "order_status = 'CANCELLED' AS is_cancelled",
         f"ingestion_timestamp - created_at > INTERVAL {allowance_days} DAYS AS is_late",
     )
-    return start_stream(warehouse, DAILY_STORE_ORDERS, states, write, interval)
+    return start_stream(warehouse, DAILY_STORE_ORDERS, states, write, {COUNTED_ORDERS: _BY_MONTH}, interval)
+
+
+def daily_orders(warehouse: Warehouse) -> DataFrame:
+    """The distinct orders, cancelled orders and late rows of each store and day, as the stream has left them."""
+    return warehouse.read(DAILY_STORE_ORDERS).drop("month")
 
 
-def _new_counts(arrived: DataFrame, counted: DataFrame | None) -> DataFrame:
+def _new_counts(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """What each order adds to its store and day: itself and its cancellation unless counted before, and late rows."""
     keys, once = [*_STORE_DAY, "order_id"], ("order_count", "cancelled_orders")
     seen = arrived.groupBy(keys).agg(
@@ -97,9 +95,11 @@ def _new_counts(arrived: DataFrame, counted: DataFrame | None) -> DataFrame:
         F.expr("least(count_if(NOT is_late AND is_cancelled), 1) AS cancelled_orders"),
         F.expr("count_if(is_late) AS late_rows"),
     )
-    if counted is None:
+    if not warehouse.has(COUNTED_ORDERS):
         return seen
-    first, last = arrived.where("NOT is_late").agg(F.min("order_day"), F.max("order_day")).first()
+    extent = F.min("order_day"), F.max("order_day"), F.collect_set("month")
+    first, last, months = arrived.where("NOT is_late").agg(*extent).first()
+    counted = warehouse.read(COUNTED_ORDERS, partitions=months)
     earlier = counted.where(F.col("order_day").between(first, last)).groupBy(keys)
     earlier = earlier.agg(*(F.max(name).alias(f"earlier_{name}") for name in once))
     added = (f"if(earlier_{name} = 1, 0, {name}) AS {name}" for name in once)
