@@ -54,6 +54,17 @@ def test_from_files_on_disk_to_answers(spark, warehouse, run, landing, tmp_path)
     assert "etl_step_run/write_id=" in run("tidy")
 
 
+def test_compacting_erasing_and_rolling_back(warehouse, run, landing):
+    for night in ("first", "second"):
+        run("daily", landing, "--today", "2026-01-01", "--batch-id", night)
+    run("compact", "--feed", "order_items")
+    assert rows_of(warehouse.read("archived_order_items"), "batch_id") == [("first",)]
+    assert "dim_customer/write_id=" in run("erase", "C2", "--inactive-since", "2026-01-01")
+    assert rows_of(warehouse.read("dim_customer"), "email") == [("erased@erased.example",)]
+    assert "fact_sales" in run("rollback", "second", "--today", "2026-01-01")
+    assert "delete" in run("update")
+
+
 def test_one_feed_and_one_table_by_name(warehouse, run, landing):
     assert "stores_csv" in run("ingest", landing, "--feed", "stores")
     run("build", "--table", "dim_store")

@@ -14,12 +14,15 @@ from tillhouse.functions.values import now
 from tillhouse.plans.build import TABLES, build
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT
+from tillhouse.plans.erasure import erase_customers, expired_customers
 from tillhouse.plans.ingestion import attach_raw_layer, ingest, recover_skipped
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import MARTS, SCHEDULED_MARTS, refresh_marts
-from tillhouse.plans.sales_layout import date_range_sizes, find_sales, migrate_to_date_ranges, sales_total
+from tillhouse.plans.raw_compaction import compact_raw_layer, rows_by_batch
+from tillhouse.plans.rollback import roll_back
+from tillhouse.plans.sales_layout import cluster_sales, date_range_sizes, find_sales, sales_total
 from tillhouse.plans.star import StoredStar
-from tillhouse.plans.upkeep import compact_logs, create_views
+from tillhouse.plans.upkeep import compact_tables, create_views
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.reconciliation import reconcile_layers
 from tillhouse.reports.menu import reports_of
@@ -38,6 +41,10 @@ _OPTIONS = {
     "job": {"choices": ["clean_orders", "daily_orders", "line_matches", "item_quality"]},
     "name": {"nargs": "?", "help": "the report; leave it out to list them"},
     "query": {"help": "one Spark SQL statement"},
+    "batches": {"nargs": "+", "help": "the ids of the batches"},
+    "customers": {"nargs": "*", "help": "the ids of the customers"},
+    "--inactive-since": {"type": date.fromisoformat, "help": "also all without an edit or an order from this day on"},
+    "--rows-per-file": {"type": int, "help": "the most rows in a file; default: what one shuffle partition holds"},
     "--batch-id": {"help": "default: a new one; give the id of a failed run to resume it"},
     "--today": {"type": date.fromisoformat, "help": "the business date; default: the present day in UTC"},
     "--delivered-at": {"type": datetime.fromisoformat, "help": "the ingestion time of the rows; default: now"},
@@ -45,7 +52,7 @@ _OPTIONS = {
     "--table": {"action": "append", "choices": TABLES, "help": "only this table; may be repeated"},
     "--mart": {"action": "append", "choices": list(MARTS), "help": "only this mart; may be repeated"},
     "--cap-watermarks": {"action": "store_true", "help": "never move a watermark past the delivery time"},
-    "--rescan": {"action": "store_true", "help": "validate all raw rows again, as after a change of the rules"},
+    "--rescan": {"action": "store_true", "help": "derive every row again, as after a change of the rules"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'; default: stop when caught up"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "the first order date"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "the last order date"},
@@ -101,12 +108,13 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Before the first build, give the customer and product dimensions the history that the raw layer holds."""
     star = StoredStar(warehouse)
     checked = {d: star.check(d.feed, star.raw(d.feed), args.today) for d in (DIM_CUSTOMER, DIM_PRODUCT)}
-    warehouse.commit(*(dimension.backfill(warehouse, rows) for dimension, rows in checked.items()))
+    loads = [dimension.backfill(warehouse, rows) for dimension, rows in checked.items()]
+    warehouse.commit(*(change for load in loads for change in load.changes))
 
 
 def _repartition(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Rewrite the sales fact into its date ranges, and show their sizes."""
-    migrate_to_date_ranges(warehouse)
+    """Rewrite the sales fact into its date ranges, clustered by store and date, and show their sizes."""
+    cluster_sales(warehouse, args.rows_per_file)
     return date_range_sizes(warehouse)
 
 
@@ -117,8 +125,7 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
 
 def _update(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Recompute only the changed rows of the stored daily mart, and list them."""
-    star = StoredStar(warehouse)
-    return refresh_daily_sales_delta(warehouse, star.sales, star.stores, args.batch_id)
+    return refresh_daily_sales_delta(warehouse, args.batch_id)
 
 
 def _check(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -159,10 +166,34 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.sql(args.query)
 
 
+def _rollback(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Withdraw batches from the raw layer and from all that was built from them, and list the changed rows."""
+    return roll_back(warehouse, _ids(warehouse, "batch_id", args.batches), args.today)
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Move the repeated copies of raw rows to an archive, and count them by batch."""
+    feeds = [_FEEDS[name] for name in args.feed or _FEEDS]
+    compact_raw_layer(warehouse, feeds, args.batch_id)
+    return rows_by_batch(warehouse, feeds)
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase customers' names and contact details, and list the replaced files that you must then delete."""
+    customers = _ids(warehouse, "customer_id", args.customers)
+    if args.inactive_since:
+        customers = customers.union(expired_customers(StoredStar(warehouse).raw, args.inactive_since))
+    print(*erase_customers(warehouse, customers), sep="\n")
+
+
 def _tidy(warehouse: Warehouse, args: Namespace) -> None:
-    """Compact the audit tables, and list the folders that no table needs any more."""
-    compact_logs(warehouse)
-    print(*warehouse.unlisted_folders(), sep="\n")
+    """Merge small files, and list the folders and files that no table needs any more."""
+    compact_tables(warehouse)
+    print(*warehouse.unlisted_paths(), sep="\n")
+
+
+def _ids(warehouse: Warehouse, column: str, values: Sequence[str]) -> DataFrame:
+    return warehouse.spark.createDataFrame([(value,) for value in values], f"{column} string")
 
 
 def _delivery(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -177,7 +208,7 @@ _COMMANDS = {
     "recover": (_recover, "folder", "--delivered-at", "--feed", "--batch-id"),
     "build": (_build, "--today", "--table", "--rescan", "--batch-id"),
     "backfill": (_backfill,),
-    "repartition": (_repartition,),
+    "repartition": (_repartition, "--rows-per-file"),
     "refresh": (_refresh, "--mart", "--batch-id"),
     "update": (_update, "--batch-id"),
     "check": (_check, "--today", "--batch-id"),
@@ -186,6 +217,9 @@ _COMMANDS = {
     "report": (_report, "name", "--today"),
     "lookup": (_lookup, "--store-id", "--customer-id", "--product-id", "--first", "--last"),
     "sql": (_sql, "query"),
+    "rollback": (_rollback, "batches", "--today"),
+    "compact": (_compact, "--feed", "--batch-id"),
+    "erase": (_erase, "customers", "--inactive-since"),
     "tidy": (_tidy,),
 }
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.build import SALES_TABLES, build
 from tillhouse.plans.marts import DAILY_SALES, refresh_marts
-from tillhouse.quality import checks, keys, leakage, loads, reconciliation, values
+from tillhouse.quality import checks, keys, leakage, loads, reconciliation, restatement, values
 from tillhouse.queries.dimensions import CUSTOMER_RUNS, PRODUCT_RUNS
 from tillhouse.queries.facts import with_dimensions, with_sales
 from tillhouse.queries.setting import TODAY, committed, derived_star, empty_warehouse, warehouse_over
@@ -28,6 +30,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_layers(warehouse)
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's sales in every month since loading began: at the close of the month, now, and what moved them."""
+    return restatement.restatements(derived_star(spark, data_dir), date(2021, 1, 1), TODAY)
+
+
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders whose stated total disagrees with their clean lines."""
     return reconciliation.order_total_findings(derived_star(spark, data_dir))

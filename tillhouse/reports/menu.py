@@ -7,11 +7,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.calendar import FIRST_DAY
 from tillhouse.models import forecast, recommendations, repurchase, return_risk, segments
 from tillhouse.plans import identity
 from tillhouse.plans.facts import sales_at_historical_cost
+from tillhouse.plans.sales_layout import lookup_costs
 from tillhouse.plans.star import Star
-from tillhouse.quality import checks, keys, leakage, loads, reconciliation, values
+from tillhouse.quality import checks, keys, leakage, loads, reconciliation, restatement, values
 from tillhouse.reports import customers, executive, orders, products, stores
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -56,6 +58,8 @@ def reports_of(warehouse: Warehouse, star: Star, today: date) -> dict[str, Calla
         "order_totals": lambda: reconciliation.order_total_findings(star),
         "inconsistent_returns": lambda: reconciliation.inconsistent_returns(star),
         "sales_leakage": lambda: leakage.line_fates(star, today),
+        "restatements": lambda: restatement.restatements(star, FIRST_DAY, today),
+        "lookup_costs": lambda: lookup_costs(warehouse),
         "persons": lambda: identity.persons(star.raw(CUSTOMERS)),
         "master_records": lambda: identity.master_records(star.raw(CUSTOMERS)),
         "sales_forecast": lambda: forecast.store_forecast(star, last_whole_month),
