@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from tests.support.tables import plain_sql_result, rows_of
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
+from tillhouse.plans.fact_loads import SALES_TABLE
 from tillhouse.plans.facts import FACT_SALES
-from tillhouse.plans.sales_layout import LOOKUPS, find_sales, lookup_costs
+from tillhouse.plans.sales_layout import LOOKUPS, cluster_sales, find_sales, lookup_costs
 from tillhouse.plans.star import DerivedStar
 from tillhouse.queries.facts import fact_sales_clustering, with_dimensions, with_sales
 from tillhouse.queries.setting import derived_star
@@ -83,6 +84,18 @@ def test_the_statistics_of_a_many_file_fact_rule_out_most_row_groups_for_a_store
     assert max(group["num_rows"] for group in groups) < sales.where("store_id = 'STORE0001'").count() / 4
 
 
+def test_a_merge_that_touches_every_file_keeps_the_fact_clustered(spark, medium_dir, warehouse):
+    def rows_read_for_a_store() -> float:
+        return median(rows for (rows,) in rows_of(lookup_costs(warehouse).where("lookup = 'store'"), "rows_scanned"))
+
+    star = derived_star(spark, medium_dir)
+    cluster_sales(with_sales(with_dimensions(warehouse, star), star), rows_per_file=500)
+    before, sales = rows_read_for_a_store(), warehouse.read(FACT_SALES).drop("sales_key", "date_range", "loaded_at")
+    corrected = sales.where("hash(order_item_id) % 50 = 0").selectExpr("* EXCEPT (batch_id)", "'new' AS batch_id")
+    SALES_TABLE.merge(warehouse, corrected).commit_to(warehouse)
+    assert rows_read_for_a_store() <= before + corrected.count() < sales.count() / 5
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_clustering_keeps_every_line_and_spares_most_of_them_for_a_store(request, spark, tables):
     data_dir = request.getfixturevalue(tables)

@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import chain
 from urllib.parse import unquote, urlparse
 
@@ -180,7 +181,8 @@ class Warehouse:
     ) -> Change:
         """Write what ``edit`` makes of the rows of some files, to replace just these. The others aren't even read.
 
-        An attached dataset is replaced as a whole, and so is a table that isn't partitioned like the layout.
+        An attached dataset is replaced as a whole, and so is a table that isn't partitioned like the layout. Files
+        of a sorted layout each get a task of their own, so that their narrow ranges aren't merged into wide ones.
         """
         entry, root = self._seen["tables"][table], _without_scheme(Folder(self.spark, self.location).location)
         wanted = {_without_scheme(unquote(file)).removeprefix(f"{root}/") for file in files}
@@ -198,7 +200,8 @@ class Warehouse:
         paths = {value: list(chain(*map(opened, listed))) for value, listed in entry["folders"].items()}
         kept = {value: rest for value, own in paths.items() if (rest := [p for p in own if not is_replaced(p)])}
         replaced = [self._absolute(path) for path in chain(*paths.values()) if is_replaced(path)]
-        rows = edit(self._scan(table, entry["columns"], entry["partition_by"], replaced))
+        session = self._file_by_file if layout.sort_by else self.spark
+        rows = edit(self._scan(table, entry["columns"], entry["partition_by"], replaced, session=session))
         return replace(self.append(table, rows, layout), replaces=None, base=entry["folders"], kept=kept)
 
     def append(
@@ -293,6 +296,13 @@ class Warehouse:
         if newest != self._version:
             self._version, self._latest = newest, json.loads(self._commits.read(_commit_file(newest)))
 
+    @cached_property
+    def _file_by_file(self) -> SparkSession:
+        """A copy of the session whose scans never pack several files into one task."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+        return session
+
     def _scan(
         self,
         table: str,
@@ -300,11 +310,12 @@ class Warehouse:
         partition_by: str | None,
         paths: list[str],
         with_file: bool = False,
+        session: SparkSession | None = None,
     ) -> DataFrame:
         schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in columns.items())
         if not paths:
             return self.spark.createDataFrame([], f"{schema}, {FILE} string" if with_file else schema).limit(0)
-        reader = self.spark.read.schema(schema)
+        reader = (session or self.spark).read.schema(schema)
         if partition_by:
             reader = reader.schema(f"{schema}, {_WRITE_ID} string").option("basePath", self._absolute(table))
         file = [f"_metadata.file_path AS {FILE}"] if with_file else []
