@@ -14,14 +14,17 @@ from tillhouse.plans import keyed_tables
 from tillhouse.plans.audit import RUN_AUDIT, STEP_AUDIT
 from tillhouse.plans.build import SALES_TABLES, TABLES, build
 from tillhouse.plans.facts import FACT_SALES
+from tillhouse.plans.incremental import staged_appends
 from tillhouse.plans.keyed_tables import Inputs, KeyedTable, log_of
 from tillhouse.plans.mart_delta import refresh_daily_sales_delta
 from tillhouse.plans.marts import DAILY_SALES, refresh_marts
+from tillhouse.plans.staging import REJECTS
 from tillhouse.plans.upkeep import compact_tables
 from tillhouse.queries.plain_sql import statement
 from tillhouse.queries.runs import nightly_warehouse_update
 from tillhouse.queries.setting import TODAY, warehouse_over
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.compaction import compact
+from tillhouse.sources.feeds import CUSTOMERS, FEEDS
 from tillhouse.sources.warehouse import Warehouse
 
 COUNTS = ("rows_inserted", "rows_updated", "rows_deleted", "rows_rejected")
@@ -86,6 +89,32 @@ def test_a_small_change_shuffles_no_stored_table_and_rewrites_only_its_files(con
     assert (replaced["customers_clean"], replaced["order_items_clean"], replaced["orders_clean"]) == (1, 0, 0)
 
 
+def test_only_the_rejects_whose_parent_has_come_are_written_again(warehouse):
+    deliver(warehouse, orders=[{"order_id": "hopeless", "customer_id": "never"}])
+    build(warehouse, TODAY, tables=["customers_clean", "orders_clean"])
+    untouched = warehouse.folders(REJECTS)
+    waiting = [{"order_id": name, "customer_id": "late", "currency": "XXX"} for name in ("twice", None)]
+    for night in ({"orders": [*waiting, {"customer_id": "late"}]}, {"customers": [{"customer_id": "late"}]}):
+        deliver(warehouse, **night)
+        build(warehouse, TODAY, tables=["customers_clean", "orders_clean"])
+    left = rows_of(warehouse.read(REJECTS), "record_key", "awaits")
+    assert left == [(None, None), ("hopeless", "never"), ("twice", None)]
+    assert rows_of(warehouse.read("orders_clean"), "order_id") == [("O1",)]
+    assert warehouse.folders(REJECTS)[:1] == untouched
+
+
+@pytest.mark.parametrize("spared", [0, 1])
+def test_merging_raw_files_loses_no_row_and_doubles_no_reject(warehouse, spared):
+    for number in range(3):
+        deliver(warehouse, customers=[{"customer_id": f"C{number}"}, {"email": None}])
+        if number == 0:
+            build(warehouse, TODAY, tables=["customers_clean"])
+    compact(warehouse, CUSTOMERS.raw_table, spared=spared)
+    assert staged_appends(warehouse, CUSTOMERS) == spared == len(warehouse.folders(CUSTOMERS.raw_table)) - 1
+    build(warehouse, TODAY, tables=["customers_clean"])
+    assert [warehouse.read(table).count() for table in ("customers_clean", REJECTS)] == [3, 3]
+
+
 def test_closed_versions_are_never_written_again(warehouse):
     closed = []
     for month in range(1, 5):
@@ -102,7 +131,9 @@ def test_a_rescan_finds_nothing_to_change_after_nightly_builds(spark, medium_dir
     for day in (TODAY - timedelta(days) for days in (40, 1, 0)):
         build(warehouse, day, str(day), cutoff=datetime.combine(day, time.max))
     compact_tables(warehouse)
+    rejects = rows_of(warehouse.read(REJECTS).drop("rejected_at"))
     build(warehouse, TODAY, "rescan", rescan=True)
+    assert rows_of(warehouse.read(REJECTS).drop("rejected_at")) == rejects
     assert FACT_SALES in audited(warehouse, str(TODAY))
     assert all(counts[:3] == (0, 0, 0) for counts in audited(warehouse, "rescan").values())
 

@@ -11,7 +11,7 @@ from tests.support.tables import rows_of
 from tillhouse.plans.keyed_tables import KeyedTable
 from tillhouse.queries.dimensions import dim_store_upsert
 from tillhouse.session import materialize, run_together, scratch_folder, tuned
-from tillhouse.sources.compaction import compaction
+from tillhouse.sources.compaction import compact
 from tillhouse.sources.warehouse import ConcurrentWriteError, Layout, Warehouse, files_of
 
 BY_PART = Layout(partition_by="part")
@@ -111,7 +111,7 @@ def test_rewriting_some_files_leaves_the_others_and_compaction_merges_them(spark
     files = files_of(warehouse.read("parts", with_file=True).where("id = 2"))
     warehouse.commit(warehouse.rewrite("parts", files, lambda rows: rows.selectExpr("id + 10 AS id", "part"), BY_PART))
     assert len(warehouse.unlisted_paths()) == 1 and len(warehouse.folders("parts")) == 4
-    warehouse.commit(*compaction(warehouse, "parts", BY_PART))
+    compact(warehouse, "parts", BY_PART)
     assert rows_of(warehouse.read("parts"), "id") == [(0,), (1,), (3,), (12,)]
     assert (len(warehouse.read("parts").inputFiles()), warehouse.revision("parts")) == (1, 2)
 

@@ -2,7 +2,7 @@
 
 Clean tables never lose a key and today only moves on, so a valid row stays valid and an undecided one stays
 undecided. Only a rejected row can get a new verdict, when its parent arrives or its date comes. A nightly run
-therefore checks the new raw rows and the rejected ones, and leaves the years before them unread.
+therefore checks the new raw rows and just those rejects, and leaves the years before them unread.
 """
 
 from __future__ import annotations
@@ -16,14 +16,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import DATE
 from tillhouse.operators.key_sets import KeySet
+from tillhouse.operators.merge import INSERTED
+from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load
-from tillhouse.plans.keyed_tables import Scope, unchanged
-from tillhouse.plans.staging import PARENTS, CheckedFeed, merge_clean, rejected_rows, stage, write_rejects
+from tillhouse.plans.keyed_tables import Inputs, Scope, unchanged
+from tillhouse.plans.staging import (
+    PARENTS,
+    REJECTS,
+    REJECTS_LAYOUT,
+    CheckedFeed,
+    merge_clean,
+    rejected_rows,
+    stage,
+    stamped_rejects,
+    write_rejects,
+)
 from tillhouse.plans.star import StoredStar, ingested_after, ingested_until
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import ORDERS, Feed
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse, files_of
 
 
 def stage_new_rows(
@@ -34,33 +47,61 @@ def stage_new_rows(
     How far staging has got is counted in appends to the raw table, not in time, as a backfill appends old rows.
     If the raw table was rewritten since, all of it is staged again.
     """
-    name, folders = f"staged_{feed.name}", warehouse.folders(feed.raw_table)
+    folders, reached = warehouse.folders(feed.raw_table), _reached(warehouse, feed) if scope is Scope.CHANGED else None
+    parents = Inputs(warehouse, feed.clean_table, [parent.clean_table for parent in PARENTS[feed]])
     position = {
         "appends": len(folders),
         "digest": _digest(folders),
         "cutoff": cutoff and cutoff.isoformat(),
-        "parents": [warehouse.revision(parent.clean_table) for parent in PARENTS[feed]],
         "today": today.isoformat() if feed is ORDERS else None,
     }
-    reached = warehouse.progress(name) if scope is Scope.CHANGED else None
-    if reached == position:
+    if reached == position and parents.are_unchanged:
         return unchanged(warehouse, feed.clean_table)
-    if reached and reached.get("digest") == _digest(folders[: reached["appends"]]):
-        appended = warehouse.read(feed.raw_table, slice(reached["appends"], len(folders)))
-        arrived = ingested_until(appended.unionByName(_left_out(warehouse, feed, reached, cutoff)), cutoff)
-        load = _stage_arrivals(warehouse, feed, arrived, today)
-    else:
+    if reached is None:
         rows = ingested_until(warehouse.read(feed.raw_table, slice(len(folders))), cutoff)
         load = stage(warehouse, StoredStar(warehouse).check(feed, rows, today), complete=scope is Scope.EXACTLY)
-    return replace(load, progress={name: position})
+    else:
+        appended = warehouse.read(feed.raw_table, slice(reached["appends"], len(folders)))
+        arrived = ingested_until(appended.unionByName(_left_out(warehouse, feed, reached, cutoff)), cutoff)
+        if PARENTS[feed]:
+            load = _stage_with_rejects(warehouse, feed, arrived, _curable_keys(warehouse, feed, parents, today), today)
+        else:
+            load = stage(warehouse, CheckedFeed(feed, arrived, {}, today), keep_earlier_rejects=True)
+    return replace(load, progress={f"staged_{feed.name}": position} | parents.progress)
+
+
+def staged_appends(warehouse: Warehouse, feed: Feed) -> int:
+    """How many of the raw table's first folders are staged. Rewriting any of these makes the next run start over."""
+    return reached["appends"] if (reached := _reached(warehouse, feed)) else 0
+
 
+def _reached(warehouse: Warehouse, feed: Feed) -> dict | None:
+    reached, folders = warehouse.progress(f"staged_{feed.name}"), warehouse.folders(feed.raw_table)
+    return reached if reached and reached.get("digest") == _digest(folders[: reached["appends"]]) else None
 
-def _stage_arrivals(warehouse: Warehouse, feed: Feed, arrived: DataFrame, today: date) -> Load:
-    """Check new and rejected rows against just the parents that they name. Only the new ones' rejects count as new."""
+
+def _filed(rejects: DataFrame) -> DataFrame:
+    """All rejects of one raw row have the same ``filed_under``, even if the row has no key."""
+    return rejects.withColumn("filed_under", F.coalesce("record_key", F.lit("")))
+
+
+def _curable_keys(warehouse: Warehouse, feed: Feed, parents: Inputs, today: date) -> KeySet:
+    """Where the rejects are filed whose parent or day has come; all of them if the parents' logs can't tell."""
+    rejects = _filed(warehouse.read(REJECTS, partitions=[feed.audit_name]))
+    if not parents.are_logged:
+        return KeySet.of(rejects, "filed_under")
+    news = (parents.changes(p.clean_table).select(F.col(p.key).alias("awaits"), "action") for p in PARENTS[feed])
+    cured = KeySet.of(stack(news).where(F.col("action") == INSERTED), "awaits").among(rejects)
+    if feed is ORDERS:
+        cured = cured.union(rejects.where(DATE.read("awaits") <= F.lit(today)))
+    return KeySet.of(cured, "filed_under")
+
+
+def _stage_with_rejects(warehouse: Warehouse, feed: Feed, arrived: DataFrame, curable: KeySet, today: date) -> Load:
+    """Check new and curable rows against just the parents that they name. Only the new ones' rejects count as new."""
+    reopened = curable.among(_filed(warehouse.read(REJECTS, partitions=[feed.audit_name], with_file=True)))
     rows = arrived.select(*feed.raw_columns, F.lit(True).alias("is_new"))
-    # The rules of a feed without parents look at nothing but the row, so its rejects are final.
-    if curable := bool(PARENTS[feed]):
-        rows = materialize(rows.union(rejected_rows(warehouse, feed).withColumn("is_new", F.lit(False))), "arrivals")
+    rows = materialize(rows.union(rejected_rows(reopened, feed).withColumn("is_new", F.lit(False))), "arrivals")
 
     def named(parent: Feed) -> tuple[Feed, DataFrame]:
         keys = KeySet.of(rows, parent.key).among(StoredStar(warehouse).keys(parent))
@@ -68,11 +109,17 @@ def _stage_arrivals(warehouse: Warehouse, feed: Feed, arrived: DataFrame, today:
 
     parents = dict(run_together(warehouse.spark, *(partial(named, parent) for parent in PARENTS[feed])))
     every, new, old = (CheckedFeed(feed, rows.where(part), parents, today) for part in ("true", "is_new", "NOT is_new"))
-    writes = [partial(merge_clean, warehouse, every), partial(write_rejects, warehouse, new, keep_earlier=True)]
-    if curable:
-        writes.append(partial(write_rejects, warehouse, old))
-    load, new_rejects, *still_rejected = run_together(warehouse.spark, *writes)
-    return replace(load, changes=[*load.changes, *still_rejected]).with_rejects(new_rejects)
+
+    def with_new_verdicts(rejects: DataFrame) -> DataFrame:
+        return curable.outside(_filed(rejects)).drop("filed_under").unionByName(stamped_rejects(old))
+
+    def revise() -> list[Change]:
+        revised = partial(warehouse.rewrite, REJECTS, layout=REJECTS_LAYOUT, partitions=[feed.audit_name])
+        return [revised(files_of(reopened), with_new_verdicts)] if curable.count else []
+
+    writes = partial(merge_clean, warehouse, every), revise, partial(write_rejects, warehouse, new, keep_earlier=True)
+    load, revisions, new_rejects = run_together(warehouse.spark, *writes)
+    return replace(load, changes=[*load.changes, *revisions]).with_rejects(new_rejects)
 
 
 def _left_out(warehouse: Warehouse, feed: Feed, reached: dict, cutoff: datetime | None) -> DataFrame:

@@ -134,6 +134,10 @@ class Inputs:
         """What to commit with the table, once it is up to date."""
         return {f"inputs_of_{self._table}": self._now}
 
+    @property
+    def are_unchanged(self) -> bool:
+        return self._then == self._now
+
     @property
     def are_logged(self) -> bool:
         """Whether :meth:`changes` tells everything. It doesn't after a table was replaced by other means."""
@@ -150,7 +154,7 @@ class Inputs:
 
     def load(self, scope: Scope, of_all: Callable[[], Load], of_changes: Callable[[], Load] | None = None) -> Load:
         """The least work that brings the table up to date: none, that for the logged changes, or all."""
-        if scope is Scope.CHANGED and self._then == self._now:
+        if scope is Scope.CHANGED and self.are_unchanged:
             return unchanged(self._warehouse, self._table)
         work = of_changes if of_changes and scope is Scope.CHANGED and self.are_logged else of_all
         return replace(work(), progress=self.progress)

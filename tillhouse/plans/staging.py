@@ -46,11 +46,15 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a row, when it applies, and the fields besides the key that show the fault."""
+    """A reason to reject a row, when it applies, and the fields besides the key that show the fault.
+
+    A ``curable`` rule is broken only until the parent or the day that its field names has come.
+    """
 
     reason: str
     broken: Column
     fields: tuple[str, ...] = ()
+    curable: bool = False
 
 
 def rules_of(feed: Feed, today: date) -> list[Rule]:
@@ -67,29 +71,33 @@ def rules_of(feed: Feed, today: date) -> list[Rule]:
             Rule("category is NULL", F.isnull("category")),
         ]
     if feed is ORDERS:
-        names_unknown_customer = F.isnotnull("customer_id") & F.isnull(_found_in(CUSTOMERS))
         return [
             Rule("customer_id is NULL", F.isnull("customer_id")),
-            Rule("order_date is in the future", feed.value("order_date") > F.lit(today), ("order_date",)),
+            Rule("order_date is in the future", feed.value("order_date") > F.lit(today), ("order_date",), curable=True),
             Rule("unknown currency", ~F.col("currency").isin(*KNOWN_CURRENCIES), ("currency",)),
-            Rule("customer_id not found in CUSTOMERS_CLEAN", names_unknown_customer, ("customer_id",)),
+            _needs(CUSTOMERS, "customer_id not found in CUSTOMERS_CLEAN", unless_null=True),
         ]
     if feed is ORDER_ITEMS:
         return [
             Rule("quantity is <= 0", feed.value("quantity") <= 0, ("quantity",)),
             Rule("unit_price is negative", feed.value("unit_price") < 0, ("unit_price",)),
-            Rule("order_id not found in ORDERS_CLEAN", F.isnull(_found_in(ORDERS)), ("order_id",)),
-            Rule("product_id not found in PRODUCTS_CLEAN", F.isnull(_found_in(PRODUCTS)), ("product_id",)),
+            _needs(ORDERS, "order_id not found in ORDERS_CLEAN"),
+            _needs(PRODUCTS, "product_id not found in PRODUCTS_CLEAN"),
         ]
     if feed is RETURNS:
         return [
             Rule("return_quantity is <= 0", feed.value("return_quantity") <= 0, ("return_quantity",)),
             Rule("refund_amount is negative", feed.value("refund_amount") < 0, ("refund_amount",)),
-            Rule("order_item_id not found in ORDER_ITEMS_CLEAN", F.isnull(_found_in(ORDER_ITEMS)), ("order_item_id",)),
+            _needs(ORDER_ITEMS, "order_item_id not found in ORDER_ITEMS_CLEAN"),
         ]
     raise ValueError(f"the feed {feed.name} is not staged")
 
 
+def _needs(parent: Feed, reason: str, unless_null: bool = False) -> Rule:
+    missing = F.isnull(_found_in(parent))
+    return Rule(reason, F.isnotnull(parent.key) & missing if unless_null else missing, (parent.key,), curable=True)
+
+
 def _found_in(parent: Feed) -> str:
     """The column that is null where a row's parent is not in that parent's clean table."""
     return f"in_{parent.clean_table}"
@@ -122,13 +130,16 @@ class CheckedFeed:
     def rejects(self) -> DataFrame:
         """One row per raw row and rule that it breaks, found in a single pass.
 
-        The first reject of a row also has the whole row as ``raw_record``, so that it can be checked again.
+        The first reject of a row also has the whole row as ``raw_record``, so that it can be checked again when
+        the id or the date that a reject ``awaits`` has come.
         """
         key = self.feed.key
-        findings = (
-            F.when(rule.broken, F.struct(F.lit(rule.reason), json_object([key, *rule.fields]))) for rule in self.rules
-        )
-        found = F.posexplode(F.array_compact(F.array(*findings))).alias("place", "finding")
+
+        def finding(rule: Rule) -> Column:
+            awaits = (F.col(rule.fields[0]) if rule.curable else F.lit(None).cast("string")).alias("awaits")
+            return F.when(rule.broken, F.struct(F.lit(rule.reason), json_object([key, *rule.fields]), awaits))
+
+        found = F.posexplode(F.array_compact(F.array(*map(finding, self.rules)))).alias("place", "finding")
         whole_row = F.to_json(F.struct(*self.feed.raw_columns), _EXACT_TIMES)
         return (
             self.rows.where(self.is_rejected)
@@ -139,6 +150,7 @@ class CheckedFeed:
                 _record_key(self.feed).alias("record_key"),
                 F.col("finding.col1").alias("rejection_reason"),
                 F.col("finding.col2").alias("record_payload"),
+                "finding.awaits",
                 F.when(F.col("place") == 0, whole_row).alias("raw_record"),
             )
         )
@@ -213,22 +225,31 @@ def merge_clean(warehouse: Warehouse, checked: CheckedFeed, complete: bool = Fal
     return table.merge(warehouse, arrived.rows, arrived, rank=partial(_rank_of_clean_row, checked.feed))
 
 
+def stamped_rejects(checked: CheckedFeed) -> DataFrame:
+    return checked.rejects().withColumn("rejected_at", time_literal(now()))
+
+
 def write_rejects(warehouse: Warehouse, checked: CheckedFeed, keep_earlier: bool = False) -> Change:
     """Store the rejects in place of the feed's earlier ones, or beside them if no row was checked before."""
-    rejects = checked.rejects().withColumn("rejected_at", time_literal(now()))
+    rejects = stamped_rejects(checked)
     if keep_earlier:
         return warehouse.append(REJECTS, rejects, REJECTS_LAYOUT)
     return warehouse.overwrite(REJECTS, rejects, REJECTS_LAYOUT, [checked.feed.audit_name])
 
 
-def rejected_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The raw rows behind a feed's stored rejects."""
-    records = warehouse.read(REJECTS).where((F.col("source_table") == feed.audit_name) & F.isnotnull("raw_record"))
+def rejected_rows(rejects: DataFrame, feed: Feed) -> DataFrame:
+    """The raw rows behind stored rejects of a feed."""
+    records = rejects.where("raw_record IS NOT NULL")
     return records.select(F.inline(F.array(F.from_json("raw_record", feed.raw_schema, _EXACT_TIMES))))
 
 
-def stage(warehouse: Warehouse, checked: CheckedFeed, complete: bool = False) -> Load:
-    """Merge a feed's clean rows and replace its rejects, to be committed together."""
-    writes = partial(merge_clean, warehouse, checked, complete), partial(write_rejects, warehouse, checked)
-    clean, rejects = run_together(warehouse.spark, *writes)
+def stage(
+    warehouse: Warehouse, checked: CheckedFeed, complete: bool = False, keep_earlier_rejects: bool = False
+) -> Load:
+    """Merge a feed's clean rows and write its rejects, to be committed together."""
+    clean, rejects = run_together(
+        warehouse.spark,
+        partial(merge_clean, warehouse, checked, complete),
+        partial(write_rejects, warehouse, checked, keep_earlier_rejects),
+    )
     return clean.with_rejects(rejects)

@@ -8,7 +8,7 @@ from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE, TARGETS_TABLE
 from tillhouse.plans.ingestion import EXTRACT_LOG, QUARANTINE
 from tillhouse.plans.staging import REJECTS, REJECTS_LAYOUT, STAGED_FEEDS, clean_table
 from tillhouse.quality.checks import QUALITY_RESULTS
-from tillhouse.sources.compaction import compaction
+from tillhouse.sources.compaction import compact
 from tillhouse.sources.warehouse import PLAIN, Warehouse
 
 LOGS = (RUN_AUDIT, STEP_AUDIT, EXTRACT_LOG, QUARANTINE, QUALITY_RESULTS)
@@ -20,8 +20,7 @@ def compact_tables(warehouse: Warehouse) -> None:
     facts = SALES_TABLE, RETURNS_TABLE, TARGETS_TABLE
     layouts = {table.name: table.layout for table in (*map(clean_table, STAGED_FEEDS), *dimensions, *facts)}
     for table, layout in (dict.fromkeys(LOGS, PLAIN) | {REJECTS: REJECTS_LAYOUT} | layouts).items():
-        for change in compaction(warehouse, table, layout):
-            warehouse.commit(change)
+        compact(warehouse, table, layout)
 
 
 def create_views(warehouse: Warehouse) -> None:

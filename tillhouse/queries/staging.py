@@ -25,7 +25,7 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = empty_warehouse(spark)
     rejects = committed(warehouse, write_rejects(warehouse, derived_star(spark, data_dir).checked(feed)))
-    return rejects.drop("raw_record", "rejected_at")
+    return rejects.drop("awaits", "raw_record", "rejected_at")
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from urllib.parse import quote
 
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.warehouse import PLAIN, Change, Layout, Warehouse
+from tillhouse.sources.warehouse import PLAIN, ConcurrentWriteError, Layout, Warehouse
 
 SMALL_FILE_BYTES = 32 << 20
 
 
-def compaction(warehouse: Warehouse, table: str, layout: Layout = PLAIN) -> list[Change]:
-    """The change, if one is needed, that merges the small files of each partition that has some in several folders."""
-    files = [file for partition in warehouse.partitions(table) for file in _scattered(warehouse, table, partition)]
-    return [replace(warehouse.rewrite(table, files, layout.arrange, layout), same_rows=True)] if files else []
+def compact(warehouse: Warehouse, table: str, layout: Layout = PLAIN, spared: int = 0) -> None:
+    """Merge the small files of each partition that has some in several folders, but for its first ``spared`` folders.
 
+    If another writer changes the table meanwhile, its change stands and the merging is left for the next time.
+    """
+    own = (warehouse.folders(table, [partition])[spared:] for partition in warehouse.partitions(table))
+    if files := [file for folders in own for file in _scattered(warehouse, folders)]:
+        with suppress(ConcurrentWriteError):
+            warehouse.commit(replace(warehouse.rewrite(table, files, layout.arrange, layout), same_rows=True))
 
-def _scattered(warehouse: Warehouse, table: str, partition: str) -> list[str]:
-    own = [path for path in warehouse.folders(table, [partition]) if path.startswith(f"{warehouse.location}/")]
+
+def _scattered(warehouse: Warehouse, folders: list[str]) -> list[str]:
+    own = [path for path in folders if path.startswith(f"{warehouse.location}/")]
     small = []
     for folder in (Folder(warehouse.spark, path) for path in own if len(own) > 1):
         for name, size in folder.data_files().items():

@@ -64,9 +64,12 @@ class Folder:
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)

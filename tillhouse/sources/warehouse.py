@@ -177,12 +177,18 @@ class Warehouse:
         return replace(self.append(table, rows, layout), replaces=replaces, base=base)
 
     def rewrite(
-        self, table: str, files: Iterable[str], edit: Callable[[DataFrame], DataFrame], layout: Layout = PLAIN
+        self,
+        table: str,
+        files: Iterable[str],
+        edit: Callable[[DataFrame], DataFrame],
+        layout: Layout = PLAIN,
+        partitions: Iterable[object] | None = None,
     ) -> Change:
         """Write what ``edit`` makes of the rows of some files, to replace just these. The others aren't even read.
 
         An attached dataset is replaced as a whole, and so is a table that isn't partitioned like the layout. Files
         of a sorted layout each get a task of their own, so that their narrow ranges aren't merged into wide ones.
+        The commit fails if the table has changed meanwhile, or with ``partitions``, if one of those has.
         """
         entry, root = self._seen["tables"][table], _without_scheme(Folder(self.spark, self.location).location)
         wanted = {_without_scheme(unquote(file)).removeprefix(f"{root}/") for file in files}
@@ -197,12 +203,13 @@ class Warehouse:
             names = Folder(self.spark, self._absolute(path)).data_files() if path in their_folders else None
             return [path] if names is None else [f"{path}/{name}" for name in names]
 
-        paths = {value: list(chain(*map(opened, listed))) for value, listed in entry["folders"].items()}
+        base = _folders({table: entry}, table, replaces := _values(partitions))
+        paths = {value: list(chain(*map(opened, listed))) for value, listed in base.items()}
         kept = {value: rest for value, own in paths.items() if (rest := [p for p in own if not is_replaced(p)])}
         replaced = [self._absolute(path) for path in chain(*paths.values()) if is_replaced(path)]
         session = self._file_by_file if layout.sort_by else self.spark
         rows = edit(self._scan(table, entry["columns"], entry["partition_by"], replaced, session=session))
-        return replace(self.append(table, rows, layout), replaces=None, base=entry["folders"], kept=kept)
+        return replace(self.append(table, rows, layout), replaces=replaces, base=base, kept=kept)
 
     def append(
         self, table: str, rows: DataFrame, layout: Layout = PLAIN, measures: Mapping[str, Column] | None = None

@@ -7,11 +7,15 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.compaction import compaction
+from tillhouse.plans.incremental import staged_appends
+from tillhouse.sources.compaction import compact
+from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
 
 INCREMENTS_PER_COMPACTION = 8
 
+_RAW_TABLES = {feed.raw_table: feed for feed in FEEDS}
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -29,7 +33,8 @@ def start_stream(
     with its changes, so one that did get through is recognised and not applied again.
 
     Every few increments, the small files of the ``growing`` tables are merged, so that neither the files that an
-    increment opens nor the list that it commits grows with the age of the stream.
+    increment opens nor the list that it commits grows with the age of the stream. Raw files that are already staged
+    stay as they are.
     """
 
     def apply(increment: DataFrame, number: int) -> None:
@@ -39,8 +44,8 @@ def start_stream(
             warehouse.commit(*write(increment, number), progress={name: number})
             if (number + 1) % INCREMENTS_PER_COMPACTION == 0:
                 for table, layout in growing.items():
-                    for change in compaction(warehouse, table, layout):
-                        warehouse.commit(change)
+                    spared = staged_appends(warehouse, _RAW_TABLES[table]) if table in _RAW_TABLES else 0
+                    compact(warehouse, table, layout, spared)
         elif number == last_applied:
             # Spark saves the state of an aggregation only when its rows are consumed.
             increment.write.format("noop").mode("append").save()

@@ -46,7 +46,7 @@ def ingest_as_files_land(warehouse: Warehouse, files: DataFrame, interval: str |
 
         return list(chain(*run_together(warehouse.spark, list_files, *(partial(load, feed) for feed in FEEDS))))
 
-    growing = dict.fromkeys([LANDED_FILES, QUARANTINE], PLAIN)
+    growing = dict.fromkeys([LANDED_FILES, QUARANTINE, *(feed.raw_table for feed in FEEDS)], PLAIN)
     return start_stream(warehouse, "landing", of_feeds(files), write, growing, interval)
 
 
