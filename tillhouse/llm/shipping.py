@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -29,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        folder.write("tillhouse-tasks.zip", content.getvalue())
-        context.addPyFile(f"{folder.location}/tillhouse-tasks.zip")
+        folder, name = Folder(spark, scratch_folder(spark, "code")), f"tillhouse-{uuid.uuid4().hex}.zip"
+        folder.write(name, content.getvalue())
+        context.addPyFile(f"{folder.location}/{name}")
         _served_applications.add(context.applicationId)
