@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 
 from tests.llm.support import prose, unordered, with_clashing_columns
 from tillhouse.llm import queries, warc
@@ -113,8 +114,10 @@ def test_a_broken_archive_is_an_error_and_not_a_shorter_one(content):
         list(parse_records(io.BytesIO(content)))
 
 
-def test_an_empty_table_gives_no_capture(spark, tmp_path):
+def test_an_empty_table_gives_no_capture_and_a_missing_folder_an_error(spark, tmp_path):
     folder = str(tmp_path / "archive")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warc.read_captures(spark, folder)
     assert warc.write_archives(spark.createDataFrame([], PAGE), folder, NOON).collect() == []
     assert warc.read_captures(spark, folder).collect() == []
 

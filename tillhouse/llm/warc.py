@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -72,9 +73,11 @@ def write_archives(
         .unionByName(marked.where(leads).withColumn("stored", first_lead))
         .selectExpr("string(key) AS key", "url", "sha1", "copies", "if(stored, payload, NULL) AS payload")
     )
+    target = Folder(pages.sparkSession, folder)
+    target.create()
     write = partial(
         _write_file,
-        folder=Folder(pages.sparkSession, folder).location,
+        folder=target.location,
         run=uuid.uuid4(),
         date=f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         level=compression_level,
@@ -85,7 +88,7 @@ def write_archives(
 def read_records(
     spark: SparkSession, folder: str, with_payloads: bool = True, record_types: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per record of the ``.warc`` and ``.warc.gz`` files under the folder; none if it has none or is missing.
+    """One row per record of the ``.warc`` and ``.warc.gz`` files under the folder, in any subfolder too.
 
     Files are streamed, so a task holds some megabytes however large they are. ``first_line`` and ``fields`` are the
     HTTP head or the metadata of the block. ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from
@@ -93,8 +96,6 @@ def read_records(
     """
     ship_package(spark)
     layout = StructType.fromDDL(warc_format.RECORD + (", payload binary" if with_payloads else ""))
-    if not Folder(spark, folder).holds("."):
-        return spark.createDataFrame([], layout)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.load(folder).select(F.col("_metadata.file_path").alias("file"))
     return files.mapInArrow(partial(_read_files, layout=to_arrow_schema(layout), record_types=record_types), layout)
@@ -197,9 +198,8 @@ def _write_file(batches: Batches, folder: str, run: uuid.UUID, date: str, level:
     task, (files, path) = TaskContext.get(), warc_format.file_system_of(folder)
     name, captures = f"pages-{run.hex}-{task.partitionId():06d}.warc.gz", 0
     draft = f"{path}/.{name}.{task.taskAttemptId()}.open"
-    files.create_dir(path)
     with files.open_output_stream(draft, compression=None, buffer_size=arrays.MEGABYTE) as stream:
-        for batch in (batch for source in ([first], batches) for batch in source):
+        for batch in chain([first], batches):
             for page in (page for start in range(0, len(batch), 256) for page in batch.slice(start, 256).to_pylist()):
                 # The id of a shared payload follows from its digest, so revisits in other tasks know it.
                 holder = uuid.uuid5(run, page["sha1"].hex()) if page["copies"] else uuid.uuid4()
