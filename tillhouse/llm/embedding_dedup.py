@@ -112,35 +112,37 @@ def _links(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     members = members.select("point", "weight", "unit", "cell")
     pairs, links = cells.selectExpr("cell AS a", "cell AS b"), []
     for level in count():
-        large = cells.where(F.col("size") > cell_size).select("cell", "size")
-        if large.isEmpty():
+        if cells.where(F.col("size") > cell_size).isEmpty():
             break
-        members = materialize(_split(members, large, cell_size, level), "members")
+        members = materialize(_split(members, cells, cell_size, level), "members")
         cells = materialize(_describe_cells(members), "cells")
         judged = materialize(_judge_children(pairs, cells, float(distance_at(threshold))), "cell_pairs")
         links.append(_links_of_whole_cells(judged.where("whole"), members))
         pairs = judged.where("NOT whole").select("a", "b")
         undecided = pairs.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
-        cells, members = cells.join(undecided, "cell"), lookup(members, undecided, "cell", "left_semi")
+        cells, members = cells.join(undecided, "cell"), members.select("point", "weight", "unit", "cell")
+    members = members.join(cells, "cell", "left_semi")
     return reduce(DataFrame.unionByName, links, _links_by_trees(members, pairs, threshold))
 
 
-def _split(members: DataFrame, large: DataFrame, cell_size: int, level: int) -> DataFrame:
+def _split(members: DataFrame, cells: DataFrame, cell_size: int, level: int) -> DataFrame:
     """Move the members of large cells to the nearest of some random members, which names their new ``cell``.
 
-    Any other cell has one pivot, the point that it is named after, and so stays as it is.
+    A small cell has one pivot, the point that it is named after, and so stays as it is. Members of cells that aren't
+    given are decided, and left out. No step relies on a partitioning by cell, so Spark can split a hot one.
     """
-    sized = lookup(members.select("point", "weight", "unit", "cell"), large, "cell")
+    sized = lookup(members, cells.select("cell", "size"), "cell", "inner")
     draw, slots = F.xxhash64("point", F.lit(level)), F.least(F.ceil(F.col("size") * 2 / cell_size), F.lit(MAX_PIVOTS))
-    candidates = sized.where("size IS NOT NULL OR point = cell")
-    drawn = candidates.groupBy("cell", F.pmod(draw, slots)).agg(F.min_by(F.struct("point", "unit"), draw).alias("one"))
-    pivots = drawn.groupBy("cell").agg(F.collect_list("one").alias("pivots"))
+    candidates = sized.where(f"size > {cell_size} OR point = cell")
+    by_slot = candidates.groupBy(F.struct("cell", F.pmod(draw, slots)).alias("slot"))
+    drawn = by_slot.agg(F.min_by(F.struct("point", "unit"), draw).alias("pivot"))
+    pivots = materialize(drawn.groupBy("slot.cell").agg(F.collect_list("pivot").alias("pivots")), "pivots")
 
     def offer(pivot: Column) -> Column:
         at_random = F.when(pivot["point"] != F.col("point"), F.xxhash64("point", pivot["point"]))
         return F.struct(_distance("unit", pivot["unit"]).alias("distance"), at_random, pivot["point"].alias("cell"))
 
-    offered = lookup(sized, pivots, "cell").withColumn("nearest", F.array_min(F.transform("pivots", offer)))
+    offered = lookup(members, pivots, "cell", "inner").withColumn("nearest", F.array_min(F.transform("pivots", offer)))
     return offered.selectExpr("point", "weight", "unit", "cell AS parent", "nearest.cell", "nearest.distance")
 
 
@@ -179,6 +181,7 @@ def _links_by_trees(members: DataFrame, pairs: DataFrame, threshold: float) -> D
     layout = "cell long, tree struct<ids: binary, weights: binary, points: binary, nodes: binary>"
     trees = members.select("cell", "point", "weight", "unit").groupBy("cell").applyInArrow(_plant_tree, layout)
     trees = materialize(trees, "cover_trees")
+    # The list of pairs is small but stands for much work; only joins that shuffle the trees spread it over tasks.
     both = pairs.join(trees.toDF("a", "one").hint("merge"), "a").join(trees.toDF("b", "other").hint("merge"), "b")
     return both.mapInArrow(partial(_traverse_pairs, threshold=threshold), "point long, reached long, partner long")
 

@@ -159,7 +159,9 @@ def _plan_sources(sized: DataFrame, weights: DataFrame, share: float, max_copies
     rated = lookup(sized, tilts, "group").withColumn("rate", _rate(F.col("size"), max_copies))
     tried = rated.withColumn("rounding", F.explode(F.lit(list(range(ROUNDINGS)))))
     taken = F.sum(F.col("size") * _copies(*map(F.col, ("rate", "draw", "size", "rounding"))))
-    misses = tried.groupBy("group", "rounding").agg(F.abs(taken - F.max("target")).alias("miss"))
+    # Grouped by one struct, the sums don't rely on the join's partitioning, so Spark is free to split a hot source.
+    trials = tried.groupBy(F.struct("group", "rounding").alias("trial"))
+    misses = trials.agg(F.abs(taken - F.max("target")).alias("miss")).select("trial.*", "miss")
     nearest = misses.groupBy("group").agg(F.min(F.struct("miss", "rounding"))["rounding"].alias("rounding"))
     return materialize(tilts.join(nearest, "group"), "mix")
 
