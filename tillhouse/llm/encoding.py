@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -203,7 +203,7 @@ def _join_pieces(batches: Batches, vocabulary: Broadcast) -> Batches:
             return tokenizer.encode(piece["text"])
         return np.frombuffer(piece["ids"], id_type).tolist()
 
-    in_order = (piece for source in ([first], batches) for batch in source for piece in batch.to_pylist())
+    in_order = (piece for batch in chain([first], batches) for piece in batch.to_pylist())
     keys, documents, token_count = [], [], 0
     for _, group in groupby(in_order, itemgetter("row")):
         pieces = list(group)

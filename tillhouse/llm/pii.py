@@ -131,9 +131,9 @@ def personal_spans(
     them, and then by start. Matches of one pattern don't overlap, but those of different patterns may.
     """
     found = let(whole_text(text), lambda whole: _spans(whole, recognizers, min_score, F.length))
-    ordered = F.sort_array(F.transform(found, lambda span: _struct(span, "rank", "start", "end", "score")))
+    ordered = F.sort_array(F.transform(found, lambda span: _struct(rank=span["rank"], **_fields(span))))
     kinds = F.lit([recognizer.kind for recognizer in recognizers])
-    return F.transform(ordered, lambda span: _struct(span, "start", "end", "score", kind=kinds[span["rank"]]))
+    return F.transform(ordered, lambda span: _struct(kind=kinds[span["rank"]], **_fields(span)))
 
 
 def redacted(
@@ -175,9 +175,12 @@ def redact_personal_data(docs: DataFrame, text: str = "text", min_score: float =
     return docs.withColumn(text, redacted(text, min_score=min_score))
 
 
-def _struct(source: Column, *fields: str, **leading: Column) -> Column:
-    named = leading | {field: source[field] for field in fields}
-    return F.struct(*(value.alias(name) for name, value in named.items()))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _fields(span: Column) -> dict[str, Column]:
+    return {name: span[name] for name in ("start", "end", "score")}
 
 
 def _reach(spans: Column) -> Column:
@@ -212,7 +215,6 @@ def _proposals(text: Column, recognizer: Recognizer, rank: int, measure: Callabl
             before, after = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
             score = _score(recognizer, F.concat_ws(" ", before, after))
             return _struct(
-                matches,
                 start=end - measure(matches[at]),
                 longest_first=-end,
                 rank=F.lit(rank),
