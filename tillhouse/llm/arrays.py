@@ -49,9 +49,14 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list; 0 for null."""
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists end to end, and the length of each list, which is 0 for null."""
-    return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    """The values of all lists end to end, and the length of each list."""
+    return lists.flatten().to_numpy(), list_lengths(lists)
 
 
 def positions_in_runs(lengths: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from functools import cached_property
 from itertools import accumulate, chain
 from pathlib import Path
 
-import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -95,11 +94,6 @@ class ByteBpe:
     def _is_word_break(self, ids: list[int], at: int) -> bool:
         return at in (0, len(ids)) or (ids[at] in self._blank_first and ids[at - 1] in self._visible_last)
 
-    @cached_property
-    def token_table(self) -> pa.Array:
-        """The bytes of each id, and one empty entry more for ids that the vocabulary lacks."""
-        return pa.array([*self.token_bytes, b""], pa.binary())
-
     @cached_property
     def _blank_first(self) -> set[int]:
         return {number for number, token in enumerate(self.token_bytes) if token[:1].isspace()}

@@ -80,19 +80,22 @@ def decode(token_ids: Column | str, tokenizer: ByteBpe) -> Column:
     Unknown and null ids are skipped, bytes that aren't UTF-8 become U+FFFD, and a null list gives the empty text.
     """
     ship_package(spark := SparkSession.active())
-    vocabulary = spark.sparkContext.broadcast(tokenizer)
+    # One entry more, which is empty, stands for all ids that the vocabulary lacks.
+    vocabulary = spark.sparkContext.broadcast(pa.array([*tokenizer.token_bytes, b""], pa.binary()))
 
     def texts_of(lists: pa.Array) -> pa.Array:
-        table, (ids, lengths) = vocabulary.value.token_table, arrays.flat_values(lists)
-        data, offsets = arrays.flat_bytes(table.take(np.minimum(ids.view(np.uint32), len(table) - 1)))
-        texts = arrays.binary_array(data, offsets[arrays.offsets_of(lengths)]).to_pylist()
+        table, ids = vocabulary.value, lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        data, offsets = arrays.flat_bytes(table.take(np.minimum(ids, len(table) - 1)))
+        texts = arrays.binary_array(data, offsets[arrays.offsets_of(arrays.list_lengths(lists))]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        lists = pa.ListArray.from_arrays(lists.offsets, lists.values.fill_null(-1))
-        parts = arrays.portions(lists.value_lengths().to_numpy(), _TOKENS_PER_BATCH)
-        return pa.concat_arrays([texts_of(lists[part]) for part in parts])
+        parts = arrays.portions(arrays.list_lengths(lists), _TOKENS_PER_BATCH)
+        texts = pa.concat_arrays([texts_of(lists[part]) for part in parts], pa.system_memory_pool())
+        # Arrow's own pool would keep these tens of megabytes for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return texts
 
     return decoded(as_column(token_ids).cast("array<int>"))
 
