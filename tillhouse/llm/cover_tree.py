@@ -13,6 +13,8 @@ from tillhouse.llm.arrays import ranges
 SLACK = 1e-6
 NODE = np.dtype([("start", "<i4"), ("size", "<i4"), ("first_child", "<i4"), ("children", "<i4"), ("radius", "<f8")])
 
+_ROWS_PER_STEP = 256
+
 
 def distance_at(cosine: np.ndarray | float) -> np.ndarray:
     """The Euclidean distance of unit vectors with this cosine."""
@@ -63,6 +65,9 @@ def linked_nodes(
     limit, pending = distance_at(threshold), [(one.nodes[:1], other.nodes[:1])]
     while pending:
         rows, columns = pending.pop()
+        if len(rows) > _ROWS_PER_STEP:
+            pending.append((rows[_ROWS_PER_STEP:], columns))
+            rows = rows[:_ROWS_PER_STEP]
         cosines = one.points[rows["start"]] @ other.points[columns["start"]].T
         gap, radii = distance_at(cosines), rows["radius"][:, None] + (columns["radius"] + SLACK)
         leaves = (rows["size"] == 1)[:, None] & (columns["size"] == 1)

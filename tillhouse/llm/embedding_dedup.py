@@ -41,7 +41,8 @@ def embedding_duplicates(
     """One row per row: its ``key``, ``n_links``, the least key that links reach as ``component_id``, and ``kept``.
 
     Two rows link if their labels are equal and their cosine, in double precision, is at least ``threshold``.
-    Without a ``label`` column all rows are compared. ``cell_size`` bounds a task's work and never changes the result.
+    Without a ``label`` column all rows are compared. ``cell_size`` never changes the result: larger cells make
+    longer tasks, and copy each vector to fewer of them.
 
     Rows with a null label link with nothing, nor do vectors that are null, empty or zero, hold a null or a value that
     isn't finite, or differ in length. Repeated rows link with each other and are all kept if their key is the least.
