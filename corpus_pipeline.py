@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import encoding, language, mixing, pii, queries, simhash
+from tillhouse.llm.columns import unused_name
 from tillhouse.session import build_session, materialize
 
 
@@ -29,8 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count the characters anew. Every row stays, and a null text stays null."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags, and count those texts' characters anew. Other rows, null texts too, stay as is."""
+    new = unused_name(docs, "redacted")
+    n_chars = F.when(F.col(new) != F.col("text"), F.length(new)).otherwise(F.col("n_chars"))
+    return docs.withColumn(new, pii.redacted("text")).withColumns({"text": F.col(new), "n_chars": n_chars}).drop(new)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
