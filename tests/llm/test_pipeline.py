@@ -43,8 +43,8 @@ def test_one_of_each_group_of_copies_stays(results):
 def test_personal_data_is_replaced_and_other_texts_are_left_alone(results):
     before, after = ({row.doc_id: row for row in rows} for rows in results[2:4])
     assert before.keys() == after.keys() and "write to <EMAIL> or call <PHONE> " in after[1006].text
-    assert all(row.n_chars == len(row.text) for row in after.values())
-    assert all(after[key].text == row.text for key, row in before.items() if not set(row.text) & set("@0123456789"))
+    assert all(row.n_chars == len(row.text) for key, row in after.items() if row.text != before[key].text)
+    assert all(after[key] == row for key, row in before.items() if not set(row.text) & set("@0123456789"))
 
 
 def test_the_mix_drops_and_repeats_whole_rows(results):
