@@ -120,12 +120,13 @@ def test_exactly_the_csv_files_that_end_inside_quotes_are_unreadable(any_split_s
     assert unclosed[-2:] == [True, False] and 2 < sum(unclosed) < 20
 
 
-def test_a_large_json_array_loads_and_a_broken_one_is_unreadable(any_split_size, tmp_path):
-    whole = "[" + ",\n".join(f'{{"order_id": "}}{number}", "total_amount": 12.50}}' for number in range(50_000)) + "]"
+def test_a_json_array_larger_than_a_split_loads_and_a_broken_one_is_unreadable(any_split_size, tmp_path):
+    whole = "[" + ",\n".join(f'{{"order_id": "}}{number}", "total_amount": 12.50}}' for number in range(3000)) + "]"
     texts = {"orders.json": whole, "orders_cut.json": whole[:-20], "orders_blank.json": " ", "orders_none.json": "[]"}
+    texts |= {"orders_twice.json": '[{"order_id": 1}]\n' * 2, "orders_lines.json": '{"order_id": 1}\n' * 2}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    expected = {name: records_in(text, ORDERS) for name, text in texts.items()} | {"orders_blank.json": []}
+    expected = {name: records_in(text, ORDERS) for name, text in texts.items()}
     assert from_folder(any_split_size, tmp_path, ORDERS) == expected
 
 

@@ -1,7 +1,7 @@
 """Feed files in a folder, read by Spark's own readers, by the same rules whatever their size.
 
 A file belongs to the feed that its name starts with, as in ``orders.json`` or ``order_items_0042.csv``; other
-files are left out. Files are UTF-8. A JSON file that doesn't parse, and a CSV file that ends inside quotes, are
+files are left out. Files are UTF-8. A JSON file that isn't one array, and a CSV file that ends inside quotes, are
 unreadable: none of their records is loaded, and their path is kept in place of their text. In JSON Lines, only
 the broken line is unreadable.
 """
@@ -84,14 +84,21 @@ def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Spark reads a broken file as one record without any field. Such files are left out, and so are unreadable."""
+    """The records of the files that are one array. The others are left out, and so are unreadable.
+
+    Spark reads a broken file as one record without any field, and silently stops after the first value of a file.
+    """
     records = _numbered(spark.read.schema(_JSON_SCHEMA).json(_literal(paths), multiLine=True))
     is_broken = F.expr(f"count(*) = 1 AND count(coalesce({', '.join(_FIELDS['json'])})) = 0 AS is_broken")
-    verdicts = records.groupBy("file_id").agg(is_broken)
-    files = spark.read.load(_literal(paths), "binaryFile").selectExpr(_FILE_ID)
-    empty_arrays = files.join(verdicts, "file_id", "left_anti")
-    readable = lookup(records, verdicts.where("is_broken"), "file_id", "left_anti")
-    return readable.unionByName(empty_arrays, allowMissingColumns=True)
+    broken = records.groupBy("file_id").agg(is_broken).where("is_broken")
+    between_objects = spark.read.text(_literal(paths), lineSep="}").selectExpr(
+        *_PLACE, r"value RLIKE r'\A\s*\[' AS opens", r"value RLIKE r'\A\s*\[?\s*\]\s*[\[{]' AS goes_on"
+    )
+    is_one_array = F.expr("min_by(opens, struct(block, row)) AND NOT bool_or(goes_on) AS is_one_array")
+    arrays = between_objects.groupBy("file_id").agg(is_one_array).where("is_one_array")
+    readable = materialize(arrays.join(broken, "file_id", "left_anti").select("file_id"), "arrays")
+    without_records = readable.join(records.select("file_id").distinct(), "file_id", "left_anti")
+    return lookup(records, readable, "file_id", "left_semi").unionByName(without_records, allowMissingColumns=True)
 
 
 def _csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
