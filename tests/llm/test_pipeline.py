@@ -11,7 +11,7 @@ from tillhouse.session import materialize
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_dir) -> list[list]:
+def stages(spark, small_dir) -> list[list]:
     """The input and what each stage returns, for the sample documents and some odd ones made up for the test."""
     docs = queries.read_table(spark, small_dir, "documents").collect()
     english = " ".join(doc.text for doc in docs if doc.lang == "en")
@@ -30,33 +30,33 @@ def ids(rows: list) -> Counter:
     return Counter(row.doc_id for row in rows)
 
 
-def test_only_the_texts_without_a_language_are_filtered(results):
-    assert ids(results[0]) - ids(results[1]) == Counter([1001, 1002, 1003])
+def test_only_the_texts_without_a_language_are_filtered(stages):
+    assert ids(stages[0]) - ids(stages[1]) == Counter([1001, 1002, 1003])
 
 
-def test_one_of_each_group_of_copies_stays(results):
-    before, after = results[1:3]
+def test_one_of_each_group_of_copies_stays(stages):
+    before, after = stages[1:3]
     assert len({row.text for row in after}) == len(after) and 1004 in ids(after) and 1005 not in ids(after)
     assert len(after) >= len({row.text for row in before}) - 3
 
 
-def test_personal_data_is_replaced_and_other_texts_are_left_alone(results):
-    before, after = ({row.doc_id: row for row in rows} for rows in results[2:4])
+def test_personal_data_is_replaced_and_other_texts_are_left_alone(stages):
+    before, after = ({row.doc_id: row for row in rows} for rows in stages[2:4])
     assert before.keys() == after.keys() and "write to <EMAIL> or call <PHONE> " in after[1006].text
     assert all(row.n_chars == len(row.text) for key, row in after.items() if row.text != before[key].text)
     assert all(after[key] == row for key, row in before.items() if not set(row.text) & set("@0123456789"))
 
 
-def test_the_mix_drops_and_repeats_whole_rows(results):
-    before, copies = results[3], ids(results[4])
-    assert set(results[4]) < set(before) and copies[1006] == copies[None] == max(copies.values()) == 3
+def test_the_mix_drops_and_repeats_whole_rows(stages):
+    before, copies = stages[3], ids(stages[4])
+    assert set(stages[4]) < set(before) and copies[1006] == copies[None] == max(copies.values()) == 3
 
 
-def test_every_copy_is_encoded(results):
+def test_every_copy_is_encoded(stages):
     tokenizer = queries.corpus_tokenizer()
-    decoded = unordered((row.doc_id, tokenizer.decode(row.token_ids)) for row in results[5])
-    assert decoded == unordered((row.doc_id, row.text) for row in results[4])
-    assert all(row.n_tokens == len(row.token_ids) for row in results[5])
+    decoded = unordered((row.doc_id, tokenizer.decode(row.token_ids)) for row in stages[5])
+    assert decoded == unordered((row.doc_id, row.text) for row in stages[4])
+    assert all(row.n_tokens == len(row.token_ids) for row in stages[5])
 
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
