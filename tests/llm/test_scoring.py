@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import odd_rows, prose, texts_table, with_clashing_columns, words_of
+from tests.llm.support import odd_rows, prose, texts_table, unordered, with_clashing_columns, words_of
 from tillhouse.llm import bloom, queries
 from tillhouse.llm.ngram_model import train_ngram_model
 from tillhouse.llm.scoring import score_documents
@@ -71,6 +71,21 @@ def test_the_broadcast_limits_do_not_change_the_result(many_partitions):
     assert broadcast.sum(axis=0) == pytest.approx(as_matrix(scores_by_counting(TRAINING, SCORED, 2)).sum(axis=0), 0.01)
 
 
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (3, 10**6), (2, 2)])
+def test_shards_answer_many_portions_whether_they_are_copied_or_empty(many_partitions, order, shard_bytes):
+    training = texts_table(many_partitions, [(1, "same " * 40), (2, prose(98, 20))])
+    model = train_ngram_model(training, order=order, text_bytes_per_shard=shard_bytes)
+    docs = with_clashing_columns(texts_table(many_partitions, SCORED))
+    asked = score_documents(docs, model, max_broadcast_bytes=0, portion_bytes=10_000).collect()
+    assert unordered(asked) == unordered(score_documents(docs, model).collect())
+
+
+def test_probes_travel_in_a_row_per_shard_and_not_per_token(spark, shuffled_rows):
+    docs = texts_table(spark, [(number, prose(number, 5_000)) for number in range(20)])
+    model = train_ngram_model(docs, text_bytes_per_shard=100_000)
+    assert shuffled_rows(spark, lambda: score_documents(docs, model, max_broadcast_bytes=0).collect()) < 500
+
+
 def test_the_filter_grows_with_the_corpus_and_knows_word_order(spark):
     words = prose(1, 40).split()
     training = [(number, " ".join(words) + " " + prose(number, 30)) for number in range(300)]
@@ -81,10 +96,11 @@ def test_the_filter_grows_with_the_corpus_and_knows_word_order(spark):
     assert ordered.base_score == pytest.approx(shuffled.base_score) and ordered.score > shuffled.score + 20
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("limit", [-1, 10**6])
+def test_empty_tables(spark, limit):
     empty, one = texts_table(spark, []), texts_table(spark, [(1, "two words")])
-    assert score_documents(one, train_ngram_model(empty)).collect() == [(1, 3, 0, 0.0, 0.0)]
-    assert score_documents(empty, train_ngram_model(one)).collect() == []
+    assert score_documents(one, train_ngram_model(empty), max_broadcast_bytes=limit).collect() == [(1, 3, 0, 0.0, 0.0)]
+    assert score_documents(empty, train_ngram_model(one), max_broadcast_bytes=limit).collect() == []
 
 
 def test_the_model_beats_its_exact_baseline_on_held_out_sample_documents(spark, medium_dir):

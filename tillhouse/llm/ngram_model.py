@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,6 +41,11 @@ class NgramModel:
     distinct_tokens: int
     filter_bytes: int
 
+    @property
+    def highest_level(self) -> int:
+        """No n-gram is more frequent than all tokens together, so probing can stop here."""
+        return (self.tokens + self.distinct_tokens + 1).bit_length()
+
     def word_counts(self) -> DataFrame:
         """The hash of each distinct training token as ``word``, and its exact ``count``."""
         return self.shards.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
@@ -104,8 +109,11 @@ def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shard_count) >> 32).view(np.int64)
 
 
-def shard_column(key: str, shard_count: int) -> Column:
-    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * shard_count, 32)
+def shard_runs(sorted_keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that the keys fall into, and where the keys of each start, followed by where the last ones end."""
+    shards = shard_of(sorted_keys, shard_count)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[starts], np.append(starts, len(sorted_keys))
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -134,12 +142,11 @@ def _entry(keys: np.ndarray, level: int) -> np.ndarray:
 def _counts_by_shard(keys: np.ndarray, length: int, shard_count: int) -> pa.RecordBatch:
     """One row per shard, with its distinct keys and their counts packed as bytes."""
     keys, counts = np.unique(keys, return_counts=True)
-    shards = shard_of(keys, shard_count)
-    offsets = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys))
+    shards, offsets = shard_runs(keys, shard_count)
     return pa.record_batch(
         {
-            "shard": shards[offsets[:-1]],
-            "length": np.full(len(offsets) - 1, length),
+            "shard": shards,
+            "length": np.full(len(shards), length),
             "keys": arrays.binary_array(keys, offsets),
             "counts": arrays.binary_array(counts.astype(np.uint32), offsets),
         }

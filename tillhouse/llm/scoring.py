@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,10 +16,14 @@ from tillhouse.llm import arrays, ngram_model
 from tillhouse.llm.columns import as_column, whole_text
 from tillhouse.llm.ngram_model import NgramModel
 from tillhouse.llm.shipping import ship_package
-from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
-_PROBES_PER_TASK = 2_000_000
+Batches = Iterator[pa.RecordBatch]
+LevelsOf = Callable[[np.ndarray], np.ndarray]
+ScorePortion = Callable[[pa.RecordBatch, LevelsOf], pa.RecordBatch]
+
+# A copy of a shard answers about as many probes as this many portions of text ask in all.
+_PORTIONS_PER_COPY = 4
 
 
 @dataclass(frozen=True)
@@ -58,15 +62,17 @@ def score_documents(
     doubt: float = 100.0,
     max_broadcast_bytes: int = 128 * arrays.MEGABYTE,
     max_broadcast_words: int = 1_000_000,
+    portion_bytes: int = 2 * arrays.MEGABYTE,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that under exact add-one unigram
     counts, and ``n_known`` is how many of the tokens occurred in training.
 
-    The two limits change the plan and never the result. The filter is broadcast up to ``max_broadcast_bytes``;
+    The three limits change the plan and never the result. The filter is broadcast up to ``max_broadcast_bytes``;
     beyond that it stays in its shards and the probes travel to them. The counts of the ``max_broadcast_words`` most
-    frequent words are broadcast, and only rarer words, none of which is a hot key, are looked up by a join.
+    frequent words are broadcast, and only rarer words are looked up by a join. A task works on about
+    ``portion_bytes`` of whole texts at a time.
 
     A null or empty text has just its end token, and a long one counts whole. Null keys and repeated rows are scored
     row by row. A model trained on nothing scores everything 0. Other columns are ignored, and an empty table gives
@@ -75,25 +81,20 @@ def score_documents(
     if not (0 <= trust < 1 and doubt > 0):
         raise ValueError("trust must be from 0 to below 1, and doubt positive")
     ship_package(docs.sparkSession)
-    context, fits = docs.sparkSession.sparkContext, model.filter_bytes <= max_broadcast_bytes
     smoothing = Interpolation(model.documents, model.tokens + model.distinct_tokens + 1, trust, doubt)
-    read_texts = partial(
-        _read_texts,
-        order=model.order,
-        smoothing=smoothing,
-        frequent_words=context.broadcast(_frequent_words(model, max_broadcast_words)),
-        whole_filter=context.broadcast(_whole_filter(model)) if fits else None,
-    )
+    frequent_words = docs.sparkSession.sparkContext.broadcast(_frequent_words(model, max_broadcast_words))
+    score = partial(_score_portion, order=model.order, smoothing=smoothing, frequent_words=frequent_words)
     layout = (
         f"key {docs.schema[key].dataType.simpleString()}, n_tokens long, known long, log_counts double, "
-        f"rare_words array<long>, {'score double' if fits else 'ngrams array<long>'}"
+        "rare_words array<long>, score double"
     )
-    rows = docs.select(as_column(key).alias("key"), whole_text(text).alias("text")).mapInArrow(read_texts, layout)
+    texts = docs.select(as_column(key).alias("key"), whole_text(text).alias("text"))
+    plan = _score_by_broadcast if model.filter_bytes <= max_broadcast_bytes else _score_by_shards
+    rows = plan(texts, model, score, layout, portion_bytes)
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = rows.select("row", F.explode("rare_words").alias("word")).join(model.word_counts(), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    scored = rows if fits else rows.join(_scores_from_shards(rows, model, smoothing), "row")
-    return scored.join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         F.expr("known + ifnull(rare, 0) AS n_known"),
@@ -130,68 +131,91 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
-def _read_texts(
-    batches: Iterator[pa.RecordBatch],
-    order: int,
-    smoothing: Interpolation,
-    frequent_words: Broadcast,
-    whole_filter: Broadcast | None,
-) -> Iterator[pa.RecordBatch]:
-    """Settle for each text what the broadcasts can answer, and list what they can't."""
-
-    def frequent_counts(tokens: np.ndarray) -> np.ndarray:
-        (words, counts), (distinct, place) = frequent_words.value, _distinct(tokens)
-        found = np.searchsorted(words, distinct)
-        return np.where(words[found] == distinct, counts[found], 0)[place]
-
-    def levels_of(keys: np.ndarray) -> np.ndarray:
-        (words, starts, sizes), (distinct, place) = whole_filter.value, _distinct(keys)
-        shard, highest = ngram_model.shard_of(distinct, len(starts)), smoothing.denominator.bit_length()
-        return ngram_model.probe_levels(words, distinct, starts[shard], sizes[shard], highest)[place]
-
-    for batch in batches:
-        for part in arrays.text_portions(batch["text"], 2 * arrays.MEGABYTE):
-            keys, token_counts = ngram_model.ngram_keys(batch["text"][part], order)
-            counts = frequent_counts(tokens := keys[0].view(np.int64))
-            known = arrays.run_sums(counts > 0, token_counts)
-            columns = {
-                "key": batch["key"][part],
-                "n_tokens": token_counts,
-                "known": known,
-                "log_counts": arrays.run_sums(np.log10(counts + 1), token_counts),
-                "rare_words": arrays.list_array(tokens[counts == 0], token_counts - known),
-            }
-            if whole_filter is None:
-                columns["ngrams"] = arrays.list_array(keys.T.ravel().view(np.int64), order * token_counts)
-            else:
-                columns["score"] = smoothing.log_probabilities(np.stack([levels_of(row) for row in keys]), token_counts)
-            yield pa.record_batch(columns)
-
-
-def _scores_from_shards(rows: DataFrame, model: NgramModel, smoothing: Interpolation) -> DataFrame:
-    """The ``score`` of each ``row``, by sending every distinct n-gram to its shard of the filter and back."""
-    order, highest = model.order, smoothing.denominator.bit_length()
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
+def _score_portion(
+    portion: pa.RecordBatch, levels_of: LevelsOf, order: int, smoothing: Interpolation, frequent_words: Broadcast
+) -> pa.RecordBatch:
+    """Score each text, count its frequent words and list its rare ones. ``levels_of`` gets the distinct n-grams."""
+    keys, token_counts = ngram_model.ngram_keys(portion["text"], order)
+    ngrams, place = _distinct(keys.ravel())
+    place, tokens = place.reshape(keys.shape), keys[0].view(np.int64)
+    # The distinct n-grams are in the order of their first occurrence, so the single words lead.
+    (words, word_counts), own_words = frequent_words.value, ngrams[: place[0].max() + 1].view(np.int64)
+    found = np.searchsorted(words, own_words)
+    counts = np.where(words[found] == own_words, word_counts[found], 0)[place[0]]
+    known = arrays.run_sums(counts > 0, token_counts)
+    return pa.record_batch(
+        {
+            "key": portion["key"],
+            "n_tokens": token_counts,
+            "known": known,
+            "log_counts": arrays.run_sums(np.log10(counts + 1), token_counts),
+            "rare_words": arrays.list_array(tokens[counts == 0], token_counts - known),
+            "score": smoothing.log_probabilities(levels_of(ngrams)[place], token_counts),
+        }
+    )
+
+
+def _score_by_broadcast(
+    texts: DataFrame, model: NgramModel, score: ScorePortion, layout: str, portion_bytes: int
+) -> DataFrame:
+    """Every task probes its own copy of the whole filter, so nothing is shuffled."""
+    whole_filter, highest = texts.sparkSession.sparkContext.broadcast(_whole_filter(model)), model.highest_level
+
+    def levels_of(ngrams: np.ndarray) -> np.ndarray:
+        words, starts, sizes = whole_filter.value
+        shard = ngram_model.shard_of(ngrams, len(starts))
+        return ngram_model.probe_levels(words, ngrams, starts[shard], sizes[shard], highest)
+
+    def score_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in arrays.text_portions(batch["text"], portion_bytes):
+                yield score(batch[part], levels_of)
+
+    return texts.mapInArrow(score_batches, layout)
+
+
+def _score_by_shards(
+    texts: DataFrame, model: NgramModel, score: ScorePortion, layout: str, portion_bytes: int
+) -> DataFrame:
+    """Each portion of text sends each shard one row of its distinct n-grams, and gets back a byte for each.
+
+    Rows are dealt to portions by number and n-grams to shards by hash, so neither copies nor frequent words make a
+    hot key. Questions are sorted and shards hold ranges, so the answers need only be put in the order of the shards.
+    """
+    order, shard_count, highest = model.order, model.shard_count, model.highest_level
+
+    def ask(portion: pa.Table) -> pa.Table:
+        keys, _ = ngram_model.ngram_keys(portion["text"].combine_chunks(), order)
+        ngrams = np.sort(_distinct(keys.ravel())[0])
+        shards, offsets = ngram_model.shard_runs(ngrams, shard_count)
+        asker = pa.repeat(portion["portion"][0], len(shards))
+        return pa.table({"portion": asker, "shard": shards, "ngrams": arrays.binary_array(ngrams, offsets)})
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(shard["filter"].to_pylist()), np.uint64)
-        keys, start = asked["ngram"].to_numpy().view(np.uint64), np.zeros(len(asked), np.int64)
-        levels = ngram_model.probe_levels(words, keys, start, start + len(words), highest)
-        return pa.table({"ngram": asked["ngram"], "level": levels})
-
-    @F.arrow_udf("double")
-    def score(lists: pa.Array) -> pa.Array:
-        parts = arrays.portions(lists.value_lengths().to_numpy(), arrays.MEGABYTE)
-        flat = (arrays.flat_values(lists[part]) for part in parts)
-        scores = [smoothing.log_probabilities(levels.reshape(-1, order).T, sizes // order) for levels, sizes in flat]
-        return pa.array(np.concatenate(scores))
-
-    probes = order * (rows.agg(F.sum("n_tokens")).first()[0] or 0)
-    tasks = probes // (model.shard_count * _PROBES_PER_TASK) + 1
-    places = rows.select("row", F.posexplode("ngrams").alias("place", "ngram"))
-    dealt = {"shard": ngram_model.shard_column("ngram", model.shard_count), "task": F.pmod("ngram", F.lit(tasks))}
-    asked = places.select("ngram").distinct().withColumns(dealt)
-    shards = model.shards.selectExpr("shard", "filter", f"explode(sequence(0L, {tasks - 1})) AS task")
-    answers = asked.groupBy(*dealt).cogroup(shards.groupBy(*dealt)).applyInArrow(probe, "ngram long, level byte")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    levels = lookup(places, answers, "ngram").groupBy("row").agg(in_order.alias("levels"))
-    return levels.select("row", score("levels").alias("score"))
+        data, offsets = arrays.flat_bytes(asked["ngrams"].combine_chunks())
+        ngrams = data.view(np.uint64)
+        start = np.zeros(len(ngrams), np.int64)
+        levels = ngram_model.probe_levels(words, ngrams, start, start + len(words), highest)
+        packed = arrays.binary_array(levels, offsets // ngrams.itemsize)
+        return asked.select(["portion", "shard"]).append_column("levels", packed)
+
+    def score_answered(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        def levels_of(ngrams: np.ndarray) -> np.ndarray:
+            levels = np.empty(len(ngrams), np.int8)
+            levels[ngrams.argsort()] = arrays.flat_bytes(answers.sort_by("shard")["levels"].combine_chunks())[0]
+            return levels
+
+        return pa.Table.from_batches([score(portion.combine_chunks().to_batches()[0], levels_of)])
+
+    numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + 8})
+    numbered = materialize(numbered, "texts")
+    portion_count = (numbered.agg(F.sum("bytes")).first()[0] or 0) // portion_bytes + 1
+    copies = portion_count // (shard_count * _PORTIONS_PER_COPY) + 1
+    dealt = numbered.select("key", "text", F.pmod(F.xxhash64("row"), F.lit(portion_count)).alias("portion"))
+    asked = dealt.groupBy("portion").applyInArrow(ask, "portion long, shard long, ngrams binary")
+    by_copy = asked.withColumn("copy", F.col("portion") % copies).groupBy("shard", "copy")
+    shards = model.shards.selectExpr("shard", "filter", f"explode(sequence(0L, {copies - 1})) AS copy")
+    met = by_copy.cogroup(shards.groupBy("shard", "copy"))
+    answers = met.applyInArrow(answer, "portion long, shard long, levels binary")
+    return dealt.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(score_answered, layout)
