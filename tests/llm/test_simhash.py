@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import components, odd_rows, prose, texts_table, unordered, with_clashing_columns, words_of
+from tests.llm.support import (
+    components,
+    executed_plan,
+    odd_rows,
+    prose,
+    texts_table,
+    unordered,
+    with_clashing_columns,
+    words_of,
+)
 from tillhouse.llm import queries
 from tillhouse.llm.hamming import bucket_masks, close_pairs, hamming_links
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -87,7 +96,24 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert unordered(row[:2] for row in kept.collect()) == unordered([(5, one), (5, other), (None, third), (8, " ")])
 
 
+def test_a_row_that_fills_most_of_the_table_is_split_over_tasks(configure):
+    spark = configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = [(number, prose(number, 8)) for number in range(20)]
+    kept = drop_near_duplicates(texts_table(spark, rows + rows[:1] * 30_000))
+    assert "skew=true" in executed_plan(kept)
+    assert unordered(kept.collect()) == unordered(rows)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
+    assert drop_near_duplicates(texts_table(spark, [])).collect() == []
     assert near_duplicate_groups(texts_table(spark, [])).collect() == []
 
 

@@ -63,16 +63,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all of its columns: that with the least key.
 
-    Null keys come last, and a digest of the whole row settles equal keys. A repeated row stays once.
+    Null keys come last, and a digest of the whole row settles equal keys. A repeated row stays once. Texts are
+    shuffled only if Spark measures the digests of the kept rows to be too many to broadcast.
     """
     digest = row_digest(docs)
     rows = docs.select(as_column(key).alias("key"), digest.alias("digest"), as_column(text).alias("text"))
     rows = rows.select("key", "digest", simhash("text", shingle_words).alias("fingerprint"))
-    rank = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
-    kept = _group_fingerprints(rows, rank, radius).groupBy("group_id").agg(F.min("best").alias("best"))
-    mark = unused_name(docs, "digest")
-    marked = docs.withColumn(mark, digest).join(kept.select(F.col("best.digest").alias(mark)), mark, "left_semi")
-    return marked.dropDuplicates([mark]).drop(mark)
+    rank = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest", "count")
+    grouped = _group_fingerprints(rows.groupBy(rows.columns).count(), rank, radius)
+    kept = grouped.groupBy("group_id").agg(F.min("best").alias("best")).select("best.digest", "best.count")
+    kept, mark = materialize(kept, "kept"), unused_name(docs, "digest")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.withColumn(mark, digest).join(chosen.select(F.col("digest").alias(mark)), mark, "left_semi")
+
+    single, repeated = rows_of(kept.where("count = 1")).drop(mark), kept.where("count > 1")
+    if repeated.isEmpty():
+        return single
+    # Under another key, the removal of copies doesn't rely on the join's partitioning, so Spark can split a hot row.
+    once = rows_of(repeated).withColumn(mark, F.hex(mark)).dropDuplicates([mark])
+    return single.union(once.drop(mark))
 
 
 def _group_fingerprints(rows: DataFrame, rank: Column, radius: int) -> DataFrame:
