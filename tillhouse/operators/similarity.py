@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import links_by_shared
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
+from tillhouse.session import materialize
 
 
 def links_by_one_slip(rows: DataFrame, node: str, block: str, text: str, min_length: int) -> DataFrame:
@@ -14,26 +15,50 @@ def links_by_one_slip(rows: DataFrame, node: str, block: str, text: str, min_len
 
     The longer of the two texts must have ``min_length`` letters. Each text is filed under what is left of it
     when a slip at any one place is blanked out. Two texts share such a pattern exactly if they are at most one
-    slip apart, so the work grows with the length of the texts and not with the pairs in a block.
+    slip apart, so the work grows with the length of the texts and not with the pairs in a block. As a slip leaves
+    one half of a text intact, patterns are made only beside a half that another node of the block has too.
     """
-    spelling = F.xxhash64(text)
-    blocks = rows.groupBy(block).agg((F.min(spelling) < F.max(spelling)).alias("has_variants"))
+    texts = _where_varied(rows.select(node, block, text), [block], text)
+    halves = texts.select("*", F.inline(_halves(F.col(text)))).where(F.col("width") >= min_length)
+    shared = _where_varied(halves, [block, "width", "first_place", "half"], node)
     filed = (
-        lookup(rows, blocks.where("has_variants").select(block), block, "left_semi")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .select(node, block, F.explode(_patterns(F.col(text), F.col("place"), min_length)).alias("pattern"))
+        materialize(shared.where("first_place <= last_place").drop("half").hint("rebalance"), "halves")
+        .withColumn("place", F.explode(F.sequence("first_place", "last_place")))
+        .select(node, block, F.explode(_patterns(F.col(text), F.col("place"), F.col("width"))).alias("pattern"))
         .where("pattern IS NOT NULL")
     )
-    return links_by_shared(filed, node, [block, "pattern"])
+    # Spark takes exploded rows to be as few as their source, and would broadcast them all.
+    return links_by_shared(filed.hint("merge"), node, ["pattern", block])
 
 
-def _patterns(text: Column, place: Column, min_length: int) -> Column:
+def _where_varied(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """At least the rows of all groups that hold several values. Groups are told apart by a hash, which is narrow."""
+    hashed = rows.withColumn("_group", F.xxhash64(*group))
+    varied = hashed.groupBy("_group").agg((F.min(F.xxhash64(value)) < F.max(F.xxhash64(value))).alias("varies"))
+    return KeySet.of_unique(varied.where("varies").select("_group"), "_group").among(hashed).drop("_group")
+
+
+def _halves(text: Column) -> Column:
+    """For patterns as wide as the text and one wider: each ``half``, and the places at which a slip spares it."""
+
+    def half(width: Column, letters: Column, first: Column, last: Column) -> Column:
+        places = first.alias("first_place"), last.alias("last_place")
+        return F.struct(width.alias("width"), letters.alias("half"), *places)
+
+    def both(width: Column) -> list[Column]:
+        head = F.shiftright(width - 1, 1)
+        tail = F.right(text, width - head - 1)
+        return [half(width, F.left(text, head), head + 1, width), half(width, tail, F.lit(1), head)]
+
+    return F.array(*both(F.length(text)), *both(F.length(text) + 1))
+
+
+def _patterns(text: Column, place: Column, width: Column) -> Column:
     def rest(skipped: int) -> Column:
         return F.substr(text, place + skipped)
 
-    length, before, blank = F.length(text), F.left(text, place - 1), F.lit("*")
+    before, blank = F.left(text, place - 1), F.lit("*")
     either_order = F.sort_array(F.array(F.substring(text, place, 1), F.substring(text, place + 1, 1)))
-    wrong_letter = F.when((length >= min_length) & (place <= length), F.xxhash64(before, blank, rest(1)))
-    missing_letter = F.when(length + 1 >= min_length, F.xxhash64(before, blank, rest(0)))
-    swapped_letters = F.when((length >= min_length) & (place < length), F.xxhash64(before, either_order, rest(2)))
-    return F.array(wrong_letter, missing_letter, swapped_letters)
+    wrong_letter, missing_letter = F.xxhash64(before, blank, rest(1)), F.xxhash64(before, blank, rest(0))
+    swapped_letters = F.when(place < width, F.xxhash64(before, either_order, rest(2)))
+    return F.when(width > F.length(text), F.array(missing_letter)).otherwise(F.array(wrong_letter, swapped_letters))

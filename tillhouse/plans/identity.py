@@ -89,7 +89,7 @@ def _letters(column: str) -> Column:
 
 def _look_alikes(accounts: DataFrame, min_length: int) -> DataFrame:
     whole = F.struct(F.sort_array(F.array("first_name", "last_name")), "city", "country")
-    equal = links_by_shared(accounts.withColumn("whole", whole), "customer_id", ["whole"])
+    equal = links_by_shared(accounts.withColumn("whole", whole).hint("merge"), "customer_id", ["whole"])
 
     def spelling(column: str) -> Column:
         rest = F.concat_ws("|", F.lit(column == "city"), *(other for other in _SPELLED if other != column), "country")
