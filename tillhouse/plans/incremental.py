@@ -27,6 +27,7 @@ from tillhouse.plans.staging import (
     REJECTS,
     REJECTS_LAYOUT,
     CheckedFeed,
+    ScreenedFeed,
     merge_clean,
     rejected_rows,
     stage,
@@ -59,14 +60,15 @@ def stage_new_rows(
         return unchanged(warehouse, feed.clean_table)
     if reached is None:
         rows = ingested_until(warehouse.read(feed.raw_table, slice(len(folders))), cutoff)
-        load = stage(warehouse, StoredStar(warehouse).check(feed, rows, today), complete=scope is Scope.EXACTLY)
+        checked = ScreenedFeed(feed, rows, StoredStar(warehouse).parent_keys(feed), today)
+        load = stage(warehouse, checked, complete=scope is Scope.EXACTLY)
     else:
         appended = warehouse.read(feed.raw_table, slice(reached["appends"], len(folders)))
         arrived = ingested_until(appended.unionByName(_left_out(warehouse, feed, reached, cutoff)), cutoff)
         if PARENTS[feed]:
             load = _stage_with_rejects(warehouse, feed, arrived, _curable_keys(warehouse, feed, parents, today), today)
         else:
-            load = stage(warehouse, CheckedFeed(feed, arrived, {}, today), keep_earlier_rejects=True)
+            load = stage(warehouse, ScreenedFeed(feed, arrived, {}, today), keep_earlier_rejects=True)
     return replace(load, progress={f"staged_{feed.name}": position} | parents.progress)
 
 
