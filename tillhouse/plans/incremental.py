@@ -26,7 +26,6 @@ from tillhouse.plans.staging import (
     PARENTS,
     REJECTS,
     REJECTS_LAYOUT,
-    CheckedFeed,
     ScreenedFeed,
     merge_clean,
     rejected_rows,
@@ -106,11 +105,11 @@ def _stage_with_rejects(warehouse: Warehouse, feed: Feed, arrived: DataFrame, cu
     rows = materialize(rows.union(rejected_rows(reopened, feed).withColumn("is_new", F.lit(False))), "arrivals")
 
     def named(parent: Feed) -> tuple[Feed, DataFrame]:
-        keys = KeySet.of(rows, parent.key).among(StoredStar(warehouse).keys(parent))
-        return parent, materialize(keys, "parents")
+        return parent, KeySet.of(rows, parent.key).among(StoredStar(warehouse).keys(parent))
 
     parents = dict(run_together(warehouse.spark, *(partial(named, parent) for parent in PARENTS[feed])))
-    every, new, old = (CheckedFeed(feed, rows.where(part), parents, today) for part in ("true", "is_new", "NOT is_new"))
+    every = ScreenedFeed(feed, rows, parents, today)
+    new, old = every.part(rows.where("is_new")), every.part(rows.where("NOT is_new"))
 
     def with_new_verdicts(rejects: DataFrame) -> DataFrame:
         return curable.outside(_filed(rejects)).drop("filed_under").unionByName(stamped_rejects(old))
