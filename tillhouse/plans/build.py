@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillhouse.plans.audit import Load, Run, audited_run
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_calendar, provide_code_lists
 from tillhouse.plans.fact_loads import load_returns, load_sales, load_targets
@@ -56,11 +58,16 @@ def build_steps(
     tables: Collection[str] = TABLES,
     cutoff: datetime | None = None,
     scope: Scope = Scope.CHANGED,
+    withdrawn: Mapping[Feed, DataFrame] | None = None,
 ) -> None:
-    """Load every table after those that it reads, and tables that don't depend on each other side by side."""
+    """Load every table after those that it reads, and tables that don't depend on each other side by side.
+
+    If the raw tables were wholly staged and have only lost the ``withdrawn`` rows since, clean tables and facts derive
+    just what these touch.
+    """
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"the build has no step for {', '.join(sorted(unknown))}")
-    warehouse = run.warehouse
+    warehouse, lost = run.warehouse, withdrawn or {}
 
     def from_extracts(table: str, feed: Feed, merge: Callable[..., Load], *other_sources: str) -> Load:
         raw = ingested_until(warehouse.read(feed.raw_table), cutoff)
@@ -68,12 +75,15 @@ def build_steps(
         return inputs.load(scope, partial(merge, warehouse, raw, complete=scope is Scope.EXACTLY))
 
     loads = {
-        **{f.clean_table: partial(stage_new_rows, warehouse, f, today, cutoff, scope) for f in STAGED_FEEDS},
+        **{
+            feed.clean_table: partial(stage_new_rows, warehouse, feed, today, cutoff, scope, lost.get(feed))
+            for feed in STAGED_FEEDS
+        },
         "dim_store": partial(from_extracts, "dim_store", STORES, load_stores),
         "dim_customer": partial(DIM_CUSTOMER.update, warehouse, today, scope),
         "dim_product": partial(DIM_PRODUCT.update, warehouse, today, scope),
-        "fact_sales": partial(load_sales, warehouse, scope),
-        "fact_returns": partial(load_returns, warehouse, scope),
+        "fact_sales": partial(load_sales, warehouse, scope, by_log=bool(lost)),
+        "fact_returns": partial(load_returns, warehouse, scope, by_log=bool(lost)),
         "fact_sales_target": partial(from_extracts, "fact_sales_target", SALES_TARGETS, load_targets, "dim_store"),
     }
 

@@ -10,13 +10,14 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.merge import UPDATED
 from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load
-from tillhouse.plans.dimensions import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, DIM_STORE
+from tillhouse.plans.dimensions import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, DIM_STORE, STATUSES
 from tillhouse.plans.facts import (
     FACT_RETURNS,
     FACT_SALES,
@@ -66,14 +67,17 @@ def keyed_returns(warehouse: Warehouse, star: Star) -> DataFrame:
     return lookup(rows, _product_keys(warehouse, star), "product_id", "inner")
 
 
-def load_sales(warehouse: Warehouse, scope: Scope = Scope.CHANGED) -> Load:
-    """Bring the sales fact up to date with the stored clean tables and dimensions."""
-    return _load(warehouse, SALES_TABLE, ORDER_ITEMS, keyed_sales, scope)
+def load_sales(warehouse: Warehouse, scope: Scope = Scope.CHANGED, by_log: bool = False) -> Load:
+    """Bring the sales fact up to date with the stored clean tables and dimensions.
+
+    ``by_log`` trusts their logs to tell which rows can differ, even in a wider scope.
+    """
+    return _load(warehouse, SALES_TABLE, ORDER_ITEMS, keyed_sales, scope, by_log)
 
 
-def load_returns(warehouse: Warehouse, scope: Scope = Scope.CHANGED) -> Load:
-    """Bring the returns fact up to date with the stored clean tables and dimensions."""
-    return _load(warehouse, RETURNS_TABLE, RETURNS, keyed_returns, scope)
+def load_returns(warehouse: Warehouse, scope: Scope = Scope.CHANGED, by_log: bool = False) -> Load:
+    """Like :func:`load_sales`, for the returns fact."""
+    return _load(warehouse, RETURNS_TABLE, RETURNS, keyed_returns, scope, by_log)
 
 
 def load_targets(warehouse: Warehouse, raw: DataFrame, complete: bool = False) -> Load:
@@ -83,36 +87,51 @@ def load_targets(warehouse: Warehouse, raw: DataFrame, complete: bool = False) -
 
 
 def _load(
-    warehouse: Warehouse, table: KeyedTable, feed: Feed, rows_of: Callable[[Warehouse, Star], DataFrame], scope: Scope
+    warehouse: Warehouse,
+    table: KeyedTable,
+    feed: Feed,
+    rows_of: Callable[[Warehouse, Star], DataFrame],
+    scope: Scope,
+    by_log: bool,
 ) -> Load:
-    inputs = Inputs(warehouse, table.name, [*_LINE_SOURCES, feed.clean_table])
+    inputs, complete = Inputs(warehouse, table.name, [*_LINE_SOURCES, feed.clean_table]), scope is Scope.EXACTLY
 
     def of_all() -> Load:
-        return table.merge(warehouse, rows_of(warehouse, StoredStar(warehouse)), complete=scope is Scope.EXACTLY)
+        return table.merge(warehouse, rows_of(warehouse, StoredStar(warehouse)), complete=complete)
 
     def of_changes() -> Load:
-        touched = _touched(warehouse, inputs, feed)
-        return table.merge(warehouse, rows_of(warehouse, PartialStar(warehouse, feed, touched)), within=touched)
+        touched = _touched(warehouse, inputs, feed, complete)
+        rows = rows_of(warehouse, PartialStar(warehouse, feed, touched))
+        return table.merge(warehouse, rows, within=touched, complete=complete)
 
-    return inputs.load(scope, of_all, of_changes)
+    return inputs.load(scope, of_changes if by_log and inputs.are_logged else of_all, of_changes)
 
 
-def _touched(warehouse: Warehouse, inputs: Inputs, feed: Feed) -> KeySet:
+def _touched(warehouse: Warehouse, inputs: Inputs, feed: Feed, with_leftovers: bool) -> KeySet:
     """The keys of a feed whose clean row changed, or anything that it refers to, however indirectly.
 
-    A store that is only described anew keeps its key, and so touches nothing.
+    A store that is only described anew keeps its key, and so touches nothing. ``with_leftovers`` adds what belongs
+    to an order of an unknown store or status, which loads that never delete may have left in a fact.
     """
+    own = [inputs.changes(feed.clean_table)]
     if feed is ORDERS:
+        own += [_unplaced_orders(warehouse)] if with_leftovers else []
         new_stores = inputs.changes(DIM_STORE).where(f"action != '{UPDATED}'")
         customers = inputs.changes(DIM_CUSTOMER.table)
         causes = [partial(KeySet.of, customers, "customer_id"), partial(KeySet.of, new_stores, "store_id")]
     elif feed is ORDER_ITEMS:
         products = inputs.changes(DIM_PRODUCT.table)
-        causes = [partial(_touched, warehouse, inputs, ORDERS), partial(KeySet.of, products, "product_id")]
+        orders = partial(_touched, warehouse, inputs, ORDERS, with_leftovers)
+        causes = [orders, partial(KeySet.of, products, "product_id")]
     else:
-        causes = [partial(_touched, warehouse, inputs, ORDER_ITEMS)]
+        causes = [partial(_touched, warehouse, inputs, ORDER_ITEMS, with_leftovers)]
     referring = (keys.among(warehouse.read(feed.clean_table)) for keys in run_together(warehouse.spark, *causes))
-    return KeySet.of(stack(rows.select(feed.key) for rows in (inputs.changes(feed.clean_table), *referring)), feed.key)
+    return KeySet.of(stack(rows.select(feed.key) for rows in (*own, *referring)), feed.key)
+
+
+def _unplaced_orders(warehouse: Warehouse) -> DataFrame:
+    orders = lookup(warehouse.read(ORDERS.clean_table), _store_keys(warehouse), "store_id")
+    return orders.where(F.isnull("store_key") | F.isnull("order_status") | ~F.col("order_status").isin(*STATUSES))
 
 
 def _store_keys(warehouse: Warehouse) -> DataFrame:

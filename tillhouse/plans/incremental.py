@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import DATE
 from tillhouse.operators.key_sets import KeySet
-from tillhouse.operators.merge import INSERTED
+from tillhouse.operators.merge import INSERTED, UPDATED
 from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load
 from tillhouse.plans.keyed_tables import Inputs, Scope, unchanged
@@ -40,27 +40,29 @@ from tillhouse.sources.warehouse import Change, Warehouse, files_of
 
 
 def stage_new_rows(
-    warehouse: Warehouse, feed: Feed, today: date, cutoff: datetime | None = None, scope: Scope = Scope.CHANGED
+    warehouse: Warehouse,
+    feed: Feed,
+    today: date,
+    cutoff: datetime | None = None,
+    scope: Scope = Scope.CHANGED,
+    withdrawn: DataFrame | None = None,
 ) -> Load:
     """Stage the raw rows ingested up to the cutoff that earlier runs haven't settled, or in a wider scope all.
 
     How far staging has got is counted in appends to the raw table, not in time, as a backfill appends old rows.
-    If the raw table was rewritten since, all of it is staged again.
+    If the raw table was rewritten since, all of it is staged again. If it has only lost the ``withdrawn`` rows since
+    it was wholly staged, just the keys that these or a lost parent touch are derived again.
     """
     folders, reached = warehouse.folders(feed.raw_table), _reached(warehouse, feed) if scope is Scope.CHANGED else None
-    parents = Inputs(warehouse, feed.clean_table, [parent.clean_table for parent in PARENTS[feed]])
-    position = {
-        "appends": len(folders),
-        "digest": _digest(folders),
-        "cutoff": cutoff and cutoff.isoformat(),
-        "today": today.isoformat() if feed is ORDERS else None,
-    }
+    parents = _parents(warehouse, feed)
+    position = _position(feed, folders, today, cutoff)
     if reached == position and parents.are_unchanged:
         return unchanged(warehouse, feed.clean_table)
     if reached is None:
         rows = ingested_until(warehouse.read(feed.raw_table, slice(len(folders))), cutoff)
         checked = ScreenedFeed(feed, rows, StoredStar(warehouse).parent_keys(feed), today)
-        load = stage(warehouse, checked, complete=scope is Scope.EXACTLY)
+        within = _bereft_keys(checked, withdrawn, parents) if withdrawn is not None and parents.are_logged else None
+        load = stage(warehouse, checked, complete=scope is Scope.EXACTLY, within=within)
     else:
         appended = warehouse.read(feed.raw_table, slice(reached["appends"], len(folders)))
         arrived = ingested_until(appended.unionByName(_left_out(warehouse, feed, reached, cutoff)), cutoff)
@@ -76,6 +78,34 @@ def staged_appends(warehouse: Warehouse, feed: Feed) -> int:
     return reached["appends"] if (reached := _reached(warehouse, feed)) else 0
 
 
+def is_staged(warehouse: Warehouse, feed: Feed, today: date) -> bool:
+    """Whether staging all raw rows today would find nothing to do."""
+    position = _position(feed, warehouse.folders(feed.raw_table), today, None)
+    return _reached(warehouse, feed) == position and _parents(warehouse, feed).are_unchanged
+
+
+def _parents(warehouse: Warehouse, feed: Feed) -> Inputs:
+    return Inputs(warehouse, feed.clean_table, [parent.clean_table for parent in PARENTS[feed]])
+
+
+def _position(feed: Feed, folders: Sequence[str], today: date, cutoff: datetime | None) -> dict:
+    return {
+        "appends": len(folders),
+        "digest": _digest(folders),
+        "cutoff": cutoff and cutoff.isoformat(),
+        "today": today.isoformat() if feed is ORDERS else None,
+    }
+
+
+def _bereft_keys(checked: ScreenedFeed, withdrawn: DataFrame, parents: Inputs) -> KeySet:
+    """The keys that have lost a raw row, or of which a raw row has lost its parent."""
+    feed, rows = checked.feed, [checked.feed.text(withdrawn)]
+    for parent in PARENTS[feed]:
+        gone = parents.changes(parent.clean_table).where(F.col("action") != UPDATED)
+        rows.append(KeySet.of(gone, parent.key).among(checked.text))
+    return KeySet.of(stack(part.select(feed.key) for part in rows), feed.key)
+
+
 def _reached(warehouse: Warehouse, feed: Feed) -> dict | None:
     reached, folders = warehouse.progress(f"staged_{feed.name}"), warehouse.folders(feed.raw_table)
     return reached if reached and reached.get("digest") == _digest(folders[: reached["appends"]]) else None

@@ -15,6 +15,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load, Run, audited_run
 from tillhouse.plans.build import build_steps
 from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE
+from tillhouse.plans.incremental import is_staged
 from tillhouse.plans.keyed_tables import KeyedTable, Scope
 from tillhouse.plans.staging import STAGED_FEEDS, clean_table
 from tillhouse.session import run_together
@@ -23,6 +24,8 @@ from tillhouse.sources.warehouse import Change, Warehouse, files_of
 
 WITHDRAWN_BATCHES = "withdrawn_batches"
 
+_UNFINISHED = "unfinished_rollback"
+
 # A row that differs only in these has not changed for the business.
 _TECHNICAL = {"source_file", "source_system", "ingestion_timestamp", "as_written"} | {
     f"{subject}_key" for subject in ("customer", "product", "store", "status", "channel")
@@ -40,12 +43,19 @@ def roll_back(warehouse: Warehouse, batches: DataFrame, today: date) -> DataFram
     Surviving rows keep their surrogate keys. Watermarks stay, and the marts are left to their next refresh. Each
     table commits by itself; after a failure, roll the same batches back again.
 
+    Only the clean and fact rows that the batches touch are derived again. All are, if raw rows were waiting to be
+    staged or an earlier rollback didn't finish.
+
     Returns each 'insert', 'update' and 'delete' that was committed to the clean tables and to the sales and returns
     facts, with the batch that the row came from before and afterwards.
     """
     with audited_run(warehouse, "rollback") as run:
-        run.do("withdrawal", partial(_withdraw, run, KeySet.of(batches, "batch_id")))
-        build_steps(run, today, scope=Scope.EXACTLY)
+        settled = not warehouse.progress(_UNFINISHED) and all(is_staged(warehouse, f, today) for f in STAGED_FEEDS)
+        faulty = KeySet.of(batches, "batch_id")
+        run.do("withdrawal", partial(_withdraw, run, faulty))
+        withdrawn = {feed: faulty.among(warehouse.read(withdrawn_table(feed))) for feed in STAGED_FEEDS}
+        build_steps(run, today, scope=Scope.EXACTLY, withdrawn=withdrawn if settled else None)
+        warehouse.commit(progress={_UNFINISHED: False})
     tables = (*map(clean_table, STAGED_FEEDS), SALES_TABLE, RETURNS_TABLE)
     return stack(_business_changes(table, run.loads[table.name].delta) for table in tables)
 
@@ -63,7 +73,7 @@ def _withdraw(run: Run, batches: KeySet) -> Load:
     listed = batches.rows.withColumns({"run_id": F.lit(run.run_id), "withdrawn_at": time_literal(now())})
     moved = sum(change.row_count for change in set_aside)
     changes = [*set_aside, *remaining, warehouse.append(WITHDRAWN_BATCHES, listed)]
-    return Load(changes, moved, Counter(rows_deleted=moved))
+    return Load(changes, moved, Counter(rows_deleted=moved), progress={_UNFINISHED: True})
 
 
 def _business_changes(table: KeyedTable, delta: DataFrame) -> DataFrame:
