@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.keys import last_key
 from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
@@ -99,13 +100,13 @@ def fact_sales_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     build(warehouse, END_OF_2025.date(), tables=SALES_TABLES, cutoff=END_OF_2025)
     last_old_key = last_key(warehouse.read(FACT_SALES), "sales_key")
     build(warehouse, TODAY, tables=SALES_TABLES)
-    derivable = keyed_sales(warehouse, StoredStar(warehouse)).selectExpr("order_item_id", "'updated' AS derived")
+    sales = warehouse.read(FACT_SALES)
+    lines = KeySet.missing(sales, keyed_sales(warehouse, StoredStar(warehouse)), "order_item_id").attached(sales)
     versions = warehouse.read(DIM_PRODUCT.table).selectExpr("product_key", "version AS product_version")
-    lines = warehouse.read(FACT_SALES).join(derivable, "order_item_id", "left")
     return lookup(lines, versions, "product_key").selectExpr(
         "sales_key",
         "order_item_id",
-        f"if(sales_key > {last_old_key}, 'inserted', ifnull(derived, 'kept')) AS action",
+        f"if(sales_key > {last_old_key}, 'inserted', if(is_missing, 'kept', 'updated')) AS action",
         "order_id",
         "date_key",
         "customer_id",
