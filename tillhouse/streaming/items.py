@@ -51,7 +51,8 @@ def monitor_item_quality(
             .withColumn("bad_percentage", percentage("bad_rows", "row_count", SHARE))
             .withColumn("alert", alert)
         )
-        return [warehouse.overwrite(ITEM_QUALITY, periods.coalesce(1))]
+        # Coalescing would make one task set up the aggregation of every shuffle partition.
+        return [warehouse.overwrite(ITEM_QUALITY, periods.repartition(1))]
 
     return start_stream(warehouse, ITEM_QUALITY, days, write, {}, interval, output_mode="complete")
 
