@@ -46,7 +46,7 @@ def with_dimensions(
 
 def with_sales(warehouse: Warehouse, star: DerivedStar) -> Warehouse:
     """Store the sales fact in a warehouse that has its dimensions."""
-    SALES_TABLE.merge(warehouse, keyed_sales(warehouse, star)).commit_to(warehouse)
+    SALES_TABLE.merge(warehouse, keyed_sales(warehouse, star.screened())).commit_to(warehouse)
     return warehouse
 
 
@@ -54,7 +54,7 @@ def _with_unordered_sales(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse whose sales fact has neither partitions nor any useful order."""
     star, heap = derived_star(spark, data_dir), replace(SALES_TABLE, layout=PLAIN, derive=None)
     warehouse = with_dimensions(empty_warehouse(spark), star)
-    heap.merge(warehouse, keyed_sales(warehouse, star)).commit_to(warehouse)
+    heap.merge(warehouse, keyed_sales(warehouse, star.screened())).commit_to(warehouse)
     return warehouse
 
 
