@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import key_date, month_start
 from tillhouse.functions.measures import money, or_zero
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
+from tillhouse.operators.rows import crowded, thinned
 from tillhouse.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, sales_rows
-from tillhouse.plans.staging import CheckedFeed
+from tillhouse.plans.staging import ScreenedFeed
 from tillhouse.plans.star import Star
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Feed, RawLayer
@@ -52,28 +54,46 @@ def closing_sales(raw: RawLayer, today: date) -> DataFrame:
     def first_months(rows: DataFrame, feed: Feed) -> DataFrame:
         return rows.groupBy(feed.key).agg(F.min("since").alias(f"{feed.name}_since"))
 
-    def counting(feed: Feed, parents: Mapping[Feed, DataFrame]) -> DataFrame:
+    def counting(feed: Feed, parents: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
+        checked = ScreenedFeed(feed, raw(feed), parents, today)
+        rows = checked.ranked(*columns)
+        for parent, firsts in parents.items():
+            rows = _late_parents(checked.text, parent, firsts).attached(rows)
         months = [month_start("ingestion_timestamp"), *(F.col(f"{parent.name}_since") for parent in parents)]
         months += [F.trunc(ORDERS.value("order_date"), "month")] if feed is ORDERS else []
-        return CheckedFeed(feed, raw(feed), parents, today).ranked().withColumn("since", F.array_max(F.array(*months)))
+        return rows.withColumn("since", F.array_max(F.array(*months)))
+
+    def states(feed: Feed, parents: Mapping[Feed, DataFrame], columns: tuple[str, ...]) -> DataFrame:
+        return _states(counting(feed, parents, *columns), crowded(raw(feed), feed.key), feed, columns)
 
     customers, products = (first_months(counting(feed, {}), feed) for feed in (CUSTOMERS, PRODUCTS))
     stores = first_months(STORES.text(raw(STORES)).withColumn("since", month_start("ingestion_timestamp")), STORES)
-    orders = materialize(_states(counting(ORDERS, {CUSTOMERS: customers}), ORDERS, ORDER_COLUMNS), "order_states")
-    items = counting(ORDER_ITEMS, {ORDERS: first_months(orders, ORDERS), PRODUCTS: products})
+    orders = materialize(states(ORDERS, {CUSTOMERS: customers}, ORDER_COLUMNS), "order_states")
+    items = states(ORDER_ITEMS, {ORDERS: first_months(orders, ORDERS), PRODUCTS: products}, ITEM_COLUMNS)
 
     # No order counts before its date, so the state that a month closes with begins in that very month.
     closed = orders.where(F.col("since") == month_start("order_date")).drop("until").withColumnRenamed("since", "month")
     closed = lookup(closed, stores, "store_id", "inner").where("stores_since <= month")
-    lines = _states(items, ORDER_ITEMS, ITEM_COLUMNS).join(closed, "order_id")
+    lines = items.join(closed, "order_id")
     standing = lines.where("since <= month AND (until IS NULL OR month < until)")
     return sales_rows(standing.withColumn("unit_cost", F.lit(None).cast("decimal(12,2)")))
 
 
-def _states(rows: DataFrame, feed: Feed, columns: tuple[str, ...]) -> DataFrame:
+def _late_parents(rows: DataFrame, parent: Feed, firsts: DataFrame) -> KeySet:
+    """The first months of those parents that came after a row that names them. No other parent holds a row back."""
+    named = rows.groupBy(parent.key).agg(F.min(month_start("ingestion_timestamp")).alias("named"))
+    late = named.join(firsts.hint("merge"), parent.key).where(f"named IS NULL OR named < {parent.name}_since")
+    return KeySet.of_unique(late.drop("named"), parent.key)
+
+
+def _states(rows: DataFrame, crowd: Column, feed: Feed, columns: tuple[str, ...]) -> DataFrame:
     """Each key's best row ``since`` a month ``until`` its next state. The calendar bounds the window of any key."""
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(feed.key, "since").agg(F.max("rank").alias("rank"))
+
     by_month = Window.partitionBy(feed.key).orderBy("since")
-    monthly = rows.groupBy(feed.key, "since").agg(F.max("rank").alias("rank"))
+    monthly = best(thinned(rows.select(feed.key, "since", "rank"), crowd, best).repartitionByRange(feed.key))
     states = monthly.withColumns({"rank": F.max("rank").over(by_month), "until": F.lead("since").over(by_month)})
     period = (feed.key, "since", "until")
     return states.select(*period, "rank.*").selectExpr(*period, *feed.values_sql(columns))

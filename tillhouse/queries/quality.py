@@ -32,7 +32,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales in every month since loading began: at the close of the month, now, and what moved them."""
-    return restatement.restatements(derived_star(spark, data_dir), date(2021, 1, 1), TODAY)
+    return restatement.restatements(derived_star(spark, data_dir).screened(), date(2021, 1, 1), TODAY)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
