@@ -6,12 +6,12 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import stack
+from tillhouse.operators.rows import crowded, stack
 from tillhouse.plans.audit import Load, RowCountError, audited_run
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,11 +45,20 @@ def rows_by_batch(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFr
 
 def _compact(warehouse: Warehouse, feed: Feed) -> Load:
     raw = warehouse.read(feed.raw_table)
+    keyed = raw.withColumn("_key", F.nullif(feed.key, F.lit("")))
+    crowd = crowded(keyed, "_key")
     rank = dict.fromkeys(["ingestion_timestamp", "batch_id", *raw.columns])
-    copies = raw.groupBy(*(F.nullif(name, F.lit("")) for name in feed.columns))
-    latest = copies.agg(F.max(F.struct(*rank)).alias("row")).select("row.*").select(raw.columns)
-    kept = warehouse.overwrite(feed.raw_table, latest)
-    archived = warehouse.append(archive_table(feed), raw.exceptAll(warehouse.preview(kept)))
+    record = ["_key", *(F.nullif(name, F.lit("")) for name in feed.columns if name != feed.key)]
+
+    # One shuffle settles both the kept and the archived rows. Only a key too large for one task takes two aggregates.
+    place = F.row_number().over(Window.partitionBy(*record).orderBy(*map(F.desc, rank)))
+    settled = materialize(keyed.where(~crowd).repartitionByRange("_key").select(*rank, (place == 1).alias("stays")))
+    staying, leaving = (settled.where(part).select(raw.columns) for part in ("stays", "NOT stays"))
+    many = keyed.where(crowd)
+    latest = many.groupBy(*record).agg(F.max(F.struct(*rank)).alias("row")).select("row.*").select(raw.columns)
+
+    kept = warehouse.overwrite(feed.raw_table, staying.union(latest))
+    archived = warehouse.append(archive_table(feed), leaving.union(many.select(raw.columns).exceptAll(latest)))
     if kept.row_count + archived.row_count != (before := raw.count()):
         raise RowCountError(f"{feed.raw_table}: kept {kept.row_count} and archived {archived.row_count} of {before}")
     return Load([archived, kept], kept.row_count, Counter(rows_deleted=archived.row_count))
