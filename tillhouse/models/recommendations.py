@@ -27,6 +27,8 @@ _CATALOGUE = "0L"
 # What a customer owns of a page is kept as the bits of one number.
 _PAGE_SIZE = 32
 
+OFFERS_PER_TASK = 1_000_000
+
 
 def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) -> DataFrame:
     """For each customer with a sale before the day, the ``count`` best products sold by then that are new to them.
@@ -36,7 +38,8 @@ def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) ->
     """
     history = star.sales.where(F.col("date_key") < key_of(before))
     purchases = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")), "purchases")
-    shelved = materialize(_shelve(purchases, star.products), "shelves")
+    bought = purchases.count()
+    shelved = materialize(_shelve(purchases, bought, star.products), "shelves")
     pages = shelved.groupBy("shelf", "page")
     pages = pages.agg(F.collect_list(F.struct("product_id", "place", "bit", "share", "shelf_share")).alias("products"))
 
@@ -47,6 +50,9 @@ def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) ->
         .where("place < depth AND (ifnull(owned, 0) & bit) = 0")
         .select("customer_id", "product_id", score.alias("score"))
     )
+    # Pages unfold into many offers, so it is the number of those that sizes the tasks that rank them.
+    tasks = max(bought * count // OFFERS_PER_TASK + 1, purchases.sparkSession.sparkContext.defaultParallelism)
+    offers = offers.repartition(tasks, "customer_id")
     # A product can be offered from both its shelves, and then the better offer counts.
     best_first = [F.desc("score"), F.asc("product_id")]
     shortlist = leaders_per_key(offers, ["customer_id"], best_first, 2 * count)
@@ -55,7 +61,7 @@ def recommend(star: Star, before: date, count: int = 10, taste: float = 0.25) ->
     return best.select("customer_id", "position", "product_id")
 
 
-def _shelve(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def _shelve(purchases: DataFrame, bought: int, products: DataFrame) -> DataFrame:
     """Each sold product on its two shelves: its ``place`` from 0, ``page`` and ``bit``, and its shares of buyers."""
     ranges = products.selectExpr("product_id", "xxhash64(category, subcategory, brand) | 1 AS own_range")
     sold = lookup(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), ranges, "product_id")
@@ -68,7 +74,7 @@ def _shelve(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "position - start AS place",
         f"(position - start) div {_PAGE_SIZE} AS page",
         f"shiftleft(1L, int((position - start) % {_PAGE_SIZE})) AS bit",
-        f"buyers / {purchases.count() or 1} AS share",
+        f"buyers / {bought or 1} AS share",
         "buyers / shelf_buyers AS shelf_share",
     )
 
@@ -84,4 +90,4 @@ def _pages_to_offer(purchases: DataFrame, shelved: DataFrame, count: int) -> Dat
     all_lines = purchases.groupBy("customer_id").agg(F.sum("lines").alias("all_lines"))
     interest = f"if(shelf = {_CATALOGUE}, 0, lines / all_lines) AS interest"
     offered = lookup(offered.join(owned, page, "left"), all_lines, "customer_id")
-    return offered.selectExpr(*page, f"bought + {count} AS depth", interest, "owned").hint("rebalance", "customer_id")
+    return offered.selectExpr(*page, f"bought + {count} AS depth", interest, "owned")

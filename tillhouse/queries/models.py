@@ -33,4 +33,4 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer, learned from the sales before 2026."""
-    return recommendations.recommend(derived_star(spark, data_dir), before=date(2026, 1, 1))
+    return recommendations.recommend(derived_star(spark, data_dir).screened(), before=date(2026, 1, 1))
