@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.staging import REJECTS, REJECTS_LAYOUT, CheckedFeed, clean_table, merge_clean, write_rejects
+from tillhouse.plans.staging import REJECTS, REJECTS_LAYOUT, ScreenedFeed, clean_table, merge_clean, write_rejects
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS
 from tillhouse.sources.warehouse import Change, Layout, Warehouse
@@ -39,7 +39,7 @@ def keep_orders_clean(
     """
 
     def write(arrived: DataFrame, _: int) -> list[Change]:
-        checked = CheckedFeed(ORDERS, arrived, {CUSTOMERS: customers().select(CUSTOMERS.key)}, today())
+        checked = ScreenedFeed(ORDERS, arrived, {CUSTOMERS: customers().select(CUSTOMERS.key)}, today())
         merged, rejects = run_together(
             warehouse.spark,
             partial(merge_clean, warehouse, checked),
