@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.incremental import stage_new_rows
-from tillhouse.plans.staging import CheckedFeed, stage, write_rejects
+from tillhouse.plans.staging import stage, write_rejects
 from tillhouse.queries.setting import END_OF_2025, TODAY, committed, derived_star, empty_warehouse, warehouse_over
-from tillhouse.session import materialize, run_together
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, Feed
 
 
 def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    star, warehouse = derived_star(spark, data_dir), empty_warehouse(spark)
-    # Both the clean rows and the rejects need the parents, so those are derived only once.
-    parents = star.parent_keys(feed)
-    keys = run_together(spark, *(partial(materialize, rows, "keys") for rows in parents.values()))
-    checked = CheckedFeed(feed, star.raw(feed), dict(zip(parents, keys)), TODAY)
+    checked, warehouse = derived_star(spark, data_dir).screened().checked(feed), empty_warehouse(spark)
     return committed(warehouse, stage(warehouse, checked)).selectExpr(*feed.columns, "batch_id")
 
 
