@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.hashing import json_object, record_hash
 from tillhouse.functions.values import now, time_literal, whole_second
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load, RowCountError, Run, audited_run
 from tillhouse.plans.watermarks import WATERMARKS, greatest_watermark, is_new, read_watermark, write_watermark
@@ -224,12 +225,14 @@ def lost_records(files: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
         .where(feed.value("updated_at").isNotNull())
         .groupBy(*feed.columns)
         .agg(first_file, F.count("*").alias("copies"))
-        .select(*feed.columns, "first_file.*", "copies", json_object(feed.columns).alias("record"))
+        .select(*feed.columns, "first_file.*", "copies")
     )
     delivered = materialize(delivered, "delivered")
-    # The raw table dwarfs the deliveries. Cutting it down to delivered records first spares it a shuffle.
-    held = feed.text(raw).select(json_object(feed.columns).alias("record")).join(delivered, "record", "left_semi")
-    return delivered.join(held.distinct(), "record", "left_anti").drop("record")
+    # The raw table dwarfs the deliveries. Cutting it down by the hashes of their records spares it a shuffle.
+    digest, record = F.xxhash64(*feed.columns), json_object(feed.columns)
+    digests = KeySet.of(delivered.select(digest.alias("digest")), "digest")
+    held = digests.among(feed.text(raw).withColumn("digest", digest)).select(record.alias("record")).distinct()
+    return delivered.withColumn("record", record).join(held.hint("merge"), "record", "left_anti").drop("record")
 
 
 def recover_skipped(warehouse: Warehouse, files: DataFrame, feed: Feed, batch_id: str | None = None) -> DataFrame:
