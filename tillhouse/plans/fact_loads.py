@@ -17,7 +17,15 @@ from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.merge import UPDATED
 from tillhouse.operators.rows import stack
 from tillhouse.plans.audit import Load
-from tillhouse.plans.dimensions import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, DIM_STORE, STATUSES
+from tillhouse.plans.dimensions import (
+    DIM_CHANNEL,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STATUS,
+    DIM_STORE,
+    STATUSES,
+    VersionedDimension,
+)
 from tillhouse.plans.facts import (
     FACT_RETURNS,
     FACT_SALES,
@@ -26,11 +34,12 @@ from tillhouse.plans.facts import (
     ORDER_COLUMNS,
     RETURN_COLUMNS,
     STORE_DAY,
+    costed_amounts,
     return_rows,
     sales_rows,
     target_rows,
 )
-from tillhouse.plans.keyed_tables import Inputs, KeyedTable, Scope
+from tillhouse.plans.keyed_tables import Amendment, Inputs, KeyedTable, Scope
 from tillhouse.plans.sales_layout import SALES_LAYOUT, with_date_range
 from tillhouse.plans.star import PartialStar, Star, StoredStar
 from tillhouse.session import run_together
@@ -43,6 +52,9 @@ TARGETS_TABLE = KeyedTable(FACT_TARGETS, ("store_key", "month_date_key"), surrog
 
 _LINE_SOURCES = (ORDER_ITEMS.clean_table, ORDERS.clean_table, DIM_CUSTOMER.table, DIM_PRODUCT.table, DIM_STORE)
 
+# In the log of a versioned dimension: the id itself has come or gone, not just one of its versions.
+_CAME_OR_WENT = f"version = 1 AND action != '{UPDATED}'"
+
 
 def keyed_sales(warehouse: Warehouse, star: Star) -> DataFrame:
     """The star's clean items as rows of the sales fact, at the current versions and at today's cost.
@@ -100,37 +112,76 @@ def _load(
         return table.merge(warehouse, rows_of(warehouse, StoredStar(warehouse)), complete=complete)
 
     def of_changes() -> Load:
-        touched = _touched(warehouse, inputs, feed, complete)
+        in_place = table is SALES_TABLE and not complete and _dimensions_are_up_to_date(warehouse)
+        touched, amendment = run_together(
+            warehouse.spark,
+            partial(_touched, warehouse, inputs, feed, complete, with_versions=not in_place),
+            lambda: _repointing(warehouse, inputs) if in_place else None,
+        )
         rows = rows_of(warehouse, PartialStar(warehouse, feed, touched))
-        return table.merge(warehouse, rows, within=touched, complete=complete)
+        return table.merge(warehouse, rows, within=touched, complete=complete, amendment=amendment)
 
     return inputs.load(scope, of_changes if by_log and inputs.are_logged else of_all, of_changes)
 
 
-def _touched(warehouse: Warehouse, inputs: Inputs, feed: Feed, with_leftovers: bool) -> KeySet:
+def _dimensions_are_up_to_date(warehouse: Warehouse) -> bool:
+    """If so, only an unknown store or status can keep a clean line from being derived."""
+    return all(Inputs(warehouse, d.table, [d.feed.clean_table]).are_unchanged for d in (DIM_CUSTOMER, DIM_PRODUCT))
+
+
+def _repointing(warehouse: Warehouse, inputs: Inputs) -> Amendment | None:
+    """Points stored lines at the new versions of their customers and products, and at the new costs, if there are any.
+
+    A new version reaches years of lines, but needs nothing from their items or orders. The lines that a load would
+    no longer derive stay as they are.
+    """
+
+    def renewed(dimension: VersionedDimension, *columns: str) -> KeySet:
+        key, surrogate = dimension.feed.key, dimension.surrogate
+        ids = KeySet.of(inputs.changes(dimension.table).where(f"NOT ({_CAME_OR_WENT})"), key)
+        current = dimension.current(warehouse).selectExpr(key, f"{surrogate} AS new_{surrogate}", *columns)
+        return KeySet.of_unique(ids.among(current), key)
+
+    def where_renewed(surrogate: str, **others: str) -> dict[str, str]:
+        applies, values = f"new_{surrogate} IS NOT NULL AND is_left IS NULL", {surrogate: f"new_{surrogate}", **others}
+        return {name: f"if({applies}, {value}, {name})" for name, value in values.items()}
+
+    searches = partial(renewed, DIM_CUSTOMER), partial(renewed, DIM_PRODUCT, "unit_cost")
+    customers, products = run_together(warehouse.spark, *searches)
+    if customers.count == products.count == 0:
+        return None
+    items = KeySet.of(_unplaced_orders(warehouse), ORDERS.key).among(warehouse.read(ORDER_ITEMS.clean_table))
+    left = KeySet.of_unique(items.selectExpr(ORDER_ITEMS.key, "true AS is_left"), ORDER_ITEMS.key)
+    values = where_renewed("customer_key") | where_renewed("product_key", **costed_amounts())
+    return Amendment([left, customers, products], values)
+
+
+def _touched(warehouse: Warehouse, inputs: Inputs, feed: Feed, with_leftovers: bool, with_versions: bool) -> KeySet:
     """The keys of a feed whose clean row changed, or anything that it refers to, however indirectly.
 
     A store that is only described anew keeps its key, and so touches nothing. ``with_leftovers`` adds what belongs
-    to an order of an unknown store or status, which loads that never delete may have left in a fact.
+    to an order of an unknown store or status, which loads that never delete may have left in a fact. New versions of
+    known customers and products count only ``with_versions``.
     """
+    of_parent = partial(_touched, warehouse, inputs, with_leftovers=with_leftovers, with_versions=with_versions)
+    counted = "true" if with_versions else _CAME_OR_WENT
     own = [inputs.changes(feed.clean_table)]
     if feed is ORDERS:
         own += [_unplaced_orders(warehouse)] if with_leftovers else []
         new_stores = inputs.changes(DIM_STORE).where(f"action != '{UPDATED}'")
-        customers = inputs.changes(DIM_CUSTOMER.table)
+        customers = inputs.changes(DIM_CUSTOMER.table).where(counted)
         causes = [partial(KeySet.of, customers, "customer_id"), partial(KeySet.of, new_stores, "store_id")]
     elif feed is ORDER_ITEMS:
-        products = inputs.changes(DIM_PRODUCT.table)
-        orders = partial(_touched, warehouse, inputs, ORDERS, with_leftovers)
-        causes = [orders, partial(KeySet.of, products, "product_id")]
+        products = inputs.changes(DIM_PRODUCT.table).where(counted)
+        causes = [partial(of_parent, ORDERS), partial(KeySet.of, products, "product_id")]
     else:
-        causes = [partial(_touched, warehouse, inputs, ORDER_ITEMS, with_leftovers)]
+        causes = [partial(of_parent, ORDER_ITEMS)]
     referring = (keys.among(warehouse.read(feed.clean_table)) for keys in run_together(warehouse.spark, *causes))
     return KeySet.of(stack(rows.select(feed.key) for rows in (*own, *referring)), feed.key)
 
 
 def _unplaced_orders(warehouse: Warehouse) -> DataFrame:
-    orders = lookup(warehouse.read(ORDERS.clean_table), _store_keys(warehouse), "store_id")
+    orders = KeySet.of_unique(_store_keys(warehouse), "store_id").attached(warehouse.read(ORDERS.clean_table))
     return orders.where(F.isnull("store_key") | F.isnull("order_status") | ~F.col("order_status").isin(*STATUSES))
 
 

@@ -20,6 +20,7 @@ from tillhouse.plans.keyed_tables import KeyedTable
 from tillhouse.plans.marts import DAILY_SALES, daily_inputs, daily_sales_of, dated
 from tillhouse.plans.sales_layout import find_sales
 from tillhouse.plans.star import StoredStar
+from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Layout, Warehouse
 
 _KEYS = ("sales_date", "store_id", "channel_code")
@@ -51,10 +52,15 @@ def _update(warehouse: Warehouse) -> Load:
         changed = dated(inputs.changes(FACT_SALES)).withColumn("sales_date", key_date("date_key"))
         within = KeySet.of(changed.select(*_KEYS).union(renamed.select(*_KEYS)), *_KEYS)
         sales = _sales_of(warehouse, within) if within.count else sales.limit(0)
-    load = _MART.merge(warehouse, daily_sales_of(sales, star.stores), within, complete=True)
+    days = daily_sales_of(sales, star.stores)
+    if within is not None and within.count:
+        # Unless the sums are written first, Spark may push the join back down to the lines.
+        days = within.among(materialize(days, "days"))
+    load = _MART.merge(warehouse, days, within, complete=True)
     return replace(load, progress=inputs.progress)
 
 
 def _sales_of(warehouse: Warehouse, store_days: KeySet) -> DataFrame:
+    """The lines of these store days and perhaps of some others, which are cheaper to drop once they are summed."""
     wanted = KeySet.of_unique(store_days.rows.withColumn("date_key", date_key("sales_date")), *STORE_DAY)
-    return wanted.among(find_sales(warehouse, store_days.lowest, store_days.highest), clustered=True)
+    return wanted.perhaps_among(find_sales(warehouse, store_days.lowest, store_days.highest), clustered=True)
