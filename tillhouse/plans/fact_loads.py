@@ -34,9 +34,10 @@ from tillhouse.plans.facts import (
     ORDER_COLUMNS,
     RETURN_COLUMNS,
     STORE_DAY,
+    as_sold,
     costed_amounts,
+    priced_rows,
     return_rows,
-    sales_rows,
     target_rows,
 )
 from tillhouse.plans.keyed_tables import Amendment, Inputs, KeyedTable, Scope
@@ -56,19 +57,36 @@ _LINE_SOURCES = (ORDER_ITEMS.clean_table, ORDERS.clean_table, DIM_CUSTOMER.table
 _CAME_OR_WENT = f"version = 1 AND action != '{UPDATED}'"
 
 
-def keyed_sales(warehouse: Warehouse, star: Star) -> DataFrame:
+def keyed_sales(warehouse: Warehouse, star: Star, arranged: bool = False) -> DataFrame:
     """The star's clean items as rows of the sales fact, at the current versions and at today's cost.
 
-    The customer is looked up before the join multiplies orders into lines.
+    Lines stay narrow while they are shuffled, also to be ``arranged`` in the fact's layout. Customer and store are
+    looked up before the join multiplies orders into lines; amounts and whatever can be broadcast are added last.
     """
-    statuses = warehouse.read(DIM_STATUS).select("status_code", "status_key")
-    channels = warehouse.read(DIM_CHANNEL).select("channel_code", "channel_key")
-    orders = lookup(star.clean(ORDERS, *ORDER_COLUMNS), _customer_keys(warehouse, star), "customer_id", "inner")
-    lines = star.lines(orders, _product_keys(warehouse, star, "unit_cost"), *ITEM_COLUMNS, "batch_id")
-    sales = sales_rows(lines, "batch_id", "customer_key", "product_key")
+    statuses = F.broadcast(warehouse.read(DIM_STATUS).select("status_code", "status_key"))
+    channels = F.broadcast(warehouse.read(DIM_CHANNEL).select("channel_code", "channel_key"))
+    products = KeySet.of_unique(_product_keys(warehouse, star, "unit_cost"), "product_id")
+    orders, columns = as_sold(star.clean(ORDERS, *ORDER_COLUMNS)), (*ITEM_COLUMNS, "batch_id")
+    orders = lookup(orders, _customer_keys(warehouse, star), "customer_id", "inner")
+    orders = lookup(orders, _store_keys(warehouse), "store_id", "inner")
+
+    def placed(lines: DataFrame) -> DataFrame:
+        return SALES_LAYOUT.arrange(with_date_range(lines)) if arranged else lines
+
+    if products.is_small:
+        lines = placed(lookup(star.clean(ORDER_ITEMS, *columns), orders, "order_id", "inner"))
+        lines = lookup(lines, F.broadcast(products.rows), "product_id", "inner")
+    else:
+        lines = placed(star.lines(orders, products.rows.hint("merge"), *columns))
+    sales = priced_rows(lines, "batch_id", "customer_key", "product_key", "store_key")
     keyed = lookup(lookup(sales, statuses, "status_code"), channels, "channel_code")
-    keyed = lookup(keyed, _store_keys(warehouse), "store_id", "inner")
-    return keyed.selectExpr(*sales.columns, "store_key", "status_key", "channel_key")
+    return keyed.selectExpr(*sales.columns, "status_key", "channel_key")
+
+
+def merge_sales(warehouse: Warehouse, star: Star, **options) -> Load:
+    """Merge a star's lines into the sales fact, with the options of :meth:`KeyedTable.merge`."""
+    is_first = not warehouse.has(FACT_SALES)
+    return SALES_TABLE.merge(warehouse, keyed_sales(warehouse, star, is_first), arranged=is_first, **options)
 
 
 def keyed_returns(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -79,17 +97,22 @@ def keyed_returns(warehouse: Warehouse, star: Star) -> DataFrame:
     return lookup(rows, _product_keys(warehouse, star), "product_id", "inner")
 
 
+def merge_returns(warehouse: Warehouse, star: Star, **options) -> Load:
+    """Like :func:`merge_sales`, for the returns fact."""
+    return RETURNS_TABLE.merge(warehouse, keyed_returns(warehouse, star), **options)
+
+
 def load_sales(warehouse: Warehouse, scope: Scope = Scope.CHANGED, by_log: bool = False) -> Load:
     """Bring the sales fact up to date with the stored clean tables and dimensions.
 
     ``by_log`` trusts their logs to tell which rows can differ, even in a wider scope.
     """
-    return _load(warehouse, SALES_TABLE, ORDER_ITEMS, keyed_sales, scope, by_log)
+    return _load(warehouse, SALES_TABLE, ORDER_ITEMS, merge_sales, scope, by_log)
 
 
 def load_returns(warehouse: Warehouse, scope: Scope = Scope.CHANGED, by_log: bool = False) -> Load:
     """Like :func:`load_sales`, for the returns fact."""
-    return _load(warehouse, RETURNS_TABLE, RETURNS, keyed_returns, scope, by_log)
+    return _load(warehouse, RETURNS_TABLE, RETURNS, merge_returns, scope, by_log)
 
 
 def load_targets(warehouse: Warehouse, raw: DataFrame, complete: bool = False) -> Load:
@@ -102,14 +125,14 @@ def _load(
     warehouse: Warehouse,
     table: KeyedTable,
     feed: Feed,
-    rows_of: Callable[[Warehouse, Star], DataFrame],
+    merge: Callable[..., Load],
     scope: Scope,
     by_log: bool,
 ) -> Load:
     inputs, complete = Inputs(warehouse, table.name, [*_LINE_SOURCES, feed.clean_table]), scope is Scope.EXACTLY
 
     def of_all() -> Load:
-        return table.merge(warehouse, rows_of(warehouse, StoredStar(warehouse)), complete=complete)
+        return merge(warehouse, StoredStar(warehouse), complete=complete)
 
     def of_changes() -> Load:
         in_place = table is SALES_TABLE and not complete and _dimensions_are_up_to_date(warehouse)
@@ -118,8 +141,8 @@ def _load(
             partial(_touched, warehouse, inputs, feed, complete, with_versions=not in_place),
             lambda: _repointing(warehouse, inputs) if in_place else None,
         )
-        rows = rows_of(warehouse, PartialStar(warehouse, feed, touched))
-        return table.merge(warehouse, rows, within=touched, complete=complete, amendment=amendment)
+        star = PartialStar(warehouse, feed, touched)
+        return merge(warehouse, star, within=touched, complete=complete, amendment=amendment)
 
     return inputs.load(scope, of_changes if by_log and inputs.are_logged else of_all, of_changes)
 

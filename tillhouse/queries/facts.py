@@ -16,7 +16,7 @@ from tillhouse.operators.keys import last_key
 from tillhouse.operators.rows import stack
 from tillhouse.plans.build import SALES_TABLES, build
 from tillhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, load_stores, provide_code_lists
-from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE, keyed_returns, keyed_sales, load_targets
+from tillhouse.plans.fact_loads import RETURNS_TABLE, SALES_TABLE, keyed_returns, keyed_sales, load_targets, merge_sales
 from tillhouse.plans.facts import FACT_SALES, sales_at_historical_cost
 from tillhouse.plans.sales_layout import cluster_sales, date_range_sizes, find_sales, lookup_costs, sales_total
 from tillhouse.plans.star import DerivedStar, StoredStar
@@ -46,7 +46,7 @@ def with_dimensions(
 
 def with_sales(warehouse: Warehouse, star: DerivedStar) -> Warehouse:
     """Store the sales fact in a warehouse that has its dimensions."""
-    SALES_TABLE.merge(warehouse, keyed_sales(warehouse, star.screened())).commit_to(warehouse)
+    merge_sales(warehouse, star.screened()).commit_to(warehouse)
     return warehouse
 
 
