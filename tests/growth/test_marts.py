@@ -49,3 +49,11 @@ def test_the_rows_of_a_crowded_key_are_summed_before_they_meet(spark, monkeypatc
         assert rows_of(counts) == [(None, 5), (1, 5), (2, 4990)]
 
     assert shuffled_rows(spark, summarize) < 500
+
+
+def test_the_product_mart_is_summed_and_named_with_one_shuffle(spark, star, line_count, shuffled_rows):
+    def refresh() -> None:
+        found = rows_of(marts.monthly_product(star), "product_name", "revenue", "units_returned")
+        assert found == [("Ball", 10, 0)] * (line_count - 1) + [("Ball", 10, 1)]
+
+    assert shuffled_rows(spark, refresh) < 1.5 * line_count
