@@ -17,7 +17,7 @@ from tillhouse.functions.calendar import key_of
 from tillhouse.functions.measures import total
 from tillhouse.operators.running import in_global_order
 from tillhouse.plans.audit import RowCountError
-from tillhouse.plans.facts import FACT_SALES
+from tillhouse.plans.facts import FACT_SALES, implied_amounts
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import FILE, Layout, Warehouse
 
@@ -66,12 +66,22 @@ def cluster_sales(warehouse: Warehouse, rows_per_file: int | None = None) -> Non
     Smaller files let a lookup skip more; without a limit, the shuffle partitions decide their size.
     """
     old, layout = warehouse.read(FACT_SALES), replace(SALES_LAYOUT, rows_per_file=rows_per_file)
-    copy = warehouse.overwrite(FACT_SALES, layout.arrange(with_date_range(old)), layout)
+    copy = warehouse.overwrite(FACT_SALES, _rearranged(with_date_range(old), layout), layout)
     if copy.row_count != (expected := old.count()):
         raise RowCountError(f"{FACT_SALES}: copied {copy.row_count} of {expected} rows")
     warehouse.commit(replace(copy, same_rows=True))
 
 
+def _rearranged(sales: DataFrame, layout: Layout) -> DataFrame:
+    """The same rows in a layout. Only a row whose amounts don't follow from its other columns takes them along."""
+    if not (amounts := implied_amounts(sales)):
+        return layout.arrange(sales)
+    stored, implied = F.struct(*amounts), F.struct(*(F.expr(sql).alias(name) for name, sql in amounts.items()))
+    narrow = sales.withColumn("amounts", F.when(~stored.eqNullSafe(implied), stored)).drop(*amounts)
+    arranged = layout.arrange(narrow).withColumn("amounts", F.coalesce("amounts", implied))
+    return arranged.select("*", "amounts.*").select(sales.columns)
+
+
 def lookup_costs(warehouse: Warehouse) -> DataFrame:
     """For every store, customer and product: its lines, their net amount, and the ``rows_scanned`` to find them.
 
